@@ -21,7 +21,7 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 @cache
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     found = {}
-    for path in sorted(_PACKAGE.rglob("queries.py")):
+    for path in sorted(_PACKAGE.rglob("*queries.py")):
         module = import_module(".".join(path.relative_to(_PACKAGE.parent).with_suffix("").parts))
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if function.__module__ == module.__name__ and not name.startswith("_"):

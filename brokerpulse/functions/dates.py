@@ -43,7 +43,7 @@ def key_date(key: Column) -> Column:
 
 
 def month_name(day: Column | str) -> Column:
-    return F.element_at(F.lit(list(MONTH_NAMES)), F.month(day))
+    return F.try_element_at(F.lit(list(MONTH_NAMES)), F.month(day))
 
 
 def local_time(moment: datetime) -> Column:
@@ -81,7 +81,7 @@ def count_days(
 
     def through(day: Column) -> Column:
         elapsed = F.datediff(day, F.lit(_A_SATURDAY))
-        return F.floor(elapsed / 7) * len(weekdays) + in_part_week[F.pmod(elapsed, 7)]
+        return F.floor(elapsed / 7) * len(weekdays) + F.get(in_part_week, F.pmod(elapsed, 7))
 
     days_off = sorted({day for day in holidays if day.isoweekday() % 7 + 1 in weekdays})
     missed = F.size(F.filter(date_array(days_off), lambda day: day.between(first, last)))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from brokerpulse.functions.numbers import totals
 from brokerpulse.operators.joins import join_null_safe
 from brokerpulse.operators.periods import widen
-from brokerpulse.plans.attainment.grid import ATTRIBUTES
+from brokerpulse.plans.attainment.grid import AMOUNTS, ATTRIBUTES
 from brokerpulse.plans.attainment.measures import (
     ALL_MEASURES,
     BUDGET,
@@ -19,7 +19,7 @@ from brokerpulse.plans.attainment.run import AttainmentRun
 from brokerpulse.plans.attainment.targets import TARGET_KEY, TARGETS, funnel_targets, level_sums
 from brokerpulse.sources.codes import holiday_dates
 from brokerpulse.sources.inputs import Tables
-from brokerpulse.sources.schemas import FORECAST, PREMIUM, pick, typed
+from brokerpulse.sources.schemas import pick, typed
 from brokerpulse.sources.scratch import materialize
 
 MART_COLUMNS = {
@@ -27,10 +27,9 @@ MART_COLUMNS = {
     "broker_id": "bigint",
     **typed("string", "line", "sector"),
     **ATTRIBUTES,
-    **PREMIUM,
+    **AMOUNTS,
     **PAST_PREMIUM.columns,
     **QUOTES.columns,
-    **FORECAST,
     **BUDGET.columns,
     **RENEWALS.columns,
     **TARGETS,

@@ -109,12 +109,16 @@ def with_needs(brokers: DataFrame) -> DataFrame:
     negative numbers.
     """
     due, divisor = _renewals_due()
-    ticket = F.col("avg_ticket")
-    proposals = rounded_quotient(_shortfall() * divisor - due, divisor * ticket, 0)
-    base = ratio_if_positive(F.col("proposals_needed") * 100, "conversion_pct", 0)
+    ticket, conversion = F.col("avg_ticket"), F.col("conversion_pct")
+    proposals = F.when(ticket <= 0, 0).otherwise(
+        rounded_quotient(_shortfall() * divisor - due, divisor * ticket, 0)
+    )
+    base = F.when(conversion <= 0, 0).otherwise(
+        rounded_quotient(F.col("proposals_needed") * 100, conversion, 0)
+    )
     uplift = rounded_quotient(F.col("quotes_base") * F.col("refusal_pct"), F.lit(100), 0)
     return (
-        brokers.withColumn("proposals_needed", F.when(ticket > 0, proposals).otherwise(0).cast(COUNT))
+        brokers.withColumn("proposals_needed", proposals.cast(COUNT))
         .withColumn("quotes_base", base.cast(COUNT))
         .withColumn("quotes_uplift", uplift.cast(COUNT))
         .withColumn("quotes_needed", F.col("quotes_base") + F.col("quotes_uplift"))

@@ -12,6 +12,9 @@ MOTOR = "AUTOMOVEL"
 GOOD_RATINGS = ("A", "AB", "B", "C+")
 ADVISOR_ROLE = 2
 
+# A quote row is late if it arrives more than this many days after it was issued.
+LATE_AFTER_DAYS = 7
+
 SALES_KEY = ("broker_id", "line", "sector")
 
 

@@ -19,16 +19,27 @@ class SchemaMismatch(ValueError):
 class InputFolder(Tables):
     """A folder with one Parquet file or Parquet directory, ``<table>.parquet``, per input.
 
-    ``files_per_batch`` limits how many files a micro-batch takes when a table is streamed.
+    ``files_per_batch`` limits how many files a micro-batch takes when a table is streamed. If the
+    folder is ``checked``, each table goes through ``check`` when it is first read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, files_per_batch: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        files_per_batch: int | None = None,
+        checked: bool = False,
+    ):
         self._spark = spark
+        self._to_check = set(INPUTS) if checked else set()
         self._files_per_batch = files_per_batch
         self._folder = SharedPath(spark, folder)
 
     def __getitem__(self, name: str) -> DataFrame:
         columns = INPUTS[name]
+        if name in self._to_check:
+            self.check([name])
+            self._to_check.remove(name)
         return self._spark.read.schema(ddl(columns)).parquet(str(self._location(name)))
 
     def __iter__(self) -> Iterator[str]:

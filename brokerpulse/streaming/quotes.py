@@ -11,14 +11,12 @@ from brokerpulse.functions.numbers import COUNT, sums, totals
 from brokerpulse.operators.joins import join_null_safe
 from brokerpulse.operators.timelines import number_runs
 from brokerpulse.plans.alerts.activity import eligible_brokers
-from brokerpulse.plans.network import folded
+from brokerpulse.plans.network import LATE_AFTER_DAYS, folded
 from brokerpulse.sources.inputs import InputFolder
 from brokerpulse.sources.schemas import INPUTS, QUOTE, pick, typed
 from brokerpulse.sources.tables import Marks, StoredTable, TableSpec
 from brokerpulse.streaming.feed import Feed, deriving, merging
 
-# A row is late if it arrives more than this many days after it was issued.
-LATE_AFTER_DAYS = 7
 # A spell of quoting ends when the next quote is more than this many days away.
 SPELL_GAP_DAYS = 14
 
