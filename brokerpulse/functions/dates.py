@@ -43,12 +43,12 @@ def key_date(key: Column) -> Column:
 
 
 def month_name(day: Column | str) -> Column:
-    return F.try_element_at(F.lit(list(MONTH_NAMES)), F.month(day))
+    return F.try_element_at(F.expr(f"array{MONTH_NAMES}"), F.month(day))
 
 
 def local_time(moment: datetime) -> Column:
     """A literal timestamp without a zone."""
-    return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.replace(tzinfo=None)}'")
 
 
 def at_minute(day: Column, minute: Column) -> Column:
@@ -58,32 +58,38 @@ def at_minute(day: Column, minute: Column) -> Column:
 
 def date_array(days: Collection[date]) -> Column:
     """A literal array of dates, which may be empty."""
-    items = ", ".join(f"DATE '{day}'" for day in days)
-    return F.expr(f"cast(array({items}) AS array<date>)")
+    return F.expr(_date_array(days))
 
 
-def is_business_day(day: Column, holidays: Collection[date]) -> Column:
-    return F.dayofweek(day).isin(*MONDAY_TO_FRIDAY) & ~F.array_contains(date_array(holidays), day)
+def is_business_day(day: str, holidays: Collection[date]) -> Column:
+    on_weekday = f"dayofweek({day}) IN {MONDAY_TO_FRIDAY}"
+    return F.expr(f"{on_weekday} AND NOT array_contains({_date_array(holidays)}, {day})")
 
 
 def count_days(
-    first: Column,
-    last: Column,
+    first: str,
+    last: str,
     weekdays: Collection[int] = MONDAY_TO_FRIDAY,
     holidays: Collection[date] = (),
 ) -> Column:
-    """How many days from ``first`` through ``last`` fall on ``weekdays`` and are no holiday.
+    """How many days between two SQL dates, ends included, are on ``weekdays`` and no holiday.
 
     Whole weeks are counted by division, so the cost does not grow with the length of the span.
     An empty span gives 0 and a null end gives null.
     """
-    in_part_week = F.lit([sum(weekday <= days for weekday in weekdays) for days in range(7)])
+    in_part_week = tuple(sum(weekday <= days for weekday in weekdays) for days in range(7))
 
-    def through(day: Column) -> Column:
-        elapsed = F.datediff(day, F.lit(_A_SATURDAY))
-        return F.floor(elapsed / 7) * len(weekdays) + F.get(in_part_week, F.pmod(elapsed, 7))
+    def through(day: str) -> str:
+        elapsed = f"datediff({day}, DATE '{_A_SATURDAY}')"
+        whole_weeks = f"floor({elapsed} / 7) * {len(weekdays)}"
+        return f"({whole_weeks} + get(array{in_part_week}, pmod({elapsed}, 7)))"
 
     days_off = sorted({day for day in holidays if day.isoweekday() % 7 + 1 in weekdays})
-    missed = F.size(F.filter(date_array(days_off), lambda day: day.between(first, last)))
-    count = through(last) - through(F.date_sub(first, 1)) - missed
-    return F.when(last < first, 0).otherwise(count).cast("int")
+    missed = f"size(filter({_date_array(days_off)}, off -> off >= {first} AND off <= {last}))"
+    count = f"{through(last)} - {through(f'date_sub({first}, 1)')} - {missed}"
+    return F.expr(f"int(if({last} < {first}, 0, {count}))")
+
+
+def _date_array(days: Collection[date]) -> str:
+    items = ", ".join(f"DATE '{day}'" for day in days)
+    return f"cast(array({items}) AS array<date>)"

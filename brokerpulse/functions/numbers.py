@@ -1,4 +1,4 @@
-"""Typed sums and exactly rounded ratios."""
+"""Typed sums and exactly rounded ratios. Operands given as text are SQL expressions."""
 
 from collections.abc import Mapping
 
@@ -9,22 +9,36 @@ MONEY = "decimal(18,2)"
 COUNT = "bigint"
 
 
+def to_units(value: str, kind: str) -> str:
+    """SQL for a measure in the form in which it is summed: money as whole cents.
+
+    Spark sums decimals as big numbers, several times slower than integers. A bigint of cents
+    holds every total that fits the money type.
+    """
+    return f"bigint(({value}) * 100)" if kind == MONEY else value
+
+
+def from_units(total: str, kind: str) -> str:
+    """SQL that turns a sum of ``to_units`` back into the measure's own type."""
+    return f"cast({total}{' * 0.01' if kind == MONEY else ''} AS {kind})"
+
+
 def sums(measures: Mapping[str, str]) -> list[Column]:
     """The sum of each measure under its own name and type; null if it has no values."""
-    return [F.expr(f"cast(sum({name}) AS {kind}) AS {name}") for name, kind in measures.items()]
+    return [
+        F.expr(f"{from_units(f'sum({to_units(name, kind)})', kind)} AS {name}")
+        for name, kind in measures.items()
+    ]
 
 
 def totals(**measures: str) -> list[Column]:
     """The sum of each measure under its own name and type; 0 if it has no values."""
-    return [
-        F.expr(f"cast(coalesce(sum({name}), 0) AS {kind}) AS {name}")
-        for name, kind in measures.items()
-    ]
+    return [F.expr(f"{_total(name, kind)} AS {name}") for name, kind in measures.items()]
 
 
-def total_where(condition: Column, value: Column | str, kind: str) -> Column:
+def total_where(condition: str, value: str, kind: str) -> Column:
     """The sum of ``value`` over the rows that meet ``condition``; 0 if it has no values."""
-    return or_zero(F.sum(F.when(condition, _column(value)))).cast(kind)
+    return F.expr(_total(f"if({condition}, {value}, NULL)", kind))
 
 
 def or_zero(value: Column | str) -> Column:
@@ -36,31 +50,40 @@ def log_size(value: Column | str) -> Column:
     return F.log1p(F.greatest(value, F.lit(0)))
 
 
-def whole_quotient(numerator: Column | str, denominator: Column | str) -> Column:
+def whole_quotient(numerator: str, denominator: str) -> Column:
     """Exact division truncated toward zero; null where the denominator is 0."""
-    return F.when(_column(denominator) != 0, F.call_function("div", numerator, denominator))
+    return F.expr(f"if(({denominator}) = 0, NULL, ({numerator}) div ({denominator}))")
 
 
-def rounded_quotient(numerator: Column | str, denominator: Column | str, places: int) -> Column:
+def rounded_quotient(numerator: str, denominator: str, places: int) -> Column:
     """The exact quotient rounded once, half away from zero; null where the denominator is 0.
 
-    Plain decimal division rounds to a scale of Spark's choosing, and a cast would then round a
-    second time. Truncating at one extra place loses nothing that the rounding depends on.
+    The operands are integers or decimals of up to four places.
     """
-    digits = whole_quotient(_column(numerator) * F.expr(f"{10 ** (places + 1)}BD"), denominator)
-    return (digits * F.expr(f"1E-{places + 1}BD")).cast(f"decimal(18,{places})")
+    return F.expr(_rounded(numerator, denominator, places))
 
 
-def ratio_or_zero(numerator: Column | str, denominator: Column | str, places: int) -> Column:
+def ratio_or_zero(numerator: str, denominator: str, places: int) -> Column:
     """The rounded quotient; 0 where the denominator is 0 or either side is null."""
-    return or_zero(rounded_quotient(numerator, denominator, places))
+    return F.expr(f"coalesce({_rounded(numerator, denominator, places)}, 0)")
 
 
-def ratio_if_positive(numerator: Column | str, denominator: Column | str, places: int) -> Column:
+def ratio_if_positive(numerator: str, denominator: str, places: int) -> Column:
     """The rounded quotient where the denominator is positive, and 0 everywhere else."""
-    quotient = rounded_quotient(numerator, denominator, places)
-    return F.when(_column(denominator) > 0, quotient).otherwise(0)
+    return F.expr(f"if(({denominator}) > 0, {_rounded(numerator, denominator, places)}, 0)")
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def _total(value: str, kind: str) -> str:
+    return from_units(f"coalesce(sum({to_units(value, kind)}), 0)", kind)
+
+
+def _rounded(numerator: str, denominator: str, places: int) -> str:
+    """Truncate at one extra place, which loses nothing that the rounding depends on.
+
+    Plain decimal division would round to a scale of Spark's choosing first, and so round twice.
+    Operands that fit are divided as bigints, which is ten times faster.
+    """
+    top, bottom = f"({numerator}) * {10 ** (places + 5)}BD", f"({denominator}) * 10000BD"
+    as_bigints = f"try_cast({top} AS bigint) div try_cast({bottom} AS bigint)"
+    digits = f"if(({denominator}) = 0, NULL, coalesce({as_bigints}, ({top}) div ({bottom})))"
+    return f"cast({digits} * 1E-{places + 1}BD AS decimal(18,{places}))"

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from brokerpulse.jobs.alerts import PUBLICATION, PUBLICATION_VARIABLE, AlertPubl
 from brokerpulse.jobs.attainment import ATTAINMENT, load_attainment
 from brokerpulse.jobs.portfolio import PORTFOLIO_ROOT, load_scorecard
 from brokerpulse.jobs.proposals import PROPOSAL_STATUS, load_status
+from brokerpulse.operators.joins import stack
 from brokerpulse.sources.inputs import InputFolder
 from brokerpulse.sources.paths import SharedPath
 from brokerpulse.sources.tables import StoredTable, TableSpec
@@ -74,4 +74,4 @@ def output_totals(spark: SparkSession, output: str) -> DataFrame:
             control_total.cast(MONEY).alias("control_total"),
         )
 
-    return reduce(DataFrame.unionByName, [totals_of(*output_table) for output_table in _OUTPUTS])
+    return stack(*[totals_of(spec, amount) for spec, amount in _OUTPUTS])

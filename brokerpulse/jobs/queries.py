@@ -23,9 +23,8 @@ from brokerpulse.sources.tables import StoredTable
 
 def nightly_run(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """A night that stops after two jobs and is restarted: each table's rows before and after."""
-    tables, output = _trial(spark, folder)
-    tables.check()
-    open_outbox(spark, tables, output)
+    output = scratch_folder(spark, "trial")
+    open_outbox(spark, InputFolder(spark, folder, checked=True), output)
     before = nightly.output_totals(spark, output)
     nightly.run_night(spark, folder, output, run_time, nightly.JOB_NAMES[:2])
     nightly.run_night(spark, folder, output, run_time)

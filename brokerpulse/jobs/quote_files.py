@@ -38,7 +38,7 @@ def load_quote_files(
 
     records = stream_delimited(spark, extracts, ACCEPTED_QUOTES.columns, line_end)
     loads = [(ACCEPTED_QUOTES, accept), (QUARANTINED_QUOTES, quarantine)]
-    Feed(records.withColumn("outcome", _outcome()), loads).run(output)
+    Feed(records.withColumn("outcome", _outcome()), loads, cache=True).run(output)
     return _summary(spark, output)
 
 

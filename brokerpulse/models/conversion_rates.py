@@ -42,9 +42,9 @@ def smoothed_rates(quotes: DataFrame, month: date) -> DataFrame:
 def _broker_counts(quotes: DataFrame, month: date) -> DataFrame:
     booked = F.col("ref_month")
     spans = {
-        ("quotes_net", "proposals_total"): booked == month,
-        ("known_quotes", "known_proposals"): booked < month,
-        ("early_quotes", "early_proposals"): booked < month_start(month, -1),
+        ("quotes_net", "proposals_total"): f"ref_month = DATE '{month}'",
+        ("known_quotes", "known_proposals"): f"ref_month < DATE '{month}'",
+        ("early_quotes", "early_proposals"): f"ref_month < DATE '{month_start(month, -1)}'",
     }
     counts = [
         total_where(span, measure, COUNT).alias(name)

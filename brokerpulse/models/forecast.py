@@ -5,6 +5,7 @@ the usual level counts for more if the broker is still quoting.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from brokerpulse.functions.numbers import COUNT, MONEY
 from brokerpulse.models import fitting
 from brokerpulse.models.panels import LOOKBACK_MONTHS, lag_total, lagged_months, months_known
+from brokerpulse.operators.joins import stack
 
 TRAINING_MONTHS = 6
 
@@ -29,15 +31,17 @@ def examples(premium: DataFrame, quotes: DataFrame, first: date, last: date) ->
     quoted = quotes.select("broker_id", "ref_month", "effort_total")
     measures = {"premium_total": MONEY, "premium_rows": COUNT, "effort_total": COUNT}
     age = months_known("premium_rows > 0").cast("double")
-    usual = lag_total("premium_total", 1, LOOKBACK_MONTHS) / age
+    premium_in = partial(lag_total, "premium_total", MONEY)
+    usual = premium_in(1, LOOKBACK_MONTHS) / age
+    still_quoting = lag_total("effort_total", COUNT, 1, 1) > 0
     return (
-        lagged_months(sold.unionByName(quoted, allowMissingColumns=True), measures, first, last)
+        lagged_months(stack(sold, quoted), measures, first, last)
         .agg(
-            lag_total("premium_total", 1, 1).cast(MONEY).alias("last_month"),
-            lag_total("premium_total", 0, 0).cast(MONEY).alias("actual"),
-            (lag_total("premium_total", 1, 3) / F.least(age, F.lit(3))).alias("quarter_level"),
+            premium_in(1, 1).alias("last_month"),
+            premium_in(0, 0).alias("actual"),
+            (premium_in(1, 3) / F.least(age, F.lit(3))).alias("quarter_level"),
             usual.alias("usual_level"),
-            F.when(lag_total("effort_total", 1, 1) > 0, usual).otherwise(0).alias("quoting_level"),
+            F.when(still_quoting, usual).otherwise(0).alias("quoting_level"),
         )
         .where("usual_level IS NOT NULL")
     )

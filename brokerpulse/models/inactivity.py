@@ -1,6 +1,7 @@
 """The chance that a broker who quoted last month makes no quotes in the next."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -18,15 +19,16 @@ _FEATURES = ["last_month", "month_before", "quarter", "usual_level", "steadiness
 
 def examples(quotes: DataFrame, first: date, last: date) -> DataFrame:
     """For each target month, every broker who quoted in the month before it."""
+    effort_in = partial(lag_total, "effort_total", COUNT)
     age = months_known("effort_total > 0")
     return (
         lagged_months(quotes, {"effort_total": COUNT}, first, last)
         .agg(
-            (lag_total("effort_total", 0, 0) <= 0).cast("int").alias("went_quiet"),
-            log_size(lag_total("effort_total", 1, 1)).alias("last_month"),
-            log_size(lag_total("effort_total", 2, 2)).alias("month_before"),
-            log_size(lag_total("effort_total", 1, 3)).alias("quarter"),
-            log_size(lag_total("effort_total", 1, LOOKBACK_MONTHS) / age).alias("usual_level"),
+            (effort_in(0, 0) <= 0).cast("int").alias("went_quiet"),
+            log_size(effort_in(1, 1)).alias("last_month"),
+            log_size(effort_in(2, 2)).alias("month_before"),
+            log_size(effort_in(1, 3)).alias("quarter"),
+            log_size(effort_in(1, LOOKBACK_MONTHS) / age).alias("usual_level"),
             (F.expr("count_if(lag > 0 AND effort_total > 0)") / age).alias("steadiness"),
             age.alias("months_known"),
         )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brokerpulse.functions.dates import date_array, month_index
 from brokerpulse.functions.months import month_range, month_start
-from brokerpulse.functions.numbers import or_zero, sums
+from brokerpulse.functions.numbers import sums, total_where
 from brokerpulse.plans.network import in_months
 from brokerpulse.sources.schemas import Columns
 
@@ -21,7 +21,8 @@ def lagged_months(fact: DataFrame, measures: Columns, first: date, last: date) -
     for the months before it, which alone may give features.
     """
     return (
-        fact.where(F.isnotnull("broker_id") & in_months(month_start(first, -LOOKBACK_MONTHS), last))
+        fact.where("broker_id IS NOT NULL")
+        .where(in_months(month_start(first, -LOOKBACK_MONTHS), last))
         .groupBy("broker_id", "ref_month")
         .agg(*sums(measures))
         # Shuffling before the months are repeated for each target moves each of them only once.
@@ -33,9 +34,9 @@ def lagged_months(fact: DataFrame, measures: Columns, first: date, last: date) -
     )
 
 
-def lag_total(measure: str, nearest: int, furthest: int) -> Column:
+def lag_total(measure: str, kind: str, nearest: int, furthest: int) -> Column:
     """The measure summed over a range of lags; 0 without values."""
-    return or_zero(F.expr(f"sum({measure}) FILTER (WHERE lag BETWEEN {nearest} AND {furthest})"))
+    return total_where(f"lag BETWEEN {nearest} AND {furthest}", measure, kind)
 
 
 def months_known(condition: str) -> Column:

@@ -1,13 +1,12 @@
 """The chance that a broker deserves a good rating, judged by its sales activity alone."""
 
-from functools import reduce
-
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerpulse.functions.numbers import COUNT, MONEY, log_size, sums
 from brokerpulse.models import fitting
+from brokerpulse.operators.joins import stack
 from brokerpulse.plans.network import current_brokers, is_well_rated
 from brokerpulse.sources.scratch import materialize
 
@@ -38,7 +37,7 @@ def estimate_ratings(
         scored = model.transform(brokers.where(held_out))
         return scored.select("broker_id", "well_rated", fitting.chance().alias("score"))
 
-    return reduce(DataFrame.unionByName, map(score_fold, range(folds)))
+    return stack(*map(score_fold, range(folds)))
 
 
 def _activity(premium: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -49,7 +48,7 @@ def _activity(premium: DataFrame, quotes: DataFrame) -> DataFrame:
         for aspect, aggregate in (("level", "avg"), ("months", "count"))
     ]
     return (
-        premium.unionByName(quotes, allowMissingColumns=True)
+        stack(premium, quotes)
         .groupBy("broker_id", "ref_month")
         .agg(*sums(_MEASURES))
         .groupBy("broker_id")

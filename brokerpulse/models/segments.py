@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from brokerpulse.functions.months import month_start
 from brokerpulse.functions.numbers import COUNT, log_size
+from brokerpulse.operators.joins import stack
 from brokerpulse.plans.network import in_months
 from brokerpulse.sources.schemas import typed
 from brokerpulse.sources.tables import StoredTable, TableSpec
@@ -33,8 +34,8 @@ def broker_profiles(premium: DataFrame, quotes: DataFrame, as_of: date) -> DataF
     """One point per broker with rows in the last twelve closed months."""
     recent = in_months(month_start(as_of, -PROFILE_MONTHS), month_start(as_of, -1))
     return (
-        premium.unionByName(quotes, allowMissingColumns=True)
-        .where(F.isnotnull("broker_id") & recent)
+        stack(premium, quotes)
+        .where(f"broker_id IS NOT NULL AND {recent}")
         .groupBy("broker_id")
         .agg(*[log_size(F.sum(measure)).alias(name) for name, measure in COORDINATES.items()])
     )

@@ -35,7 +35,7 @@ def unusual_days(
     day, next_day = F.col("issue_date"), F.col("next_date")
     until = F.when(F.col("regular") & next_day.isNotNull(), F.date_sub(next_day, 1)).otherwise(day)
     score = F.expr("(signum(effort_total) * sqrt(abs(effort_total)) - normal) / spread")
-    slumped = (F.col("score") <= -threshold) & F.col("regular") & is_business_day(day, holidays)
+    slumped = (F.col("score") <= -threshold) & F.col("regular") & is_business_day("issue_date", holidays)
     kind = F.when(F.col("score") >= threshold, "flood").when(slumped, "slump")
     return (
         _days_with_normal(quotes, holidays, as_of)
@@ -52,9 +52,9 @@ def _days_with_normal(quotes: DataFrame, holidays: Collection[date], as_of: date
     """Daily sums beside their broker's normal. A broker's window holds at most one row a day."""
     day = F.col("issue_date")
     broker = Window.partitionBy("broker_id")
-    quoted = is_business_day(day, holidays) & (F.col("effort_total") > 0)
+    quoted = is_business_day("issue_date", holidays) & (F.col("effort_total") > 0)
     deviation = F.median(F.expr("abs(level - normal)")).over(broker) * _MAD_TO_DEVIATION
-    span = count_days(F.col("first_date"), F.col("last_date"), holidays=holidays)
+    span = count_days("first_date", "last_date", holidays=holidays)
     return (
         quotes.where(F.isnotnull("broker_id") & (day <= as_of))
         .groupBy("broker_id", day)

@@ -5,23 +5,27 @@ the session's threshold, and shuffles it otherwise.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", only_where: str = "true"
 ) -> DataFrame:
-    """An inner or left-sided join on ``keys`` in which null equals null."""
+    """An inner or left-sided join on ``keys`` in which null equals null.
+
+    Left rows that fail the SQL condition ``only_where`` match nothing.
+    """
     aliases = {key: f"_right_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
-    joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)
-    return joined.drop(*aliases.values())
+    terms = [f"{key} <=> {alias}" for key, alias in aliases.items()]
+    condition = F.expr(" AND ".join([*terms, f"({only_where})"]))
+    return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
 def look_up(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", only_where: str = "true"
 ) -> DataFrame:
     """Join many rows to a lookup that was aggregated to one row per key; null matches nothing.
 
@@ -29,7 +33,7 @@ def look_up(
     aggregate, and adaptive execution only splits a skewed join whose sides both come straight
     from a shuffle. Comparing null-safely gives the lookup that shuffle.
     """
-    return join_null_safe(rows, lookup.where(all_present(keys)), keys, how)
+    return join_null_safe(rows, lookup, keys, how, f"{all_present(keys)} AND ({only_where})")
 
 
 def look_up_salted(
@@ -60,6 +64,14 @@ def fan_out(rows: DataFrame, choices: DataFrame, column: str) -> DataFrame:
     return rows.select("*", F.explode(values).alias(column))
 
 
+def stack(*frames: DataFrame) -> DataFrame:
+    """All rows of all frames, with nulls in the columns that a frame lacks.
+
+    Grouping this brings several facts together in one shuffle, with no join to be skewed.
+    """
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
 def all_present(columns: Sequence[str]) -> str:
     """The SQL condition that none of ``columns`` is null."""
     return " AND ".join(f"{column} IS NOT NULL" for column in columns)

@@ -26,8 +26,8 @@ def level_aggregates(
     names = []
     for level, level_ids in levels.items():
         rolled_up = "".join("0" if name in level_ids else "1" for name in ids)
-        names.append(F.when(F.grouping_id() == int(rolled_up, 2), level))
-    level_name = F.coalesce(*names).alias(LEVEL)
+        names.append(f"WHEN {int(rolled_up, 2)} THEN '{level}'")
+    level_name = F.expr(f"CASE grouping_id() {' '.join(names)} END AS {LEVEL}")
     return rows.groupingSets(grouping_sets, *shared, *ids).agg(level_name, *aggregates)
 
 
@@ -44,26 +44,23 @@ def fall_back(
     them in the shape that ``level_aggregates`` gives. Each metric falls back on its own. A null
     metric stays null and a null id has no parent.
     """
-
-    def unit(level: Column, unit_id: Column) -> Column:
-        return F.concat(level, F.lit(":"), unit_id)
-
     # With a single key for all levels the lookups below are identical, so Spark computes one.
-    any_id = F.coalesce(*[F.col(name).cast("string") for name in ladder.values()])
-    by_unit = parents.select(
-        *shared, unit(F.col(LEVEL), any_id).alias("_unit"), F.struct(*metrics).alias("_metrics")
+    any_id = ", ".join(f"string({name})" for name in ladder.values())
+    by_unit = parents.selectExpr(
+        *shared,
+        f"{LEVEL} || ':' || coalesce({any_id}) AS _unit",
+        f"struct({', '.join(metrics)}) AS _metrics",
     )
     climbed = leaves
     for level, name in ladder.items():
         climbed = look_up(
-            climbed.withColumn("_unit", unit(F.lit(level), F.col(name).cast("string"))),
+            climbed.withColumn("_unit", F.expr(f"'{level}:' || {name}")),
             by_unit.withColumnRenamed("_metrics", f"_{level}"),
             [*shared, "_unit"],
         )
 
-    def borrowed(metric: str) -> Column:
-        above = [F.col(f"_{level}.{metric}") for level in ladder]
-        first_usable = F.coalesce(*[F.when(value != 0, value) for value in above], metric)
-        return F.when(F.col(metric) == 0, first_usable).otherwise(F.col(metric))
+    def borrowed(metric: str) -> str:
+        above = [f"WHEN _{level}.{metric} <> 0 THEN _{level}.{metric}" for level in ladder]
+        return f"if({metric} = 0, CASE {' '.join(above)} ELSE {metric} END, {metric}) AS {metric}"
 
-    return climbed.withColumns({name: borrowed(name) for name in metrics}).select(*leaves.columns)
+    return climbed.selectExpr(*[borrowed(name) if name in metrics else name for name in leaves.columns])

@@ -1,19 +1,21 @@
 """Comparison periods, and monthly facts summed over them as suffixed columns.
 
-Facts are summed long, one row per key and period, which keeps the aggregate over the raw rows
-narrow enough for generated code. They are widened to columns only at the very end.
+Raw rows are first summed per key and month. That aggregate is narrow enough for generated code,
+and its cost does not depend on how many periods or report months are asked for. Only its result,
+at most one row per key and month, is spread over the periods.
 """
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerpulse.functions.months import month_range, month_start
+from brokerpulse.functions.numbers import from_units, to_units
+from brokerpulse.operators.joins import stack
 
 CURRENT = "cur"
 
@@ -61,41 +63,44 @@ def comparison_spans(day: date, aligned_january: bool = False) -> dict[str, Span
     }
 
 
-def assign_periods(fact: DataFrame, spans: Sequence[Span]) -> DataFrame:
-    """One row per fact row and span that covers it, with ``report_month`` and ``period`` added.
-
-    The spans enter the plan as literals: the months reach the scan as a filter, and no join is
-    needed.
-    """
-    uses = defaultdict(list)
-    for span in spans:
-        use = f"named_struct('report_month', DATE '{span.report_month}', 'period', '{span.period}')"
-        for month in month_range(span.first, span.last):
-            uses[f"DATE '{month}'"].append(use)
-    by_month = ", ".join(f"{month}, array({', '.join(found)})" for month, found in uses.items())
-    covered = fact.where(f"ref_month IN ({', '.join(uses)})")
-    return covered.selectExpr("*", f"inline(map({by_month})[ref_month])")
-
-
 @dataclass(frozen=True)
 class PeriodMeasures:
-    """Which measures of one fact are reported for which period, as names with their types."""
+    """Which measures of the fact ``name`` are reported for which period, with their types."""
 
     name: str
     by_period: Mapping[str, Mapping[str, str]]
 
     @property
-    def columns(self) -> dict[str, str]:
-        """The wide columns. The current period has no suffix."""
-        return {
-            _wide_name(measure, period): kind
+    def cells(self) -> list[tuple[str, str, str]]:
+        """Each period and measure with its column's name. The current period has no suffix."""
+        return [
+            (period, measure, measure if period == CURRENT else f"{measure}_{period}")
             for period, measures in self.by_period.items()
-            for measure, kind in measures.items()
-        }
+            for measure in measures
+        ]
 
     @property
     def measures(self) -> dict[str, str]:
-        return reduce(lambda found, more: {**found, **more}, self.by_period.values(), {})
+        return {measure: self.by_period[period][measure] for period, measure, _ in self.cells}
+
+    @property
+    def columns(self) -> dict[str, str]:
+        return {column: self.by_period[period][measure] for period, measure, column in self.cells}
+
+    def has_rows(self, period: str) -> str:
+        return f"_{self.name}_in_{period}"
+
+    def values(self) -> list[str]:
+        """SQL for the columns, over the result of ``period_sums``.
+
+        A period without rows gives 0, also for a key that an outer join did not find. A period
+        with only null values gives null.
+        """
+        kinds = self.columns
+        return [
+            f"if({self.has_rows(period)}, {from_units(f'_{column}', kinds[column])}, 0) AS {column}"
+            for period, _, column in self.cells
+        ]
 
 
 def period_sums(
@@ -103,40 +108,58 @@ def period_sums(
 ) -> DataFrame:
     """One row per report month (as ``ref_month``) and key, from one scan of each fact.
 
-    Each fact gives one column, named after its layout: a map from period to a struct of sums.
+    The other columns are raw; select ``PeriodMeasures.values`` from them. No two facts may share
+    a measure's name.
     """
-    long_forms = [_long_sums(layout, fact, keys, spans) for layout, fact in facts]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), long_forms)
-    maps = [F.map_from_entries(F.collect_list(layout.name)).alias(layout.name) for layout, _ in facts]
-    return stacked.groupBy(F.col("report_month").alias("ref_month"), *keys).agg(*maps)
-
-
-def widen(rows: DataFrame, layouts: Sequence[PeriodMeasures]) -> DataFrame:
-    """Unpack the maps of ``period_sums``. A period without rows gives 0; only nulls give null."""
-    packed = {layout.name for layout in layouts}
-    others = [name for name in rows.columns if name not in packed]
-    structs, columns = [], []
+    layouts = [layout for layout, _ in facts]
+    spans = [span for span in spans if any(span.period in layout.by_period for layout in layouts)]
+    aggregates = []
     for layout in layouts:
-        for period, measures in layout.by_period.items():
-            struct = f"_{layout.name}_{period}"
-            structs.append(f"{layout.name}['{period}'] AS {struct}")
-            columns += [
-                f"if({struct} IS NULL, 0, {struct}.{measure}) AS {_wide_name(measure, period)}"
-                for measure in measures
-            ]
-    return rows.selectExpr(*others, *structs).selectExpr(*others, *columns)
+        aggregates += [
+            f"bool_or(in_{period} AND fact = '{layout.name}') AS {layout.has_rows(period)}"
+            for period in layout.by_period
+        ]
+        aggregates += [
+            f"sum({measure}) FILTER (WHERE in_{period}) AS _{column}"
+            for period, measure, column in layout.cells
+        ]
+    return (
+        stack(*[_monthly_sums(layout, fact, keys, spans) for layout, fact in facts])
+        # Shuffling here moves narrow rows, and each only once however many periods it counts in.
+        .repartition(*keys)
+        .selectExpr("*", f"inline({_periods_by_month(spans)}[ref_month])")
+        .groupBy(F.expr("report_month AS ref_month"), *keys)
+        .agg(*map(F.expr, aggregates))
+    )
 
 
-def _long_sums(
+def _monthly_sums(
     layout: PeriodMeasures, fact: DataFrame, keys: Sequence[str], spans: Sequence[Span]
 ) -> DataFrame:
     reported = [span for span in spans if span.period in layout.by_period]
-    sums = ", ".join(
-        f"cast(sum({name}) AS {kind}) AS {name}" for name, kind in layout.measures.items()
+    months = {f"DATE '{month}'" for span in reported for month in month_range(span.first, span.last)}
+    sums = [f"sum({to_units(name, kind)}) AS {name}" for name, kind in layout.measures.items()]
+    return (
+        fact.where(f"ref_month IN ({', '.join(sorted(months))})")
+        .groupBy("ref_month", *keys)
+        .agg(*map(F.expr, [f"'{layout.name}' AS fact", *sums]))
     )
-    entry = F.expr(f"struct(period, struct({sums}) AS sums)").alias(layout.name)
-    return assign_periods(fact, reported).groupBy("report_month", *keys, "period").agg(entry)
 
 
-def _wide_name(measure: str, period: str) -> str:
-    return measure if period == CURRENT else f"{measure}_{period}"
+def _periods_by_month(spans: Sequence[Span]) -> str:
+    """A SQL map from each fact month to the report months that use it, with a flag per period."""
+    periods = dict.fromkeys(span.period for span in spans)
+    uses = defaultdict(lambda: defaultdict(set))
+    for span in spans:
+        for month in month_range(span.first, span.last):
+            uses[month][span.report_month].add(span.period)
+
+    def use(report_month: date, counted: set[str]) -> str:
+        flags = ", ".join(f"{period in counted} AS in_{period}" for period in periods)
+        return f"struct(DATE '{report_month}' AS report_month, {flags})"
+
+    entries = [
+        f"DATE '{month}', array({', '.join(use(*report) for report in reports.items())})"
+        for month, reports in uses.items()
+    ]
+    return f"map({', '.join(entries)})"

@@ -84,7 +84,7 @@ def previous_month_quotes(history: DataFrame, data_date: date) -> DataFrame:
 def peak_months(history: DataFrame, data_date: date) -> DataFrame:
     """Each root and advisor's best month, the latest if several tie, and last month's quotes."""
     peak = F.max(F.struct("effort_total", "month"))
-    is_last_month = F.col("month") == month_start(data_date, -1)
+    is_last_month = f"month = DATE '{month_start(data_date, -1)}'"
     return (
         history.groupBy(*ROOT_AND_ADVISOR, month_of("issue_date").alias("month"))
         .agg(_effort())
@@ -138,14 +138,15 @@ def inactive_summary(
     A root that is inactive under several advisors goes to the one with the highest id. The history
     is read several times, so it should be stored.
     """
-    averages = like_for_like_average(history, observed_weekdays(history, data_date))
+    inactive = inactive_roots(history, data_date, include_absent)
+    their_history = history.join(inactive, "root_id", "left_semi")
+    averages = like_for_like_average(their_history, observed_weekdays(history, data_date))
     daily_avg, peak_quotes, prev_quotes = totals(
         daily_avg=COUNT, peak_quotes=COUNT, prev_quotes=COUNT
     )
     return (
-        inactive_roots(history, data_date, include_absent)
-        .join(averages, ROOT_AND_ADVISOR, "left")
-        .join(peak_months(history, data_date), ROOT_AND_ADVISOR, "left")
+        inactive.join(averages, ROOT_AND_ADVISOR, "left")
+        .join(peak_months(their_history, data_date), ROOT_AND_ADVISOR, "left")
         .groupBy("root_id")
         .agg(
             *_greatest("advisor_id", "broker_id", "broker_name"),
@@ -169,7 +170,7 @@ def advisor_coverage(history: DataFrame, eligible: DataFrame, data_date: date) -
             F.expr("count(root_id) FILTER (WHERE seen)").alias("roots_seen"),
             F.expr("count(root_id) FILTER (WHERE NOT seen)").alias("roots_eligible"),
         )
-        .withColumn("coverage_pct", ratio_or_zero(F.col("roots_seen") * 100, "roots_eligible", 2))
+        .withColumn("coverage_pct", ratio_or_zero("100 * roots_seen", "roots_eligible", 2))
         .withColumn("coverage_text", percent_text("coverage_pct"))
     )
 

@@ -20,19 +20,14 @@ def due_alerts(rules: DataFrame, holidays: Collection[date], first: date, last:
 
     The deadline is the earliest among the matching schedules. Days off are not made up for.
     """
-    day = F.col("run_date")
-    matching = F.filter(
-        "schedules",
-        lambda schedule: (schedule.weekday == F.dayofweek(day))
-        | (schedule.day_of_month == F.dayofmonth(day))
-        | (schedule.period_type == DAILY),
-    )
-    due_at = at_minute(day, F.array_min("matching.deadline_minute"))
+    matches = f"s.weekday = dayofweek(run_date) OR s.day_of_month = day(run_date) OR s.period_type = {DAILY}"
+    due_at = at_minute(F.col("run_date"), F.array_min("matching.deadline_minute"))
     return (
         rules.where("active = 1")
-        .withColumn("run_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
-        .withColumn("matching", matching)
-        .where(is_business_day(day, holidays) & (F.size("matching") > 0))
+        .selectExpr("*", f"explode(sequence(DATE '{first}', DATE '{last}')) AS run_date")
+        .where(is_business_day("run_date", holidays))
+        .selectExpr("*", f"filter(schedules, s -> {matches}) AS matching")
+        .where("size(matching) > 0")
         .select("run_date", "alert_id", due_at.alias("due_at"), "title", "template")
     )
 

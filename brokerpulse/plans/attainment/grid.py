@@ -1,14 +1,14 @@
 """The dense grid: a row for every broker, line and sector, whether or not it sold this month."""
 
-from functools import reduce
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerpulse.functions.dates import date_array
 from brokerpulse.functions.months import year_start
 from brokerpulse.functions.numbers import sums
-from brokerpulse.operators.periods import Span, assign_periods
+from brokerpulse.operators.joins import all_present, stack
 from brokerpulse.operators.updates import fill_from, overwrite_from, without_keys
 from brokerpulse.plans.attainment.run import AttainmentRun
 from brokerpulse.plans.network import (
@@ -17,6 +17,7 @@ from brokerpulse.plans.network import (
     active_advisors,
     current_brokers,
     folded,
+    in_months,
     motor_budget,
 )
 from brokerpulse.sources.codes import channels, service_names
@@ -29,12 +30,23 @@ UNKNOWN_SECTOR = "INDETERMINADO"
 MONTH_KEY = ("ref_month", *SALES_KEY)
 ATTRIBUTES = {**ORG, **CHANNEL, **SERVICE}
 AMOUNTS = {**PREMIUM, **FORECAST}
+LEADS = "leads"
 
 
 def attainment_base(tables: Tables, run: AttainmentRun) -> DataFrame:
-    """The repaired grid, with one row per month, key and set of attributes."""
+    """The repaired grid, with one row per month, key and set of attributes.
+
+    A key can stand under several sets, for instance when its broker changed advisor within the
+    month. The first of them in column order, nulls first, is marked as the one that ``leads``.
+    """
     placed = backfill_hierarchy(dense_base(tables, run), tables, run)
-    return _consolidate(fill_service_type(placed, tables["staff_users"], tables["code_lists"]))
+    repaired = fill_service_type(placed, tables["staff_users"], tables["code_lists"])
+    # Rows with a null in the key belong to nobody, so they are spread instead of forming one group.
+    spread = f"if({all_present(SALES_KEY)}, 0, hash({', '.join(ATTRIBUTES)})) AS spread"
+    in_key = Window.partitionBy(*MONTH_KEY, "spread").orderBy(*ATTRIBUTES)
+    by_key = repaired.selectExpr("*", spread).repartition(*MONTH_KEY, "spread")
+    merged = _consolidate(by_key, "spread")
+    return merged.withColumn(LEADS, F.row_number().over(in_key) == 1).drop("spread")
 
 
 def missing_keys(tables: Tables, run: AttainmentRun) -> DataFrame:
@@ -43,14 +55,8 @@ def missing_keys(tables: Tables, run: AttainmentRun) -> DataFrame:
     A key is expected if it had premium, quotes or renewals since January of last year, or has a
     motor budget in the month. A current broker without any premium also gets a placeholder key.
     """
-    lookback = [Span(month, "lookback", year_start(month, -1), month) for month in run.months]
-
-    def seen(table: str, sold: str) -> DataFrame:
-        rows = assign_periods(folded(tables[table]), lookback)
-        return rows.selectExpr("report_month AS ref_month", *SALES_KEY, f"{sold} AS sold")
-
-    in_run = F.col("ref_month").isin(run.months)
-    budgeted = motor_budget(tables["broker_budget"]).where(in_run)
+    in_run = in_months(min(run.months), max(run.months))
+    in_lookback = in_months(year_start(min(run.months), -1), max(run.months))
     placeholders = tables["broker_hierarchy"].select(
         F.explode(date_array(run.months)).alias("ref_month"),
         "broker_id",
@@ -58,20 +64,27 @@ def missing_keys(tables: Tables, run: AttainmentRun) -> DataFrame:
         F.lit(UNKNOWN_SECTOR).alias("sector"),
     )
     sellers = tables["premium_monthly"].where(in_run)
-    idle = without_keys(placeholders, sellers, ["ref_month", "broker_id"])
-    sightings = [
-        seen("premium_monthly", sold="ref_month = report_month"),
-        seen("quote_daily", sold="false"),
-        seen("renewal_monthly", sold="false"),
-        budgeted.selectExpr(*MONTH_KEY, "false AS sold"),
-        idle.selectExpr(*MONTH_KEY, "false AS sold"),
-    ]
+
+    def sightings(rows: DataFrame, lasting: bool = False, sold: bool = False) -> DataFrame:
+        return rows.selectExpr(*MONTH_KEY, f"{lasting} AS lasting", f"{sold} AS sold")
+
+    def if_missing(month: date) -> str:
+        this_month = f"ref_month = DATE '{month}'"
+        expected = f"{this_month} OR lasting AND {in_months(year_start(month, -1), month)}"
+        return f"if(any({expected}) AND NOT any(sold AND {this_month}), DATE '{month}', NULL)"
+
+    seen = stack(
+        sightings(folded(tables["premium_monthly"]).where(in_lookback), lasting=True, sold=True),
+        sightings(folded(tables["quote_daily"]).where(in_lookback), lasting=True),
+        sightings(folded(tables["renewal_monthly"]).where(in_lookback), lasting=True),
+        sightings(motor_budget(tables["broker_budget"]).where(in_run)),
+        sightings(without_keys(placeholders, sellers, ["ref_month", "broker_id"])),
+    )
     return (
-        reduce(DataFrame.unionByName, sightings)
-        .groupBy(*MONTH_KEY)
-        .agg(F.bool_or("sold").alias("sold"))
-        .where("NOT sold")
-        .drop("sold")
+        seen.groupBy(*SALES_KEY)
+        .agg(F.expr(f"array({', '.join(map(if_missing, run.months))}) AS months"))
+        .selectExpr("explode(months) AS ref_month", *SALES_KEY)
+        .where("ref_month IS NOT NULL")
     )
 
 
@@ -100,18 +113,15 @@ def replacement_records(history: DataFrame, codes: DataFrame, run: AttainmentRun
     territory either, the second takes the latest of all, even one entered ahead.
     """
     snapshot = f"struct(ref_month AS snapshot_month, {', '.join(ORG)}, agreement_id)"
-    this_year = [
-        F.struct(
-            F.lit(month).alias("ref_month"),
-            F.max(F.when(F.col("ref_month").between(year_start(month), month), F.expr(snapshot)))
-            .alias("this_year"),
-        )
+    this_year = ", ".join(
+        f"struct(DATE '{month}' AS ref_month,"
+        f" max({snapshot}) FILTER (WHERE {in_months(year_start(month), month)}) AS this_year)"
         for month in run.months
-    ]
+    )
     usable = "this_year.territory_id IS NOT NULL"
     return (
         history.groupBy("broker_id")
-        .agg(F.expr(f"max({snapshot}) AS any_year"), F.array(*this_year).alias("by_month"))
+        .agg(F.expr(f"max({snapshot}) AS any_year"), F.expr(f"array({this_year}) AS by_month"))
         .selectExpr("broker_id", "any_year", "inline(by_month)")
         .selectExpr(
             "ref_month",
@@ -141,5 +151,5 @@ def fill_service_type(grid: DataFrame, users: DataFrame, codes: DataFrame) -> Da
     return fill_from(typed, service_names(codes), ["service_type_id"], "service_name")
 
 
-def _consolidate(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*MONTH_KEY, *ATTRIBUTES).agg(*sums(AMOUNTS))
+def _consolidate(rows: DataFrame, *more_keys: str) -> DataFrame:
+    return rows.groupBy(*MONTH_KEY, *ATTRIBUTES, *more_keys).agg(*sums(AMOUNTS))

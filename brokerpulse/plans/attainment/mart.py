@@ -5,19 +5,10 @@ from pyspark.sql import functions as F
 
 from brokerpulse.functions.numbers import totals
 from brokerpulse.operators.joins import join_null_safe
-from brokerpulse.operators.periods import widen
-from brokerpulse.plans.attainment.grid import AMOUNTS, ATTRIBUTES
-from brokerpulse.plans.attainment.measures import (
-    ALL_MEASURES,
-    BUDGET,
-    PAST_PREMIUM,
-    QUOTES,
-    RENEWALS,
-    measured_grid,
-)
+from brokerpulse.plans.attainment.grid import AMOUNTS, ATTRIBUTES, attainment_base
+from brokerpulse.plans.attainment.measures import ALL_MEASURES, with_measures
 from brokerpulse.plans.attainment.run import AttainmentRun
-from brokerpulse.plans.attainment.targets import TARGET_KEY, TARGETS, funnel_targets, level_sums
-from brokerpulse.sources.codes import holiday_dates
+from brokerpulse.plans.attainment.targets import TARGET_KEY, TARGETS, funnel_targets
 from brokerpulse.sources.inputs import Tables
 from brokerpulse.sources.schemas import pick, typed
 from brokerpulse.sources.scratch import materialize
@@ -28,10 +19,7 @@ MART_COLUMNS = {
     **typed("string", "line", "sector"),
     **ATTRIBUTES,
     **AMOUNTS,
-    **PAST_PREMIUM.columns,
-    **QUOTES.columns,
-    **BUDGET.columns,
-    **RENEWALS.columns,
+    **{name: kind for layout in ALL_MEASURES for name, kind in layout.columns.items()},
     **TARGETS,
 }
 
@@ -44,24 +32,18 @@ _CONTROL_MEASURES = pick(
 
 
 def attainment_mart(tables: Tables, run: AttainmentRun) -> DataFrame:
-    """The mart of every month in the run.
-
-    The measured grid feeds both the targets and the output, so it is stored once. It is widened
-    only after the last shuffle.
-    """
-    codes = tables["code_lists"]
-    measured = materialize(measured_grid(tables, run), "grid")
-    levels = materialize(level_sums(measured, codes), "levels")
-    targeted = attach_targets(measured, funnel_targets(levels, run, holiday_dates(codes)))
-    return widen(targeted.withColumn("as_of", run.as_of()), ALL_MEASURES).selectExpr(*MART_COLUMNS)
+    """The mart of every month in the run. The 160 period columns join last, to be shuffled once."""
+    stamped = targeted_grid(tables, run).withColumn("as_of", run.as_of())
+    return with_measures(stamped, tables, run).selectExpr(*MART_COLUMNS)
 
 
-def attach_targets(grid: DataFrame, targets: DataFrame) -> DataFrame:
-    """Repeat a broker's sector targets on each of its lines; sectors without targets get 0."""
+def targeted_grid(tables: Tables, run: AttainmentRun) -> DataFrame:
+    """The grid with each broker's sector targets repeated on its lines; other sectors get 0."""
+    grid = materialize(attainment_base(tables, run), "grid")
     keys = ["ref_month", *TARGET_KEY]
-    packed = targets.select(*keys, F.struct(*TARGETS).alias("target"))
+    targets = funnel_targets(grid, tables, run).select(*keys, F.struct(*TARGETS).alias("target"))
     values = [f"if(target IS NULL, 0, target.{name}) AS {name}" for name in TARGETS]
-    return join_null_safe(grid, packed, keys).selectExpr(*grid.columns, *values)
+    return join_null_safe(grid, targets, keys).selectExpr(*grid.columns, *values)
 
 
 def control_totals(mart: DataFrame) -> DataFrame:

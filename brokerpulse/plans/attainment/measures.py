@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from brokerpulse.functions.numbers import MONEY
-from brokerpulse.operators.joins import all_present
-from brokerpulse.operators.periods import CURRENT, PERIODS, PeriodMeasures, period_sums, widen
-from brokerpulse.operators.ranking import attach_to_first
-from brokerpulse.plans.attainment.grid import ATTRIBUTES, MONTH_KEY, attainment_base
+from brokerpulse.operators.joins import all_present, look_up
+from brokerpulse.operators.periods import CURRENT, PERIODS, PeriodMeasures, period_sums
+from brokerpulse.plans.attainment.grid import LEADS, MONTH_KEY
 from brokerpulse.plans.attainment.run import AttainmentRun
 from brokerpulse.plans.network import SALES_KEY, folded, motor_budget
 from brokerpulse.sources.inputs import Tables
@@ -26,19 +25,23 @@ ALL_MEASURES = (PAST_PREMIUM, QUOTES, BUDGET, RENEWALS)
 
 def by_period(tables: Tables, run: AttainmentRun, layout: PeriodMeasures) -> DataFrame:
     """One fact as suffixed columns, for each key that has rows in any of its periods."""
-    return widen(_period_sums(tables, run, [layout]), [layout])
+    return _period_sums(tables, run, [layout]).selectExpr(*MONTH_KEY, *layout.values())
 
 
-def measured_grid(
-    tables: Tables, run: AttainmentRun, layouts: Sequence[PeriodMeasures] = ALL_MEASURES
+def with_measures(
+    grid: DataFrame,
+    tables: Tables,
+    run: AttainmentRun,
+    layouts: Sequence[PeriodMeasures] = ALL_MEASURES,
 ) -> DataFrame:
-    """The grid with its period sums, still packed; ``widen`` turns them into columns.
+    """Add the period columns to the grid.
 
-    A key that stands under several sets of attributes gets its sums on the first of them only,
-    so that totals over the grid count every fact row once.
+    Only the row that leads its key gets the sums, and the key's other rows get 0, so totals over
+    the grid count every fact row once.
     """
-    sums = _period_sums(tables, run, layouts)
-    return attach_to_first(attainment_base(tables, run), sums, MONTH_KEY, list(ATTRIBUTES))
+    joined = look_up(grid, _period_sums(tables, run, layouts), MONTH_KEY, only_where=LEADS)
+    values = [value for layout in layouts for value in layout.values()]
+    return joined.selectExpr(*[name for name in grid.columns if name != LEADS], *values)
 
 
 def _period_sums(

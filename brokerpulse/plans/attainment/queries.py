@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brokerpulse.defaults import AS_OF
 from brokerpulse.operators.levels import LEVEL
-from brokerpulse.operators.periods import PeriodMeasures, widen
+from brokerpulse.operators.periods import PeriodMeasures
 from brokerpulse.plans.attainment import grid, mart, measures, targets
 from brokerpulse.plans.attainment.run import AttainmentRun
 from brokerpulse.plans.attainment.targets import PACES, RATES, TARGET_KEY, TARGETS
-from brokerpulse.sources.codes import holiday_dates
-from brokerpulse.sources.inputs import InputFolder, read_table, read_tables
+from brokerpulse.sources.inputs import InputFolder, read_tables
 from brokerpulse.sources.scratch import materialize
 
 
@@ -51,8 +50,8 @@ def serviced_premium(spark: SparkSession, folder: str, as_of: date = AS_OF) -> D
 
 def attainment_base(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The dense grid with hierarchy, channel and service type repaired."""
-    base = grid.attainment_base(InputFolder(spark, folder), AttainmentRun.on(as_of))
-    return base.drop("ref_month")
+    base, _, _ = _base(spark, folder, as_of)
+    return base.drop("ref_month", grid.LEADS)
 
 
 def premium_by_period(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -77,47 +76,47 @@ def budget_by_period(spark: SparkSession, folder: str, as_of: date = AS_OF) -> D
 
 def measured_grid(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The repaired grid with every period measure: the mart before targets are added."""
-    packed = measures.measured_grid(InputFolder(spark, folder), AttainmentRun.on(as_of))
-    return widen(packed.drop("ref_month"), measures.ALL_MEASURES)
+    return measures.with_measures(*_base(spark, folder, as_of)).drop("ref_month")
 
 
 def level_rates(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Average ticket and conversion rates of brokers, advisors, branches and territories."""
-    return targets.with_rates(_level_sums(spark, folder, as_of)).select(LEVEL, *TARGET_KEY, *RATES)
+    return targets.level_figures(*_base(spark, folder, as_of)).select(LEVEL, *TARGET_KEY, *RATES)
 
 
 def budget_gap(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """What is missing to budget at four levels, before and after the renewals still expected."""
     amounts = ("budget", "premium_total", "gap", "renewal_pct", "renewals_due", "adjusted_gap")
-    return targets.with_gaps(_level_sums(spark, folder, as_of)).select(LEVEL, *TARGET_KEY, *amounts)
+    return targets.level_figures(*_base(spark, folder, as_of)).select(LEVEL, *TARGET_KEY, *amounts)
 
 
 def broker_rates(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Each broker's rates, with zeros replaced from its advisor, branch or territory."""
-    levels = materialize(_level_sums(spark, folder, as_of), "levels")
+    levels = materialize(targets.level_figures(*_base(spark, folder, as_of)), "levels")
     return targets.broker_rates(levels).select(*TARGET_KEY, *RATES)
 
 
 def funnel_targets(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The proposals and quotes that each broker still needs, and how many are due by now."""
-    return _funnel_targets(spark, folder, as_of).select(*TARGET_KEY, *TARGETS)
+    return targets.funnel_targets(*_base(spark, folder, as_of)).select(*TARGET_KEY, *TARGETS)
 
 
 def pace_targets(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Each broker's prorated targets beside the business-day counts that they rest on."""
     basis = ("proposals_needed", "quotes_needed", "days_elapsed", "days_total")
-    return _funnel_targets(spark, folder, as_of).select(*TARGET_KEY, *basis, *PACES)
+    return targets.funnel_targets(*_base(spark, folder, as_of)).select(*TARGET_KEY, *basis, *PACES)
 
 
 def targeted_base(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The repaired grid with its targets: a narrow mart without the comparison periods."""
-    base = grid.attainment_base(InputFolder(spark, folder), AttainmentRun.on(as_of))
-    return mart.attach_targets(base, _funnel_targets(spark, folder, as_of)).drop("ref_month")
+    targeted = mart.targeted_grid(InputFolder(spark, folder), AttainmentRun.on(as_of))
+    return targeted.drop("ref_month", grid.LEADS)
 
 
 def target_pace_by_advisor(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Quotes and proposals so far against the prorated targets, and who lags, per advisor."""
-    return targets.pace_by_advisor(_funnel_targets(spark, folder, as_of)).drop("ref_month")
+    brokers = targets.funnel_targets(*_base(spark, folder, as_of))
+    return targets.pace_by_advisor(brokers).drop("ref_month")
 
 
 def _by_period(spark: SparkSession, folder: str, as_of: date, layout: PeriodMeasures) -> DataFrame:
@@ -125,13 +124,9 @@ def _by_period(spark: SparkSession, folder: str, as_of: date, layout: PeriodMeas
     return wide.drop("ref_month")
 
 
-def _level_sums(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
-    tables = InputFolder(spark, folder)
-    measured = measures.measured_grid(tables, AttainmentRun.on(as_of), targets.TARGET_MEASURES)
-    return targets.level_sums(measured, tables["code_lists"])
-
-
-def _funnel_targets(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
-    levels = materialize(_level_sums(spark, folder, as_of), "levels")
-    holidays = holiday_dates(read_table(spark, folder, "code_lists"))
-    return targets.funnel_targets(levels, AttainmentRun.on(as_of), holidays)
+def _base(
+    spark: SparkSession, folder: str, as_of: date
+) -> tuple[DataFrame, InputFolder, AttainmentRun]:
+    """The repaired grid with the inputs and the run, which is what every later stage takes."""
+    tables, run = InputFolder(spark, folder), AttainmentRun.on(as_of)
+    return grid.attainment_base(tables, run), tables, run

@@ -7,21 +7,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerpulse.functions.dates import count_days, year_month
+from brokerpulse.functions.months import month_start
 from brokerpulse.functions.numbers import (
     COUNT,
     MONEY,
-    or_zero,
     ratio_if_positive,
     rounded_quotient,
     sums,
     totals,
 )
 from brokerpulse.operators.levels import LEVEL, fall_back, level_aggregates
-from brokerpulse.operators.periods import CURRENT, PeriodMeasures, widen
-from brokerpulse.plans.attainment.measures import BUDGET, QUOTES, RENEWALS
+from brokerpulse.operators.periods import CURRENT, PeriodMeasures
+from brokerpulse.plans.attainment.measures import BUDGET, QUOTES, RENEWALS, with_measures
 from brokerpulse.plans.attainment.run import AttainmentRun
-from brokerpulse.sources.codes import renewal_targets
+from brokerpulse.sources.codes import holiday_dates, renewal_targets
+from brokerpulse.sources.inputs import Tables
 from brokerpulse.sources.schemas import QUOTE, RENEWAL, pick, typed
+from brokerpulse.sources.scratch import materialize
 
 # The sectors that get targets: trucks and individual cars.
 TARGET_SECTORS = ("CAMINHAO", "INDIVIDUAIS")
@@ -42,63 +44,43 @@ _FUNNEL = pick(
 _RENEWED = pick(RENEWAL, "renewed", "renewed_premium")
 
 # The period sums that targets need. Asking for only these spares the scan of all earlier months.
-TARGET_MEASURES = (
+_TARGET_MEASURES = (
     PeriodMeasures(QUOTES.name, {CURRENT: _FUNNEL}),
     PeriodMeasures(BUDGET.name, {CURRENT: {"budget": MONEY}}),
     PeriodMeasures(RENEWALS.name, {CURRENT: {"expected": COUNT, **_RENEWED}}),
 )
 
+_IS_BROKER = f"{LEVEL} = 'broker'"
 
-def level_sums(measured: DataFrame, codes: DataFrame) -> DataFrame:
-    """The month's sums per target sector for every broker, advisor, branch and territory."""
+# The renewals still short of target, valued at the average renewal, and the gap that they leave.
+# Both stay exact fractions over one divisor, so that floating-point noise cannot decide how a
+# target of exactly half a proposal is rounded.
+_DIVISOR = "if(renewed = 0, 1, 100 * renewed)"
+_RENEWALS_DUE = "if(renewed = 0, 0, renewed_premium * (renewal_pct * expected - 100 * renewed))"
+_ADJUSTED_GAP = f"(budget - premium_total) * {_DIVISOR} - {_RENEWALS_DUE}"
+
+
+def level_figures(grid: DataFrame, tables: Tables, run: AttainmentRun) -> DataFrame:
+    """The month's sums, rates and gaps per target sector at each of the four levels."""
+    targeted = grid.where(f"sector IN {TARGET_SECTORS}")
     rows = (
-        widen(measured.where(F.col("sector").isin(*TARGET_SECTORS)), TARGET_MEASURES)
+        with_measures(targeted, tables, run, _TARGET_MEASURES)
         .withColumn("year_month", year_month("ref_month"))
-        .join(renewal_targets(codes), ["territory_id", "year_month"], "left")
+        .join(renewal_targets(tables["code_lists"]), ["territory_id", "year_month"], "left")
     )
     aggregates = [
         *totals(budget=MONEY, premium_total=MONEY, new_policy_premium=MONEY),
         *totals(new_policies=COUNT, expected=COUNT),
         *sums({**_FUNNEL, **_RENEWED}),
-        or_zero(F.max("renewal_pct")).alias("renewal_pct"),
+        F.expr("coalesce(max(renewal_pct), 0) AS renewal_pct"),
     ]
-    return level_aggregates(rows, LEVELS, ["ref_month", "sector"], aggregates)
-
-
-def with_rates(levels: DataFrame) -> DataFrame:
-    """Add the average ticket and the two conversion rates to ``level_sums``."""
-
-    def percentage(numerator: str, denominator: str) -> Column:
-        # A broker's unknown count stays unknown; a parent must always have a rate to lend.
-        count = F.when(_is_broker(), F.col(numerator)).otherwise(or_zero(numerator))
-        return ratio_if_positive(count * 100, denominator, 2)
-
-    return levels.withColumns(
-        {
-            "avg_ticket": ratio_if_positive("new_policy_premium", "new_policies", 2),
-            "conversion_pct": percentage("proposals_total", "quotes_net"),
-            "refusal_pct": percentage("proposals_issued", "quotes_refused"),
-        }
-    )
-
-
-def with_gaps(levels: DataFrame) -> DataFrame:
-    """Add to ``level_sums`` the gap to budget, before and after the renewals still expected."""
-    due, divisor = _renewals_due()
-    gap = _shortfall()
-    return levels.withColumns(
-        {
-            "gap": F.when(_is_broker() | (gap > 0), gap).otherwise(0).cast(MONEY),
-            "renewals_due": due.cast("double") / divisor,
-            "adjusted_gap": (gap * divisor - due).cast("double") / divisor,
-        }
-    )
+    levels = level_aggregates(rows, LEVELS, ["ref_month", "sector"], aggregates)
+    return levels.withColumns(_rates() | _gaps())
 
 
 def broker_rates(levels: DataFrame) -> DataFrame:
-    """The broker rows of ``level_sums`` with their rates, borrowed from above where they are 0."""
-    rated = with_rates(levels)
-    brokers, parents = rated.where(_is_broker()), rated.where(~_is_broker())
+    """The broker rows of stored ``level_figures``, with rates of 0 borrowed from above."""
+    brokers, parents = levels.where(_IS_BROKER), levels.where(f"NOT {_IS_BROKER}")
     return fall_back(brokers, parents, PARENT_LEVELS, ["ref_month", "sector"], list(RATES))
 
 
@@ -108,73 +90,73 @@ def with_needs(brokers: DataFrame) -> DataFrame:
     Each step is rounded to a whole number before the next. A broker who is past budget gets
     negative numbers.
     """
-    due, divisor = _renewals_due()
-    ticket, conversion = F.col("avg_ticket"), F.col("conversion_pct")
-    proposals = F.when(ticket <= 0, 0).otherwise(
-        rounded_quotient(_shortfall() * divisor - due, divisor * ticket, 0)
-    )
-    base = F.when(conversion <= 0, 0).otherwise(
-        rounded_quotient(F.col("proposals_needed") * 100, conversion, 0)
-    )
-    uplift = rounded_quotient(F.col("quotes_base") * F.col("refusal_pct"), F.lit(100), 0)
+
+    def at_rate(rate: str, numerator: str, denominator: str) -> Column:
+        needed = rounded_quotient(numerator, denominator, 0)
+        return F.when(F.expr(f"{rate} <= 0"), 0).otherwise(needed).cast(COUNT)
+
+    proposals = at_rate("avg_ticket", _ADJUSTED_GAP, f"avg_ticket * {_DIVISOR}")
+    base = at_rate("conversion_pct", "100 * proposals_needed", "conversion_pct")
+    uplift = rounded_quotient("quotes_base * refusal_pct", "100", 0).cast(COUNT)
     return (
-        brokers.withColumn("proposals_needed", proposals.cast(COUNT))
-        .withColumn("quotes_base", base.cast(COUNT))
-        .withColumn("quotes_uplift", uplift.cast(COUNT))
-        .withColumn("quotes_needed", F.col("quotes_base") + F.col("quotes_uplift"))
+        brokers.withColumn("proposals_needed", proposals)
+        .withColumn("quotes_base", base)
+        .withColumn("quotes_uplift", uplift)
+        .withColumn("quotes_needed", F.expr("quotes_base + quotes_uplift"))
     )
 
 
 def with_paces(needs: DataFrame, run: AttainmentRun, holidays: Collection[date]) -> DataFrame:
     """Add both targets prorated by the share of the month's business days that has elapsed."""
-    month = F.col("ref_month")
     days = {
-        "days_elapsed": count_days(month, run.as_of(), holidays=holidays),
-        "days_total": count_days(month, F.last_day(month), holidays=holidays),
+        "days_elapsed": count_days("ref_month", "as_of", holidays=holidays),
+        "days_total": count_days("ref_month", "last_day(ref_month)", holidays=holidays),
     }
-
-    def pace(needed: str) -> Column:
-        return ratio_if_positive(F.col(needed) * F.col("days_elapsed"), "days_total", 4)
-
-    paces = {"quotes_pace": pace("quotes_needed"), "proposals_pace": pace("proposals_needed")}
-    return needs.withColumns(days).withColumns(paces)
+    paces = {
+        "quotes_pace": ratio_if_positive("quotes_needed * days_elapsed", "days_total", 4),
+        "proposals_pace": ratio_if_positive("proposals_needed * days_elapsed", "days_total", 4),
+    }
+    return needs.withColumn("as_of", run.as_of()).withColumns(days).withColumns(paces)
 
 
-def funnel_targets(levels: DataFrame, run: AttainmentRun, holidays: Collection[date]) -> DataFrame:
-    """The broker rows of ``level_sums`` with all nine target columns. Reads ``levels`` twice."""
+def funnel_targets(grid: DataFrame, tables: Tables, run: AttainmentRun) -> DataFrame:
+    """Each broker's figures per target sector, with all nine target columns."""
+    levels = materialize(level_figures(grid, tables, run), "levels")
+    holidays = [day for day in holiday_dates(tables["code_lists"]) if month_start(day) in run.months]
     return with_paces(with_needs(broker_rates(levels)), run, holidays)
 
 
 def pace_by_advisor(targets: DataFrame) -> DataFrame:
     """Per advisor and sector, the brokers with an open target and how many are behind its pace."""
-    lags = (or_zero("quotes_total") < F.col("quotes_pace")) | (
-        or_zero("proposals_total") < F.col("proposals_pace")
-    )
+    lags = "ifnull(quotes_total, 0) < quotes_pace OR ifnull(proposals_total, 0) < proposals_pace"
     return (
         targets.where("proposals_needed > 0")
         .groupBy("ref_month", "advisor_id", "sector")
         .agg(
             F.count("*").alias("target_rows"),
-            F.count_if(lags).alias("lagging_rows"),
+            F.count_if(F.expr(lags)).alias("lagging_rows"),
             *totals(quotes_total=COUNT, proposals_total=COUNT),
             *sums(PACES),
         )
     )
 
 
-def _is_broker() -> Column:
-    return F.col(LEVEL) == "broker"
-
-
-def _shortfall() -> Column:
-    return F.expr("budget - premium_total")
+def _rates() -> dict[str, Column]:
+    def percentage(count: str, base: str) -> Column:
+        # A broker's unknown count stays unknown; a parent must always have a rate to lend.
+        return ratio_if_positive(f"100 * if({_IS_BROKER}, {count}, ifnull({count}, 0))", base, 2)
 
+    return {
+        "avg_ticket": ratio_if_positive("new_policy_premium", "new_policies", 2),
+        "conversion_pct": percentage("proposals_total", "quotes_net"),
+        "refusal_pct": percentage("proposals_issued", "quotes_refused"),
+    }
 
-def _renewals_due() -> tuple[Column, Column]:
-    """The renewals still short of target, valued at the average renewal, as an exact fraction.
 
-    Dividing only at the end keeps a target that lands on exactly half a proposal from being
-    rounded by floating-point noise.
-    """
-    numerator = "if(renewed = 0, 0, renewed_premium * (renewal_pct * expected - 100 * renewed))"
-    return F.expr(numerator), F.expr("if(renewed = 0, 1, 100 * renewed)")
+def _gaps() -> dict[str, Column]:
+    gap = f"if({_IS_BROKER} OR budget > premium_total, budget - premium_total, 0)"
+    return {
+        "gap": F.expr(gap).cast(MONEY),
+        "renewals_due": F.expr(f"double({_RENEWALS_DUE}) / {_DIVISOR}"),
+        "adjusted_gap": F.expr(f"double({_ADJUSTED_GAP}) / {_DIVISOR}"),
+    }

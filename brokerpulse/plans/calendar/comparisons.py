@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brokerpulse.functions.numbers import MONEY, or_zero
+from brokerpulse.functions.numbers import MONEY, or_zero, sums
 from brokerpulse.operators.periods import months_back
 
 
@@ -11,8 +11,8 @@ def comparison_totals(
     fact: DataFrame, unit: str, amount: str, aligned_january: bool = False
 ) -> DataFrame:
     """Per month and ``unit`` of the fact, each period's range and the unit's amount within it."""
-    monthly = fact.groupBy(unit, "ref_month").agg(F.sum(amount).alias("amount"))
-    timeline = F.map_from_entries(F.collect_list(F.struct("ref_month", "amount")))
+    monthly = fact.groupBy(unit, "ref_month").agg(*sums({amount: MONEY}))
+    timeline = F.map_from_entries(F.collect_list(F.struct("ref_month", amount)))
     in_period = F.aggregate(
         F.expr("sequence(first_month, last_month, INTERVAL 1 MONTH)"),
         F.lit(0).cast(MONEY),

@@ -19,17 +19,16 @@ from brokerpulse.functions.dates import (
 
 def period_context(dates: DataFrame, holidays: Collection[date]) -> DataFrame:
     """Add all anchors, keys and day counts for the column ``as_of``."""
-    day = F.col("as_of")
     return dates.withColumns(
-        anchors(day)
-        | business_days(day, holidays)
-        | tuesdays_to_fridays(day, holidays)
-        | saturdays_to_mondays(day)
+        anchors("as_of")
+        | business_days("as_of", holidays)
+        | tuesdays_to_fridays("as_of", holidays)
+        | saturdays_to_mondays("as_of")
     )
 
 
-def anchors(day: Column) -> dict[str, Column]:
-    """The bounds of the months around ``day``, and the keys that tables store them under."""
+def anchors(day: str) -> dict[str, Column]:
+    """The bounds of the months around the column ``day``, and the keys they are stored under."""
     start, end = month_of(day), F.last_day(day)
     next_end = F.last_day(F.add_months(day, 1))
     return {
@@ -46,7 +45,7 @@ def anchors(day: Column) -> dict[str, Column]:
     }
 
 
-def business_days(day: Column, holidays: Collection[date]) -> dict[str, Column]:
+def business_days(day: str, holidays: Collection[date]) -> dict[str, Column]:
     """The month's business days through ``day``, after it, and in all."""
     elapsed, left = _split_month(day, MONDAY_TO_FRIDAY, holidays)
     return {
@@ -56,24 +55,24 @@ def business_days(day: Column, holidays: Collection[date]) -> dict[str, Column]:
     }
 
 
-def tuesdays_to_fridays(day: Column, holidays: Collection[date]) -> dict[str, Column]:
+def tuesdays_to_fridays(day: str, holidays: Collection[date]) -> dict[str, Column]:
     """The month's business days other than Mondays, through ``day`` and after it."""
     elapsed, left = _split_month(day, TUESDAY_TO_FRIDAY, holidays)
     return {"tue_fri_elapsed": elapsed, "tue_fri_left": left}
 
 
-def saturdays_to_mondays(day: Column) -> dict[str, Column]:
+def saturdays_to_mondays(day: str) -> dict[str, Column]:
     """The month's Saturdays, Sundays and Mondays. Here ``day`` itself counts on both sides."""
     return {
-        "sat_mon_elapsed": count_days(month_of(day), day, SATURDAY_TO_MONDAY),
-        "sat_mon_left": count_days(day, F.last_day(day), SATURDAY_TO_MONDAY),
+        "sat_mon_elapsed": count_days(f"trunc({day}, 'month')", day, SATURDAY_TO_MONDAY),
+        "sat_mon_left": count_days(day, f"last_day({day})", SATURDAY_TO_MONDAY),
     }
 
 
 def _split_month(
-    day: Column, weekdays: Collection[int], holidays: Collection[date]
+    day: str, weekdays: Collection[int], holidays: Collection[date]
 ) -> tuple[Column, Column]:
     return (
-        count_days(month_of(day), day, weekdays, holidays),
-        count_days(F.date_add(day, 1), F.last_day(day), weekdays, holidays),
+        count_days(f"trunc({day}, 'month')", day, weekdays, holidays),
+        count_days(f"date_add({day}, 1)", f"last_day({day})", weekdays, holidays),
     )

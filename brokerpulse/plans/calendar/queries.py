@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from brokerpulse.functions.dates import is_business_day
 from brokerpulse.plans.calendar import context
@@ -25,24 +24,24 @@ def comparison_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 def business_days(spark: SparkSession, folder: str) -> DataFrame:
     """Business days elapsed, left and in all in the month of every as-of date."""
-    counts = context.business_days(F.col("as_of"), _holidays(spark, folder))
+    counts = context.business_days("as_of", _holidays(spark, folder))
     return _issue_dates(spark, folder).withColumns(counts)
 
 
 def business_days_no_monday(spark: SparkSession, folder: str) -> DataFrame:
     """Tuesdays to Fridays elapsed and left in the month of every as-of date."""
-    counts = context.tuesdays_to_fridays(F.col("as_of"), _holidays(spark, folder))
+    counts = context.tuesdays_to_fridays("as_of", _holidays(spark, folder))
     return _issue_dates(spark, folder).withColumns(counts)
 
 
 def weekend_monday_days(spark: SparkSession, folder: str) -> DataFrame:
     """Saturdays, Sundays and Mondays elapsed and left in the month of every as-of date."""
-    return _issue_dates(spark, folder).withColumns(context.saturdays_to_mondays(F.col("as_of")))
+    return _issue_dates(spark, folder).withColumns(context.saturdays_to_mondays("as_of"))
 
 
 def working_day_flag(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each as-of date is a business day."""
-    working = is_business_day(F.col("as_of"), _holidays(spark, folder))
+    working = is_business_day("as_of", _holidays(spark, folder))
     return _issue_dates(spark, folder).withColumn("is_working_day", working)
 
 

@@ -1,7 +1,6 @@
 """Extracts of the broker network itself: its directory, and facts brought up to date with it."""
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from brokerpulse.functions.dates import month_name
 from brokerpulse.functions.months import month_start
 from brokerpulse.functions.numbers import COUNT, MONEY, ratio_or_zero, totals
 from brokerpulse.functions.text import first_name, percent_text, shorten
+from brokerpulse.operators.joins import stack
 from brokerpulse.operators.ranking import greatest_per_key
 from brokerpulse.operators.updates import (
     fill_from,
@@ -62,7 +62,7 @@ def known_sales_keys(spark: SparkSession, folder: str) -> DataFrame:
         spark, folder, "premium_monthly", "quote_daily", "renewal_monthly", "broker_budget"
     )
     keys = [fact.select(*SALES_KEY) for fact in (*map(folded, facts), motor_budget(budget))]
-    return reduce(DataFrame.unionByName, keys).distinct()
+    return stack(*keys).distinct()
 
 
 def brokers_without_life_business(
@@ -103,7 +103,7 @@ def named_quoters(spark: SparkSession, folder: str) -> DataFrame:
 def portfolio_captions(spark: SparkSession, folder: str) -> DataFrame:
     """Short texts for each life portfolio row, to go on cards and in messages."""
     name = shorten(F.col("root_name"), DigestFormat.name_width)
-    attained = percent_text(ratio_or_zero(F.col("premium") * 100, "budget", 2))
+    attained = percent_text(ratio_or_zero("100 * premium", "budget", 2))
     return read_table(spark, folder, "portfolio_broker").select(
         "broker_id",
         "ref_month",

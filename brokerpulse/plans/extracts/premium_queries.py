@@ -93,25 +93,25 @@ def branch_premium_share(spark: SparkSession, folder: str) -> DataFrame:
     branches = _premium(spark, folder).groupBy("branch_id").agg(*totals(premium_total=MONEY))
     return branches.withColumn(
         "company_premium", branches.agg(*totals(premium_total=MONEY)).scalar()
-    ).withColumn("share_pct", ratio_or_zero(F.col("premium_total") * 100, "company_premium", 2))
+    ).withColumn("share_pct", ratio_or_zero("100 * premium_total", "company_premium", 2))
 
 
 def branch_sector_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Each branch's monthly premium in the sectors that have targets, and in all the others."""
-    targeted = F.coalesce(F.col("sector").isin(*TARGET_SECTORS), F.lit(False))
+    targeted = f"ifnull(sector IN {TARGET_SECTORS}, false)"
     return (
         _premium(spark, folder)
         .groupBy("ref_month", "branch_id")
         .agg(
             total_where(targeted, "premium_total", MONEY).alias("targeted_premium"),
-            total_where(~targeted, "premium_total", MONEY).alias("other_premium"),
+            total_where(f"NOT {targeted}", "premium_total", MONEY).alias("other_premium"),
         )
     )
 
 
 def branch_ticket(spark: SparkSession, folder: str) -> DataFrame:
     """Each branch's premium per policy in each month."""
-    ticket = ratio_or_zero(F.sum("premium_total"), F.sum("policies_total"), 2)
+    ticket = ratio_or_zero("sum(premium_total)", "sum(policies_total)", 2)
     return _premium(spark, folder).groupBy("ref_month", "branch_id").agg(ticket.alias("avg_ticket"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerpulse.operators.components import connected_components
-from brokerpulse.operators.joins import look_up
+from brokerpulse.operators.joins import look_up, stack
 from brokerpulse.sources.scratch import materialize
 
 
@@ -13,8 +13,8 @@ def broker_families(history: DataFrame, hierarchy: DataFrame) -> DataFrame:
 
     A root's brokers are each linked to its lowest one, so links grow with brokers, not pairs.
     """
-    ever_listed = history.unionByName(hierarchy, allowMissingColumns=True)
-    memberships = materialize(ever_listed.select("broker_id", "root_id").distinct(), "memberships")
+    ever_listed = stack(history, hierarchy).select("broker_id", "root_id")
+    memberships = materialize(ever_listed.distinct(), "memberships")
     leads = memberships.groupBy("root_id").agg(F.min("broker_id").alias("lead_id"))
     links = look_up(memberships, leads, ["root_id"], "inner").select("broker_id", "lead_id")
     labels = connected_components(links).toDF("broker_id", "family_id")

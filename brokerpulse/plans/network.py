@@ -32,8 +32,9 @@ def motor_only(fact: DataFrame) -> DataFrame:
     return folded(fact).where(F.col("line") == MOTOR)
 
 
-def in_months(first: date, last: date) -> Column:
-    return F.col("ref_month").between(first, last)
+def in_months(first: date, last: date) -> str:
+    """The SQL condition that a fact row belongs to a month in this range."""
+    return f"ref_month BETWEEN DATE '{first}' AND DATE '{last}'"
 
 
 def current_brokers(hierarchy: DataFrame, *attributes: Column | str) -> DataFrame:

@@ -11,6 +11,7 @@ from brokerpulse.functions.months import month_start, year_start
 from brokerpulse.functions.numbers import MONEY, total_where, totals
 from brokerpulse.operators.allocation import capped_shares, fit_to_totals
 from brokerpulse.operators.bounded import collect_bounded
+from brokerpulse.operators.joins import stack
 from brokerpulse.operators.periods import comparison_spans
 from brokerpulse.plans.network import current_brokers, in_months, motor_budget
 from brokerpulse.sources.scratch import materialize
@@ -29,10 +30,7 @@ def reallocate_budget(
     planned = motor_budget(budget).where(F.col("ref_month") == month_start(as_of))
     sold = premium.where(in_months(to_date.first, to_date.last))
     brokers = (
-        planned.select("broker_id", "budget")
-        .unionByName(
-            sold.selectExpr("broker_id", "premium_total AS premium_ytd"), allowMissingColumns=True
-        )
+        stack(planned, sold.selectExpr("broker_id", "premium_total AS premium_ytd"))
         .groupBy("broker_id")
         .agg(*totals(budget=MONEY, premium_ytd=MONEY))
         .where("budget > 0 AND premium_ytd > 0")
@@ -54,23 +52,20 @@ def phase_budget(budget: DataFrame, premium: DataFrame, as_of: date) -> DataFram
 
     Both each broker's yearly total and the company's total for each month stay as they are.
     """
-    planned = motor_budget(budget).where(
-        in_months(year_start(as_of), date(as_of.year, 12, 1))
-        & F.expr("broker_id IS NOT NULL AND budget > 0")
-    )
+    this_year = in_months(year_start(as_of), date(as_of.year, 12, 1))
+    planned = motor_budget(budget).where(f"{this_year} AND broker_id IS NOT NULL AND budget > 0")
     month_totals = dict(sorted(collect_bounded(planned.groupBy("ref_month").sum("budget"))))
     if not month_totals:
         return planned.selectExpr("broker_id", "ref_month", "double(budget) AS phased_budget")
 
     last_year = [month_start(month, -12) for month in month_totals]
-    seasons = [total_where(F.col("ref_month") == month, "premium_total", "double") for month in last_year]
+    seasons = [total_where(in_months(month, month), "premium_total", MONEY) for month in last_year]
     weights = F.array(*[F.greatest(season, F.lit(0)) + BASE_WEIGHT for season in seasons])
     sold = premium.where(F.col("ref_month").isin(last_year))
     brokers = (
-        sold.select("broker_id", "ref_month", "premium_total")
-        .unionByName(planned.select("broker_id", "budget"), allowMissingColumns=True)
+        stack(planned, sold.select("broker_id", "ref_month", "premium_total"))
         .groupBy("broker_id")
-        .agg(F.sum("budget").cast("double").alias("yearly"), weights.alias("by_month"))
+        .agg(F.sum("budget").cast("double").alias("yearly"), weights.cast("array<double>").alias("by_month"))
         .where("yearly IS NOT NULL")
     )
     fitted = fit_to_totals(

@@ -10,6 +10,7 @@ from brokerpulse.functions.numbers import MONEY, or_zero, ratio_or_zero, sums
 from brokerpulse.operators.levels import LEVEL, level_aggregates
 from brokerpulse.sources.schemas import CHANNEL, PLACEMENT, PORTFOLIO, SERVICE, suffixed, typed
 
+# Judged on the rounded figure that people see: 99.95% is on target, and no budget is not.
 ON_TARGET_PCT = 100
 
 GROUP_KEY = {**typed("string", "root_id", "root_name"), **PLACEMENT, **CHANNEL, **SERVICE}
@@ -45,6 +46,7 @@ def scorecard(portfolio: DataFrame, as_of: Column) -> DataFrame:
         portfolio.groupBy("ref_month", *GROUP_KEY)
         .agg(*sums(month_and_ytd(PORTFOLIO)))
         .withColumns(stamps | _figures("") | _figures("_ytd"))
+        .withColumns(_flags("") | _flags("_ytd"))
         .selectExpr(*SCORECARD_COLUMNS)
     )
 
@@ -61,27 +63,25 @@ def level_scores(portfolio: DataFrame) -> DataFrame:
     )
 
 
-def attainment_pct(premium: Column, budget: Column) -> Column:
-    return ratio_or_zero(premium * 100, budget, 1)
-
-
-def is_below_target(attainment: Column) -> Column:
-    """Judged on the rounded figure that people see, so 99.95% passes; no budget does not."""
-    return attainment < ON_TARGET_PCT
+def attainment_pct(premium: str, budget: str) -> Column:
+    return ratio_or_zero(f"100 * {premium}", budget, 1)
 
 
 def _figures(suffix: str) -> dict[str, Column]:
     """Ratios use the sums before null becomes 0, so an unknown premium is not a fall of 100%."""
-    raw = {name: F.col(name + suffix) for name in PORTFOLIO}
-    attainment = attainment_pct(raw["premium"], raw["budget"])
-    growth = ratio_or_zero((raw["premium"] - raw["last_year"]) * 100, raw["last_year"], 1)
-    figures = {name: or_zero(value) for name, value in raw.items()} | {
-        "avg_ticket": ratio_or_zero(raw["premium"], raw["policies"], 2),
-        "attainment_pct": attainment,
-        "forecast_pct": attainment_pct(raw["forecast"], raw["budget"]),
-        "growth_pct": growth,
-        "cancellation_pct": F.abs(ratio_or_zero(raw["cancelled"] * 100, raw["premium"], 1)),
-        "below_target": is_below_target(attainment).cast("int"),
-        "declining": (growth < 0).cast("int"),
+    policies, premium, cancelled, last_year, budget, forecast = suffixed(PORTFOLIO, suffix)
+    figures = {name: F.expr(f"ifnull({name}{suffix}, 0)") for name in PORTFOLIO} | {
+        "avg_ticket": ratio_or_zero(premium, policies, 2),
+        "attainment_pct": attainment_pct(premium, budget),
+        "forecast_pct": attainment_pct(forecast, budget),
+        "growth_pct": ratio_or_zero(f"100 * ({premium} - {last_year})", last_year, 1),
+        "cancellation_pct": F.abs(ratio_or_zero(f"100 * {cancelled}", premium, 1)),
     }
     return {name + suffix: value for name, value in figures.items()}
+
+
+def _flags(suffix: str) -> dict[str, Column]:
+    return {
+        f"below_target{suffix}": F.expr(f"int(attainment_pct{suffix} < {ON_TARGET_PCT})"),
+        f"declining{suffix}": F.expr(f"int(growth_pct{suffix} < 0)"),
+    }

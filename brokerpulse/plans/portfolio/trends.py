@@ -10,7 +10,7 @@ from brokerpulse.functions.months import month_start
 from brokerpulse.functions.numbers import MONEY, totals
 from brokerpulse.operators.timelines import number_runs
 from brokerpulse.plans.network import in_months
-from brokerpulse.plans.portfolio.scorecard import attainment_pct, is_below_target
+from brokerpulse.plans.portfolio.scorecard import ON_TARGET_PCT, attainment_pct
 
 
 def below_target_streaks(portfolio: DataFrame, min_months: int = 3) -> DataFrame:
@@ -19,7 +19,7 @@ def below_target_streaks(portfolio: DataFrame, min_months: int = 3) -> DataFrame
         portfolio.where("root_id IS NOT NULL")
         .groupBy("root_id", "ref_month")
         .agg(*totals(premium=MONEY, budget=MONEY))
-        .where(is_below_target(attainment_pct(F.col("premium"), F.col("budget"))))
+        .where(attainment_pct("premium", "budget") < ON_TARGET_PCT)
     )
     timeline = Window.partitionBy("root_id").orderBy("ref_month")
     follows_on = F.add_months(F.lag("ref_month").over(timeline), 1) == F.col("ref_month")

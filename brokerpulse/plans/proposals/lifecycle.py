@@ -80,7 +80,7 @@ def advisor_outcomes(statuses: DataFrame, hierarchy: DataFrame) -> DataFrame:
         .join(current_brokers(hierarchy, "advisor_id"), "broker_id", "left")
         .groupBy("advisor_id")
         .agg(*totals(**typed(COUNT, "proposals", *outcomes)))
-        .withColumn("rejected_pct", rounded_quotient(F.col("rejected") * 100, "proposals", 2))
+        .withColumn("rejected_pct", rounded_quotient("100 * rejected", "proposals", 2))
     )
 
 
@@ -91,7 +91,7 @@ def pending_age(
     open_states = state_names(codes).where(F.col("status").isin(*OPEN_STATES))
     snapshot_date = key_date(F.col("snapshot_key"))
     cut_off = F.when(snapshot_date > as_of, as_of).otherwise(snapshot_date)
-    waited = count_days(F.date_add("pending_since", 1), F.col("cut_off"), holidays=holidays)
+    waited = count_days("date_add(pending_since, 1)", "cut_off", holidays=holidays)
     return (
         documents.where("proposal_no IS NOT NULL")
         .join(open_states, "state_key", "left_semi")

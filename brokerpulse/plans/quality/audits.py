@@ -1,12 +1,10 @@
 """Null, repeated and unknown keys and codes."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerpulse.functions.numbers import COUNT, total_where
-from brokerpulse.operators.joins import all_present, fan_out
+from brokerpulse.operators.joins import all_present, fan_out, stack
 from brokerpulse.operators.updates import without_keys
 from brokerpulse.plans.network import SALES_KEY, current_brokers, folded
 from brokerpulse.sources.inputs import Tables
@@ -34,15 +32,15 @@ def key_audit(tables: Tables) -> DataFrame:
             .selectExpr(f"'{name}' AS source_table", "ref_month", "broker_id", "whole_key", "copies")
         )
 
-    keys = reduce(DataFrame.unionByName, [key_counts(*fact) for fact in FACT_KEYS.items()])
+    keys = stack(*[key_counts(name, key) for name, key in FACT_KEYS.items()])
     known = current_brokers(tables["broker_hierarchy"]).withColumn("known", F.lit(True))
-    unknown = F.expr("broker_id IS NOT NULL AND known IS NULL")
+    unknown = "broker_id IS NOT NULL AND known IS NULL"
     return (
         keys.join(known, "broker_id", "left")
         .groupBy("source_table", "ref_month")
         .agg(
             F.sum("copies").alias("row_count"),
-            total_where(~F.col("whole_key"), "copies", COUNT).alias("null_key_rows"),
+            total_where("NOT whole_key", "copies", COUNT).alias("null_key_rows"),
             F.expr("count_if(whole_key AND copies > 1)").alias("repeated_keys"),
             total_where(unknown, "copies", COUNT).alias("unknown_broker_rows"),
         )

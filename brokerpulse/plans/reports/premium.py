@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from brokerpulse.functions.dates import month_index
 from brokerpulse.functions.months import year_start
 from brokerpulse.functions.numbers import COUNT, MONEY, or_zero, total_where, totals
-from brokerpulse.operators.joins import look_up
+from brokerpulse.operators.joins import look_up, stack
 from brokerpulse.operators.periods import comparison_spans
 from brokerpulse.operators.ranking import totals_before
 from brokerpulse.plans.network import current_brokers, in_months
@@ -46,17 +46,17 @@ def growth_bridge(premium: DataFrame, hierarchy: DataFrame, as_of: date) -> Data
     in_old, in_new = (in_months(spans[name].first, spans[name].last) for name in ("ytd_ly", "ytd"))
     old, new = (total_where(period, "premium_total", MONEY) for period in (in_old, in_new))
     kind = (
-        F.when(~F.bool_or(in_old), "gained")
-        .when(~F.bool_or(in_new), "lost")
+        F.when(F.expr(f"NOT any({in_old})"), "gained")
+        .when(F.expr(f"NOT any({in_new})"), "lost")
         .when(new > old, "growing")
         .otherwise("shrinking")
     )
     steps = [
-        total_where(F.col("kind") == name, F.expr("new - old"), MONEY).alias(name)
+        total_where(f"kind = '{name}'", "new - old", MONEY).alias(name)
         for name in ("gained", "lost", "growing", "shrinking")
     ]
     return (
-        premium.where(F.isnotnull("broker_id") & (in_old | in_new))
+        premium.where(f"broker_id IS NOT NULL AND ({in_old} OR {in_new})")
         .groupBy("broker_id")
         .agg(old.alias("old"), new.alias("new"), kind.alias("kind"))
         .join(current_brokers(hierarchy, "branch_id"), "broker_id", "left")
@@ -103,8 +103,8 @@ def cross_sell(premium: DataFrame, portfolio: DataFrame, as_of: date) -> DataFra
     motor = premium.selectExpr("root_id", "ref_month", "premium_total AS motor_premium")
     life = portfolio.selectExpr("root_id", "ref_month", "premium AS life_premium")
     roots = materialize(
-        motor.unionByName(life, allowMissingColumns=True)
-        .where(F.isnotnull("root_id") & in_months(year_start(as_of), as_of))
+        stack(motor, life)
+        .where(f"root_id IS NOT NULL AND {in_months(year_start(as_of), as_of)}")
         .groupBy("root_id")
         .agg(*totals(motor_premium=MONEY, life_premium=MONEY)),
         "roots",

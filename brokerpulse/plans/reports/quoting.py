@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from brokerpulse.functions.dates import is_business_day, month_index, month_of
 from brokerpulse.functions.months import month_start
 from brokerpulse.functions.numbers import or_zero, ratio_if_positive, totals
-from brokerpulse.operators.joins import look_up
+from brokerpulse.operators.joins import look_up, stack
 from brokerpulse.plans.alerts.messages import INACTIVITY_ALERT
 from brokerpulse.plans.network import folded
 from brokerpulse.sources.schemas import PREMIUM, QUOTE, pick
@@ -21,14 +21,12 @@ def sales_funnel(quotes: DataFrame, premium: DataFrame) -> DataFrame:
     quoted = pick(QUOTE, "quotes_total", "quotes_net", "proposals_total", "proposals_issued")
     sold = pick(PREMIUM, "new_policies", "new_policy_premium")
     rates = {
-        "conversion_pct": ratio_if_positive(F.col("proposals_total") * 100, "quotes_net", 2),
+        "conversion_pct": ratio_if_positive("100 * proposals_total", "quotes_net", 2),
         "avg_ticket": ratio_if_positive("new_policy_premium", "new_policies", 2),
     }
     timeline = Window.partitionBy("advisor_id", "sector").orderBy(month_index("ref_month"))
     return (
-        folded(quotes)
-        .select(*keys, *quoted)
-        .unionByName(folded(premium).select(*keys, *sold), allowMissingColumns=True)
+        stack(folded(quotes).select(*keys, *quoted), folded(premium).select(*keys, *sold))
         .groupBy(*keys)
         .agg(*totals(**quoted, **sold))
         .withColumns(rates)
@@ -53,7 +51,7 @@ def month_to_date_quotes(quotes: DataFrame, holidays: Collection[date], as_of: d
         .withColumn("business_date", F.explode(F.sequence("month", last_day)))
         .select("advisor_id", "month", day, or_zero(F.col("by_day")[day]).alias("effort"))
         .withColumn("effort_mtd", F.sum("effort").over(month_so_far))
-        .where(is_business_day(day, holidays))
+        .where(is_business_day("business_date", holidays))
         .withColumn("day_no", F.row_number().over(month_so_far))
         .withColumn("effort_mtd_prev", F.max("effort_mtd").over(same_day_no.rangeBetween(-1, -1)))
         .select("advisor_id", day, "day_no", "effort_mtd", "effort_mtd_prev")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from brokerpulse.functions.dates import year_month
 from brokerpulse.functions.numbers import COUNT, MONEY, rounded_quotient, totals
+from brokerpulse.operators.joins import stack
 from brokerpulse.operators.ranking import top_k_per_group
 from brokerpulse.plans.network import current_brokers, motor_budget, motor_only
 from brokerpulse.sources.codes import renewal_targets
@@ -17,7 +18,7 @@ def renewal_rate_vs_target(
 ) -> DataFrame:
     """Each branch's monthly renewal rate, its territory's target, and the policies it is short."""
     counts = totals(expected=COUNT, renewed=COUNT)
-    rate = F.when(F.col("expected") > 0, rounded_quotient(F.col("renewed") * 100, "expected", 2))
+    rate = F.when(F.col("expected") > 0, rounded_quotient("100 * renewed", "expected", 2))
     short = F.ceil(F.expr("renewal_pct * expected * 0.01 - renewed")).cast(COUNT)
     return (
         renewals.groupBy("broker_id", "ref_month")
@@ -42,7 +43,7 @@ def largest_gaps(
     planned = motor_budget(budget).select("broker_id", "ref_month", "budget")
     sold = motor_only(premium).select("broker_id", "ref_month", "premium_total")
     behind = (
-        planned.unionByName(sold, allowMissingColumns=True)
+        stack(planned, sold)
         .where(F.col("ref_month") <= as_of)
         .groupBy("broker_id", "ref_month")
         .agg(*totals(budget=MONEY, premium_total=MONEY))

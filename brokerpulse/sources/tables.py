@@ -29,6 +29,8 @@ from brokerpulse.sources.schemas import Columns, ddl
 Marks = Mapping[str, int | str]
 LoadsByPartition = dict[str, list[str]]
 
+# Appends, and loads into this few partitions, give files of a good size without another shuffle.
+_FEW_PARTITIONS = 8
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _AUDIT_SCHEMA = (
     "version int, audit array<struct<part: string, rows_deleted: bigint, rows_inserted: bigint>>"
@@ -147,7 +149,7 @@ class StoredTable:
         self, rows: DataFrame, emptied: set[str], marks: Marks | None, keep_stored: bool
     ) -> None:
         stored = self._state["partitions"]
-        added = self._write(rows)
+        added = self._write(rows, regroup=not keep_stored and not 0 < len(emptied) <= _FEW_PARTITIONS)
         replaced = emptied if keep_stored else emptied | added.keys()
         dropped = {name: stored[name] for name in replaced & stored.keys()}
         partitions = {name: loads for name, loads in stored.items() if name not in dropped}
@@ -156,16 +158,19 @@ class StoredTable:
         audit = self._count(dropped, added, replaced | added.keys()) if self.spec.audited else []
         self._commit(self.version + 1, partitions, {**self.marks, **(marks or {})}, audit)
 
-    def _write(self, rows: DataFrame) -> LoadsByPartition:
+    def _write(self, rows: DataFrame, regroup: bool) -> LoadsByPartition:
+        """Write a new load folder. Without ``regroup`` each task writes to every partition it has."""
         column = self.spec.partition_column
         values = [f"cast({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
         if column not in self.spec.columns:
             values.append(f"{self.spec.partition_by} AS {column}")
         load = f"v{self.version + 1}-{uuid4().hex}"
         folder = self._data / f"load={load}"
-        # Rebalancing gives files of an even size, and spreads a large partition over many tasks.
-        balanced = rows.selectExpr(*values).hint("rebalance", column)
-        balanced.write.partitionBy(column).parquet(str(folder))
+        typed = rows.selectExpr(*values)
+        if regroup:
+            # Unlike repartitioning, rebalancing spreads a large partition over many tasks.
+            typed = typed.hint("rebalance", column)
+        typed.write.partitionBy(column).parquet(str(folder))
         return {name: [load] for name in self._written(folder)}
 
     def _count(

@@ -17,14 +17,14 @@ _LAST_BATCH = "last batch taken"
 class Feed:
     """A stream, and the loads that take each of its batches into tables, in order.
 
-    ``condense`` reduces a batch once for all loads. Each load must commit once, with the marks it
-    is given: they hold the batch id, so a batch that is replayed after a stop skips the tables that
-    already have it. The checkpoint lives in the folder of the first table.
+    Each load must commit once, with the marks it is given: they hold the batch id, so a batch that
+    is replayed after a stop skips the tables that already have it. The checkpoint lives in the
+    folder of the first table. Set ``cache`` if a batch costs more to read again than to keep.
     """
 
     stream: DataFrame
     loads: Sequence[tuple[TableSpec, Load]]
-    condense: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    cache: bool = False
 
     def start(self, output: str, interval: str | None = None) -> StreamingQuery:
         """Poll the source every ``interval``; without one, take what is there and then stop."""
@@ -44,7 +44,7 @@ class Feed:
         return StoredTable(self.stream.sparkSession, output, last_spec).read()
 
     def _take(self, tables: Sequence[StoredTable], batch: DataFrame, batch_id: int) -> None:
-        rows = self.condense(batch).persist()
+        rows = batch.persist() if self.cache else batch
         try:
             for table, (_, load) in zip(tables, self.loads, strict=True):
                 taken = table.marks.get(_LAST_BATCH, -1)

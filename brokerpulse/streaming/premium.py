@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerpulse.functions.numbers import MONEY, or_zero, totals
+from brokerpulse.operators.joins import stack
 from brokerpulse.plans.network import motor_budget, motor_only
-from brokerpulse.plans.portfolio.scorecard import attainment_pct, is_below_target
+from brokerpulse.plans.portfolio.scorecard import ON_TARGET_PCT, attainment_pct
 from brokerpulse.sources.inputs import InputFolder
 from brokerpulse.sources.schemas import typed
 from brokerpulse.sources.tables import Marks, StoredTable, TableSpec
@@ -31,20 +32,19 @@ def budget_attainment(inputs: InputFolder) -> Feed:
     Only premium accumulates. The budget is joined to the sums afresh, so it counts once.
     """
 
-    def summarise(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_KEY).agg(*totals(premium_total=MONEY))
-
     def upsert(table: StoredTable, sold: DataFrame, marks: Marks) -> None:
         months = table.partitions_of(sold)
         planned = motor_budget(inputs["broker_budget"]).where(F.col("ref_month").isin(months))
-        attainment = attainment_pct(F.col("premium_total"), F.col("budget"))
+        attainment = attainment_pct("premium_total", "budget")
         rows = (
-            summarise(table.read(months).select(*sold.columns).unionByName(sold))
+            stack(table.read(months), sold)
+            .groupBy(*_KEY)
+            .agg(*totals(premium_total=MONEY))
             .join(planned.groupBy(*_KEY).agg(*totals(budget=MONEY)), list(_KEY), "left")
             .withColumns({"budget": or_zero("budget"), "attainment_pct": attainment})
-            .withColumn("below_target", is_below_target(F.col("attainment_pct")).cast("int"))
+            .withColumn("below_target", F.expr(f"int(attainment_pct < {ON_TARGET_PCT})"))
         )
         table.replace(rows, months, marks)
 
     motor = motor_only(inputs.stream("premium_monthly")).where("broker_id IS NOT NULL")
-    return Feed(motor.select(*_KEY, "premium_total"), [(BROKER_ATTAINMENT, upsert)], summarise)
+    return Feed(motor.select(*_KEY, "premium_total"), [(BROKER_ATTAINMENT, upsert)])

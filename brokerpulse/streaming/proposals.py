@@ -1,5 +1,6 @@
 """Tables that follow the stream of quote, proposal and decision documents."""
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from brokerpulse.plans.proposals.vocabulary import (
 from brokerpulse.sources.inputs import InputFolder
 from brokerpulse.sources.schemas import typed
 from brokerpulse.sources.tables import Marks, StoredTable, TableSpec
-from brokerpulse.streaming.feed import Feed, deriving
+from brokerpulse.streaming.feed import Feed, Load, deriving
 
 # A quote converts if a proposal follows it within this time.
 CONVERSION_WINDOW = timedelta(days=30)
@@ -50,15 +51,18 @@ def live_status(inputs: InputFolder) -> Feed:
     """
     documents, codes = inputs.stream("proposal_fact"), inputs["code_lists"]
 
-    def condense(batch: DataFrame) -> DataFrame:
+    def extract(batch: DataFrame) -> DataFrame:
         proposals = status.extract_proposals(batch, codes)
         return _labelled(proposals, others=status.extract_rejections(batch, codes))
 
     def merge(known: DataFrame) -> DataFrame:
         return status.final_status(known.where("is_proposal"), known.where("NOT is_proposal"))
 
-    loads = [(STATUS_DOCUMENTS, _append_unseen), (LIVE_STATUS, deriving(STATUS_DOCUMENTS, merge))]
-    return Feed(status.of_business(documents), loads, condense)
+    loads = [
+        (STATUS_DOCUMENTS, _appending_unseen(extract)),
+        (LIVE_STATUS, deriving(STATUS_DOCUMENTS, merge)),
+    ]
+    return Feed(status.of_business(documents), loads)
 
 
 def quote_conversions(inputs: InputFolder) -> Feed:
@@ -81,8 +85,8 @@ def quote_conversions(inputs: InputFolder) -> Feed:
         table.replace(affected, quote_months, marks)
 
     both = _labelled(of_kind(PROPOSAL_DOCUMENT), others=of_kind(QUOTE_DOCUMENT))
-    loads = [(QUOTE_EVENTS, _append_unseen), (QUOTE_CONVERSIONS, rematch)]
-    return Feed(both, loads, lambda batch: batch.distinct())
+    remember = _appending_unseen(lambda batch: batch.distinct())
+    return Feed(both, [(QUOTE_EVENTS, remember), (QUOTE_CONVERSIONS, rematch)])
 
 
 def _conversions(events: DataFrame) -> DataFrame:
@@ -110,6 +114,9 @@ def _labelled(proposals: DataFrame, others: DataFrame) -> DataFrame:
     )
 
 
-def _append_unseen(table: StoredTable, rows: DataFrame, marks: Marks) -> None:
-    stored = table.read(table.partitions_of(rows))
-    table.append(join_null_safe(rows, stored, rows.columns, "left_anti"), marks)
+def _appending_unseen(distinct_rows: Callable[[DataFrame], DataFrame]) -> Load:
+    def load(table: StoredTable, batch: DataFrame, marks: Marks) -> None:
+        stored = table.read(table.partitions_of(batch))
+        table.append(join_null_safe(distinct_rows(batch), stored, stored.columns, "left_anti"), marks)
+
+    return load

@@ -1,7 +1,5 @@
 """Tables that follow the stream of daily quote rows."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,7 +57,7 @@ def monthly_totals(inputs: InputFolder) -> Feed:
         return rows.groupBy(*_TOTAL_KEY).agg(*sums(_TOTAL_MEASURES))
 
     counted = folded(inputs.stream(_SOURCE)).selectExpr(*_TOTAL_KEY, "1 AS row_count", *QUOTE)
-    return Feed(counted, [(QUOTE_TOTALS, merging(summarise))], summarise)
+    return Feed(counted, [(QUOTE_TOTALS, merging(summarise))])
 
 
 def watch_list(inputs: InputFolder) -> Feed:
@@ -74,9 +72,10 @@ def watch_list(inputs: InputFolder) -> Feed:
             F.max("last_issue_date").alias("last_issue_date"),
         )
 
-    def condense(batch: DataFrame) -> DataFrame:
+    def add_eligible(table: StoredTable, batch: DataFrame, marks: Marks) -> None:
         eligible = eligible_brokers(inputs["broker_hierarchy"], inputs["staff_users"])
-        return summarise(summarise(batch, "broker_id").join(eligible, "broker_id", "left_semi"))
+        watched = summarise(batch, "broker_id").join(eligible, "broker_id", "left_semi")
+        merging(summarise)(table, watched.drop("broker_id"), marks)
 
     quotes = inputs.stream(_SOURCE).where("issue_date IS NOT NULL")
     dated = quotes.select(
@@ -86,7 +85,7 @@ def watch_list(inputs: InputFolder) -> Feed:
         F.lit(1).alias("row_count"),
     )
     idle = deriving(ROOT_EFFORT, lambda roots: roots.where("effort_total = 0"))
-    return Feed(dated, [(ROOT_EFFORT, merging(summarise)), (WATCH_LIST, idle)], condense)
+    return Feed(dated, [(ROOT_EFFORT, add_eligible), (WATCH_LIST, idle)])
 
 
 def distinct_quotes(inputs: InputFolder) -> Feed:
@@ -95,16 +94,16 @@ def distinct_quotes(inputs: InputFolder) -> Feed:
     Copies share their load time, so a batch is compared only with stored rows of its own span.
     """
 
-    def append_unseen(table: StoredTable, rows: DataFrame, marks: Marks) -> None:
-        first, last = rows.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    def append_unseen(table: StoredTable, batch: DataFrame, marks: Marks) -> None:
+        rows = batch.distinct()
+        first, last = batch.agg(F.min("loaded_at"), F.max("loaded_at")).first()
         if first is not None:
             same_span = F.col("loaded_at").between(local_time(first), local_time(last))
             stored = table.read(table.partitions_from(month_start(first))).where(same_span)
             rows = join_null_safe(rows, stored, rows.columns, "left_anti")
         table.append(rows, marks)
 
-    quotes = inputs.stream(_SOURCE)
-    return Feed(quotes, [(DISTINCT_QUOTES, append_unseen)], lambda batch: batch.distinct())
+    return Feed(inputs.stream(_SOURCE), [(DISTINCT_QUOTES, append_unseen)])
 
 
 def weekly_totals(inputs: InputFolder) -> Feed:
@@ -149,17 +148,15 @@ def quoting_spells(inputs: InputFolder) -> Feed:
             "array(issue_date) AS dates",
         )
 
-    def extend(table: StoredTable, days: DataFrame, marks: Marks) -> None:
-        (earliest,) = days.agg(F.min("first_date")).first()
-        reach = [] if earliest is None else table.partitions_from(
-            month_start(earliest - timedelta(days=SPELL_GAP_DAYS))
-        )
-        pieces = table.read(reach).drop("quote_days").unionByName(days)
+    def extend(table: StoredTable, batch: DataFrame, marks: Marks) -> None:
+        (earliest,) = batch.agg(F.date_sub(F.min("issue_date"), SPELL_GAP_DAYS)).first()
+        reach = table.partitions_from(month_start(earliest)) if earliest else []
+        pieces = table.read(reach).drop("quote_days").unionByName(single_days(batch))
         table.replace(_join_spells(pieces), reach, marks)
 
     quotes = inputs.stream(_SOURCE).select("broker_id", "issue_date", "effort_total")
     quoting = quotes.where("broker_id IS NOT NULL AND issue_date IS NOT NULL AND effort_total > 0")
-    return Feed(quoting, [(QUOTING_SPELLS, extend)], single_days)
+    return Feed(quoting, [(QUOTING_SPELLS, extend)])
 
 
 def _join_spells(pieces: DataFrame) -> DataFrame:
