@@ -123,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("list", help="list the named queries")
 
-    def command(name: str, run: Callable, **options: dict) -> None:
+    def command(name: str, run: Callable, /, **options: dict) -> None:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.add_argument("--input", required=True, help="folder of the inputs")
         sub.add_argument("--output", required=True, help="folder of the outputs")

@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerpulse.operators.joins import look_up
 from brokerpulse.operators.ranking import totals_before
 
+_MAX_LOG_STEP = 8
+
 
 def capped_shares(
     rows: DataFrame, group: str, amount: Column, weight: Column, ceiling: Column, name: str
@@ -38,25 +41,53 @@ def fit_to_totals(
     row_total: str,
     column_totals: Sequence[float],
     tolerance: float = 1e-11,
-    max_passes: int = 2000,
+    max_passes: int = 200,
 ) -> DataFrame:
-    """Scale a tall matrix so that its rows and columns add up to the given totals.
+    """Scale a tall matrix so that its rows and its few columns add up to the given totals.
 
     The array column ``weights`` holds one positive double per column total and is replaced by the
-    scaled values. This is iterative proportional fitting. A row's factor follows from the column
-    factors, so each pass is one scan that returns one number per column; nothing is shuffled. The
-    rows are read once per pass, so they should be stored.
+    scaled values. A row's factor follows from the column factors, so only those are searched for,
+    by Newton's method. Each pass is one scan that returns a square matrix of sums. Scaling rows
+    and columns in turn finds the same result, but can take thousands of passes where this takes
+    a handful. The rows should be stored.
     """
-    places = range(len(column_totals))
-    factors = [1.0 for _ in places]
+    wanted = np.array(column_totals)
+    log_factors = safe_step = np.zeros(len(wanted))
+    best_error = np.inf
     for _ in range(max_passes):
-        cells = [f"{weights}[{place}] * {factors[place]!r}D" for place in places]
-        scaled = rows.selectExpr("*", f"{row_total} / ({' + '.join(cells)}) AS _row_factor")
-        fitted = [f"{cell} * _row_factor" for cell in cells]
-        reached = scaled.selectExpr(*[f"sum({cell})" for cell in fitted]).first()
-        corrections = [wanted / found for wanted, found in zip(column_totals, reached, strict=True)]
-        if max(corrections) - min(corrections) <= tolerance:
-            values = F.expr(f"array({', '.join(fitted)})")
-            return scaled.withColumn(weights, values).drop("_row_factor")
-        factors = [factors[place] * corrections[place] for place in places]
+        scaled = _scale_rows(rows, weights, row_total, np.exp(log_factors))
+        overlap = _column_overlap(scaled, weights, row_total, len(wanted))
+        reached = overlap.sum(axis=1)
+        misfit = np.log(wanted / reached)
+        error = np.ptp(misfit)
+        if error <= tolerance:
+            return scaled
+        if error > best_error + tolerance:
+            # Overshot: back off toward a plain scaling of the columns, which never does worse.
+            log_factors = (log_factors + safe_step) / 2
+            continue
+        safe_step, best_error = log_factors + misfit, error
+        # Scaling all factors alike changes nothing. Adding 1 makes the system solvable despite that.
+        step = np.linalg.solve(np.eye(len(wanted)) - overlap / reached[:, None] + 1, misfit)
+        log_factors = log_factors + (step - step.mean()) / max(1, np.ptp(step) / _MAX_LOG_STEP)
     raise ArithmeticError(f"the totals were not met within {max_passes} passes")
+
+
+def _scale_rows(rows: DataFrame, weights: str, row_total: str, factors: np.ndarray) -> DataFrame:
+    """Apply the column factors, and then scale each row to its total."""
+    cells = [f"{weights}[{place}] * {factor}D" for place, factor in enumerate(factors)]
+    scaled = ", ".join(f"{cell} * _row_factor" for cell in cells)
+    return (
+        rows.withColumn("_row_factor", F.expr(f"{row_total} / ({' + '.join(cells)})"))
+        .withColumn(weights, F.expr(f"array({scaled})"))
+        .drop("_row_factor")
+    )
+
+
+def _column_overlap(scaled: DataFrame, cells: str, row_total: str, width: int) -> np.ndarray:
+    """How much each column takes from each other one as its factor grows."""
+    upper = np.triu_indices(width)
+    products = [f"sum({cells}[{i}] * {cells}[{j}] / {row_total})" for i, j in zip(*upper, strict=True)]
+    overlap = np.zeros((width, width))
+    overlap[upper] = scaled.selectExpr(*products).first()
+    return overlap + np.triu(overlap, 1).T

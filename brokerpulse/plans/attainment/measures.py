@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from brokerpulse.functions.numbers import MONEY
+from brokerpulse.functions.numbers import MONEY, sums
 from brokerpulse.operators.joins import all_present, look_up
 from brokerpulse.operators.periods import CURRENT, PERIODS, PeriodMeasures, period_sums
 from brokerpulse.plans.attainment.grid import LEADS, MONTH_KEY
@@ -53,7 +53,8 @@ def _period_sums(
 
 
 def _fact(tables: Tables, name: str) -> DataFrame:
-    if name == BUDGET.name:
-        # Brokers who have left are no longer held to their budget.
-        return motor_budget(tables[name]).join(tables["broker_hierarchy"], "broker_id", "left_semi")
-    return folded(tables[name])
+    if name != BUDGET.name:
+        return folded(tables[name])
+    monthly = motor_budget(tables[name]).groupBy(*MONTH_KEY).agg(*sums(BUDGET.measures))
+    # Brokers who have left are no longer held to their budget.
+    return monthly.join(tables["broker_hierarchy"], "broker_id", "left_semi")

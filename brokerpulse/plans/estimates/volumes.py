@@ -1,6 +1,6 @@
 """Distinct counts, quantiles and heavy hitters of the quote and proposal feeds."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerpulse.functions.text import fold
@@ -80,16 +80,19 @@ def proposal_sketches(documents: DataFrame, hierarchy: DataFrame) -> DataFrame:
 
 def rolling_proposals(sketches: DataFrame) -> DataFrame:
     """Distinct proposals of each snapshot, of three months and to date, from the sketches alone."""
-
-    def union_estimate(window: WindowSpec) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg("proposals").over(window))
-
     territory = Window.partitionBy("territory_id")
     month_no = F.expr("snapshot_key div 10000 * 12 + snapshot_key div 100 % 100")
+    two_before = territory.orderBy(month_no).rangeBetween(-2, -1)
+    quarter = F.aggregate(
+        F.collect_list("proposals").over(two_before),
+        F.col("proposals"),
+        lambda merged, sketch: F.hll_union(merged, sketch),
+    )
+    to_date = F.hll_union_agg("proposals").over(territory.orderBy("snapshot_key"))
     return sketches.select(
         "territory_id",
         "snapshot_key",
         F.hll_sketch_estimate("proposals").alias("month_estimate"),
-        union_estimate(territory.orderBy(month_no).rangeBetween(-2, 0)).alias("quarter_estimate"),
-        union_estimate(territory.orderBy("snapshot_key")).alias("to_date_estimate"),
+        F.hll_sketch_estimate(quarter).alias("quarter_estimate"),
+        F.hll_sketch_estimate(to_date).alias("to_date_estimate"),
     )

@@ -31,7 +31,7 @@ def rebalance_books(
     """Every current broker with its workload, its advisor, and the advisor proposed for it.
 
     All branches are worked on together. In each pass the busiest advisors are paired with the
-    least busy and hand over the few groups that come closest to half their difference. Every move
+    least busy and hand over the few groups that come closest to evening them out. Every move
     narrows a difference, so this ends: when no advisor is further above the least busy than
     ``tolerance`` of the branch's mean, unless none of its groups is small enough to help.
     """
@@ -75,29 +75,33 @@ def _holdings(brokers: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def _moves(holdings: DataFrame, tolerance: float) -> DataFrame:
-    """The groups that change hands in one pass, each with its new advisor."""
+    """The groups that change hands in one pass: the best fit, and more while they bring it closer."""
     offers = look_up(holdings.where("movable"), _pairs(holdings, tolerance), _BOOK, "inner")
-    best_fit = [F.expr("abs(2 * workload - difference)"), "group_id"]
-    ranked = top_k_per_group(offers.where("workload < difference"), _BOOK, best_fit, _MOVES_PER_PASS)
+    narrowing = offers.where("workload < difference")
+    best_fit = [F.expr("abs(workload - wanted)"), "group_id"]
     handed_over = F.sum("workload").over(Window.partitionBy(*_BOOK).orderBy("place"))
     return (
-        ranked.withColumn("handed_over", handed_over)
-        .where("2 * handed_over - workload < difference")
+        top_k_per_group(narrowing, _BOOK, best_fit, _MOVES_PER_PASS)
+        .withColumn("handed_over", handed_over)
+        .where("place = 1 OR handed_over - workload / 2 < wanted")
         .selectExpr(*_HOLDING, "taker_id AS new_advisor_id")
     )
 
 
 def _pairs(holdings: DataFrame, tolerance: float) -> DataFrame:
-    """The n-th busiest advisor who has something to give, with the branch's n-th least busy."""
+    """The n-th busiest advisor who has something to give, with the branch's n-th least busy.
+
+    The first pair always has a move. The others act only across the branch's mean, and no taker is
+    meant to end above it, since such moves would mostly have to be made good later.
+    """
     branch = Window.partitionBy("branch_id")
     excess = F.col("load") - F.min("load").over(branch)
-    can_give = (excess > F.avg("load").over(branch) * tolerance) & (excess > F.col("smallest"))
     advisors = (
         holdings.groupBy(*_BOOK)
-        .agg(F.sum("workload").alias("load"), F.expr("min(if(movable, workload, NULL)) AS smallest"))
-        .withColumn("can_give", can_give)
+        .agg(F.expr("sum(workload) AS load"), F.expr("min(if(movable, workload, NULL)) AS smallest"))
+        .withColumns({"excess": excess, "mean": F.avg("load").over(branch)})
     )
-    givers = advisors.where("can_give").withColumn(
+    givers = advisors.where(f"excess > smallest AND excess > mean * {tolerance}").withColumn(
         "pair_no", F.row_number().over(branch.orderBy(F.desc("load"), "new_advisor_id"))
     )
     takers = advisors.select(
@@ -106,5 +110,13 @@ def _pairs(holdings: DataFrame, tolerance: float) -> DataFrame:
         F.col("new_advisor_id").alias("taker_id"),
         F.col("load").alias("taker_load"),
     )
-    paired = givers.join(takers, ["branch_id", "pair_no"])
-    return paired.selectExpr(*_BOOK, "taker_id", "load - taker_load AS difference")
+    return (
+        givers.join(takers, ["branch_id", "pair_no"])
+        .where("pair_no = 1 OR (load > mean AND taker_load < mean)")
+        .selectExpr(
+            *_BOOK,
+            "taker_id",
+            "load - taker_load AS difference",
+            "least((load - taker_load) / 2, mean - taker_load) AS wanted",
+        )
+    )

@@ -2,17 +2,22 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from brokerpulse.sources.paths import SharedPath
 from brokerpulse.sources.schemas import INPUTS, ddl
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -78,6 +83,13 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         assert_same_rows(rows_of(result), expected.fetchall())
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; after the result was collected, the one that actually ran."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def sql_rows(folder: str, sql: str) -> list[tuple]:
     with duckdb_over(folder) as database:
         return database.sql(sql).fetchall()
@@ -108,6 +120,25 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands in for a process that dies."""
+
+
+@contextmanager
+def stopping_at(table_name: str, version: int) -> Iterator[None]:
+    """Expect the block to die just before a load takes effect, with its files already written."""
+    create_text = SharedPath.create_text
+
+    def create_or_stop(path: SharedPath, text: str) -> None:
+        if str(path).endswith(f"/{table_name}/commits/{version:010d}.json"):
+            raise Stopped("stopped for the test")
+        create_text(path, text)
+
+    with patch.object(SharedPath, "create_text", create_or_stop):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped for the test"):
+            yield
+
+
 def _same_value(found: object, expected: object) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
         return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-6)
