@@ -39,7 +39,7 @@ def sql_of(name: str) -> str:
 
 
 def standalone_sql(text: str) -> str:
-    """Put the files that ``text`` lists under ``-- uses:``, and those they use, before it as CTEs."""
+    """Put the files that ``text`` lists under ``-- uses:``, and theirs, before it as CTEs."""
     steps: dict[str, str] = {}
 
     def add_used(statement: str) -> None:

@@ -30,4 +30,5 @@ def percent_text(percentage: Column | str) -> Column:
 def stable_id(*parts: Column) -> Column:
     """A UUID-shaped id that depends only on ``parts``, so retried tasks and reruns agree."""
     key = F.array_join(F.array(*[part.cast("string") for part in parts]), "|", "null")
-    return F.regexp_replace(F.sha2(key, 256), "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
+    digest = F.sha2(key, 256)
+    return F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")

@@ -21,7 +21,7 @@ from brokerpulse.sources.tables import StoredTable, TableSpec
 PUBLICATION = TableSpec("publication", INPUTS["alert_publications"], "trunc(created_at, 'month')")
 PUBLICATION_VARIABLE = TableSpec(
     "publication_variable",
-    {**typed("string", "row_id", "publication_id"), "run_date": "date", **messages.VARIABLE_COLUMNS},
+    typed("string", "row_id", "publication_id") | {"run_date": "date"} | messages.VARIABLE_COLUMNS,
     "run_date",
 )
 

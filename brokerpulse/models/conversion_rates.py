@@ -27,7 +27,7 @@ _COUNTS = ("known_quotes", "known_proposals", "early_quotes", "early_proposals")
 
 
 def smoothed_rates(quotes: DataFrame, month: date) -> DataFrame:
-    """For each broker and target sector quoting in ``month``, the rate that earlier months predict."""
+    """Each broker and target sector quoting in ``month``, with the rate its history predicts."""
     brokers = materialize(_broker_counts(quotes, month), "brokers")
     pooled = brokers
     for pool, keys in {"advisor": ["sector", "advisor_id"], "sector": ["sector"]}.items():

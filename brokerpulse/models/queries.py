@@ -64,7 +64,7 @@ def broker_rating_estimate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def smoothed_conversion_rates(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Conversion rates for the last closed month, blended from brokers' and their peers' history."""
+    """Conversion rates for the last closed month, blended from own and peers' history."""
     quotes = read_table(spark, folder, "quote_daily")
     return conversion_rates.smoothed_rates(quotes, month_start(as_of, -1))
 

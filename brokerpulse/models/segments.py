@@ -1,5 +1,6 @@
 """Segments of brokers with a similar size in premium, policies, quotes and proposals."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -47,14 +48,13 @@ def assign_segments(profiles: DataFrame, segments: int = 6, seed: int = 1) -> Da
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.select(array_to_vector(F.array(*COORDINATES)).alias("features"))
     model = KMeans(k=segments, seed=seed, initSteps=3, maxIter=50, tol=0.02).fit(points)
-    distances = [
-        " + ".join(f"pow({name} - {value}D, 2)" for name, value in zip(COORDINATES, centre, strict=True))
-        for centre in sorted(model.clusterCenters(), key=sum)
-    ]
-    choices = ", ".join(
-        f"struct({distance} AS distance, {number} AS segment)"
-        for number, distance in enumerate(distances)
-    )
+
+    def choice(number: int, centre: Iterable[float]) -> str:
+        offsets = [f"pow({name} - {at}D, 2)" for name, at in zip(COORDINATES, centre, strict=True)]
+        return f"struct({' + '.join(offsets)} AS distance, {number} AS segment)"
+
+    centres = sorted(model.clusterCenters(), key=sum)
+    choices = ", ".join(choice(number, centre) for number, centre in enumerate(centres))
     return profiles.selectExpr("*", f"array_min(array({choices})).segment AS segment")
 
 

@@ -35,7 +35,8 @@ def unusual_days(
     day, next_day = F.col("issue_date"), F.col("next_date")
     until = F.when(F.col("regular") & next_day.isNotNull(), F.date_sub(next_day, 1)).otherwise(day)
     score = F.expr("(signum(effort_total) * sqrt(abs(effort_total)) - normal) / spread")
-    slumped = (F.col("score") <= -threshold) & F.col("regular") & is_business_day("issue_date", holidays)
+    expected = F.col("regular") & is_business_day("issue_date", holidays)
+    slumped = expected & (F.col("score") <= -threshold)
     kind = F.when(F.col("score") >= threshold, "flood").when(slumped, "slump")
     return (
         _days_with_normal(quotes, holidays, as_of)

@@ -67,7 +67,7 @@ def fit_to_totals(
             log_factors = (log_factors + safe_step) / 2
             continue
         safe_step, best_error = log_factors + misfit, error
-        # Scaling all factors alike changes nothing. Adding 1 makes the system solvable despite that.
+        # Scaling all factors alike changes nothing; adding 1 makes the system solvable anyway.
         step = np.linalg.solve(np.eye(len(wanted)) - overlap / reached[:, None] + 1, misfit)
         log_factors = log_factors + (step - step.mean()) / max(1, np.ptp(step) / _MAX_LOG_STEP)
     raise ArithmeticError(f"the totals were not met within {max_passes} passes")
@@ -87,7 +87,8 @@ def _scale_rows(rows: DataFrame, weights: str, row_total: str, factors: np.ndarr
 def _column_overlap(scaled: DataFrame, cells: str, row_total: str, width: int) -> np.ndarray:
     """How much each column takes from each other one as its factor grows."""
     upper = np.triu_indices(width)
-    products = [f"sum({cells}[{i}] * {cells}[{j}] / {row_total})" for i, j in zip(*upper, strict=True)]
+    places = zip(*upper, strict=True)
+    products = [f"sum({cells}[{one}] * {cells}[{other}] / {row_total})" for one, other in places]
     overlap = np.zeros((width, width))
     overlap[upper] = scaled.selectExpr(*products).first()
     return overlap + np.triu(overlap, 1).T

@@ -6,7 +6,7 @@ MAX_CONTROL_ROWS = 50_000
 
 
 def collect_bounded(rows: DataFrame, limit: int = MAX_CONTROL_ROWS) -> list[Row]:
-    """All rows of a frame that is meant to be small; raises rather than fetch or cut a large one."""
+    """All rows of a frame that should be small. A large one raises; it is never cut short."""
     fetched = rows.take(limit + 1)
     if len(fetched) > limit:
         raise ValueError(f"expected at most {limit} rows of {', '.join(rows.columns)}")

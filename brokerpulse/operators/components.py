@@ -22,8 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two bigint columns without nulls.
     """
-    one, other = links.columns
-    downward = links.selectExpr(f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS parent")
+    ends = ", ".join(links.columns)
+    downward = links.selectExpr(f"greatest({ends}) AS node", f"least({ends}) AS parent")
     forest = materialize(_merge_within_tasks(downward.where("node <> parent")), "forest")
     while not _is_all_stars(forest):
         forest = materialize(_merge_within_tasks(_skip_to_grandparent(forest)), "forest")

@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 
 
 def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", only_where: str = "true"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    only_where: str = "true",
 ) -> DataFrame:
     """An inner or left-sided join on ``keys`` in which null equals null.
 
@@ -25,7 +29,11 @@ def join_null_safe(
 
 
 def look_up(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", only_where: str = "true"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    only_where: str = "true",
 ) -> DataFrame:
     """Join many rows to a lookup that was aggregated to one row per key; null matches nothing.
 
@@ -54,14 +62,15 @@ def look_up_salted(
     return salted.join(copied, [key, "_salt"], "left").drop("_salt")
 
 
-def fan_out(rows: DataFrame, choices: DataFrame, column: str) -> DataFrame:
+def fan_out(rows: DataFrame, choices: DataFrame, column: str, limit: int = 10_000) -> DataFrame:
     """Repeat each row for every distinct value of ``column`` in ``choices``.
 
-    For short lists such as the alerts due on a day. The values travel as one array that is
-    exploded in place, so the rows are neither joined nor shuffled.
+    For short lists such as the alerts due on a day; more than ``limit`` values fail the job. They
+    travel as one array that is exploded in place, so the rows are neither joined nor shuffled.
     """
-    values = choices.agg(F.collect_set(column)).scalar()
-    return rows.select("*", F.explode(values).alias(column))
+    too_many = f"raise_error('more than {limit} values of {column}')"
+    values = f"if(size(collect_set({column})) > {limit}, {too_many}, collect_set({column}))"
+    return rows.select("*", F.explode(choices.selectExpr(values).scalar()).alias(column))
 
 
 def stack(*frames: DataFrame) -> DataFrame:

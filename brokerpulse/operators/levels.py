@@ -63,4 +63,5 @@ def fall_back(
         above = [f"WHEN _{level}.{metric} <> 0 THEN _{level}.{metric}" for level in ladder]
         return f"if({metric} = 0, CASE {' '.join(above)} ELSE {metric} END, {metric}) AS {metric}"
 
-    return climbed.selectExpr(*[borrowed(name) if name in metrics else name for name in leaves.columns])
+    values = [borrowed(name) if name in metrics else name for name in leaves.columns]
+    return climbed.selectExpr(*values)

@@ -137,10 +137,11 @@ def _monthly_sums(
     layout: PeriodMeasures, fact: DataFrame, keys: Sequence[str], spans: Sequence[Span]
 ) -> DataFrame:
     reported = [span for span in spans if span.period in layout.by_period]
-    months = {f"DATE '{month}'" for span in reported for month in month_range(span.first, span.last)}
+    months = {month for span in reported for month in month_range(span.first, span.last)}
+    listed = ", ".join(f"DATE '{month}'" for month in sorted(months))
     sums = [f"sum({to_units(name, kind)}) AS {name}" for name, kind in layout.measures.items()]
     return (
-        fact.where(f"ref_month IN ({', '.join(sorted(months))})")
+        fact.where(f"ref_month IN ({listed})")
         .groupBy("ref_month", *keys)
         .agg(*map(F.expr, [f"'{layout.name}' AS fact", *sums]))
     )

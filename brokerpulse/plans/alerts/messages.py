@@ -110,7 +110,9 @@ def publication_variables(
 def _configured_variables(rules: DataFrame) -> DataFrame:
     """Each alert's variables, the first entry of a repeated id, beside its newest image."""
     listed = rules.selectExpr(
-        "alert_id", "array_max(images).url AS image_url", "posexplode(variables) AS (entry_no, entry)"
+        "alert_id",
+        "array_max(images).url AS image_url",
+        "posexplode(variables) AS (entry_no, entry)",
     ).select("alert_id", "image_url", "entry_no", "entry.*")
     return top_k_per_group(listed, ["alert_id", "variable_id"], ["entry_no"], 1)
 

@@ -20,7 +20,11 @@ def due_alerts(rules: DataFrame, holidays: Collection[date], first: date, last:
 
     The deadline is the earliest among the matching schedules. Days off are not made up for.
     """
-    matches = f"s.weekday = dayofweek(run_date) OR s.day_of_month = day(run_date) OR s.period_type = {DAILY}"
+    matches = (
+        f"s.period_type = {DAILY}"
+        " OR s.weekday = dayofweek(run_date)"
+        " OR s.day_of_month = dayofmonth(run_date)"
+    )
     due_at = at_minute(F.col("run_date"), F.array_min("matching.deadline_minute"))
     return (
         rules.where("active = 1")

@@ -144,7 +144,7 @@ def backfill_hierarchy(grid: DataFrame, tables: Tables, run: AttainmentRun) -> D
 
 
 def fill_service_type(grid: DataFrame, users: DataFrame, codes: DataFrame) -> DataFrame:
-    """Fill a missing service type from the advisor's accounts, then a missing name from the type."""
+    """Fill a missing service type from the advisor's accounts, then its name from the type."""
     highest = F.max("service_type_id").alias("service_type_id")
     advisor_types = active_advisors(users).groupBy("advisor_id").agg(highest)
     typed = fill_from(grid, advisor_types, ["advisor_id"], "service_type_id")

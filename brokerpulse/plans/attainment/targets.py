@@ -108,6 +108,7 @@ def with_needs(brokers: DataFrame) -> DataFrame:
 
 def with_paces(needs: DataFrame, run: AttainmentRun, holidays: Collection[date]) -> DataFrame:
     """Add both targets prorated by the share of the month's business days that has elapsed."""
+    holidays = [day for day in holidays if month_start(day) in run.months]
     days = {
         "days_elapsed": count_days("ref_month", "as_of", holidays=holidays),
         "days_total": count_days("ref_month", "last_day(ref_month)", holidays=holidays),
@@ -122,7 +123,7 @@ def with_paces(needs: DataFrame, run: AttainmentRun, holidays: Collection[date])
 def funnel_targets(grid: DataFrame, tables: Tables, run: AttainmentRun) -> DataFrame:
     """Each broker's figures per target sector, with all nine target columns."""
     levels = materialize(level_figures(grid, tables, run), "levels")
-    holidays = [day for day in holiday_dates(tables["code_lists"]) if month_start(day) in run.months]
+    holidays = holiday_dates(tables["code_lists"])
     return with_paces(with_needs(broker_rates(levels)), run, holidays)
 
 

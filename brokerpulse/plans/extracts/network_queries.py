@@ -103,14 +103,14 @@ def named_quoters(spark: SparkSession, folder: str) -> DataFrame:
 def portfolio_captions(spark: SparkSession, folder: str) -> DataFrame:
     """Short texts for each life portfolio row, to go on cards and in messages."""
     name = shorten(F.col("root_name"), DigestFormat.name_width)
-    attained = percent_text(ratio_or_zero("100 * premium", "budget", 2))
+    attained = F.concat(F.lit(": "), percent_text(ratio_or_zero("100 * premium", "budget", 2)))
     return read_table(spark, folder, "portfolio_broker").select(
         "broker_id",
         "ref_month",
         F.lpad(F.month("ref_month"), 2, "0").alias("month_digits"),
         first_name("advisor_name").alias("advisor_first_name"),
         F.concat_ws(" / ", "territory_name", "branch_name").alias("place"),
-        F.concat(name, F.lit("\n"), month_name("ref_month"), F.lit(": "), attained).alias("caption"),
+        F.concat(name, F.lit("\n"), month_name("ref_month"), attained).alias("caption"),
     )
 
 

@@ -122,7 +122,8 @@ def net_negative_brokers(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_premium_month(spark: SparkSession, folder: str) -> DataFrame:
     """Each broker's record month; of equal months, the latest."""
-    return greatest_per_key(_broker_months(spark, folder), ["broker_id"], ["premium_total", "ref_month"])
+    months = _broker_months(spark, folder)
+    return greatest_per_key(months, ["broker_id"], ["premium_total", "ref_month"])
 
 
 def producing_months(spark: SparkSession, folder: str) -> DataFrame:

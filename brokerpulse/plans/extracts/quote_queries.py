@@ -106,8 +106,8 @@ def root_last_seen(spark: SparkSession, folder: str) -> DataFrame:
 
 def advisor_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly how many roots quoted under each advisor in each month."""
-    quoting = _quotes(spark, folder).where("effort_total > 0")
-    return quoting.groupBy("ref_month", "advisor_id").agg(F.count_distinct("root_id").alias("roots"))
+    quoting = _quotes(spark, folder).where("effort_total > 0").groupBy("ref_month", "advisor_id")
+    return quoting.agg(F.count_distinct("root_id").alias("roots"))
 
 
 def advisor_root_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,7 +123,7 @@ def opening_quote_days(spark: SparkSession, folder: str, as_of: date = AS_OF) ->
         .groupBy("advisor_id", "issue_date")
         .agg(*totals(effort_total=COUNT))
     )
-    this_month = _quotes(spark, folder).where(F.col("issue_date").between(month_start(as_of), as_of))
+    this_month = days.where(F.col("issue_date").between(month_start(as_of), as_of))
     months = ["advisor_id", month_of("issue_date")]
     numbered = top_k_per_group(days, months, ["issue_date"], _MAX_DAYS_IN_MONTH)
     return numbered.where(F.col("place") <= this_month.agg(F.count_distinct("issue_date")).scalar())

@@ -92,7 +92,8 @@ def _renewals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _broker_renewals(spark: SparkSession, folder: str) -> DataFrame:
-    return _renewals(spark, folder).groupBy("broker_id", "ref_month").agg(*totals(**_RENEWAL_COUNTS))
+    broker_months = _renewals(spark, folder).groupBy("broker_id", "ref_month")
+    return broker_months.agg(*totals(**_RENEWAL_COUNTS))
 
 
 def _yearly_budget(spark: SparkSession, folder: str) -> DataFrame:

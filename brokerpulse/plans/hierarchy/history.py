@@ -29,7 +29,8 @@ def hierarchy_spells(history: DataFrame) -> DataFrame:
         number_runs(snapshots, timeline, position == F.lag(position).over(timeline))
         .groupBy("broker_id", "run_no", *POSITION)
         .agg(F.min("ref_month").alias("valid_from"), F.expr("int(count(*)) AS snapshot_count"))
-        .select("broker_id", "valid_from", next_start.alias("valid_to"), *POSITION, "snapshot_count")
+        .withColumn("valid_to", next_start)
+        .select("broker_id", "valid_from", "valid_to", *POSITION, "snapshot_count")
     )
 
 

@@ -7,7 +7,7 @@ account give or take groups, and a group that several advisors share stays as it
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerpulse.functions.months import month_start
@@ -21,8 +21,9 @@ WORKLOAD_MONTHS = 12
 
 _BOOK = ["branch_id", "new_advisor_id"]
 _HOLDING = ["branch_id", "group_id", "advisor_id"]
-# What an advisor cannot hand over in one pass is left for the next, so this limits no result.
-_MOVES_PER_PASS = 1000
+# The most pairs per branch, and groups per pair, that one pass takes on. This bounds the work of a
+# task but no result, because passes go on until nothing is left to do.
+_PER_PASS = 1000
 
 
 def rebalance_books(
@@ -75,13 +76,13 @@ def _holdings(brokers: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def _moves(holdings: DataFrame, tolerance: float) -> DataFrame:
-    """The groups that change hands in one pass: the best fit, and more while they bring it closer."""
+    """The groups that change hands in one pass: the best fit, and more while they help."""
     offers = look_up(holdings.where("movable"), _pairs(holdings, tolerance), _BOOK, "inner")
     narrowing = offers.where("workload < difference")
     best_fit = [F.expr("abs(workload - wanted)"), "group_id"]
     handed_over = F.sum("workload").over(Window.partitionBy(*_BOOK).orderBy("place"))
     return (
-        top_k_per_group(narrowing, _BOOK, best_fit, _MOVES_PER_PASS)
+        top_k_per_group(narrowing, _BOOK, best_fit, _PER_PASS)
         .withColumn("handed_over", handed_over)
         .where("place = 1 OR handed_over - workload / 2 < wanted")
         .selectExpr(*_HOLDING, "taker_id AS new_advisor_id")
@@ -94,24 +95,27 @@ def _pairs(holdings: DataFrame, tolerance: float) -> DataFrame:
     The first pair always has a move. The others act only across the branch's mean, and no taker is
     meant to end above it, since such moves would mostly have to be made good later.
     """
-    branch = Window.partitionBy("branch_id")
-    excess = F.col("load") - F.min("load").over(branch)
-    advisors = (
-        holdings.groupBy(*_BOOK)
-        .agg(F.expr("sum(workload) AS load"), F.expr("min(if(movable, workload, NULL)) AS smallest"))
-        .withColumns({"excess": excess, "mean": F.avg("load").over(branch)})
+    advisors = holdings.groupBy(*_BOOK).agg(
+        F.sum("workload").alias("load"),
+        F.expr("min(workload) FILTER (WHERE movable)").alias("smallest"),
     )
-    givers = advisors.where(f"excess > smallest AND excess > mean * {tolerance}").withColumn(
-        "pair_no", F.row_number().over(branch.orderBy(F.desc("load"), "new_advisor_id"))
+    branches = advisors.groupBy("branch_id").agg(
+        F.min("load").alias("lowest"), F.avg("load").alias("mean")
     )
-    takers = advisors.select(
-        "branch_id",
-        F.row_number().over(branch.orderBy("load", "new_advisor_id")).alias("pair_no"),
-        F.col("new_advisor_id").alias("taker_id"),
-        F.col("load").alias("taker_load"),
+    able = look_up(advisors, branches, ["branch_id"]).where(
+        f"load - lowest > smallest AND load - lowest > mean * {tolerance}"
+    )
+
+    def numbered(books: DataFrame, load_order: Column) -> DataFrame:
+        order = [load_order, "new_advisor_id"]
+        return top_k_per_group(books, ["branch_id"], order, _PER_PASS, rank="pair_no")
+
+    takers = numbered(advisors, F.asc("load")).selectExpr(
+        "branch_id", "pair_no", "new_advisor_id AS taker_id", "load AS taker_load"
     )
     return (
-        givers.join(takers, ["branch_id", "pair_no"])
+        numbered(able, F.desc("load"))
+        .join(takers, ["branch_id", "pair_no"])
         .where("pair_no = 1 OR (load > mean AND taker_load < mean)")
         .selectExpr(
             *_BOOK,

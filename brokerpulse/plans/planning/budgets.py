@@ -65,7 +65,10 @@ def phase_budget(budget: DataFrame, premium: DataFrame, as_of: date) -> DataFram
     brokers = (
         stack(planned, sold.select("broker_id", "ref_month", "premium_total"))
         .groupBy("broker_id")
-        .agg(F.sum("budget").cast("double").alias("yearly"), weights.cast("array<double>").alias("by_month"))
+        .agg(
+            F.sum("budget").cast("double").alias("yearly"),
+            weights.cast("array<double>").alias("by_month"),
+        )
         .where("yearly IS NOT NULL")
     )
     fitted = fit_to_totals(

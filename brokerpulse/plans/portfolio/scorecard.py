@@ -6,7 +6,7 @@ Every figure exists for the month and, with the suffix ``_ytd``, for the year to
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brokerpulse.functions.numbers import MONEY, or_zero, ratio_or_zero, sums
+from brokerpulse.functions.numbers import MONEY, ratio_or_zero, sums
 from brokerpulse.operators.levels import LEVEL, level_aggregates
 from brokerpulse.sources.schemas import CHANNEL, PLACEMENT, PORTFOLIO, SERVICE, suffixed, typed
 

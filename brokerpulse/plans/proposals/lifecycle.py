@@ -25,8 +25,10 @@ from brokerpulse.sources.schemas import INPUTS, pick, typed
 # When a proposal's rows in one snapshot disagree, the first of these statuses stands.
 PRECEDENCE = (PENDING, REFUSED, ISSUED, OTHER)
 
+# What a snapshot overwrites, in the order that decides between a proposal's rows there.
+_STATE = ("issued_at", "state_key", "broker_id", "premium")
 STATE_COLUMNS = {
-    **pick(INPUTS["proposal_fact"], "proposal_no", "state_key", "issued_at", "broker_id", "premium"),
+    **pick(INPUTS["proposal_fact"], "proposal_no", "state_key", *_STATE),
     **typed("int", "first_snapshot", "last_snapshot", "snapshot_count"),
 }
 
@@ -110,7 +112,7 @@ def apply_snapshot(state: DataFrame, snapshot: DataFrame) -> DataFrame:
     arriving = snapshot.withColumns(
         {"first_snapshot": F.col("snapshot_key"), "last_snapshot": F.col("snapshot_key")}
     )
-    newest = F.max(F.struct("last_snapshot", "issued_at", "state_key", "broker_id", "premium"))
+    newest = F.max(F.struct("last_snapshot", *_STATE))
     is_delivered = (F.count("snapshot_key") > 0).cast("int")
     return (
         state.unionByName(arriving, allowMissingColumns=True)

@@ -89,8 +89,9 @@ def merge_audit(documents: DataFrame, codes: DataFrame) -> DataFrame:
     sliced = documents.where(all_present(SLICE))
     merged = merge_rejections(extract_proposals(sliced, codes), extract_rejections(sliced, codes))
     action = F.col("action")
+    actions = (UNTOUCHED, PROTECTED, UPDATED, INSERTED)
     return merged.groupBy(*SLICE).agg(
-        *[F.count_if(action == name).alias(name) for name in (UNTOUCHED, PROTECTED, UPDATED, INSERTED)],
+        *[F.count_if(action == name).alias(name) for name in actions],
         F.count_if((action == UPDATED) & (F.col("matches") > 1)).alias("conflicts"),
     )
 

@@ -22,7 +22,7 @@ NEW = "NOVA"
 
 
 def parameter_codes(codes: DataFrame, name: str, key: str) -> DataFrame:
-    """The codes, as column ``key``, that the parameter list gives this name. There may be several."""
+    """All the codes, as column ``key``, to which the parameter list gives this name."""
     return entries(codes.where(fold("code_name") == name), "parameter", key)
 
 

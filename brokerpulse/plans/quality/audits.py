@@ -18,7 +18,11 @@ FACT_KEYS = {
 }
 
 # The list that each code column of the document snapshots refers to.
-CODE_LISTS = {"document_key": "parameter", "state_key": "quote_state", "supplement_key": "supplement"}
+CODE_LISTS = {
+    "document_key": "parameter",
+    "state_key": "quote_state",
+    "supplement_key": "supplement",
+}
 
 
 def key_audit(tables: Tables) -> DataFrame:
@@ -29,7 +33,7 @@ def key_audit(tables: Tables) -> DataFrame:
             folded(tables[name].withColumnRenamed("unit", "line"))
             .groupBy("ref_month", *key)
             .agg(F.count("*").alias("copies"), F.expr(all_present(key)).alias("whole_key"))
-            .selectExpr(f"'{name}' AS source_table", "ref_month", "broker_id", "whole_key", "copies")
+            .withColumn("source_table", F.lit(name))
         )
 
     keys = stack(*[key_counts(name, key) for name, key in FACT_KEYS.items()])

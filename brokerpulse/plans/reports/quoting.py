@@ -1,4 +1,4 @@
-"""How advisors' brokers quote: the funnel, the pace within the month, and the return from idleness."""
+"""How brokers quote: the funnel, the pace within the month, and the return from idleness."""
 
 from collections.abc import Collection
 from datetime import date
@@ -25,12 +25,13 @@ def sales_funnel(quotes: DataFrame, premium: DataFrame) -> DataFrame:
         "avg_ticket": ratio_if_positive("new_policy_premium", "new_policies", 2),
     }
     timeline = Window.partitionBy("advisor_id", "sector").orderBy(month_index("ref_month"))
+    year_before = timeline.rangeBetween(-12, -12)
     return (
         stack(folded(quotes).select(*keys, *quoted), folded(premium).select(*keys, *sold))
         .groupBy(*keys)
         .agg(*totals(**quoted, **sold))
         .withColumns(rates)
-        .withColumn("conversion_pct_ly", F.max("conversion_pct").over(timeline.rangeBetween(-12, -12)))
+        .withColumn("conversion_pct_ly", F.max("conversion_pct").over(year_before))
     )
 
 
@@ -66,10 +67,12 @@ def reactivation(quotes: DataFrame, outbox: DataFrame, users: DataFrame, as_of:
         .agg(F.sum("effort_total").alias("effort"))
     )
     idle = monthly.where(
-        (F.col("effort") == 0) & F.isnotnull("advisor_id") & (F.col("idle_month") < month_start(as_of))
+        f"effort = 0 AND advisor_id IS NOT NULL AND idle_month < DATE '{month_start(as_of)}'"
     )
-    month_after = monthly.groupBy("root_id", F.add_months("idle_month", -1).alias("idle_month")).agg(
-        F.sum("effort").alias("next_effort")
+    month_after = (
+        monthly.withColumn("idle_month", F.add_months("idle_month", -1))
+        .groupBy("root_id", "idle_month")
+        .agg(F.sum("effort").alias("next_effort"))
     )
     alerted = (
         outbox.where(F.col("alert_id") == INACTIVITY_ALERT)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property
+from os import PathLike
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,9 +12,9 @@ from pyspark.sql import SparkSession
 class SharedPath:
     """Lists folders and handles the small control files that sit beside the data."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str | PathLike):
         self._spark = spark
-        self._location = location.rstrip("/")
+        self._location = str(location).rstrip("/")
 
     def __str__(self) -> str:
         return self._location

@@ -137,7 +137,7 @@ class StoredTable:
         )
 
     def superseded_folders(self) -> list[str]:
-        """Data folders that this version does not use: replaced ones, and those of stopped loads."""
+        """Data folders that this version does not use: replaced ones and uncommitted ones."""
         present = [
             self._folder(load.partition("=")[2], name)
             for load in self._data.children()
@@ -149,7 +149,8 @@ class StoredTable:
         self, rows: DataFrame, emptied: set[str], marks: Marks | None, keep_stored: bool
     ) -> None:
         stored = self._state["partitions"]
-        added = self._write(rows, regroup=not keep_stored and not 0 < len(emptied) <= _FEW_PARTITIONS)
+        few_partitions = keep_stored or 0 < len(emptied) <= _FEW_PARTITIONS
+        added = self._write(rows, regroup=not few_partitions)
         replaced = emptied if keep_stored else emptied | added.keys()
         dropped = {name: stored[name] for name in replaced & stored.keys()}
         partitions = {name: loads for name, loads in stored.items() if name not in dropped}
@@ -159,7 +160,7 @@ class StoredTable:
         self._commit(self.version + 1, partitions, {**self.marks, **(marks or {})}, audit)
 
     def _write(self, rows: DataFrame, regroup: bool) -> LoadsByPartition:
-        """Write a new load folder. Without ``regroup`` each task writes to every partition it has."""
+        """Write a new load folder. Without ``regroup``, each task writes a file per partition."""
         column = self.spec.partition_column
         values = [f"cast({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
         if column not in self.spec.columns:
@@ -182,7 +183,9 @@ class StoredTable:
         for partition, load, row_count in per_folder.collect():
             name = _name(partition)
             (inserted if load in added.get(name, []) else deleted)[name] += row_count
-        _log.info("%s: %d rows deleted, %d inserted", self.spec.name, deleted.total(), inserted.total())
+        _log.info(
+            "%s: %d rows deleted, %d inserted", self.spec.name, deleted.total(), inserted.total()
+        )
         return [
             {"part": name, "rows_deleted": deleted[name], "rows_inserted": inserted[name]}
             for name in sorted(touched)

@@ -101,10 +101,10 @@ def _conversions(events: DataFrame) -> DataFrame:
 
 def _widened(months: list[date], back: bool) -> list[date]:
     """The months, plus those that the conversion window reaches from them, back or ahead."""
-    spans = [
-        (month - CONVERSION_WINDOW, month) if back else (month, month_end(month) + CONVERSION_WINDOW)
-        for month in months
-    ]
+    if back:
+        spans = [(month - CONVERSION_WINDOW, month) for month in months]
+    else:
+        spans = [(month, month_end(month) + CONVERSION_WINDOW) for month in months]
     return sorted({month for first, last in spans for month in month_range(first, last)})
 
 
@@ -117,6 +117,7 @@ def _labelled(proposals: DataFrame, others: DataFrame) -> DataFrame:
 def _appending_unseen(distinct_rows: Callable[[DataFrame], DataFrame]) -> Load:
     def load(table: StoredTable, batch: DataFrame, marks: Marks) -> None:
         stored = table.read(table.partitions_of(batch))
-        table.append(join_null_safe(distinct_rows(batch), stored, stored.columns, "left_anti"), marks)
+        unseen = join_null_safe(distinct_rows(batch), stored, stored.columns, "left_anti")
+        table.append(unseen, marks)
 
     return load

@@ -37,7 +37,9 @@ def stream_quote_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return (
         _run(spark, folder, quotes.distinct_quotes)
         .groupBy(F.col("loaded_at").cast("date").alias("load_date"))
-        .agg(F.count("*").alias("rows_kept"), *totals(effort_total=COUNT, quote_premium_total=MONEY))
+        .agg(
+            F.count("*").alias("rows_kept"), *totals(effort_total=COUNT, quote_premium_total=MONEY)
+        )
     )
 
 

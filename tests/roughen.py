@@ -69,7 +69,8 @@ def _roughen(name: str, rows: list[dict], chance: random.Random) -> list[dict]:
         return rough + copies
     near_copies = [damaged(row, 0.15) for row in chance.choices(rough, k=len(rows) // 3)]
     if name == "proposal_fact":
-        near_copies += [row | {"snapshot_key": key} for key in (20250231, 20250731) for row in rows[::97]]
+        odd_keys = (20250231, 20250731)
+        near_copies += [row | {"snapshot_key": key} for key in odd_keys for row in rows[::97]]
     return rough + copies + near_copies
 
 
@@ -94,7 +95,8 @@ def _rough_rule(rule: dict) -> dict:
         {"variable_id": number, "variable_name": None, "check_empty": None}
         for number in (8, 40, 41, 42)
     ]
-    images = [{"image_id": None, "url": "z"}, *({**image, "url": None} for image in rule["images"] or [])]
+    without_url = [image | {"url": None} for image in rule["images"] or []]
+    images = [{"image_id": None, "url": "z"}, *without_url]
     return rule | {
         "active": 1 if rule["alert_id"] == 18 else rule["active"],
         "variables": None if rule["alert_id"] == 4 else (rule["variables"] or []) + variables,

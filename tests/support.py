@@ -49,7 +49,8 @@ def write_inputs(folder: Path, **rows: Iterable[Mapping]) -> str:
     """An input folder with the given rows; the other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in INPUTS.keys() | rows.keys():
-        pq.write_table(arrow_table(ddl(INPUTS[name]), rows.get(name, ())), folder / f"{name}.parquet")
+        written = arrow_table(ddl(INPUTS[name]), rows.get(name, ()))
+        pq.write_table(written, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -99,8 +100,7 @@ def sql_rows(folder: str, sql: str) -> list[tuple]:
 def duckdb_over(folder: str) -> Iterator[duckdb.DuckDBPyConnection]:
     with duckdb.connect() as database:
         for name in INPUTS:
-            path = Path(folder) / f"{name}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         yield database
 
 

@@ -20,7 +20,7 @@ QUOTES = {
 
 
 def network(folder, deadlines=(630, 540)):
-    """One advisor with four roots: one inactive, one active, one absent this month, one unheard of."""
+    """One advisor's four roots: inactive, active, absent this month and never heard of."""
 
     def broker(number):
         names = {"root_id": f"R{number}", "broker_name": f"CORRETORA EXEMPLO {number} LTDA"}
@@ -79,7 +79,9 @@ def test_the_inactive_root_is_summarised_like_for_like(spark, folder):
 
 def test_each_reachable_user_gets_only_their_own_digest(spark, folder, output):
     published = publisher(spark, folder, output).publish(WEDNESDAY)
-    line = "CORRETORA EXEMPLO... | Pico de Cotações: mai - 13 | Qtd de Cotações mês anterior: mai - 13"
+    line = (
+        "CORRETORA EXEMPLO... | Pico de Cotações: mai - 13 | Qtd de Cotações mês anterior: mai - 13"
+    )
     shared = {8: "06/2000", 28: "new.png", 99: ""}
     own = {39: "ANA", 40: f"{HEADER}{line}\\\\n", 41: "2", 42: "50.00%"}
     assert values_for(published, 1) == shared | own

@@ -19,7 +19,8 @@ MAY, JUNE = date(2000, 5, 1), date(2000, 6, 1)
 
 
 def key(broker_id, month=JUNE, sector="Individuais", **more):
-    return {"broker_id": broker_id, "ref_month": month, "line": "Automovel ", "sector": sector, **more}
+    labels = {"line": "Automovel ", "sector": sector}
+    return {"broker_id": broker_id, "ref_month": month, **labels, **more}
 
 
 def budget(broker_id, amount, month=JUNE):
@@ -81,7 +82,8 @@ def mart(spark, tmp_path_factory):
         ],
     )
     by_broker = {}
-    for row in queries.attainment_mart(spark, folder, AS_OF).orderBy("sector", "advisor_id").collect():
+    rows = queries.attainment_mart(spark, folder, AS_OF).orderBy("sector", "advisor_id")
+    for row in rows.collect():
         by_broker.setdefault(row.broker_id, []).append(row)
     return by_broker
 

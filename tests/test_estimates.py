@@ -27,7 +27,8 @@ def test_quoting_roots_and_brokers(spark, folder):
             count(DISTINCT broker_id)
         FROM quote_daily WHERE effort_total > 0 GROUP BY ALL
     """
-    assert_estimates(rows_of(queries.approx_quoting_roots(spark, folder)), sql_rows(folder, exact), 2)
+    found = rows_of(queries.approx_quoting_roots(spark, folder))
+    assert_estimates(found, sql_rows(folder, exact), 2)
 
 
 def test_sketches_stay_accurate_far_beyond_their_size(spark):

@@ -59,7 +59,8 @@ def test_money_sums_are_exact_up_to_the_limit_of_the_type(spark):
     amounts = [(1, "9999999999999999.98"), (1, "0.01"), (2, None)]
     groups = frame(spark, "key int, amount decimal(18,2)", amounts).groupBy("key")
     largest = Decimal("9999999999999999.99")
-    assert rows_of(groups.agg(*numbers.sums({"amount": numbers.MONEY}))) == [(1, largest), (2, None)]
+    summed = groups.agg(*numbers.sums({"amount": numbers.MONEY}))
+    assert rows_of(summed) == [(1, largest), (2, None)]
     assert rows_of(groups.agg(*numbers.totals(amount=numbers.MONEY))) == [(1, largest), (2, 0)]
 
 
@@ -92,7 +93,8 @@ def test_an_unknown_month_has_no_name_so_that_a_default_can_apply(spark):
 def test_times_of_day_ignore_daylight_saving(spark):
     clocks_change = F.lit(date(2025, 3, 9))
     expected = {150: datetime(2025, 3, 9, 2, 30), 1500: datetime(2025, 3, 10, 1), None: None}
-    assert mapped(spark, "int", expected, dates.at_minute(clocks_change, F.col("value"))) == expected
+    moment = dates.at_minute(clocks_change, F.col("value"))
+    assert mapped(spark, "int", expected, moment) == expected
 
 
 def test_month_arithmetic_crosses_years():

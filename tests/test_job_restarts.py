@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from brokerpulse.catalog import sql_of, standalone_sql
+from brokerpulse.catalog import sql_of
 from brokerpulse.defaults import AS_OF, RUN_TIME
 from brokerpulse.functions.months import month_start, yesterday
 from brokerpulse.jobs import nightly, proposals
@@ -62,7 +62,7 @@ def test_a_backfill_resumes_after_its_last_whole_pass(spark, tables, tiny, outpu
     assert stopped.select("ref_month").distinct().count() == 5
     mart = backfill_attainment(*arguments, months_per_pass=5)
     assert mart.version == 2
-    assert_matches_sql(mart.read(), standalone_sql("-- uses: monthly_mart\nFROM monthly_mart"), tiny)
+    assert_matches_sql(mart.read(), sql_of("monthly_mart"), tiny)
 
 
 def test_the_scorecard_defaults_to_yesterday_and_reports_what_it_deletes(spark, output):

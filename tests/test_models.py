@@ -32,7 +32,8 @@ OBSERVED = {
         HAVING bool_or(ref_month BETWEEN '2024-05-01' AND '2025-04-01')
     """,
     queries.inactivity_risk: """
-        SELECT broker_id, (coalesce(sum(effort_total) FILTER (ref_month = '2025-05-01'), 0) <= 0)::INT
+        SELECT broker_id,
+            (coalesce(sum(effort_total) FILTER (ref_month = '2025-05-01'), 0) <= 0)::INT
         FROM quote_daily WHERE broker_id IS NOT NULL GROUP BY ALL
         HAVING sum(effort_total) FILTER (ref_month = '2025-04-01') > 0
     """,
@@ -94,7 +95,9 @@ def test_a_single_broker_without_history_is_still_scored(spark, tmp_path, query)
     folder = write_inputs(
         tmp_path,
         premium_monthly=[{"broker_id": 1, "ref_month": date(2025, 4, 1), "premium_total": 5}],
-        quote_daily=[{"broker_id": 1, "ref_month": date(2025, month, 1), **quoted} for month in (4, 5)],
+        quote_daily=[
+            {"broker_id": 1, "ref_month": date(2025, month, 1), **quoted} for month in (4, 5)
+        ],
         proposal_fact=[{"proposal_no": 1, "snapshot_key": 20250630}],
         broker_hierarchy=[{"broker_id": 1}],
     )
@@ -104,7 +107,8 @@ def test_a_single_broker_without_history_is_still_scored(spark, tmp_path, query)
 
 def test_the_forecast_beats_repeating_last_month(spark, medium):
     rows = queries.premium_forecast(spark, medium).toPandas().astype(float)
-    assert (rows.forecast - rows.actual).abs().sum() < 0.95 * (rows.last_month - rows.actual).abs().sum()
+    errors = rows[["forecast", "last_month"]].sub(rows.actual, axis=0).abs().sum()
+    assert errors.forecast < 0.95 * errors.last_month
 
 
 @pytest.mark.parametrize(

@@ -100,10 +100,12 @@ def test_salting_spreads_identical_hot_rows_and_changes_no_result(spark, hot_fac
         assert rows_of(joined) == rows_of(hot_facts.join(lookup, "key", "left"))
 
 
-def test_fanning_out_to_nothing_gives_no_rows(spark, target):
+def test_fanning_out_takes_a_short_or_empty_list_but_not_a_long_one(spark, target):
     choices = frame(spark, "choice int", [(7,), (8,), (8,)])
     assert joins.fan_out(target, choices, "choice").count() == 10
     assert joins.fan_out(target, choices.limit(0), "choice").count() == 0
+    with pytest.raises(Exception, match="more than 1 values"):
+        joins.fan_out(target, choices, "choice", limit=1).collect()
 
 
 def test_a_large_frame_is_refused_rather_than_cut(spark):
@@ -119,9 +121,12 @@ def test_top_k_is_cut_before_the_shuffle(hot_facts):
 
 def test_banded_running_totals_equal_plain_ones(spark):
     chance = random.Random(2)
-    positions = [0, *(chance.choice([-1, 1]) * chance.randrange(10 ** chance.randrange(1, 9)) for _ in range(150))]
-    positions += [10**8 + step for step in range(30)]
-    rows = [(chance.choice([1, 2, None]), chance.choice(positions), chance.randrange(9)) for _ in range(600)]
+    positions = [chance.randrange(-(10**digits), 10**digits) for digits in [*range(9)] * 17]
+    positions += [0, *range(10**8, 10**8 + 30)]
+    rows = [
+        (chance.choice([1, 2, None]), chance.choice(positions), chance.randrange(9))
+        for _ in range(600)
+    ]
     found = ranking.totals_before(
         frame(spark, "grp int, position bigint, amount int", rows),
         ["grp"],
@@ -151,7 +156,12 @@ def test_only_an_exact_zero_falls_back_and_to_the_nearest_non_zero(spark):
     parents = frame(
         spark,
         "org_level string, team int, region int, rate int",
-        [("team", 1, None, 7), ("team", 2, None, 0), ("team", None, None, 5), ("region", None, 1, 9)],
+        [
+            ("team", 1, None, 7),
+            ("team", 2, None, 0),
+            ("team", None, None, 5),
+            ("region", None, 1, 9),
+        ],
     )
     cases = [(1, 1, 5, 5), (1, 1, -3, -3), (1, 1, None, None), (1, 1, 0, 7), (2, 1, 0, 9)]
     cases += [(3, 1, 0, 9), (None, 1, 0, 9), (2, 2, 0, 0)]
@@ -170,13 +180,18 @@ def test_only_an_exact_zero_falls_back_and_to_the_nearest_non_zero(spark):
     ],
 )
 def test_comparison_periods_and_their_january_rules(day, aligned, prev_ly, ytd, ytd_ly):
-    spans = {name: f"{s.first:%y%m}-{s.last:%y%m}" for name, s in comparison_spans(day, aligned).items()}
+    spans = {
+        name: f"{span.first:%y%m}-{span.last:%y%m}"
+        for name, span in comparison_spans(day, aligned).items()
+    }
     assert (spans["prev_ly"], spans["ytd"], spans["ytd_ly"]) == (prev_ly, ytd, ytd_ly)
 
 
 def test_as_of_takes_the_whole_latest_row_even_if_its_value_is_null(spark):
-    history = frame(spark, "key int, at int, value string", [(1, 2, "a"), (1, 5, None), (None, 0, "x")])
-    rows = frame(spark, "key int, at int", [(1, None), (1, 1), (1, 2), (1, 4), (1, 9), (None, 3), (2, 3)])
+    changes = [(1, 2, "a"), (1, 5, None), (None, 0, "x")]
+    asked = [(1, None), (1, 1), (1, 2), (1, 4), (1, 9), (None, 3), (2, 3)]
+    history = frame(spark, "key int, at int, value string", changes)
+    rows = frame(spark, "key int, at int", asked)
     assert rows_of(timelines.join_as_of(rows, history, ["key"], "at")) == [
         (None, 3, None),
         (1, None, None),
@@ -190,11 +205,8 @@ def test_as_of_takes_the_whole_latest_row_even_if_its_value_is_null(spark):
 
 def test_the_next_event_is_found_within_and_across_hours(spark):
     chance = random.Random(3)
-    start = datetime(2025, 3, 8, 20)
-    rows = [
-        (chance.randrange(3), start + timedelta(minutes=10 * chance.randrange(200)), chance.random() < 0.2)
-        for _ in range(400)
-    ]
+    moments = [datetime(2025, 3, 8, 20) + timedelta(minutes=10 * step) for step in range(200)]
+    rows = [(number % 3, chance.choice(moments), chance.random() < 0.2) for number in range(400)]
     events = frame(spark, "key int, at timestamp_ntz, is_event boolean", rows)
     found = timelines.next_event_time(events, ["key"], "at", F.col("is_event"), "next")
     expected = [
@@ -204,7 +216,9 @@ def test_the_next_event_is_found_within_and_across_hours(spark):
     assert_same_rows(rows_of(found), expected)
 
 
-@pytest.mark.parametrize("layout", [{}, NO_COALESCING | NO_BROADCAST], ids=["one task", "many tasks"])
+@pytest.mark.parametrize(
+    "layout", [{}, NO_COALESCING | NO_BROADCAST], ids=["one task", "many tasks"]
+)
 def test_components_of_a_long_chain_a_star_and_a_ring(spark, layout):
     chance = random.Random(4)
     ids = chance.sample(range(-(10**12), 10**12), 900)
@@ -213,7 +227,7 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark, layout):
     links += 2 * list(zip(ring, ring[1:] + ring[:1], strict=True))
     with settings(spark, layout):
         found = dict(connected_components(frame(spark, "a bigint, b bigint", links)).collect())
-    assert found == {node: min(part) for part in (chain, star, ring) for node in part if node != min(part)}
+    assert found == {node: min(part) for part in (chain, star, ring) for node in sorted(part)[1:]}
 
 
 def test_a_ceiling_passes_its_excess_on_until_others_are_capped_too(spark):
@@ -232,7 +246,8 @@ def test_a_ceiling_passes_its_excess_on_until_others_are_capped_too(spark):
 def test_fitting_meets_both_sets_of_totals_by_scaling_alone(spark, contrast):
     weights = 1 + contrast * np.array([[1.0, 0, 0], [0, 1, 0], [0, 1, 1], [1, 0, 0]])
     row_totals, column_totals = [10.0, 200.0, 30.0, 60.0], [70.5, 129.5, 100.0]
-    rows = frame(spark, "total double, cells array<double>", zip(row_totals, weights.tolist(), strict=True))
+    matrix = zip(row_totals, weights.tolist(), strict=True)
+    rows = frame(spark, "total double, cells array<double>", matrix)
     by_total = dict(fit_to_totals(rows, "cells", "total", column_totals).collect())
     fitted = np.array([by_total[total] for total in row_totals])
     assert fitted.sum(axis=1) == pytest.approx(row_totals, rel=1e-9)

@@ -73,7 +73,8 @@ def test_rejections_are_merged_by_their_guard(documents, codes):
 
 
 def test_the_audit_accounts_for_every_merged_row(documents, codes):
-    assert rows_of(status.merge_audit(documents, codes)) == [(20250630, "CORE", "AUT", 3, 2, 1, 3, 1)]
+    audit = status.merge_audit(documents, codes)
+    assert rows_of(audit) == [(20250630, "CORE", "AUT", 3, 2, 1, 3, 1)]
 
 
 def test_a_transition_reaches_back_over_missing_snapshots(spark, codes):

@@ -25,7 +25,7 @@ HEADER = ",".join(ACCEPTED_QUOTES.columns)
 TEXTS = [
     *AWKWARD_NAMES,
     *(None, "null", "\\N", '"', '""', '","', '" "', ' "a" ', "\\", '\\"', "#a", "\t", "a\x00b"),
-    *("\r", "\n", "a\r\nb", "\n\n,\n", "﻿a", "x" * 100_000),
+    *("\r", "\n", "a\r\nb", "\n\n,\n", "\ufeffa", "x" * 100_000),
 ]
 
 
@@ -49,7 +49,8 @@ def test_files_are_loaded_once_through_stops_and_reruns(spark, extracts, output)
         {"quotes_refused": 1, "quotes_net": 1, "quotes_total": 3},
         {"quotes_refused": 1, "quotes_total": 3},
     ]
-    write_delimited(table(spark, "quote_daily", [GOOD_ROW | fault for fault in faults]), str(extracts))
+    rows = table(spark, "quote_daily", [GOOD_ROW | fault for fault in faults])
+    write_delimited(rows, str(extracts))
     with stopping_at("quarantined_quotes", version=1):
         load_quote_files(spark, str(extracts), output)
     for _ in range(2):
@@ -59,7 +60,7 @@ def test_files_are_loaded_once_through_stops_and_reruns(spark, extracts, output)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_record_that_does_not_parse_is_quarantined_with_its_text(spark, extracts, output, line_end):
+def test_an_unparsable_record_is_quarantined_with_its_text(spark, extracts, output, line_end):
     good = "1,2025-03-01,Automovel,Frota,2025-03-02,2025-03-03T04:05:06" + "," * 20 + "7"
     broken = good.replace("1,", "one,", 1)
     extracts.mkdir()
@@ -72,6 +73,7 @@ def test_a_record_that_does_not_parse_is_quarantined_with_its_text(spark, extrac
 
 def test_a_file_with_columns_in_another_order_is_refused(spark, extracts, output):
     extracts.mkdir()
-    (extracts / "day.csv").write_text(HEADER.replace("line,sector", "sector,line") + "\n" + "," * 25)
+    swapped = HEADER.replace("line,sector", "sector,line")
+    (extracts / "day.csv").write_text(swapped + "\n" + "," * 25)
     with pytest.raises(StreamingQueryException, match="header"):
         load_quote_files(spark, str(extracts), output)

@@ -45,7 +45,8 @@ def test_a_month_is_replaced_wholly_even_by_nothing_and_each_load_is_audited(spa
     loaded.replace(sales(spark), [JUNE])
     assert stored_rows(spark, output) == [(MAY, 1)]
     assert loaded.read().inputFiles() == may_files
-    assert rows_of(loaded.audit()) == [(1, MAY, 0, 1), (1, JUNE, 0, 2), (2, JUNE, 2, 1), (3, JUNE, 1, 0)]
+    audit = rows_of(loaded.audit())
+    assert audit == [(1, MAY, 0, 1), (1, JUNE, 0, 2), (2, JUNE, 2, 1), (3, JUNE, 1, 0)]
 
 
 def test_a_load_may_read_the_partition_that_it_replaces(spark, output, loaded):
@@ -57,7 +58,7 @@ def test_a_load_may_read_the_partition_that_it_replaces(spark, output, loaded):
 
 
 def test_a_failed_or_stopped_load_changes_neither_rows_nor_marks(spark, output, loaded):
-    failing = loaded.read().withColumn("amount", F.expr("if(amount = 3, raise_error('bad row'), 0)"))
+    failing = loaded.read().selectExpr("month", "if(amount = 3, raise_error('bad row'), 0) amount")
     with pytest.raises(SparkRuntimeException, match="bad row"):
         loaded.replace(failing, marks={"step": 1})
     with stopping_at("sales", version=2):
