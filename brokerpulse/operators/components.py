@@ -61,7 +61,10 @@ def _merge_within_tasks(links: DataFrame) -> DataFrame:
         linked = nodes[lowest] != nodes
         yield pa.record_batch({"node": nodes[linked], "parent": nodes[lowest][linked]})
 
-    return links.hint("rebalance", "node").mapInArrow(flatten, "node bigint, parent bigint")
+    # Without adaptive execution Spark ignores the hint, and a node's links would never meet.
+    adaptive = links.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    by_node = links.hint("rebalance", "node") if adaptive else links.repartition("node")
+    return by_node.mapInArrow(flatten, "node bigint, parent bigint")
 
 
 def _is_all_stars(links: DataFrame) -> bool:

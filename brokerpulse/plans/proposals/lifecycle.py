@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from brokerpulse.functions.dates import count_days, key_date
 from brokerpulse.functions.numbers import COUNT, or_zero, rounded_quotient, totals
+from brokerpulse.operators.joins import stack
 from brokerpulse.plans.network import current_brokers
 from brokerpulse.plans.proposals.vocabulary import (
     ISSUED,
@@ -105,22 +106,23 @@ def pending_age(
 
 
 def apply_snapshot(state: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """The proposals' current state after one later snapshot: an upsert in a single shuffle.
+    """The proposals' current state after the next snapshot: an upsert in a single shuffle.
 
-    Within the snapshot a proposal's latest document wins, and overwrites even with nulls.
+    Within the snapshot a proposal's latest document wins, and overwrites even with nulls. Applying
+    a snapshot again changes nothing.
     """
-    arriving = snapshot.withColumns(
-        {"first_snapshot": F.col("snapshot_key"), "last_snapshot": F.col("snapshot_key")}
+    arriving = snapshot.selectExpr(
+        "*", "snapshot_key AS first_snapshot", "snapshot_key AS last_snapshot"
     )
-    newest = F.max(F.struct("last_snapshot", *_STATE))
-    is_delivered = (F.count("snapshot_key") > 0).cast("int")
+    is_newer = "max(snapshot_key) > max(last_snapshot) FILTER (WHERE snapshot_key IS NULL)"
+    snapshot_count = f"ifnull(max(snapshot_count) + if({is_newer}, 1, 0), 1)"
     return (
-        state.unionByName(arriving, allowMissingColumns=True)
+        stack(state, arriving)
         .groupBy("proposal_no")
         .agg(
-            newest.alias("newest"),
+            F.max(F.struct("last_snapshot", *_STATE)).alias("newest"),
             F.min("first_snapshot").alias("first_snapshot"),
-            (or_zero(F.max("snapshot_count")) + is_delivered).alias("snapshot_count"),
+            F.expr(snapshot_count).alias("snapshot_count"),
         )
         .selectExpr("*", "newest.*")
         .selectExpr(*STATE_COLUMNS)

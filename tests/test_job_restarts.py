@@ -13,6 +13,7 @@ from brokerpulse.jobs import nightly, proposals
 from brokerpulse.jobs.attainment import ATTAINMENT, backfill_attainment
 from brokerpulse.jobs.portfolio import load_scorecard
 from brokerpulse.jobs.restatements import restate_quote_totals
+from brokerpulse.plans.proposals.lifecycle import apply_snapshot
 from brokerpulse.sources.inputs import InputFolder, SchemaMismatch
 from brokerpulse.sources.tables import StoredTable
 from tests.support import (
@@ -81,6 +82,8 @@ def test_no_snapshot_is_upserted_twice(spark, tables, tiny, output):
     state = proposals.upsert_snapshots(spark, tables, output)
     assert state.version == version
     assert_matches_sql(state.read(), sql_of("proposal_state_upsert"), tiny)
+    again = apply_snapshot(state.read(), tables["proposal_fact"].where("snapshot_key = 20250331"))
+    assert rows_of(again.where("proposal_no IS NOT NULL")) == rows_of(state.read())
 
 
 def test_a_delivery_can_be_stopped_and_taken_again(spark, tables, tiny, output):

@@ -217,7 +217,9 @@ def test_the_next_event_is_found_within_and_across_hours(spark):
 
 
 @pytest.mark.parametrize(
-    "layout", [{}, NO_COALESCING | NO_BROADCAST], ids=["one task", "many tasks"]
+    "layout",
+    [{}, NO_COALESCING | NO_BROADCAST, {"spark.sql.adaptive.enabled": False}],
+    ids=["one task", "many tasks", "not adaptive"],
 )
 def test_components_of_a_long_chain_a_star_and_a_ring(spark, layout):
     chance = random.Random(4)
