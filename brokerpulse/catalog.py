@@ -11,6 +11,7 @@ from collections.abc import Callable
 from functools import cache
 from importlib import import_module
 from pathlib import Path
+from pkgutil import walk_packages
 
 from pyspark.sql import DataFrame
 
@@ -20,13 +21,14 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 @cache
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    found = {}
-    for path in sorted(_PACKAGE.rglob("*queries.py")):
-        module = import_module(".".join(path.relative_to(_PACKAGE.parent).with_suffix("").parts))
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = function
-    return found
+    names = [module.name for module in walk_packages([str(_PACKAGE)], f"{__package__}.")]
+    modules = [import_module(name) for name in names if name.endswith("queries")]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def has_sql(name: str) -> bool:

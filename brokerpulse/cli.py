@@ -17,7 +17,9 @@ from brokerpulse.jobs.quote_files import load_quote_files
 from brokerpulse.jobs.restatements import restate_quote_totals
 from brokerpulse.plans.alerts.messages import INACTIVITY_ALERT
 from brokerpulse.session import build_session
-from brokerpulse.sources.inputs import InputFolder
+from brokerpulse.sources.delimited import write_delimited
+from brokerpulse.sources.inputs import DATABASE_PREFIX, InputFolder, Tables, open_inputs
+from brokerpulse.sources.tables import StoredTable
 from brokerpulse.streaming import premium, proposals, quotes
 
 FEEDS = {
@@ -55,14 +57,14 @@ def _nightly(spark: SparkSession, arguments: Arguments) -> None:
 
 def _attainment(spark: SparkSession, arguments: Arguments) -> None:
     """replace one month of the attainment mart"""
-    load_attainment(spark, *_folders(spark, arguments), arguments.as_of, arguments.aligned_january)
+    load_attainment(spark, *_ends(spark, arguments), arguments.as_of, arguments.aligned_january)
 
 
 def _backfill(spark: SparkSession, arguments: Arguments) -> None:
     """rebuild a range of months of the attainment mart, resuming a stopped run"""
     backfill_attainment(
         spark,
-        *_folders(spark, arguments),
+        *_ends(spark, arguments),
         arguments.first,
         arguments.last,
         arguments.months_per_pass,
@@ -72,22 +74,22 @@ def _backfill(spark: SparkSession, arguments: Arguments) -> None:
 
 def _portfolio(spark: SparkSession, arguments: Arguments) -> None:
     """replace one month of the portfolio scorecard"""
-    load_scorecard(spark, *_folders(spark, arguments), arguments.as_of)
+    load_scorecard(spark, *_ends(spark, arguments), arguments.as_of)
 
 
 def _proposal_status(spark: SparkSession, arguments: Arguments) -> None:
     """replace the proposal statuses of one month-end snapshot"""
-    load_status(spark, *_folders(spark, arguments), arguments.as_of)
+    load_status(spark, *_ends(spark, arguments), arguments.as_of)
 
 
 def _proposal_state(spark: SparkSession, arguments: Arguments) -> None:
     """upsert new snapshots into the proposals' current state"""
-    upsert_snapshots(spark, *_folders(spark, arguments))
+    upsert_snapshots(spark, *_ends(spark, arguments))
 
 
 def _alerts(spark: SparkSession, arguments: Arguments) -> None:
     """publish the alerts that are due"""
-    publisher = AlertPublisher(spark, *_folders(spark, arguments), arguments.alert_ids)
+    publisher = AlertPublisher(spark, *_ends(spark, arguments), arguments.alert_ids)
     publisher.publish(arguments.run_time, arguments.include_absent)
 
 
@@ -100,7 +102,7 @@ def _load_quotes(spark: SparkSession, arguments: Arguments) -> None:
 
 def _restate_quotes(spark: SparkSession, arguments: Arguments) -> None:
     """recompute the monthly quote totals that late rows touch"""
-    restate_quote_totals(spark, *_folders(spark, arguments), arguments.loaded_since)
+    restate_quote_totals(spark, *_ends(spark, arguments), arguments.loaded_since)
 
 
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
@@ -114,8 +116,25 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
     named_queries()[arguments.name](spark, arguments.input).write.parquet(arguments.output)
 
 
-def _folders(spark: SparkSession, arguments: Arguments) -> tuple[InputFolder, str]:
-    return InputFolder(spark, arguments.input, checked=True), arguments.output
+def _export(spark: SparkSession, arguments: Arguments) -> None:
+    """write the current rows of a stored table as plain Parquet or CSV to a new folder"""
+    rows = StoredTable.existing(spark, arguments.output, arguments.table).read()
+    if arguments.csv:
+        write_delimited(rows, arguments.to)
+    else:
+        rows.write.parquet(arguments.to)
+
+
+def _superseded(spark: SparkSession, arguments: Arguments) -> None:
+    """list the data folders that a stored table no longer uses"""
+    table = StoredTable.existing(spark, arguments.output, arguments.table)
+    for folder in table.superseded_folders():
+        print(folder)
+
+
+def _ends(spark: SparkSession, arguments: Arguments) -> tuple[Tables, str]:
+    """What a job reads from and writes to."""
+    return open_inputs(spark, arguments.input), arguments.output
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -123,14 +142,17 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("list", help="list the named queries")
 
-    def command(name: str, run: Callable, /, **options: dict) -> None:
+    def command(name: str, run: Callable, reads: str | None, /, **options: dict) -> None:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        sub.add_argument("--input", required=True, help="folder of the inputs")
-        sub.add_argument("--output", required=True, help="folder of the outputs")
+        if reads:
+            sub.add_argument("--input", required=True, help=reads)
+        sub.add_argument("--output", required=True, help="the output folder")
         for option, definition in options.items():
             sub.add_argument(f"--{option.replace('_', '-')}", **definition)
         sub.set_defaults(run=run)
 
+    folder = "the input folder"
+    tables = f"the input folder, or {DATABASE_PREFIX}NAME for a database in a Spark catalog"
     day = {"type": date.fromisoformat}
     as_of = {**day, "help": "YYYY-MM-DD; by default yesterday"}
     run_time = {"type": datetime.fromisoformat, "help": "YYYY-MM-DDTHH:MM; by default now"}
@@ -139,40 +161,64 @@ def _parser() -> argparse.ArgumentParser:
     command(
         "nightly",
         _nightly,
+        tables,
         run_time=run_time,
         jobs={"nargs": "+", "choices": JOB_NAMES, "default": JOB_NAMES},
     )
-    command("attainment", _attainment, as_of=as_of, aligned_january=aligned)
+    command("attainment", _attainment, tables, as_of=as_of, aligned_january=aligned)
     command(
         "backfill",
         _backfill,
+        tables,
         first={**day, "required": True, "help": "a day in the first month"},
         last={**day, "required": True, "help": "the as-of date of the last month"},
         months_per_pass={"type": int, "default": 6},
         aligned_january=aligned,
     )
-    command("portfolio", _portfolio, as_of=as_of)
-    command("proposal-status", _proposal_status, as_of=as_of)
-    command("proposal-state", _proposal_state)
+    command("portfolio", _portfolio, tables, as_of=as_of)
+    command("proposal-status", _proposal_status, tables, as_of=as_of)
+    command("proposal-state", _proposal_state, tables)
     command(
         "alerts",
         _alerts,
+        tables,
         run_time=run_time,
         alert_ids={"nargs": "+", "type": int, "default": [INACTIVITY_ALERT]},
         include_absent={"action": "store_true", "help": "also name groups without any counts"},
     )
-    command("load-quotes", _load_quotes, crlf={"action": "store_true", "help": "lines end in CRLF"})
     command(
         "restate-quotes",
         _restate_quotes,
+        tables,
         loaded_since={"type": datetime.fromisoformat, "help": "by default, restate all months"},
     )
+    command(
+        "load-quotes",
+        _load_quotes,
+        "the folder of extract files",
+        crlf={"action": "store_true", "help": "lines end in CRLF"},
+    )
     command(
         "stream",
         _stream,
+        folder,
         feed={"required": True, "choices": FEEDS},
         interval={"help": "such as '5 minutes'; by default, stop when the files are used up"},
         files_per_batch={"type": int},
     )
-    command("query", _query, name={"required": True, "choices": named_queries(), "metavar": "NAME"})
+    command(
+        "query",
+        _query,
+        folder,
+        name={"required": True, "choices": named_queries(), "metavar": "NAME"},
+    )
+    command(
+        "export",
+        _export,
+        None,
+        table={"required": True},
+        to={"required": True, "help": "a folder that does not exist yet"},
+        csv={"action": "store_true"},
+    )
+    command("superseded", _superseded, None, table={"required": True})
     return parser

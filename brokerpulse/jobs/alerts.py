@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from brokerpulse.functions.months import month_start
 from brokerpulse.functions.text import stable_id
-from brokerpulse.operators.updates import without_keys
+from brokerpulse.operators.joins import without_keys
 from brokerpulse.plans.alerts import messages, schedule
 from brokerpulse.plans.alerts.activity import data_date_of
 from brokerpulse.sources.codes import holiday_dates
@@ -75,7 +75,11 @@ class AlertPublisher:
         )
 
     def publish_without_variables(self, run_time: datetime) -> None:
-        """Store only the pending publications. This reads neither quotes nor the hierarchy."""
+        """Store only the pending publications, reading neither the quotes nor the hierarchy.
+
+        For alerts whose templates have no variables, and for trying out a schedule. The users count
+        as served afterwards, so ``publish`` will not add their variables later.
+        """
         self.outbox.append(self._pending(run_time))
 
     def due(self, first: date, last: date) -> DataFrame:

@@ -13,7 +13,7 @@ from brokerpulse.jobs.attainment import ATTAINMENT, load_attainment
 from brokerpulse.jobs.portfolio import PORTFOLIO_ROOT, load_scorecard
 from brokerpulse.jobs.proposals import PROPOSAL_STATUS, load_status
 from brokerpulse.operators.joins import stack
-from brokerpulse.sources.inputs import InputFolder
+from brokerpulse.sources.inputs import open_inputs
 from brokerpulse.sources.paths import SharedPath
 from brokerpulse.sources.tables import StoredTable, TableSpec
 
@@ -33,20 +33,21 @@ _log = logging.getLogger(__name__)
 
 def run_night(
     spark: SparkSession,
-    input_folder: str,
+    source: str,
     output: str,
     run_time: datetime | None = None,
     jobs: Iterable[str] = JOB_NAMES,
 ) -> list[str]:
     """Run those of ``jobs`` that have not finished on the day of ``run_time``; return their names.
 
-    The as-of date is the day before. A job is recorded after its tables are stored, and repeating
-    one does no harm, so a stop at any point is made good by starting again.
+    ``source`` is the input folder or database, and the as-of date is the day before the run. A job
+    is recorded after its tables are stored, and repeating one does no harm, so a stop at any point
+    is made good by starting again.
     """
     run_time = run_time or datetime.now()
     as_of = run_time.date() - timedelta(days=1)
-    tables = InputFolder(spark, input_folder)
-    tables.check()
+    # Opening every input now checks them all against their schemas before anything is written.
+    tables = dict(open_inputs(spark, source))
     steps: dict[str, Callable[[], object]] = {
         "attainment": lambda: load_attainment(spark, tables, output, as_of),
         "portfolio": lambda: load_scorecard(spark, tables, output, as_of),

@@ -16,7 +16,7 @@ from brokerpulse.plans.attainment.mart import control_totals
 from brokerpulse.plans.estimates.volumes import rolling_proposals
 from brokerpulse.plans.hierarchy.history import branch_moves
 from brokerpulse.plans.proposals.status import month_end_snapshot
-from brokerpulse.sources.inputs import InputFolder, read_table
+from brokerpulse.sources.inputs import InputFolder, open_inputs, read_table
 from brokerpulse.sources.scratch import scratch_folder
 from brokerpulse.sources.tables import StoredTable
 
@@ -24,7 +24,7 @@ from brokerpulse.sources.tables import StoredTable
 def nightly_run(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """A night that stops after two jobs and is restarted: each table's rows before and after."""
     output = scratch_folder(spark, "trial")
-    open_outbox(spark, InputFolder(spark, folder, checked=True), output)
+    open_outbox(spark, open_inputs(spark, folder), output)
     before = nightly.output_totals(spark, output)
     nightly.run_night(spark, folder, output, run_time, nightly.JOB_NAMES[:2])
     nightly.run_night(spark, folder, output, run_time)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from brokerpulse.functions.dates import local_time, month_of
 from brokerpulse.functions.months import month_end
 from brokerpulse.functions.numbers import COUNT, totals
+from brokerpulse.operators.joins import stack
 from brokerpulse.plans.hierarchy.history import RESTATED_COLUMNS, restate_premium
 from brokerpulse.sources.inputs import Tables
 from brokerpulse.sources.tables import StoredTable, TableSpec
@@ -55,7 +56,7 @@ def changed_totals(before: DataFrame, after: DataFrame) -> DataFrame:
     old = before.selectExpr(*keys, "row_count AS rows_before", "effort_total AS effort_before")
     new = after.selectExpr(*keys, "row_count AS rows_after", "effort_total AS effort_after")
     return (
-        old.unionByName(new, allowMissingColumns=True)
+        stack(old, new)
         .groupBy(*keys)
         .agg(*totals(rows_before=COUNT, effort_before=COUNT, rows_after=COUNT, effort_after=COUNT))
         .where("rows_after > rows_before")

@@ -44,6 +44,16 @@ def look_up(
     return join_null_safe(rows, lookup, keys, how, f"{all_present(keys)} AND ({only_where})")
 
 
+def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is in ``others``. Repeated keys there are dropped before the shuffle."""
+    return look_up(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that ``with_keys`` leaves out, those with a null key among them."""
+    return look_up(rows, others.select(*keys).distinct(), keys, "left_anti")
+
+
 def look_up_salted(
     facts: DataFrame, lookup: DataFrame, key: str, hot_share: float = 0.02, salts: int = 256
 ) -> DataFrame:

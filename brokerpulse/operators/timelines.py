@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from brokerpulse.operators.joins import all_present, look_up
+from brokerpulse.operators.joins import all_present, look_up, stack
 
 
 def join_as_of(rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -29,7 +29,7 @@ def join_as_of(rows: DataFrame, history: DataFrame, keys: Sequence[str], time: s
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        rows.unionByName(changes, allowMissingColumns=True)
+        stack(rows, changes)
         .withColumn("_state", F.last("_change", ignorenulls=True).over(so_far))
         .where("_change IS NULL")
         .select(*rows.columns, "_state.*")

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brokerpulse.operators.joins import look_up
+from brokerpulse.operators.joins import look_up, without_keys
 
 # What a merge did with each of the rows it returns.
 UNTOUCHED, PROTECTED, UPDATED, INSERTED = "untouched", "protected", "updated", "inserted"
@@ -82,11 +82,6 @@ def replace_by_key(stored: DataFrame, delivered: DataFrame, keys: Sequence[str])
     return without_keys(stored, delivered, keys).unionByName(delivered)
 
 
-def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in ``others``, where keys may repeat any number of times."""
-    return look_up(rows, others.select(*keys).distinct(), keys, "left_anti")
-
-
 def _assign(target: DataFrame, source: DataFrame, keys: Sequence[str], where: str) -> DataFrame:
     assigned = [name for name in source.columns if name not in keys]
     packed = source.selectExpr(*keys, f"struct({', '.join(assigned)}) AS _source")

@@ -13,9 +13,10 @@ from brokerpulse.functions.dates import MONDAY_TO_FRIDAY, month_name, month_of
 from brokerpulse.functions.months import month_end, month_start
 from brokerpulse.functions.numbers import COUNT, ratio_or_zero, total_where, totals, whole_quotient
 from brokerpulse.functions.text import fold, percent_text
-from brokerpulse.operators.joins import look_up
+from brokerpulse.operators.joins import look_up, with_keys
 from brokerpulse.operators.ranking import top_k_per_group
 from brokerpulse.plans.network import active_users, current_brokers, is_well_rated
+from brokerpulse.sources.scratch import materialize
 
 # The quote feed is complete up to this many days before a run.
 DATA_DELAY_DAYS = 2
@@ -32,9 +33,10 @@ def data_date_of(run_time: datetime) -> date:
 
 def eligible_brokers(hierarchy: DataFrame, users: DataFrame) -> DataFrame:
     """The well-rated brokers whose advisor has an active account."""
+    rating = fold("rating").alias("rating")
+    well_rated = current_brokers(hierarchy.where(is_well_rated()), "root_id", "advisor_id", rating)
     advisors = active_users(users).selectExpr("tax_id AS advisor_id")
-    watched = hierarchy.where(is_well_rated()).join(advisors, "advisor_id", "left_semi")
-    return current_brokers(watched, "root_id", "advisor_id", fold("rating").alias("rating"))
+    return with_keys(well_rated, advisors, ["advisor_id"])
 
 
 def quote_history(quotes: DataFrame, eligible: DataFrame, data_date: date) -> DataFrame:
@@ -135,11 +137,11 @@ def inactive_summary(
 ) -> DataFrame:
     """Each inactive root with its usual level, its peak and last month's quotes.
 
-    A root that is inactive under several advisors goes to the one with the highest id. The history
-    is read several times, so it should be stored.
+    A root that is inactive under several advisors goes to the one with the highest id. This month's
+    rows tell which roots are inactive, and the rest of the year is then summed for those alone.
     """
-    inactive = inactive_roots(history, data_date, include_absent)
-    their_history = history.join(inactive, "root_id", "left_semi")
+    inactive = materialize(inactive_roots(history, data_date, include_absent), "inactive")
+    their_history = materialize(with_keys(history, inactive, ["root_id"]), "history")
     averages = like_for_like_average(their_history, observed_weekdays(history, data_date))
     daily_avg, peak_quotes, prev_quotes = totals(
         daily_avg=COUNT, peak_quotes=COUNT, prev_quotes=COUNT

@@ -5,12 +5,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from brokerpulse.defaults import RUN_TIME
+from brokerpulse.functions.dates import month_of
 from brokerpulse.plans.alerts import activity, messages, schedule
 from brokerpulse.plans.alerts.activity import data_date_of
 from brokerpulse.sources.codes import holiday_dates
 from brokerpulse.sources.inputs import InputFolder, read_table, read_tables
 from brokerpulse.sources.schemas import INPUTS
-from brokerpulse.sources.scratch import materialize
 
 DATA_DATE = data_date_of(RUN_TIME)
 
@@ -78,7 +78,10 @@ def previous_month_quotes(
 
 def peak_quote_month(spark: SparkSession, folder: str, data_date: date = DATA_DATE) -> DataFrame:
     """Each watched broker group's best month of the last year, and last month's quotes."""
-    return activity.peak_months(quote_history(spark, folder, data_date), data_date)
+    quotes = read_table(spark, folder, "quote_daily")
+    by_month = quotes.withColumn("issue_date", month_of("issue_date"))
+    history = activity.quote_history(by_month, eligible_brokers(spark, folder), data_date)
+    return activity.peak_months(history, data_date)
 
 
 def observed_business_days(
@@ -100,8 +103,7 @@ def inactive_root_summary(
     spark: SparkSession, folder: str, data_date: date = DATA_DATE
 ) -> DataFrame:
     """Each inactive broker group with its usual level, its peak and last month's quotes."""
-    history = materialize(quote_history(spark, folder, data_date), "history")
-    return activity.inactive_summary(history, data_date)
+    return activity.inactive_summary(quote_history(spark, folder, data_date), data_date)
 
 
 def alert_digest(spark: SparkSession, folder: str, data_date: date = DATA_DATE) -> DataFrame:

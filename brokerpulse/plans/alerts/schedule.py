@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from brokerpulse.functions.dates import at_minute, is_business_day, local_time
 from brokerpulse.functions.text import first_name, stable_id
-from brokerpulse.operators.joins import fan_out
+from brokerpulse.operators.joins import fan_out, without_keys
 from brokerpulse.plans.network import active_users
 
 # The schedule type that matches every business day.
@@ -48,11 +48,9 @@ def pending_recipients(
     sent_today = (F.col("created_at") >= midnight) & (F.col("publication_id") == _id_on(day))
     served = outbox.where((F.col("due_at") >= midnight) | sent_today)
     reachable = active_users(users).where("phone IS NOT NULL")
-    return (
-        fan_out(reachable, due, "alert_id")
-        .join(served, ["alert_id", "user_id"], "left_anti")
-        .select("alert_id", "user_id", "tax_id", first_name("user_name").alias("first_name"))
-    )
+    waiting = without_keys(fan_out(reachable, due, "alert_id"), served, ["alert_id", "user_id"])
+    name = first_name("user_name").alias("first_name")
+    return waiting.select("alert_id", "user_id", "tax_id", name)
 
 
 def pending_publications(

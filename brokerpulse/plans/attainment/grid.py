@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from brokerpulse.functions.dates import date_array
 from brokerpulse.functions.months import year_start
 from brokerpulse.functions.numbers import sums
-from brokerpulse.operators.joins import all_present, stack
-from brokerpulse.operators.updates import fill_from, overwrite_from, without_keys
+from brokerpulse.operators.joins import all_present, stack, without_keys
+from brokerpulse.operators.updates import fill_from, overwrite_from
 from brokerpulse.plans.attainment.run import AttainmentRun
 from brokerpulse.plans.network import (
     MOTOR,
@@ -98,7 +98,7 @@ def dense_base(tables: Tables, run: AttainmentRun) -> DataFrame:
         .selectExpr(*MONTH_KEY, *ORG, *CHANNEL, *[f"0 AS {name}" for name in AMOUNTS])
     )
     sold = month_premium(tables["premium_monthly"], run)
-    return sold.unionByName(zero_rows, allowMissingColumns=True)
+    return stack(sold, zero_rows)
 
 
 def month_premium(premium: DataFrame, run: AttainmentRun) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from brokerpulse.functions.numbers import MONEY, sums
-from brokerpulse.operators.joins import all_present, look_up
+from brokerpulse.operators.joins import all_present, look_up, with_keys
 from brokerpulse.operators.periods import CURRENT, PERIODS, PeriodMeasures, period_sums
 from brokerpulse.plans.attainment.grid import LEADS, MONTH_KEY
 from brokerpulse.plans.attainment.run import AttainmentRun
@@ -57,4 +57,4 @@ def _fact(tables: Tables, name: str) -> DataFrame:
         return folded(tables[name])
     monthly = motor_budget(tables[name]).groupBy(*MONTH_KEY).agg(*sums(BUDGET.measures))
     # Brokers who have left are no longer held to their budget.
-    return monthly.join(tables["broker_hierarchy"], "broker_id", "left_semi")
+    return with_keys(monthly, tables["broker_hierarchy"], ["broker_id"])

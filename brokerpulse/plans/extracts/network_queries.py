@@ -10,7 +10,7 @@ from brokerpulse.functions.dates import month_name
 from brokerpulse.functions.months import month_start
 from brokerpulse.functions.numbers import COUNT, MONEY, ratio_or_zero, totals
 from brokerpulse.functions.text import first_name, percent_text, shorten
-from brokerpulse.operators.joins import stack
+from brokerpulse.operators.joins import stack, without_keys
 from brokerpulse.operators.ranking import greatest_per_key
 from brokerpulse.operators.updates import (
     fill_from,
@@ -18,13 +18,12 @@ from brokerpulse.operators.updates import (
     overwrite_from,
     replace_by_key,
     update_from,
-    without_keys,
 )
 from brokerpulse.plans.alerts.messages import DigestFormat
 from brokerpulse.plans.hierarchy.history import POSITION
 from brokerpulse.plans.network import SALES_KEY, current_brokers, folded, motor_budget
 from brokerpulse.sources.inputs import read_table, read_tables
-from brokerpulse.sources.schemas import PREMIUM, SERVICE
+from brokerpulse.sources.schemas import PREMIUM, SERVICE, casts
 
 
 def latest_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,9 +50,8 @@ def upcoming_hierarchy(spark: SparkSession, folder: str, as_of: date = AS_OF) ->
 
 def blank_premium_sheet(spark: SparkSession, folder: str) -> DataFrame:
     """A typed, zeroed premium row for every current broker, for corrections to be entered on."""
-    blanks = [f"cast(NULL AS {kind}) AS {name}" for name, kind in SERVICE.items()]
-    zeros = [f"cast(0 AS {kind}) AS {name}" for name, kind in PREMIUM.items()]
-    return _brokers(spark, folder, *POSITION).selectExpr("*", *blanks, *zeros)
+    brokers = _brokers(spark, folder, *POSITION)
+    return brokers.selectExpr("*", *casts(SERVICE, "NULL"), *casts(PREMIUM, "0"))
 
 
 def known_sales_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from brokerpulse.defaults import RUN_TIME
 from brokerpulse.functions.dates import local_time
-from brokerpulse.operators.joins import fan_out
-from brokerpulse.operators.updates import without_keys
+from brokerpulse.operators.joins import fan_out, without_keys
 from brokerpulse.plans.network import active_users
 from brokerpulse.sources.inputs import read_table, read_tables
 

@@ -9,6 +9,7 @@ from brokerpulse.defaults import AS_OF
 from brokerpulse.functions.months import year_start
 from brokerpulse.functions.numbers import COUNT, MONEY, ratio_if_positive, totals
 from brokerpulse.functions.text import fold
+from brokerpulse.operators.joins import with_keys, without_keys
 from brokerpulse.operators.periods import comparison_spans
 from brokerpulse.operators.ranking import greatest_per_key
 from brokerpulse.operators.timelines import join_as_of
@@ -36,13 +37,13 @@ def budget_to_date(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Dat
 def current_broker_budget(spark: SparkSession, folder: str) -> DataFrame:
     """The yearly budget, per unit, of the brokers that are in today's hierarchy."""
     hierarchy = read_table(spark, folder, "broker_hierarchy")
-    return _yearly_budget(spark, folder).join(hierarchy, "broker_id", "left_semi")
+    return with_keys(_yearly_budget(spark, folder), hierarchy, ["broker_id"])
 
 
 def orphaned_budget(spark: SparkSession, folder: str) -> DataFrame:
     """The yearly budget, per unit, that belongs to no broker in today's hierarchy."""
     hierarchy = read_table(spark, folder, "broker_hierarchy")
-    return _yearly_budget(spark, folder).join(hierarchy, "broker_id", "left_anti")
+    return without_keys(_yearly_budget(spark, folder), hierarchy, ["broker_id"])
 
 
 def renewals_this_year(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:

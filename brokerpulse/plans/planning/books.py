@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerpulse.functions.months import month_start
-from brokerpulse.operators.joins import look_up
+from brokerpulse.operators.joins import look_up, with_keys
 from brokerpulse.operators.ranking import top_k_per_group
 from brokerpulse.operators.updates import update_from
 from brokerpulse.plans.network import active_advisors, current_brokers, in_months
@@ -63,15 +63,12 @@ def _holdings(brokers: DataFrame, users: DataFrame) -> DataFrame:
     """Each taking-part advisor's share of each group, and whether that is a whole, busy group."""
     shares = brokers.groupBy(*_HOLDING).agg(F.sum("workload").alias("workload"))
     holders = shares.groupBy("branch_id", "group_id").agg(F.count("*").alias("holders"))
-    return (
-        look_up(shares, holders, ["branch_id", "group_id"], "inner")
-        .join(active_advisors(users), "advisor_id", "left_semi")
-        .selectExpr(
-            *_HOLDING,
-            "workload",
-            "holders = 1 AND workload > 0 AS movable",
-            "advisor_id AS new_advisor_id",
-        )
+    taking_part = with_keys(shares, active_advisors(users), ["advisor_id"])
+    return look_up(taking_part, holders, ["branch_id", "group_id"], "inner").selectExpr(
+        *_HOLDING,
+        "workload",
+        "holders = 1 AND workload > 0 AS movable",
+        "advisor_id AS new_advisor_id",
     )
 
 

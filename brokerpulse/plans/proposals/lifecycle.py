@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerpulse.functions.dates import count_days, key_date
-from brokerpulse.functions.numbers import COUNT, or_zero, rounded_quotient, totals
+from brokerpulse.functions.numbers import COUNT, rounded_quotient, totals
 from brokerpulse.operators.joins import stack
 from brokerpulse.plans.network import current_brokers
 from brokerpulse.plans.proposals.vocabulary import (

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerpulse.functions.numbers import COUNT, total_where
-from brokerpulse.operators.joins import all_present, fan_out, stack
-from brokerpulse.operators.updates import without_keys
+from brokerpulse.operators.joins import all_present, fan_out, stack, without_keys
 from brokerpulse.plans.network import SALES_KEY, current_brokers, folded
 from brokerpulse.sources.inputs import Tables
 

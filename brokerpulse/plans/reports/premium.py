@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerpulse.functions.dates import month_index
@@ -19,27 +19,42 @@ CHANNEL_IDS = ("channel1_id", "channel2_id", "channel3_id", "channel4_id")
 
 def channel_rollup(premium: DataFrame) -> DataFrame:
     """Monthly totals at each depth of the channel tree, each with its share of its parent."""
-    measures = totals(premium_total=MONEY, policies_total=COUNT)
-    prefixes = [["ref_month", *CHANNEL_IDS[:depth]] for depth in range(len(CHANNEL_IDS) + 1)]
-    depth = F.col("channel_depth")
+    measures = {"premium_total": MONEY, "policies_total": COUNT}
+    levels = list(enumerate(CHANNEL_IDS, 1))
+    path = [F.expr(f"if(channel_depth >= {depth}, {name}, NULL) {name}") for depth, name in levels]
     # A parent's total is that of its children, who are no more than the channel list has entries.
-    parent_path = [F.when(depth > place, F.col(name)) for place, name in enumerate(CHANNEL_IDS, 1)]
-    siblings = Window.partitionBy("ref_month", depth, *parent_path)
+    parent_path = [F.expr(f"if(channel_depth > {depth}, {name}, NULL)") for depth, name in levels]
+    siblings = Window.partitionBy("ref_month", "channel_depth", *parent_path)
     share = F.try_divide(F.expr("double(premium_total)"), F.sum("premium_total").over(siblings))
     return (
         premium.groupBy("ref_month", *CHANNEL_IDS, "broker_id")
-        .agg(*measures)
-        .groupingSets(prefixes, "ref_month", *CHANNEL_IDS)
+        .agg(*totals(**measures))
+        .withColumn("new_from_depth", _depth_where_path_is_new())
+        .groupBy("ref_month", *CHANNEL_IDS, "new_from_depth")
+        .agg(*totals(**measures), F.count("broker_id").alias("brokers"))
+        .selectExpr("*", f"explode(sequence(0, {len(CHANNEL_IDS)})) AS channel_depth")
+        .groupBy("ref_month", "channel_depth", *path)
         .agg(
-            (len(CHANNEL_IDS) - F.bit_count(F.grouping_id())).alias("channel_depth"),
-            *measures,
-            F.count_distinct("broker_id").alias("brokers"),
+            *totals(**measures),
+            total_where("channel_depth >= new_from_depth", "brokers", COUNT).alias("brokers"),
         )
-        .select("ref_month", depth, *CHANNEL_IDS, "premium_total", "policies_total", "brokers")
-        .withColumn("parent_share", F.when(depth > 0, share))
+        .withColumn("parent_share", F.when(F.col("channel_depth") > 0, share))
     )
 
 
+def _depth_where_path_is_new() -> Column:
+    """The depth at which a broker's channel path parts from its previous one of the month.
+
+    Counting each path from that depth down counts the broker once in every node. That gives exact
+    distinct counts without shuffling each broker once per depth.
+    """
+    paths = Window.partitionBy("ref_month", "broker_id").orderBy(*CHANNEL_IDS)
+    parting = F.when(F.row_number().over(paths) == 1, 0)
+    for depth, name in enumerate(CHANNEL_IDS, 1):
+        parting = parting.when(~F.equal_null(name, F.lag(name).over(paths)), depth)
+    return parting
+
+
 def growth_bridge(premium: DataFrame, hierarchy: DataFrame, as_of: date) -> DataFrame:
     """Each branch's way from last year's premium to date to this year's, by kind of broker."""
     spans = comparison_spans(as_of, aligned_january=True)

@@ -66,9 +66,9 @@ def reactivation(quotes: DataFrame, outbox: DataFrame, users: DataFrame, as_of:
         .groupBy("root_id", "advisor_id", month_of("issue_date").alias("idle_month"))
         .agg(F.sum("effort_total").alias("effort"))
     )
-    idle = monthly.where(
-        f"effort = 0 AND advisor_id IS NOT NULL AND idle_month < DATE '{month_start(as_of)}'"
-    )
+    # As one condition on the sum this is not pushed down, so both uses share one scan.
+    reported = f"advisor_id IS NOT NULL AND idle_month < DATE '{month_start(as_of)}'"
+    idle = monthly.where(f"if({reported}, effort, 1) = 0")
     month_after = (
         monthly.withColumn("idle_month", F.add_months("idle_month", -1))
         .groupBy("root_id", "idle_month")

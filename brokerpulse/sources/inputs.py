@@ -1,26 +1,52 @@
 """The input tables, read with their declared schemas."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from brokerpulse.sources.paths import SharedPath
-from brokerpulse.sources.schemas import INPUTS, ddl
+from brokerpulse.sources.schemas import INPUTS, casts, ddl
 
-# Plans that need many inputs take them by name. Any mapping will do, so the frames may just as
-# well come from a catalog or a database.
+# Plans and jobs that need many inputs take them by name. A plain dict of DataFrames will do.
 Tables = Mapping[str, DataFrame]
 
+DATABASE_PREFIX = "database:"
+
 
 class SchemaMismatch(ValueError):
     """A table does not have the columns that are declared for it."""
 
 
-class InputFolder(Tables):
+class _AllInputs(Tables):
+    def __iter__(self) -> Iterator[str]:
+        return iter(INPUTS)
+
+    def __len__(self) -> int:
+        return len(INPUTS)
+
+
+class InputDatabase(_AllInputs):
+    """The inputs as tables or views in a database of any Spark catalog, a JDBC one included.
+
+    Columns are cast to their declared types. A missing one raises when its table is read.
+    """
+
+    def __init__(self, spark: SparkSession, database: str):
+        self._spark = spark
+        self._database = database
+
+    def __getitem__(self, name: str) -> DataFrame:
+        declared = casts(INPUTS[name])
+        return self._spark.table(f"{self._database}.{name}").selectExpr(*declared)
+
+
+class InputFolder(_AllInputs):
     """A folder with one Parquet file or Parquet directory, ``<table>.parquet``, per input.
 
-    ``files_per_batch`` limits how many files a micro-batch takes when a table is streamed. If the
-    folder is ``checked``, each table goes through ``check`` when it is first read.
+    ``files_per_batch`` limits how many files a micro-batch takes when a table is streamed.
+
+    Reading with a declared schema quietly turns a missing column into nulls. If the folder is
+    ``checked``, a table's files are compared with its schema when it is first read.
     """
 
     def __init__(
@@ -38,16 +64,10 @@ class InputFolder(Tables):
     def __getitem__(self, name: str) -> DataFrame:
         columns = INPUTS[name]
         if name in self._to_check:
-            self.check([name])
+            self._check(name)
             self._to_check.remove(name)
         return self._spark.read.schema(ddl(columns)).parquet(str(self._location(name)))
 
-    def __iter__(self) -> Iterator[str]:
-        return iter(INPUTS)
-
-    def __len__(self) -> int:
-        return len(INPUTS)
-
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of the files that it holds now or receives later."""
         reader = self._spark.readStream.schema(ddl(INPUTS[name]))
@@ -59,30 +79,30 @@ class InputFolder(Tables):
             location = self._folder / f"{{{name}}}.parquet"
         return reader.parquet(str(location))
 
-    def check(self, names: Iterable[str] = INPUTS) -> None:
-        """Raise unless each table holds all its declared columns with their types.
-
-        Reading with a declared schema would quietly turn a missing column into nulls, so jobs
-        call this before they write anything.
-        """
-        problems = [problem for name in names for problem in self._problems(name)]
-        if problems:
-            raise SchemaMismatch("; ".join(problems))
-
-    def _problems(self, name: str) -> Iterator[str]:
+    def _check(self, name: str) -> None:
         location = self._location(name)
         if not location.exists():
-            yield f"{name} is missing"
-            return
+            raise SchemaMismatch(f"{name} is missing")
         found = dict(self._spark.read.parquet(str(location)).dtypes)
-        for column, kind in INPUTS[name].items():
-            if found.get(column) != kind:
-                yield f"{name}.{column} should be {kind} but is {found.get(column, 'missing')}"
+        problems = [
+            f"{name}.{column} should be {kind} but is {found.get(column, 'missing')}"
+            for column, kind in INPUTS[name].items()
+            if found.get(column) != kind
+        ]
+        if problems:
+            raise SchemaMismatch("; ".join(problems))
 
     def _location(self, name: str) -> SharedPath:
         return self._folder / f"{name}.parquet"
 
 
+def open_inputs(spark: SparkSession, source: str) -> Tables:
+    """The inputs in a folder or in ``database:NAME``. Each is checked when it is read."""
+    if str(source).startswith(DATABASE_PREFIX):
+        return InputDatabase(spark, source.removeprefix(DATABASE_PREFIX))
+    return InputFolder(spark, source, checked=True)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return InputFolder(spark, folder)[name]
 

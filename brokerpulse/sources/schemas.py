@@ -27,6 +27,11 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
+def casts(columns: Columns, value: str | None = None) -> list[str]:
+    """SQL that gives each column its type, from the column itself or from a constant ``value``."""
+    return [f"cast({value or name} AS {kind}) AS {name}" for name, kind in columns.items()]
+
+
 # Where a broker stands: in a root (a group of brokers), under an advisor, branch and territory.
 PLACEMENT = {
     **typed("string", "root_id", "advisor_id", "advisor_name"),

@@ -14,7 +14,7 @@ import json
 import logging
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 from uuid import uuid4
 
@@ -24,13 +24,15 @@ from pyspark.sql import functions as F
 from brokerpulse.operators.bounded import distinct_values
 from brokerpulse.sources.inputs import SchemaMismatch
 from brokerpulse.sources.paths import SharedPath
-from brokerpulse.sources.schemas import Columns, ddl
+from brokerpulse.sources.schemas import Columns, casts, ddl
 
 Marks = Mapping[str, int | str]
 LoadsByPartition = dict[str, list[str]]
 
 # Appends, and loads into this few partitions, give files of a good size without another shuffle.
 _FEW_PARTITIONS = 8
+
+_COMMITS = "commits"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _AUDIT_SCHEMA = (
     "version int, audit array<struct<part: string, rows_deleted: bigint, rows_inserted: bigint>>"
@@ -58,7 +60,7 @@ class TableSpec:
 
 
 class StoredTable:
-    """An output table in ``folder``, created empty if it is absent.
+    """An output table in ``folder``. If it is absent it reads as empty, and a load creates it.
 
     A handle sees the table as it was when opened, plus its own loads. A table takes one writer at
     a time: a load through a handle that another writer has overtaken raises ``FileExistsError``.
@@ -70,13 +72,18 @@ class StoredTable:
         self._spark = spark
         self._output_folder = folder
         self._data = self.location / "data"
-        self._commits = self.location / "commits"
-        if versions := self._commits.children():
-            self._state = json.loads((self._commits / versions[-1]).read_text())
-            if self._state["layout"] != self._layout():
-                raise SchemaMismatch(f"{self.location} was created with another layout")
-        else:
-            self._commit(version=0, partitions={}, marks={}, audit=[])
+        self._commits = self.location / _COMMITS
+        self._state = _last_commit(self.location) or self._new_state(0, {}, {}, [])
+        if self._state["spec"] != asdict(spec):
+            raise SchemaMismatch(f"{self.location} was created with another layout")
+
+    @classmethod
+    def existing(cls, spark: SparkSession, folder: str, name: str) -> "StoredTable":
+        """Open a table by its name alone. It must have been loaded before."""
+        commit = _last_commit(SharedPath(spark, folder) / name)
+        if commit is None:
+            raise FileNotFoundError(f"{folder} has no table {name}")
+        return cls(spark, folder, TableSpec(**commit["spec"]))
 
     @property
     def version(self) -> int:
@@ -84,7 +91,7 @@ class StoredTable:
         return self._state["version"]
 
     @property
-    def marks(self) -> Marks:
+    def marks(self) -> dict[str, int | str]:
         """Progress notes that were committed together with loads, such as the last batch taken."""
         return self._state["marks"]
 
@@ -157,12 +164,14 @@ class StoredTable:
         for name, loads in added.items():
             partitions[name] = partitions.get(name, []) + loads
         audit = self._count(dropped, added, replaced | added.keys()) if self.spec.audited else []
-        self._commit(self.version + 1, partitions, {**self.marks, **(marks or {})}, audit)
+        state = self._new_state(self.version + 1, partitions, self.marks | dict(marks or {}), audit)
+        (self._commits / f"{state['version']:010d}.json").create_text(json.dumps(state))
+        self._state = state
 
     def _write(self, rows: DataFrame, regroup: bool) -> LoadsByPartition:
         """Write a new load folder. Without ``regroup``, each task writes a file per partition."""
         column = self.spec.partition_column
-        values = [f"cast({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
+        values = casts(self.spec.columns)
         if column not in self.spec.columns:
             values.append(f"{self.spec.partition_by} AS {column}")
         load = f"v{self.version + 1}-{uuid4().hex}"
@@ -191,29 +200,23 @@ class StoredTable:
             for name in sorted(touched)
         ]
 
-    def _commit(
+    def _new_state(
         self, version: int, partitions: LoadsByPartition, marks: Marks, audit: list[dict]
-    ) -> None:
-        state = {
+    ) -> dict:
+        return {
             "version": version,
-            "layout": self._layout(),
+            "spec": asdict(self.spec),
             "partitions": partitions,
             "marks": marks,
             "audit": audit,
         }
-        (self._commits / f"{version:010d}.json").create_text(json.dumps(state))
-        self._state = state
 
     def _scan(self, loads: LoadsByPartition) -> DataFrame:
         columns = {self.spec.partition_column: "string", **self.spec.columns, "load": "string"}
         if folders := self._folders(loads):
             reader = self._spark.read.schema(ddl(columns)).option("basePath", str(self._data))
             return reader.parquet(*folders)
-        nulls = [f"cast(NULL AS {kind}) AS {name}" for name, kind in columns.items()]
-        return self._spark.range(1).selectExpr(*nulls).limit(0)
-
-    def _layout(self) -> str:
-        return f"({ddl(self.spec.columns)}) PARTITIONED BY ({self.spec.partition_by})"
+        return self._spark.range(1).selectExpr(*casts(columns, "NULL")).where("false")
 
     def _folders(self, loads: LoadsByPartition) -> list[str]:
         return [self._folder(load, name) for name in sorted(loads) for load in loads[name]]
@@ -226,6 +229,11 @@ class StoredTable:
         return [child.partition("=")[2] for child in load_folder.children()]
 
 
+def _last_commit(table: SharedPath) -> dict | None:
+    versions = (table / _COMMITS).children()
+    return json.loads((table / _COMMITS / versions[-1]).read_text()) if versions else None
+
+
 def _name(partition: object) -> str:
     return _NULL_PARTITION if partition is None else str(partition)
 

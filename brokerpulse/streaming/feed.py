@@ -1,15 +1,19 @@
 """Taking a stream into stored tables exactly once."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from brokerpulse.sources.paths import SharedPath
 from brokerpulse.sources.tables import Marks, StoredTable, TableSpec
 
 Load = Callable[[StoredTable, DataFrame, Marks], None]
 
+_STREAM = "stream"
 _LAST_BATCH = "last batch taken"
 
 
@@ -29,11 +33,12 @@ class Feed:
     def start(self, output: str, interval: str | None = None) -> StreamingQuery:
         """Poll the source every ``interval``; without one, take what is there and then stop."""
         tables = [StoredTable(self.stream.sparkSession, output, spec) for spec, _ in self.loads]
+        checkpoint = tables[0].location / "checkpoint"
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.stream.writeStream.trigger(**trigger)
-            .option("checkpointLocation", str(tables[0].location / "checkpoint"))
-            .foreachBatch(lambda batch, batch_id: self._take(tables, batch, batch_id))
+            .option("checkpointLocation", str(checkpoint))
+            .foreachBatch(partial(self._take, tables, checkpoint))
             .start()
         )
 
@@ -43,15 +48,18 @@ class Feed:
         last_spec, _ = self.loads[-1]
         return StoredTable(self.stream.sparkSession, output, last_spec).read()
 
-    def _take(self, tables: Sequence[StoredTable], batch: DataFrame, batch_id: int) -> None:
+    def _take(
+        self, tables: Sequence[StoredTable], checkpoint: SharedPath, batch: DataFrame, batch_id: int
+    ) -> None:
+        # Batch ids start again with a new checkpoint, so they only count together with its id.
+        stream_id = json.loads((checkpoint / "metadata").read_text())["id"]
         rows = batch.persist() if self.cache else batch
         try:
             for table, (_, load) in zip(tables, self.loads, strict=True):
-                taken = table.marks.get(_LAST_BATCH, -1)
-                if taken > batch_id:
-                    raise RuntimeError(f"{table.location} is ahead of the stream's checkpoint")
-                if taken < batch_id:
-                    load(table, rows, {_LAST_BATCH: batch_id})
+                if table.marks.get(_STREAM, stream_id) != stream_id:
+                    raise RuntimeError(f"{table.location} was filled from another checkpoint")
+                if table.marks.get(_LAST_BATCH, -1) < batch_id:
+                    load(table, rows, {_STREAM: stream_id, _LAST_BATCH: batch_id})
         finally:
             rows.unpersist()
 

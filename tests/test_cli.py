@@ -9,6 +9,7 @@ from brokerpulse.jobs.proposals import PROPOSAL_STATUS
 from brokerpulse.jobs.restatements import QUOTE_MONTH_TOTALS
 from brokerpulse.sources.tables import StoredTable
 from brokerpulse.streaming.quotes import QUOTE_TOTALS
+from tests.support import rows_of
 
 
 @pytest.mark.parametrize(
@@ -29,6 +30,18 @@ def test_a_command_fills_its_table(spark, tiny, output, command, spec):
     assert not StoredTable(spark, output, spec).read().isEmpty()
 
 
+def test_a_reloaded_table_exports_only_its_current_rows(spark, tiny, output, tmp_path, capsys):
+    for _ in range(2):
+        main(["portfolio", "--as-of", "2025-05-31", "--input", tiny, "--output", output])
+    table = ["--output", output, "--table", PORTFOLIO_ROOT.name]
+    main(["export", *table, "--to", str(tmp_path / "export")])
+    exported = spark.read.parquet(str(tmp_path / "export"))
+    assert rows_of(exported) == rows_of(StoredTable(spark, output, PORTFOLIO_ROOT).read())
+    main(["superseded", *table])
+    (folder,) = capsys.readouterr().out.splitlines()
+    assert "load=v1-" in folder
+
+
 def test_a_named_query_is_written_as_parquet(spark, tiny, output):
     main(["query", "--name", "growth_bridge", "--input", tiny, "--output", output])
     assert "shrinking" in spark.read.parquet(output).columns

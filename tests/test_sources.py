@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from brokerpulse.sources.inputs import InputFolder, SchemaMismatch
+from brokerpulse.sources.inputs import SchemaMismatch, open_inputs
+from brokerpulse.sources.schemas import INPUTS
 from brokerpulse.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
 from brokerpulse.sources.tables import StoredTable, TableSpec
 from tests.support import frame, plan_of, rows_of, stopping_at, write_inputs
@@ -32,8 +33,12 @@ def loaded(spark, output):
     return stored
 
 
-def test_a_new_table_is_empty_and_typed(spark, output):
-    rows = StoredTable(spark, output, SALES).read()
+def test_the_first_load_creates_a_typed_table_even_without_rows(spark, output):
+    absent = StoredTable(spark, output, SALES)
+    with pytest.raises(FileNotFoundError):
+        StoredTable.existing(spark, output, "sales")
+    absent.replace(sales(spark), [JUNE])
+    rows = StoredTable.existing(spark, output, "sales").read()
     assert rows.dtypes == [("month", "date"), ("amount", "int")]
     assert rows.isEmpty()
 
@@ -94,15 +99,23 @@ def test_a_table_cannot_be_opened_with_other_columns(spark, output, loaded):
 
 def test_the_input_check_names_every_problem(spark, tmp_path):
     folder = write_inputs(tmp_path / "inputs")
-    InputFolder(spark, folder).check()
+    assert dict(open_inputs(spark, folder)).keys() == INPUTS.keys()
     budget = pq.read_table(f"{folder}/broker_budget.parquet").drop_columns("unit")
     retyped = budget.set_column(0, "broker_id", budget["broker_id"].cast("string"))
     pq.write_table(retyped, f"{folder}/broker_budget.parquet")
     problems = "broker_id should be bigint but is string; broker_budget.unit should be string"
     with pytest.raises(SchemaMismatch, match=problems):
-        InputFolder(spark, folder, checked=True)["broker_budget"]
+        open_inputs(spark, folder)["broker_budget"]
     with pytest.raises(SchemaMismatch, match="quote_daily is missing"):
-        InputFolder(spark, str(tmp_path)).check()
+        open_inputs(spark, str(tmp_path))["quote_daily"]
+
+
+def test_tables_of_a_database_are_cast_to_their_declared_types(spark):
+    loosely_typed = "SELECT 'x' extra, 7 broker_id, '2025-06-01' ref_month, 'a' unit, 'b' sector"
+    spark.sql(f"{loosely_typed}, 1.5D budget").createOrReplaceGlobalTempView("broker_budget")
+    budget = open_inputs(spark, "database:global_temp")["broker_budget"]
+    assert dict(budget.dtypes) == INPUTS["broker_budget"]
+    assert rows_of(budget) == [(7, JUNE, "a", "b", 1.5)]
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
