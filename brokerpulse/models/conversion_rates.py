@@ -21,17 +21,25 @@ from brokerpulse.sources.scratch import materialize
 # Candidate strengths, in quotes, of the pull toward the peers and of theirs toward the sector.
 PEER_PULLS = (4, 8, 16, 32, 64, 256)
 SECTOR_PULLS = (100, 1000, 100_000)
+# A broker lends its peers and its sector at most this many quotes, so no giant speaks for them all.
+MAX_INFLUENCE = 500
 
 # "known" is all history, and "early" is the history without its last month.
-_COUNTS = ("known_quotes", "known_proposals", "early_quotes", "early_proposals")
+_COUNTS = {
+    f"{span}_{count}": span for span in ("known", "early") for count in ("quotes", "proposals")
+}
 
 
 def smoothed_rates(quotes: DataFrame, month: date) -> DataFrame:
     """Each broker and target sector quoting in ``month``, with the rate its history predicts."""
-    brokers = materialize(_broker_counts(quotes, month), "brokers")
+    lent = {
+        f"lent_{name}": F.expr(f"{name} / greatest({span}_quotes / {MAX_INFLUENCE}, 1)")
+        for name, span in _COUNTS.items()
+    }
+    brokers = materialize(_broker_counts(quotes, month).withColumns(lent), "brokers")
     pooled = brokers
     for pool, keys in {"advisor": ["sector", "advisor_id"], "sector": ["sector"]}.items():
-        pool_sums = [F.sum(name).alias(f"{pool}_{name}") for name in _COUNTS]
+        pool_sums = [F.sum(f"lent_{name}").alias(f"{pool}_{name}") for name in _COUNTS]
         pooled = look_up(pooled, brokers.groupBy(*keys).agg(*pool_sums), keys)
     rate = _rate("known", *_best_pulls(pooled))
     return pooled.where("quotes_net > 0").selectExpr(
@@ -66,8 +74,9 @@ def _best_pulls(pooled: DataFrame) -> tuple[int, int]:
     last_month = pooled.selectExpr(
         "*", "known_quotes - early_quotes AS made", "known_proposals - early_proposals AS converted"
     ).where("made > 0")
+    weight = f"least(made, {MAX_INFLUENCE})"
     errors = [
-        f"coalesce(sum(made * pow({_rate('early', *pulls)} - converted / made, 2)), 0)"
+        f"coalesce(sum({weight} * pow({_rate('early', *pulls)} - converted / made, 2)), 0)"
         for pulls in candidates
     ]
     _, best = min(zip(last_month.selectExpr(*errors).first(), candidates, strict=True))
@@ -79,7 +88,7 @@ def _rate(span: str, peer_pull: int, sector_pull: int) -> str:
     quotes, proposals = f"{span}_quotes", f"{span}_proposals"
 
     def of_peers(count: str) -> str:
-        return f"coalesce(advisor_{count} - {count}, 0)"
+        return f"coalesce(advisor_{count} - lent_{count}, 0)"
 
     def pulled(successes: str, trials: str, toward: str, pull: int) -> str:
         return f"(({successes} + {pull} * {toward}) / ({trials} + {pull}))"

@@ -5,12 +5,11 @@ the usual level counts for more if the broker is still quoting.
 """
 
 from datetime import date
-from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerpulse.functions.numbers import COUNT, MONEY
@@ -20,9 +19,12 @@ from brokerpulse.operators.joins import stack
 
 TRAINING_MONTHS = 6
 
-_FEATURES = ["last_month", "quarter_level", "usual_level", "quoting_level"]
-# Below about this monthly premium, brokers all weigh the same in the fit.
+_FEATURES = ["month_level", "quarter_level", "usual_level", "quoting_level"]
+# A broker weighs in the fit by its usual monthly premium, held between these two amounts.
 _SMALL_BOOK = 1000
+_LARGE_BOOK = 100_000
+# In the fit, a month counts for at most this multiple of the broker's usual premium.
+_WINDFALL = 3
 
 
 def examples(premium: DataFrame, quotes: DataFrame, first: date, last: date) -> DataFrame:
@@ -30,29 +32,29 @@ def examples(premium: DataFrame, quotes: DataFrame, first: date, last: date) ->
     sold = premium.selectExpr("broker_id", "ref_month", "premium_total", "1 AS premium_rows")
     quoted = quotes.select("broker_id", "ref_month", "effort_total")
     measures = {"premium_total": MONEY, "premium_rows": COUNT, "effort_total": COUNT}
-    age = months_known("premium_rows > 0").cast("double")
-    premium_in = partial(lag_total, "premium_total", MONEY)
-    usual = premium_in(1, LOOKBACK_MONTHS) / age
     still_quoting = lag_total("effort_total", COUNT, 1, 1) > 0
     return (
         lagged_months(stack(sold, quoted), measures, first, last)
         .agg(
-            premium_in(1, 1).alias("last_month"),
-            premium_in(0, 0).alias("actual"),
-            (premium_in(1, 3) / F.least(age, F.lit(3))).alias("quarter_level"),
-            usual.alias("usual_level"),
-            F.when(still_quoting, usual).otherwise(0).alias("quoting_level"),
+            _premium_in(1, 1).alias("last_month"),
+            _premium_in(0, 0).alias("actual"),
+            _level(1).alias("month_level"),
+            _level(3).alias("quarter_level"),
+            _level(LOOKBACK_MONTHS).alias("usual_level"),
+            still_quoting.alias("still_quoting"),
         )
+        .withColumn("quoting_level", F.expr("if(still_quoting, usual_level, 0)"))
         .where("usual_level IS NOT NULL")
     )
 
 
 def fit(history: DataFrame) -> PipelineModel:
-    """Least squares, weighted so that the few largest brokers don't decide the blend alone."""
+    """Least squares, bounded so that neither a giant nor one freak month decides the blend."""
+    size = f"(abs(usual_level) + {_SMALL_BOOK})"
     rows = history.selectExpr(
         *_FEATURES,
-        f"double(actual) AS {fitting.LABEL}",
-        f"{_SMALL_BOOK} / (abs(usual_level) + {_SMALL_BOOK}) AS {fitting.WEIGHT}",
+        f"least(greatest(actual, 0), {_WINDFALL} * {size}) AS {fitting.LABEL}",
+        f"{_SMALL_BOOK} * least({size}, {_LARGE_BOOK}) / pow({size}, 2) AS {fitting.WEIGHT}",
     )
     regression = LinearRegression(
         weightCol=fitting.WEIGHT, fitIntercept=False, solver="normal", regParam=1e-3
@@ -63,3 +65,22 @@ def fit(history: DataFrame) -> PipelineModel:
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     forecast = F.greatest("prediction", F.lit(0.0)).alias("forecast")
     return model.transform(rows).select("broker_id", "last_month", "actual", forecast)
+
+
+def _premium_in(nearest: int, furthest: int) -> Column:
+    return lag_total("premium_total", MONEY, nearest, furthest)
+
+
+def _level(months: int) -> Column:
+    """The mean premium of the last months, or of as many as the broker has; null if it has none.
+
+    A large month that exceeds all the rest of the year is cut down to that, as it won't recur.
+    """
+
+    def highest(furthest: int) -> Column:
+        return F.expr(f"max(premium_total) FILTER (WHERE lag BETWEEN 1 AND {furthest})")
+
+    rest_of_year = _premium_in(1, LOOKBACK_MONTHS) - highest(LOOKBACK_MONTHS)
+    excess = F.greatest(highest(months) - F.greatest(rest_of_year, F.lit(_LARGE_BOOK)), F.lit(0))
+    age = months_known("premium_rows > 0").cast("double")
+    return (_premium_in(1, months) - excess) / F.when(age > months, months).otherwise(age)

@@ -1,9 +1,7 @@
 """Each model is judged on held-out outcomes, and must not be able to see them."""
 
-import shutil
 from datetime import date, timedelta
 
-import duckdb
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,7 +9,8 @@ import pytest
 from brokerpulse.defaults import AS_OF
 from brokerpulse.models import queries, segments
 from brokerpulse.models.unusual_days import unusual_days
-from tests.support import frame, rows_of, sql_rows, table, write_inputs
+from brokerpulse.sources.schemas import INPUTS
+from tests.support import duckdb_over, frame, rows_of, sql_rows, table, write_inputs
 
 # Each predicting query with its key and its prediction.
 PREDICTIONS = {
@@ -68,11 +67,11 @@ def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
 
 def altered(folder, target, **changes):
     """A copy of the inputs with the given columns of some tables replaced."""
-    shutil.copytree(folder, target)
-    for name, columns in changes.items():
-        with duckdb.connect() as database:
-            changed = database.sql(f"SELECT * REPLACE ({columns}) FROM '{folder}/{name}.parquet'")
-            changed.write_parquet(f"{target}/{name}.parquet")
+    target.mkdir()
+    with duckdb_over(folder) as database:
+        for name in INPUTS:
+            columns = f"* REPLACE ({changes[name]})" if name in changes else "*"
+            database.sql(f"SELECT {columns} FROM {name}").write_parquet(f"{target}/{name}.parquet")
     return str(target)
 
 
@@ -105,8 +104,13 @@ def test_a_single_broker_without_history_is_still_scored(spark, tmp_path, query)
     assert 0 <= prediction < 100
 
 
-def test_the_forecast_beats_repeating_last_month(spark, medium):
-    rows = queries.premium_forecast(spark, medium).toPandas().astype(float)
+@pytest.mark.parametrize("factor", [1, 50_000], ids=["as it is", "with a freak month"])
+def test_the_forecast_beats_repeating_last_month(spark, medium, tmp_path, factor):
+    march = "ref_month = '2025-03-01'"
+    freak = f"{march} AND broker_id = quantile_disc(broker_id, 0.5) FILTER ({march}) OVER ()"
+    inflated = f"(premium_total * if({freak}, {factor}, 1))::DECIMAL(18, 2) AS premium_total"
+    folder = altered(medium, tmp_path / "inputs", premium_monthly=inflated)
+    rows = queries.premium_forecast(spark, folder).toPandas().astype(float)
     errors = rows[["forecast", "last_month"]].sub(rows.actual, axis=0).abs().sum()
     assert errors.forecast < 0.95 * errors.last_month
 
