@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerpulse.functions.months import month_range, month_start
@@ -123,44 +123,47 @@ def period_sums(
             f"sum({measure}) FILTER (WHERE in_{period}) AS _{column}"
             for period, measure, column in layout.cells
         ]
+    uses = _uses_by_month(spans)
+    # Months that count in exactly the same periods are summed together from the start.
+    classes = list(dict.fromkeys(uses.values()))
+    numbers = ", ".join(f"DATE '{month}', {classes.index(use)}" for month, use in uses.items())
+    grain = [F.expr(f"map({numbers})[ref_month] AS month_class"), *keys]
     return (
-        stack(*[_monthly_sums(layout, fact, keys, spans) for layout, fact in facts])
+        stack(*[_narrow_sums(layout, fact, grain, spans) for layout, fact in facts])
         # Shuffling here moves narrow rows, and each only once however many periods it counts in.
         .repartition(*keys)
-        .selectExpr("*", f"inline({_periods_by_month(spans)}[ref_month])")
+        .selectExpr("*", f"inline(array({', '.join(classes)})[month_class])")
         .groupBy(F.expr("report_month AS ref_month"), *keys)
         .agg(*map(F.expr, aggregates))
     )
 
 
-def _monthly_sums(
-    layout: PeriodMeasures, fact: DataFrame, keys: Sequence[str], spans: Sequence[Span]
+def _narrow_sums(
+    layout: PeriodMeasures, fact: DataFrame, grain: Sequence[Column | str], spans: Sequence[Span]
 ) -> DataFrame:
-    reported = [span for span in spans if span.period in layout.by_period]
-    months = {month for span in reported for month in month_range(span.first, span.last)}
-    listed = ", ".join(f"DATE '{month}'" for month in sorted(months))
+    months = _uses_by_month([span for span in spans if span.period in layout.by_period])
+    listed = ", ".join(f"DATE '{month}'" for month in months)
     sums = [f"sum({to_units(name, kind)}) AS {name}" for name, kind in layout.measures.items()]
     return (
         fact.where(f"ref_month IN ({listed})")
-        .groupBy("ref_month", *keys)
+        .groupBy(*grain)
         .agg(*map(F.expr, [f"'{layout.name}' AS fact", *sums]))
     )
 
 
-def _periods_by_month(spans: Sequence[Span]) -> str:
-    """A SQL map from each fact month to the report months that use it, with a flag per period."""
+def _uses_by_month(spans: Sequence[Span]) -> dict[date, str]:
+    """For each fact month, a SQL array of the report months that use it, with a flag per period."""
     periods = dict.fromkeys(span.period for span in spans)
-    uses = defaultdict(lambda: defaultdict(set))
+    counted = defaultdict(lambda: defaultdict(set))
     for span in spans:
         for month in month_range(span.first, span.last):
-            uses[month][span.report_month].add(span.period)
+            counted[month][span.report_month].add(span.period)
 
-    def use(report_month: date, counted: set[str]) -> str:
-        flags = ", ".join(f"{period in counted} AS in_{period}" for period in periods)
+    def use(report_month: date, counts_in: set[str]) -> str:
+        flags = ", ".join(f"{period in counts_in} AS in_{period}" for period in periods)
         return f"struct(DATE '{report_month}' AS report_month, {flags})"
 
-    entries = [
-        f"DATE '{month}', array({', '.join(use(*report) for report in reports.items())})"
-        for month, reports in uses.items()
-    ]
-    return f"map({', '.join(entries)})"
+    return {
+        month: f"array({', '.join(use(*report) for report in counted[month].items())})"
+        for month in sorted(counted)
+    }
