@@ -55,17 +55,17 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def look_up_salted(
-    facts: DataFrame, lookup: DataFrame, key: str, hot_share: float = 0.02, salts: int = 256
+    facts: DataFrame, lookup: DataFrame, key: str, hot_keys: int = 50, salts: int = 256
 ) -> DataFrame:
     """Left-join scanned fact rows to one lookup row per key, dealing hot keys over many tasks.
 
-    For joins that cannot aggregate first. One pass over the key column finds at most
-    ``1 / hot_share`` keys, among them all that hold ``hot_share`` of the rows, and only their
-    lookup rows are copied. The salt is the input split that a row comes from, so identical rows
-    spread as well as different ones, and a retried task salts the same way.
+    For joins that cannot aggregate first. One pass over the key column finds the most frequent
+    keys, and only their lookup rows are copied; all other keys join as usual. The salt is the input
+    split that a row comes from, so identical rows spread as well as different ones, and a retried
+    task salts the same way.
     """
-    frequent = facts.freqItems([key], hot_share).first()[0]
-    is_hot = F.col(key).isNull() | F.col(key).isin(frequent)
+    frequent = facts.groupBy(key).count().orderBy(F.desc("count"), key).take(hot_keys)
+    is_hot = F.col(key).isNull() | F.col(key).isin([row[key] for row in frequent])
     copies = F.when(is_hot, salts).otherwise(1)
     salted = facts.withColumn("_salt", F.spark_partition_id() % copies)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))

@@ -62,7 +62,7 @@ _ADJUSTED_GAP = f"(budget - premium_total) * {_DIVISOR} - {_RENEWALS_DUE}"
 
 def level_figures(grid: DataFrame, tables: Tables, run: AttainmentRun) -> DataFrame:
     """The month's sums, rates and gaps per target sector at each of the four levels."""
-    targeted = grid.where(f"sector IN {TARGET_SECTORS}")
+    targeted = grid.where(F.col("sector").isin(*TARGET_SECTORS))
     rows = (
         with_measures(targeted, tables, run, _TARGET_MEASURES)
         .withColumn("year_month", year_month("ref_month"))

@@ -98,13 +98,13 @@ def branch_premium_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def branch_sector_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Each branch's monthly premium in the sectors that have targets, and in all the others."""
-    targeted = f"ifnull(sector IN {TARGET_SECTORS}, false)"
     return (
         _premium(spark, folder)
+        .withColumn("targeted", F.col("sector").isin(*TARGET_SECTORS))
         .groupBy("ref_month", "branch_id")
         .agg(
-            total_where(targeted, "premium_total", MONEY).alias("targeted_premium"),
-            total_where(f"NOT {targeted}", "premium_total", MONEY).alias("other_premium"),
+            total_where("targeted", "premium_total", MONEY).alias("targeted_premium"),
+            total_where("targeted IS NOT TRUE", "premium_total", MONEY).alias("other_premium"),
         )
     )
 

@@ -24,6 +24,8 @@ _HOLDING = ["branch_id", "group_id", "advisor_id"]
 # The most pairs per branch, and groups per pair, that one pass takes on. This bounds the work of a
 # task but no result, because passes go on until nothing is left to do.
 _PER_PASS = 1000
+# A book is vast from this many times the mean of its branch.
+_VAST_BOOK = 4
 
 
 def rebalance_books(
@@ -76,7 +78,8 @@ def _moves(holdings: DataFrame, tolerance: float) -> DataFrame:
     """The groups that change hands in one pass: the best fit, and more while they help."""
     offers = look_up(holdings.where("movable"), _pairs(holdings, tolerance), _BOOK, "inner")
     narrowing = offers.where("workload < difference")
-    best_fit = [F.expr("abs(workload - wanted)"), "group_id"]
+    # Groups that have moved already go first: moving them on costs nothing more.
+    best_fit = [F.expr("advisor_id = new_advisor_id"), F.expr("abs(workload - wanted)"), "group_id"]
     handed_over = F.sum("workload").over(Window.partitionBy(*_BOOK).orderBy("place"))
     return (
         top_k_per_group(narrowing, _BOOK, best_fit, _PER_PASS)
@@ -89,8 +92,8 @@ def _moves(holdings: DataFrame, tolerance: float) -> DataFrame:
 def _pairs(holdings: DataFrame, tolerance: float) -> DataFrame:
     """The n-th busiest advisor who has something to give, with the branch's n-th least busy.
 
-    The first pair always has a move. The others act only across the branch's mean, and no taker is
-    meant to end above it, since such moves would mostly have to be made good later.
+    The first pair always has a move. Advisors below the branch's mean give only when nobody above
+    it can, since their moves would otherwise have to be made good later.
     """
     advisors = holdings.groupBy(*_BOOK).agg(
         F.sum("workload").alias("load"),
@@ -110,14 +113,17 @@ def _pairs(holdings: DataFrame, tolerance: float) -> DataFrame:
     takers = numbered(advisors, F.asc("load")).selectExpr(
         "branch_id", "pair_no", "new_advisor_id AS taker_id", "load AS taker_load"
     )
+    busiest = F.max("load").over(Window.partitionBy("branch_id"))
+    # Filling the taker up to the mean wastes no move. But a vast book would take a pass per taker
+    # that way, so it is halved instead, and the takers pass its groups on.
+    to_mean = f"taker_load < mean AND load < mean * {_VAST_BOOK}"
+    wanted = f"least(difference / 2, if({to_mean}, mean - taker_load, NULL))"
     return (
         numbered(able, F.desc("load"))
+        .withColumn("busiest", busiest)
+        .where("load > mean OR busiest <= mean")
         .join(takers, ["branch_id", "pair_no"])
-        .where("pair_no = 1 OR (load > mean AND taker_load < mean)")
-        .selectExpr(
-            *_BOOK,
-            "taker_id",
-            "load - taker_load AS difference",
-            "least((load - taker_load) / 2, mean - taker_load) AS wanted",
-        )
+        .withColumn("difference", F.expr("load - taker_load"))
+        .where(f"difference > mean * {tolerance}")
+        .selectExpr(*_BOOK, "taker_id", "difference", f"{wanted} AS wanted")
     )
