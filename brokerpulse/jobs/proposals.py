@@ -25,7 +25,10 @@ _DOCUMENT_COLUMNS = pick(
 
 PROPOSAL_STATUS = TableSpec("proposal_status", status.STATUS_COLUMNS, "snapshot_key")
 PROPOSAL_STATE = TableSpec("proposal_state", STATE_COLUMNS, _NUMBER_BLOCK)
-PROPOSAL_DOCUMENTS = TableSpec("proposal_documents", _DOCUMENT_COLUMNS, _NUMBER_BLOCK)
+# Quotes have no proposal number. They are kept by snapshot, so later deliveries leave them alone.
+PROPOSAL_DOCUMENTS = TableSpec(
+    "proposal_documents", _DOCUMENT_COLUMNS, f"coalesce({_NUMBER_BLOCK}, snapshot_key)"
+)
 PROPOSAL_SKETCHES = TableSpec("proposal_sketches", SKETCH_COLUMNS, "snapshot_key")
 
 _LAST_SNAPSHOT = "last snapshot applied"

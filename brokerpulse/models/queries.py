@@ -1,4 +1,7 @@
-"""Each model learned from the inputs, stored in a new scratch folder, and applied."""
+"""Each model learned from the inputs and applied.
+
+Those that store what they learn put it in ``output``, or in a scratch folder if there is none.
+"""
 
 from datetime import date
 
@@ -26,34 +29,40 @@ from brokerpulse.sources.scratch import materialize, scratch_folder
 SCORED_SNAPSHOTS = 3
 
 
-def premium_forecast(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def premium_forecast(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, output: str | None = None
+) -> DataFrame:
     """Each broker's premium in the last closed month beside the forecast from earlier months."""
     month = month_start(as_of, -1)
     inputs = read_tables(spark, folder, "premium_monthly", "quote_daily")
     first = month_start(month, -forecast.TRAINING_MONTHS)
     examples = materialize(forecast.examples(*inputs, first, month), "examples")
     tested = F.col("target_month") == month
-    model = _stored(spark, forecast.fit(examples.where(~tested)), "premium_forecast")
+    model = _stored(spark, forecast.fit(examples.where(~tested)), output, "premium_forecast")
     return forecast.score(model, examples.where(tested))
 
 
-def inactivity_risk(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def inactivity_risk(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, output: str | None = None
+) -> DataFrame:
     """Each quoting broker's risk of going quiet in the last closed month, and whether it did."""
     month = month_start(as_of, -1)
     quotes = read_table(spark, folder, "quote_daily")
     first = month_start(month, -inactivity.TRAINING_MONTHS)
     examples = materialize(inactivity.examples(quotes, first, month), "examples")
     tested = F.col("target_month") == month
-    model = _stored(spark, inactivity.fit(examples.where(~tested)), "inactivity_risk")
+    model = _stored(spark, inactivity.fit(examples.where(~tested)), output, "inactivity_risk")
     return inactivity.score(model, examples.where(tested))
 
 
-def rejection_risk(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def rejection_risk(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, output: str | None = None
+) -> DataFrame:
     """Recent proposals' risk of rejection in their first month, and whether they were rejected."""
     inputs = read_tables(spark, folder, "proposal_fact", "code_lists", "broker_hierarchy")
     examples = materialize(rejection.examples(*inputs), "examples")
     recent = F.col("first_snapshot") >= int(f"{month_start(as_of, 1 - SCORED_SNAPSHOTS):%Y%m%d}")
-    model = _stored(spark, rejection.fit(examples.where(~recent)), "rejection_risk")
+    model = _stored(spark, rejection.fit(examples.where(~recent)), output, "rejection_risk")
     return rejection.score(model, examples.where(recent))
 
 
@@ -69,12 +78,14 @@ def smoothed_conversion_rates(spark: SparkSession, folder: str, as_of: date = AS
     return conversion_rates.smoothed_rates(quotes, month_start(as_of, -1))
 
 
-def broker_segments(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def broker_segments(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, output: str | None = None
+) -> DataFrame:
     """Brokers in six segments by premium, policies and quoting."""
     inputs = read_tables(spark, folder, "premium_monthly", "quote_daily")
     profiles = materialize(segments.broker_profiles(*inputs, as_of), "profiles")
     segmented = segments.assign_segments(profiles)
-    segments.store_segment_means(segmented, scratch_folder(spark, "models"), as_of)
+    segments.store_segment_means(segmented, output or scratch_folder(spark, "models"), as_of)
     return segmented
 
 
@@ -84,5 +95,8 @@ def unusual_quoting_days(spark: SparkSession, folder: str, as_of: date = AS_OF)
     return unusual_days.unusual_days(quotes, holiday_dates(codes), as_of)
 
 
-def _stored(spark: SparkSession, model: PipelineModel, name: str) -> PipelineModel:
-    return PipelineModel.load(fitting.store(model, scratch_folder(spark, "models"), name))
+def _stored(
+    spark: SparkSession, model: PipelineModel, output: str | None, name: str
+) -> PipelineModel:
+    """The model as it reads back, so that what is scored with is what was kept."""
+    return PipelineModel.load(fitting.store(model, output or scratch_folder(spark, "models"), name))

@@ -3,15 +3,20 @@
 import re
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
+from brokerpulse.operators.joins import stack
 from brokerpulse.plans.attainment import queries
+from brokerpulse.plans.attainment.grid import attainment_base
 from brokerpulse.plans.attainment.mart import MART_COLUMNS
+from brokerpulse.plans.attainment.measures import PAST_PREMIUM, by_period
 from brokerpulse.plans.attainment.run import AttainmentRun
 from brokerpulse.plans.attainment.targets import NEEDS, PACES, RATES
-from tests.support import plan_of, settings, sql_rows, write_inputs
+from brokerpulse.sources.inputs import InputFolder
+from tests.support import plan_of, rows_of, settings, sql_rows, write_inputs
 
 # 15 of the month's 21 business days have elapsed, as the 22nd is a holiday.
 AS_OF = date(2000, 6, 21)
@@ -150,6 +155,15 @@ def test_only_the_months_and_columns_in_use_are_scanned(spark, small, tmp_path):
     assert "decimal" not in key_scans
 
 
+@pytest.mark.parametrize(
+    "stage", [attainment_base, partial(by_period, layout=PAST_PREMIUM)], ids=["grid", "periods"]
+)
+def test_months_computed_together_equal_their_own_runs(spark, rough, stage):
+    tables, days = InputFolder(spark, rough), (date(2025, 1, 10), date(2024, 11, 30))
+    apart = stack(*[stage(tables, AttainmentRun.on(day)) for day in days])
+    assert rows_of(stage(tables, AttainmentRun(days))) == rows_of(apart)
+
+
 def test_a_run_refuses_two_dates_in_one_month():
     with pytest.raises(ValueError, match="month of its own"):
         AttainmentRun((date(2025, 6, 1), date(2025, 6, 17)))

@@ -1,14 +1,17 @@
 """Each model is judged on held-out outcomes, and must not be able to see them."""
 
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 
 from brokerpulse.defaults import AS_OF
-from brokerpulse.models import queries, segments
+from brokerpulse.models import inactivity, queries, segments
 from brokerpulse.models.unusual_days import unusual_days
+from brokerpulse.sources.inputs import read_table
 from brokerpulse.sources.schemas import INPUTS
 from tests.support import duckdb_over, frame, rows_of, sql_rows, table, write_inputs
 
@@ -171,6 +174,15 @@ def test_changing_the_outcomes_changes_no_prediction(spark, rough, tmp_path, que
     pd.testing.assert_series_equal(predictions(spark, query, other_outcomes), expected, rtol=1e-9)
 
 
+def test_a_stored_model_can_score_a_later_month(spark, small, output):
+    queries.inactivity_risk(spark, small, output=output)
+    (version,) = Path(output, "inactivity_risk").iterdir()
+    june = date(2025, 6, 1)
+    examples = inactivity.examples(read_table(spark, small, "quote_daily"), june, june)
+    rows = inactivity.score(PipelineModel.load(str(version)), examples).toPandas()
+    assert area_under_curve(rows.went_quiet, rows.risk) > 0.6
+
+
 def test_a_brokers_own_rating_has_no_part_in_its_score(spark, rough, tmp_path):
     ((broker,),) = sql_rows(rough, "SELECT max(broker_id) FROM broker_hierarchy WHERE rating = 'A'")
     demotion = f"if(broker_id = {broker}, 'D', rating) AS rating"
