@@ -1,5 +1,6 @@
 """Month arithmetic on run parameters, so that date ranges reach the scans as literals."""
 
+from calendar import monthrange
 from datetime import date, timedelta
 
 
@@ -14,7 +15,7 @@ def month_start(day: date, shift: int = 0) -> date:
 
 
 def month_end(day: date) -> date:
-    return month_start(day, 1) - timedelta(days=1)
+    return day.replace(day=monthrange(day.year, day.month)[1])
 
 
 def year_start(day: date, shift: int = 0) -> date:

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brokerpulse.functions.months import month_end, month_range
+from brokerpulse.functions.months import month_end
 from brokerpulse.operators.joins import join_null_safe
 from brokerpulse.operators.timelines import next_event_time
 from brokerpulse.plans.proposals import status
@@ -79,8 +79,9 @@ def quote_conversions(inputs: InputFolder) -> Feed:
     def rematch(table: StoredTable, arrived: DataFrame, marks: Marks) -> None:
         # A new proposal can convert earlier quotes, and those quotes look ahead in their turn.
         known = table.sibling(QUOTE_EVENTS)
-        quote_months = _widened(known.partitions_of(arrived), back=True)
-        events = known.read(_widened(quote_months, back=False))
+        months, new_months = known.partitions_from(date.min), known.partitions_of(arrived)
+        quote_months = [old for old in months if any(_reaches(old, new) for new in new_months)]
+        events = known.read(m for m in months if any(_reaches(old, m) for old in quote_months))
         affected = _conversions(events).where(F.trunc("quoted_at", "month").isin(quote_months))
         table.replace(affected, quote_months, marks)
 
@@ -99,13 +100,9 @@ def _conversions(events: DataFrame) -> DataFrame:
     )
 
 
-def _widened(months: list[date], back: bool) -> list[date]:
-    """The months, plus those that the conversion window reaches from them, back or ahead."""
-    if back:
-        spans = [(month - CONVERSION_WINDOW, month) for month in months]
-    else:
-        spans = [(month, month_end(month) + CONVERSION_WINDOW) for month in months]
-    return sorted({month for first, last in spans for month in month_range(first, last)})
+def _reaches(month: date, other: date) -> bool:
+    """Whether the conversion window of a quote in ``month`` can touch the ``other`` month."""
+    return month <= other and other - month_end(month) <= CONVERSION_WINDOW
 
 
 def _labelled(proposals: DataFrame, others: DataFrame) -> DataFrame:

@@ -98,6 +98,13 @@ def test_a_delivery_can_be_stopped_and_taken_again(spark, tables, tiny, output):
         assert_matches_sql(stored.read(), sql_of("proposal_documents_replace"), tiny)
 
 
+def test_a_late_quote_with_a_placeholder_date_is_restated_too(spark, output):
+    row = {"issue_date": date.max, "loaded_at": RUN_TIME, "effort_total": 2}
+    inputs = {"quote_daily": table(spark, "quote_daily", [row])}
+    stored = restate_quote_totals(spark, inputs, output, loaded_since=RUN_TIME)
+    assert rows_of(stored.read()) == [(date(9999, 12, 1), None, 1, 2)]
+
+
 def test_late_quotes_rewrite_only_the_months_that_they_touch(spark, tables, tmp_path, output):
     cut_off, long_ago = datetime(2025, 6, 1), [date(2023, 9, 1)]
     first = restate_quote_totals(spark, tables, output, loaded_before=cut_off)
