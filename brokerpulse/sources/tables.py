@@ -7,11 +7,13 @@ a new folder, and a small commit file, created last, names the folders that make
     <table>/data/load=<id>/<partition column>=<value>/*.parquet
     <table>/commits/<version>.json
 
-Nothing is deleted here. ``superseded_folders`` tells a retention policy what it may remove.
+Nothing is deleted here. ``superseded_folders`` tells a retention policy what it may remove; the
+commit files must stay.
 """
 
 import json
 import logging
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass
@@ -72,7 +74,6 @@ class StoredTable:
         self._spark = spark
         self._output_folder = folder
         self._data = self.location / "data"
-        self._commits = self.location / _COMMITS
         self._state = _last_commit(self.location) or self._new_state(0, {}, {}, [])
         if self._state["spec"] != asdict(spec):
             raise SchemaMismatch(f"{self.location} was created with another layout")
@@ -138,7 +139,7 @@ class StoredTable:
         column = self.spec.partition_column
         partition = F.col("part").try_cast(self.spec.columns.get(column, "string")).alias(column)
         return (
-            self._spark.read.json(str(self._commits), _AUDIT_SCHEMA)
+            self._spark.read.json(str(self.location / _COMMITS), _AUDIT_SCHEMA)
             .select(F.col("version").alias("load_no"), F.inline("audit"))
             .select("load_no", partition, "rows_deleted", "rows_inserted")
         )
@@ -165,7 +166,7 @@ class StoredTable:
             partitions[name] = partitions.get(name, []) + loads
         audit = self._count(dropped, added, replaced | added.keys()) if self.spec.audited else []
         state = self._new_state(self.version + 1, partitions, self.marks | dict(marks or {}), audit)
-        (self._commits / f"{state['version']:010d}.json").create_text(json.dumps(state))
+        _commit_file(self.location, state["version"]).create_text(json.dumps(state))
         self._state = state
 
     def _write(self, rows: DataFrame, regroup: bool) -> LoadsByPartition:
@@ -229,9 +230,21 @@ class StoredTable:
         return [child.partition("=")[2] for child in load_folder.children()]
 
 
+def _commit_file(table: SharedPath, version: int) -> SharedPath:
+    return table / _COMMITS / f"{version:010d}.json"
+
+
 def _last_commit(table: SharedPath) -> dict | None:
-    versions = (table / _COMMITS).children()
-    return json.loads((table / _COMMITS / versions[-1]).read_text()) if versions else None
+    """Versions have no gaps, so the last is found without listing a feed's thousands of commits."""
+
+    def is_missing(version: int) -> bool:
+        return not _commit_file(table, version).exists()
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    last = bisect_left(range(1, beyond), True, key=is_missing)
+    return json.loads(_commit_file(table, last).read_text()) if last else None
 
 
 def _name(partition: object) -> str:
