@@ -8,7 +8,7 @@ ones. The two numbers are those that best predict the last month of the history
 from datetime import date
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerpulse.functions.months import month_start
@@ -32,10 +32,7 @@ _COUNTS = {
 
 def smoothed_rates(quotes: DataFrame, month: date) -> DataFrame:
     """Each broker and target sector quoting in ``month``, with the rate its history predicts."""
-    lent = {
-        f"lent_{name}": F.expr(f"{name} / greatest({span}_quotes / {MAX_INFLUENCE}, 1)")
-        for name, span in _COUNTS.items()
-    }
+    lent = {f"lent_{name}": _lent(name, span) for name, span in _COUNTS.items()}
     brokers = materialize(_broker_counts(quotes, month).withColumns(lent), "brokers")
     pooled = brokers
     for pool, keys in {"advisor": ["sector", "advisor_id"], "sector": ["sector"]}.items():
@@ -69,6 +66,12 @@ def _broker_counts(quotes: DataFrame, month: date) -> DataFrame:
     )
 
 
+def _lent(count: str, span: str) -> Column:
+    """A count scaled down to the broker's influence; a decimal, so that pools sum exactly."""
+    scaled = F.expr(f"{count} / greatest({span}_quotes / {MAX_INFLUENCE}, 1)")
+    return scaled.cast("decimal(8,3)")
+
+
 def _best_pulls(pooled: DataFrame) -> tuple[int, int]:
     candidates = list(product(PEER_PULLS, SECTOR_PULLS))
     last_month = pooled.selectExpr(

@@ -6,6 +6,7 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 LABEL = "label"
 WEIGHT = "weight"
@@ -36,8 +37,11 @@ def fit_classifier(examples: DataFrame, outcome: str, encoder: Transformer) -> P
 
 
 def chance() -> Column:
-    """A fitted classifier's probability of the outcome 1."""
-    return vector_to_array("probability")[1]
+    """A fitted classifier's probability of the outcome 1.
+
+    The last digits depend on the order in which tasks finish, so they are dropped.
+    """
+    return F.round(vector_to_array("probability")[1], 7)
 
 
 def store(model: PipelineModel, folder: str, name: str) -> str:

@@ -63,7 +63,7 @@ def fit(history: DataFrame) -> PipelineModel:
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    forecast = F.greatest("prediction", F.lit(0.0)).alias("forecast")
+    forecast = F.greatest(F.round("prediction", 2), F.lit(0.0)).alias("forecast")
     return model.transform(rows).select("broker_id", "last_month", "actual", forecast)
 
 

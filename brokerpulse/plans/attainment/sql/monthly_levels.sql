@@ -33,7 +33,7 @@ SELECT
         ::DECIMAL(18, 2) AS refusal_pct,
     -- Renewals due and the adjusted gap, in cents, as whole numbers over one divisor.
     if(renewed = 0, 1, 10000 * renewed) AS divisor,
-    if(renewed = 0, 0, (100 * renewed_premium)::HUGEINT * ((100 * renewal_pct)::HUGEINT * expected - 10000 * renewed))
-        AS due_cents,
+    (100 * renewal_pct)::HUGEINT * expected - 10000 * renewed AS renewals_short,
+    if(renewed = 0, 0, (100 * renewed_premium)::HUGEINT * renewals_short) AS due_cents,
     (100 * (budget - premium_total))::HUGEINT * divisor - due_cents AS gap_cents
 FROM summed

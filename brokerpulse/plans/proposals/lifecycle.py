@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerpulse.functions.dates import count_days, key_date
-from brokerpulse.functions.numbers import COUNT, rounded_quotient, totals
+from brokerpulse.functions.numbers import COUNT, MONEY, rounded_quotient, totals
 from brokerpulse.operators.joins import stack
 from brokerpulse.plans.network import current_brokers
 from brokerpulse.plans.proposals.vocabulary import (
@@ -29,7 +29,8 @@ PRECEDENCE = (PENDING, REFUSED, ISSUED, OTHER)
 # What a snapshot overwrites, in the order that decides between a proposal's rows there.
 _STATE = ("issued_at", "state_key", "broker_id", "premium")
 STATE_COLUMNS = {
-    **pick(INPUTS["proposal_fact"], "proposal_no", "state_key", *_STATE),
+    **pick(INPUTS["proposal_fact"], "proposal_no", "state_key", "issued_at", "broker_id"),
+    "premium": MONEY,
     **typed("int", "first_snapshot", "last_snapshot", "snapshot_count"),
 }
 
