@@ -6,30 +6,69 @@ nodes skip ahead to their grandparent, and the links that leave a node are merge
 links, and the passes grow with the logarithm of the longest chain.
 """
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerpulse.operators.joins import look_up
 from brokerpulse.sources.scratch import materialize
 
+LINK_SCHEMA = "node bigint, parent bigint"
+LINKS_IN_MEMORY = 500_000
+
+# Tasks carry the code that they run, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Map each ``node`` to the lowest node of its ``component``; that lowest node has no row.
 
     ``links`` has two bigint columns without nulls.
     """
-    ends = ", ".join(links.columns)
-    downward = links.selectExpr(f"greatest({ends}) AS node", f"least({ends}) AS parent")
-    forest = materialize(_merge_within_tasks(downward.where("node <> parent")), "forest")
+    forest = materialize(_merge_links_of_nodes(links), "forest")
     while not _is_all_stars(forest):
-        forest = materialize(_merge_within_tasks(_skip_to_grandparent(forest)), "forest")
+        forest = materialize(_merge_links_of_nodes(_skip_to_grandparent(forest)), "forest")
     return forest.withColumnRenamed("parent", "component")
 
 
+def spanning_stars(
+    links: Iterable[np.ndarray], in_memory: int = LINKS_IN_MEMORY
+) -> Iterator[pa.RecordBatch]:
+    """Within a task, replace two-row arrays of links by stars that connect the same nodes.
+
+    About ``in_memory`` links are flattened at a time. The link of the node read last is carried
+    into the next lot, so if the links come ordered by node, all those of a node are merged.
+    """
+    held, count = [np.empty((2, 0), np.int64)], 0
+    for more in links:
+        held.append(more)
+        count += more.shape[1]
+        if count >= in_memory:
+            stars = _stars(np.hstack(held))
+            carried = stars[0] == more[0, -1]
+            yield pa.record_batch(list(stars[:, ~carried]), ["node", "parent"])
+            held, count = [stars[:, carried]], 0
+    yield pa.record_batch(list(_stars(np.hstack(held))), ["node", "parent"])
+
+
+def _stars(links: np.ndarray) -> np.ndarray:
+    nodes, ends = np.unique(links, return_inverse=True)
+    ends = ends.reshape(links.shape)
+    lowest = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(further := lowest[lowest], lowest):
+            lowest = further
+        ends = lowest[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return np.stack([nodes, nodes[lowest]])[:, nodes[lowest] != nodes]
+
+
 def _skip_to_grandparent(links: DataFrame) -> DataFrame:
     lowest = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
     return look_up(links, lowest, ["parent"]).selectExpr(
@@ -37,34 +76,17 @@ def _skip_to_grandparent(links: DataFrame) -> DataFrame:
     )
 
 
-def _merge_within_tasks(links: DataFrame) -> DataFrame:
+def _merge_links_of_nodes(links: DataFrame) -> DataFrame:
     """Bring each node's links together, and flatten whatever one task sees into stars.
 
-    This is valid for any split of the links, so rebalancing is free to cut a node with very many
-    links into tasks of the usual size.
+    Flattening before the shuffle too leaves even a hub with a single link from each lot.
     """
 
-    # Nested so that it is shipped by value: executors don't need this package installed.
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.hstack(pairs), return_inverse=True)
-        ends = ends.reshape(2, -1)
-        lowest = np.arange(len(nodes))
-        while ends.size:
-            np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(further := lowest[lowest], lowest):
-                lowest = further
-            ends = lowest[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        linked = nodes[lowest] != nodes
-        yield pa.record_batch({"node": nodes[linked], "parent": nodes[lowest][linked]})
-
-    # Without adaptive execution Spark ignores the hint, and a node's links would never meet.
-    adaptive = links.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
-    by_node = links.hint("rebalance", "node") if adaptive else links.repartition("node")
-    return by_node.mapInArrow(flatten, "node bigint, parent bigint")
+        return spanning_stars(np.stack(batch.columns) for batch in batches)
+
+    by_node = links.mapInArrow(flatten, LINK_SCHEMA).repartition("node")
+    return by_node.sortWithinPartitions("node").mapInArrow(flatten, LINK_SCHEMA)
 
 
 def _is_all_stars(links: DataFrame) -> bool:
