@@ -16,12 +16,17 @@ from pkgutil import walk_packages
 from pyspark.sql import DataFrame
 
 _PACKAGE = Path(__file__).parent
+_SUBJECTS = ("jobs", "models", "plans", "streaming")
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 @cache
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    names = [module.name for module in walk_packages([str(_PACKAGE)], f"{__package__}.")]
+    names = [
+        module.name
+        for subject in _SUBJECTS
+        for module in walk_packages([str(_PACKAGE / subject)], f"{__package__}.{subject}.")
+    ]
     modules = [import_module(name) for name in names if name.endswith("queries")]
     return {
         name: function

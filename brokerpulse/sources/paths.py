@@ -30,6 +30,10 @@ class SharedPath:
     def _files(self):
         return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The absolute address with its scheme, as libraries other than Spark need it."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
