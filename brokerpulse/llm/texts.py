@@ -1,6 +1,6 @@
 """Array-at-a-time handling of the texts that Spark hands to a task."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +25,29 @@ def document_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Arra
     for batch in batches:
         doc_ids, texts = batch.columns
         for block in text_blocks(texts):
-            yield doc_ids[: len(block)], block
+            # A copy, as a view would keep the whole batch, texts and all, in memory.
+            yield doc_ids.take(np.arange(len(block))), block
             doc_ids = doc_ids[len(block) :]
 
 
+def in_lots(parts: Iterable, size_of: Callable[..., int], lot_size: int) -> Iterator[list]:
+    """Consecutive parts, gathered until their sizes add up to ``lot_size``."""
+    lot, size = [], 0
+    for part in parts:
+        lot.append(part)
+        size += size_of(part)
+        if size >= lot_size:
+            yield lot
+            lot, size = [], 0
+    if lot:
+        yield lot
+
+
+def strings_of(texts: pa.Array) -> list[str]:
+    """The texts as Python strings. Null is empty."""
+    return [text or "" for text in texts.to_pylist()]
+
+
 def utf8_bytes(block: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, end to end, and where each starts, followed by the total."""
     if not len(block):
@@ -71,3 +90,12 @@ def sum_runs(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def matrix_of(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A column of equally long lists as a matrix with one row per list."""
     return np.asarray(pc.list_flatten(lists)).reshape(len(lists), width)
+
+
+def lists_of(matrix: np.ndarray) -> pa.ListArray:
+    """A matrix as a column with one list per row."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def struct_of(**fields: Sequence) -> pa.StructArray:
+    return pa.record_batch(fields).to_struct_array()
