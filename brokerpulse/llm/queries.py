@@ -6,15 +6,20 @@ Results carry counts and checksums in place of texts and ids, so that runs are e
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerpulse.llm.corpus import read_corpus
+from brokerpulse.llm.co_training import classify_quality
+from brokerpulse.llm.corpus import in_fold, read_corpus
+from brokerpulse.llm.domains import domains_by_quality, fit_domain_model, with_memberships
+from brokerpulse.llm.language_id import fit_language_code, identify_languages
+from brokerpulse.llm.language_model import fit_language_model, score_documents
 from brokerpulse.llm.line_rules import clean_lines, is_short_or_repetitive, with_word_statistics
+from brokerpulse.llm.mixing import fit_mixture, with_copies
 from brokerpulse.llm.packing import cut_pieces, pack_pieces
 from brokerpulse.llm.secret_scan import GENERIC_RULES, find_secrets
 from brokerpulse.llm.simhash import near_duplicate_groups
 from brokerpulse.llm.token_store import TokenStore
 from brokerpulse.llm.tokenizing import tokenizer_file
 from brokerpulse.llm.top_k import exact_top_k, quantise
-from brokerpulse.sources.scratch import scratch_folder
+from brokerpulse.sources.scratch import materialize, scratch_folder
 
 
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,14 +74,62 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", hexadecimal, "component_id")
 
 
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its language, as told by a model that never saw a quarter of the corpus."""
+    documents = read_corpus(spark, folder).withColumn("held_out", in_fold(4, 2))
+    code = fit_language_code(documents.where(~F.col("held_out")))
+    return identify_languages(documents.select("doc_id", "held_out", "text"), code).drop("text")
+
+
 def inner_product_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest integer inner product."""
     vectors = quantise(read_corpus(spark, folder, "embeddings"))
     return exact_top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its log probability under models that never saw a tenth of the corpus."""
+    documents, held_out = read_corpus(spark, folder), in_fold(10, 0)
+    model = fit_language_model(documents.where(~held_out))
+    return score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.lexicon.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Per piece of a document: its checksum, and its place in a sequence of 2,048 tokens."""
     vocabulary = tokenizer_file("byte_bpe_50k.json", tokenizers)
     pieces = cut_pieces(read_corpus(spark, folder), vocabulary, end_id=0)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how likely it is good by content, by page metadata and by both."""
+    return classify_quality(read_corpus(spark, folder), read_corpus(spark, folder, "labels"))
+
+
+def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its domain posteriors, and the rate and copies that give the target mixture."""
+    documents = read_corpus(spark, folder)
+    labels = domains_by_quality(documents, read_corpus(spark, folder, "labels"))
+    model = fit_domain_model(documents, labels)
+    memberships = with_memberships(documents.select("doc_id", "source", "text"), model)
+    memberships = materialize(memberships.drop("text"), "memberships")
+    mixed = with_copies(memberships, fit_mixture(memberships, model.domains))
+    names = F.lit(model.domains).cast("array<string>")
+    likeliest = F.array_position("posterior", F.array_max("posterior")).cast("int") - 1
+    return mixed.select(
+        "doc_id",
+        "source",
+        "n_tokens",
+        F.get(names, likeliest).alias("domain"),
+        F.to_json(F.map_from_arrays(names, "posterior")).alias("posteriors"),
+        "rate",
+        "copies",
+    )
