@@ -13,10 +13,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from brokerpulse.llm.regression import sigmoid
 from brokerpulse.llm.texts import starts_of
 
+# Both are chosen so that the arrays of one step stay in the processor's cache.
 _SYMBOLS_PER_WINDOW = 1 << 14
+_TARGETS_PER_SOFTMAX = 1 << 10
 
 
 class Weights(NamedTuple):
@@ -100,21 +101,22 @@ class Gru:
         self._backward(weights, inputs, tape, state_slopes, slopes)
         return gradient, states[-1]
 
+    @np.errstate(over="ignore")
     def _forward(
         self, weights: Weights, inputs: np.ndarray, state: np.ndarray
     ) -> tuple[np.ndarray, list[tuple]]:
         hidden = self.hidden_size
-        driven = weights.input @ weights.embedding.take(inputs, axis=0).mT + weights.gate_bias
         continues = (inputs != self.end_symbol).astype(state.dtype)
         states, tape = np.empty((len(inputs), *state.shape), state.dtype), []
-        for step, drive in enumerate(driven):
+        for step, read in enumerate(weights.embedding.take(inputs, axis=0)):
+            drive = weights.input @ read.T + weights.gate_bias
             before = state * continues[step]
             fed_back = weights.recurrent @ before
-            gates = sigmoid(drive[:-hidden] + fed_back[:-hidden])
+            gates = _logistic(drive[:-hidden] + fed_back[:-hidden])
             keep, reset = gates[:hidden], gates[hidden:]
-            proposal = np.tanh(drive[-hidden:] + reset * fed_back[-hidden:])
+            proposal = 2 * _logistic(2 * (drive[-hidden:] + reset * fed_back[-hidden:])) - 1
             states[step] = state = proposal + keep * (before - proposal)
-            tape.append((continues[step], before, fed_back[-hidden:], keep, reset, proposal))
+            tape.append((read, continues[step], before, fed_back[-hidden:], keep, reset, proposal))
         return states, tape
 
     def _backward(
@@ -125,24 +127,25 @@ class Gru:
         state_slopes: np.ndarray,
         slopes: Weights,
     ) -> None:
-        drive_slopes, carried = [], 0
+        of_read, carried = [], 0
         for recorded, from_output in zip(tape[::-1], state_slopes[::-1], strict=True):
-            continues, before, fed_back, keep, reset, proposal = recorded
+            read, continues, before, fed_back, keep, reset, proposal = recorded
             of_state = from_output + carried
             replaced = of_state * (1 - keep)
             of_proposal = replaced * (1 - proposal * proposal)
             of_keep = replaced * keep * (before - proposal)
             of_fed_back = of_proposal * reset
             of_reset = of_fed_back * fed_back * (1 - reset)
-            drive_slopes.append(np.concatenate([of_keep, of_reset, of_proposal]))
-            recurrent = np.concatenate([of_keep, of_reset, of_fed_back])
-            slopes.recurrent[:] += recurrent @ before.T
-            carried = (of_state * keep + weights.recurrent.T @ recurrent) * continues
-        drive, read = np.hstack(drive_slopes[::-1]), inputs.ravel().astype(np.intp)
-        slopes.gate_bias[:, 0] = drive.sum(axis=1)
-        slopes.input[:] = drive @ weights.embedding.take(read, axis=0)
-        for column, values in zip(slopes.embedding.T, weights.input.T @ drive, strict=True):
-            column[:] = np.bincount(read, values, len(column))
+            of_drive = np.concatenate([of_keep, of_reset, of_proposal])
+            of_recurrence = np.concatenate([of_keep, of_reset, of_fed_back])
+            slopes.gate_bias[:, 0] += of_drive.sum(axis=1)
+            slopes.input[:] += of_drive @ read
+            slopes.recurrent[:] += of_recurrence @ before.T
+            of_read.append(weights.input.T @ of_drive)
+            carried = (of_state * keep + weights.recurrent.T @ of_recurrence) * continues
+        rows = inputs[::-1].ravel().astype(np.intp)
+        for column, values in zip(slopes.embedding.T, np.hstack(of_read), strict=True):
+            column[:] = np.bincount(rows, values, len(column))
 
     def _predict(
         self, weights: Weights, states: np.ndarray, targets: np.ndarray, slopes: Weights | None = None
@@ -165,7 +168,7 @@ class Gru:
             if slopes:
                 scores *= 1 / total
                 scores[chosen] -= 1
-                getattr(slopes, name)[rows] = scores @ features[part]
+                getattr(slopes, name)[rows] += scores @ features[part]
                 pulls[part] += scores.T @ layer
         log_chances = log_chances[restore].reshape(targets.shape)
         if not slopes:
@@ -176,7 +179,9 @@ class Gru:
         """For sorted targets, each softmax's layer and rows, its targets and their answers."""
         bounds = targets.searchsorted(self.class_starts)
         classes = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        yield "classes", slice(None), slice(None), classes
+        for first in range(0, len(targets), _TARGETS_PER_SOFTMAX):
+            part = slice(first, first + _TARGETS_PER_SOFTMAX)
+            yield "classes", slice(None), part, classes[part]
         members = pairwise(self.class_starts.tolist())
         for (low, high), (first, stop) in zip(members, pairwise(bounds.tolist()), strict=True):
             if first < stop and high - low > 1:
@@ -218,3 +223,8 @@ def frequency_classes(masses: np.ndarray) -> np.ndarray:
     reach = np.cumsum(np.sqrt(masses))
     cuts = np.linspace(0, reach[-1], math.isqrt(len(masses)), endpoint=False)
     return np.union1d(reach.searchsorted(cuts), len(masses))
+
+
+def _logistic(values: np.ndarray) -> np.ndarray:
+    """Also serves for tanh, which NumPy computes at half the speed of an exponential."""
+    return 1 / (1 + np.exp(-values))
