@@ -101,7 +101,6 @@ class Gru:
         self._backward(weights, inputs, tape, state_slopes, slopes)
         return gradient, states[-1]
 
-    @np.errstate(over="ignore")
     def _forward(
         self, weights: Weights, inputs: np.ndarray, state: np.ndarray
     ) -> tuple[np.ndarray, list[tuple]]:
@@ -227,4 +226,5 @@ def frequency_classes(masses: np.ndarray) -> np.ndarray:
 
 def _logistic(values: np.ndarray) -> np.ndarray:
     """Also serves for tanh, which NumPy computes at half the speed of an exponential."""
-    return 1 / (1 + np.exp(-values))
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-values))
