@@ -110,8 +110,7 @@ def with_copies(memberships: DataFrame, mixture: Mixture, seed: int = 0) -> Data
 
 def repeat_copies(rows: DataFrame) -> DataFrame:
     """Each row as many times as its ``copies`` says, without that column."""
-    row = F.struct(*[rows[place] for place, name in enumerate(rows.columns) if name != "copies"])
-    return rows.select(F.inline(F.array_repeat(row, F.col("copies"))))
+    return rows.select(F.inline(F.array_repeat(F.struct("*"), F.col("copies")))).drop("copies")
 
 
 def _target_shares(
