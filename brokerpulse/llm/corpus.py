@@ -27,6 +27,10 @@ def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> D
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of ``struct`` as columns, in place of any columns with their names.
 

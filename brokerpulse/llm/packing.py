@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brokerpulse.llm.corpus import shuffle_partitions
 from brokerpulse.llm.packing_plan import GROUPS, Pattern, plan_sequences
 from brokerpulse.llm.texts import ranges
 from brokerpulse.llm.tokenizing import SharedTokenizer, id_strings
@@ -109,7 +110,7 @@ def _ranked_by_length(stored: DataFrame, histogram: np.ndarray) -> DataFrame:
     and a repeated task numbers them in the same way.
     """
     spark = stored.sparkSession
-    total_slices = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total_slices = _SLICES_PER_PARTITION * shuffle_partitions(stored)
     slices = 1 + histogram * total_slices // max(histogram.sum(), 1)
     slicing = spark.createDataFrame(pa.table({"length": range(len(slices)), "slices": slices}))
     sliced = (
