@@ -5,8 +5,8 @@ Cutting texts at such places therefore changes no id, and only unseen segments n
 """
 
 import os
+import re
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +21,8 @@ MEMORY_BYTES = 64 << 20
 
 # Has every kind of place where a text is cut, and of places that only look like one.
 _PROBE = "It's  two words,then\n\n more... a.b \u00a0 x\u2003\ty\r\nΟΔΟΣ.e\u0301 12,5 end!? "
+# The Latin, Greek and Cyrillic letters. Unicode composes none of them with another.
+_ALPHABET = "".join(filter(str.isalpha, map(chr, range(0x530))))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -56,20 +58,25 @@ class SharedTokenizer:
 class SegmentEncoder:
     """Gives the tokenizer's ids without special tokens, remembering ``memory_bytes`` of segments.
 
-    A tokenizer that encodes a probe text differently once it is cut is given whole texts instead.
+    A segment of plain letters goes straight to the tokenizer's model, spelled as its normaliser and
+    pre-tokenizer would spell it. Both shortcuts are tried on a probe text first, and a tokenizer for
+    which they change an id is given whole texts instead.
     """
 
     def __init__(self, definition: str, memory_bytes: int = MEMORY_BYTES):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        self._spelling = _plain_spelling(self._tokenizer)
+        letters = "".join(filter(str.isalpha, map(chr, self._spelling)))
+        self._plain_word = re.compile(f" ?[{letters}]+" if letters else "(?!)")
         self._memory_bytes = memory_bytes
         self._forget()
         self.cuts_texts = True
-        in_segments, _ = self.encode(pa.array([_PROBE], pa.large_string()))
-        self.cuts_texts = [in_segments.tolist()] == self._encode_each([_PROBE])
+        in_segments, _ = self.encode(pa.array([_PROBE + _ALPHABET], pa.large_string()))
+        self.cuts_texts = in_segments.tolist() == self._encode_whole(_PROBE + _ALPHABET)
+        self._forget()
 
     def encode(self, block: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and where each text starts, followed by the total."""
@@ -101,19 +108,19 @@ class SegmentEncoder:
         return slots
 
     def _learn(self, segments: pa.LargeStringArray) -> None:
-        encoded = self._encode_each(segments.to_pylist())
-        ends = len(self._ids) + np.cumsum([len(ids) for ids in encoded], dtype=np.int64)
+        ids, ends = [], []
+        for text in segments.to_numpy(zero_copy_only=False):
+            if self.cuts_texts and self._plain_word.fullmatch(text):
+                ids += [token.id for token in self._model.tokenize(text.translate(self._spelling))]
+            else:
+                ids += self._encode_whole(text)
+            ends.append(len(ids))
         self._known = pa.concat_arrays([self._known, segments])
-        self._starts = np.concatenate([self._starts, ends])
-        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(encoded), "<u4")])
+        self._starts = np.concatenate([self._starts, len(self._ids) + np.array(ends, np.int64)])
+        self._ids = np.concatenate([self._ids, np.array(ids, "<u4")])
 
-    def _encode_each(self, texts: list[str], at_once: int = 1024) -> list[list[int]]:
-        encode = self._tokenizer.encode_batch_fast
-        return [
-            encoding.ids
-            for first in range(0, len(texts), at_once)
-            for encoding in encode(texts[first : first + at_once], add_special_tokens=False)
-        ]
+    def _encode_whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _forget(self) -> None:
         self._known = pa.array([], pa.large_string())
@@ -127,6 +134,23 @@ def id_strings(ids: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
 
 
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the letters of a word, and a space before it, reach the model. Empty if words get split."""
+
+    def parts(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    if not tokenizer.pre_tokenizer or any(token.content.strip().isalpha() for token in added):
+        return {}
+    inside = {letter: parts(f"a{letter}a") for letter in _ALPHABET}
+    spelling = {letter: found[0][1:-1] for letter, found in inside.items() if len(found) == 1}
+    table = str.maketrans(spelling | {" ": "".join(parts(" a"))[:-1]})
+    word = f" {''.join(spelling)}"
+    return table if parts(word) == [word.translate(table)] else {}
+
+
 def _is_boundary(data: np.ndarray) -> np.ndarray:
     """From the fourth byte on: does white space start after a word here, or a mark after A-Z?"""
     byte, before = data[3:], data[2:-1]
