@@ -26,7 +26,7 @@ from brokerpulse.sources.scratch import materialize
 
 VIEWS = tuple(VIEW_WIDTHS)
 
-_VIEW_PENALTY = 1e-2
+_VIEW_PENALTY = 1e-5
 _CALIBRATION_PENALTY = 1e-3
 # One labelled document in this many, of each class, is held back for calibration.
 _HELD_BACK = 4
@@ -130,7 +130,7 @@ def _split(sample: pa.Table) -> tuple[pa.Table, pa.Table]:
 def _fit(view: str, *examples: pa.Table) -> Softmax:
     features = np.vstack([view_matrix(rows[view], view) for rows in examples])
     labels = np.concatenate([rows["label"].to_numpy() for rows in examples])
-    return fit_softmax(features, labels, penalty=_VIEW_PENALTY)
+    return fit_softmax(features, labels, penalty=_VIEW_PENALTY, standardise=False)
 
 
 def _log_odds(classifiers: Mapping[str, Softmax], view: str, vectors: pa.Array) -> np.ndarray:

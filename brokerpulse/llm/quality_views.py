@@ -18,7 +18,15 @@ METADATA_COLUMNS = ("source", "lang")
 
 _NGRAMS = Ngrams(orders=(1, 2), bits=8)
 _TAG_BUCKETS = 64
-_BYTE_CLASSES = (string.ascii_uppercase, string.digits, string.punctuation, string.whitespace)
+# A tag's feature is small, so that it takes many labels for a source as such to sway a score.
+_TAG_WEIGHT = 0.1
+_BYTE_CLASSES = np.array(
+    [
+        [chr(byte) in members for byte in range(256)]
+        for members in (string.ascii_uppercase, string.digits, string.whitespace, ".,", "#*$%&|<>!")
+    ],
+    float,
+)
 
 VIEW_WIDTHS = {
     "content": (1 << _NGRAMS.bits) + 3,
@@ -31,7 +39,8 @@ def with_views(documents: DataFrame, tags: Sequence[str] = METADATA_COLUMNS) ->
 
     The content view has the character n-grams of the whole text and how its words repeat. The
     metadata view sees no word: it has the ``tags`` columns, in which null is a value like any other,
-    and the page's size, compressed size, line layout and typography. A null text counts as empty.
+    and the page's size, compressed size, line layout and typography. All numbers lie between 0 and
+    about 1. A null text counts as empty.
     """
 
     @F.arrow_udf("content binary, metadata binary")
@@ -55,18 +64,19 @@ def view_matrix(vectors: pa.Array | pa.ChunkedArray, view: str) -> np.ndarray:
 
 def _content(text: str) -> bytes:
     counts = sum(np.bincount(part, minlength=1 << _NGRAMS.bits) for part in _NGRAMS.buckets(text))
+    shares = counts / counts.sum()
     words = text.split() or [""]
     stutters = sum(map(operator.eq, words, words[1:]))
-    variety = [np.log(len(words)), np.log(len(set(words))), stutters / len(words)]
-    return np.concatenate([np.sqrt(counts / counts.sum()), variety]).astype("<f2").tobytes()
+    wording = np.array([len(set(words)), stutters, sum(map(str.isalpha, words))]) / len(words)
+    return np.concatenate([np.sqrt(shares), wording]).astype("<f2").tobytes()
 
 
 def _metadata(page: bytes, tag_buckets: list[int], compressor: zstandard.ZstdCompressor) -> bytes:
     tags = np.zeros(_TAG_BUCKETS)
-    tags[tag_buckets] = 1
-    shares = np.bincount(np.frombuffer(page, np.uint8), minlength=256) / max(len(page), 1)
-    typography = [shares.take(list(members.encode())).sum() for members in _BYTE_CLASSES]
-    lines = page.split(b"\n")
-    sizes = len(page), len(compressor.compress(page))
-    layout = len(lines), len(set(lines)), max(map(len, lines))
-    return np.concatenate([tags, typography, np.log1p([*sizes, *layout])]).astype("<f2").tobytes()
+    tags[tag_buckets] = _TAG_WEIGHT
+    size, lines = max(len(page), 1), page.split(b"\n")
+    shares = np.bincount(np.frombuffer(page, np.uint8), minlength=256) / size
+    typography = np.sqrt(_BYTE_CLASSES @ shares)
+    extent = np.log1p([size, len(lines), max(map(len, lines))]) / 10
+    density = min(len(compressor.compress(page)) / size, 1), len(set(lines)) / len(lines)
+    return np.concatenate([tags, typography, extent, density]).astype("<f2").tobytes()

@@ -23,17 +23,23 @@ class Softmax:
 
 
 def fit_softmax(
-    features: np.ndarray, labels: np.ndarray, classes: int = 2, penalty: float = 1e-4
+    features: np.ndarray,
+    labels: np.ndarray,
+    classes: int = 2,
+    penalty: float = 1e-4,
+    standardise: bool = True,
 ) -> Softmax:
-    """Minimise the mean log loss plus a ridge ``penalty`` on the standardised weights.
+    """Minimise the mean log loss plus a ridge ``penalty`` on the weights.
 
-    The penalty keeps weights finite when classes are separable or missing. With no rows, all
-    classes are equally likely.
+    The penalty keeps weights finite when classes are separable or missing. Features that already
+    share a scale are better not standardised, which would magnify the noise in the quiet ones. With
+    no rows, all classes are equally likely.
     """
     rows, width = features.shape
     if not rows or classes < 2:
         return Softmax(np.zeros((width, classes)), np.zeros(classes))
-    centre, scale = features.mean(axis=0, dtype=float), features.std(axis=0, dtype=float)
+    centre = features.mean(axis=0, dtype=float)
+    scale = features.std(axis=0, dtype=float) if standardise else np.ones(width)
     scale[scale < 1e-6] = np.inf
     design = np.column_stack([(features - centre) / scale, np.ones(rows)])
     truth = np.eye(classes)[labels]
