@@ -36,32 +36,46 @@ def top_k_per_group(
     return rows.withColumn(rank, place).where(F.col(rank) <= k)
 
 
-def totals_before(
-    rows: DataFrame, groups: Sequence[str], position: str, amounts: Mapping[str, Column]
+def with_totals_before(
+    rows: DataFrame,
+    groups: Sequence[str],
+    position: Column,
+    amounts: Mapping[str, Column],
+    ties: Sequence[str] = (),
 ) -> DataFrame:
-    """For each group and distinct numeric ``position``, each amount summed over lower positions.
+    """Add each amount summed over the group's earlier rows, by numeric ``position``, then ``ties``.
 
     An ordinary running sum takes a whole group through one task. Here positions are cut into
     narrow logarithmic bands: sums run within each band in parallel, and only the band totals, a
     few thousand at most, run through the group.
     """
-    value = F.col(position).cast("double")
-    band = F.floor(F.signum(value) * F.log2(F.abs(value) + 1) * _BANDS_PER_DOUBLING)
-    steps = rows.groupBy(*groups, band.alias("_band"), position).agg(
-        *[F.sum(amount).alias(name) for name, amount in amounts.items()]
-    )
 
-    def earlier(name: str, partition: Sequence[str], order: str) -> Column:
-        frame = Window.partitionBy(*partition).orderBy(order)
-        return or_zero(F.sum(name).over(frame.rowsBetween(Window.unboundedPreceding, -1)))
+    def earlier(amount: Column, partition: Sequence[str], *order: Column | str) -> Column:
+        frame = Window.partitionBy(*partition).orderBy(*order)
+        return or_zero(F.sum(amount).over(frame.rowsBetween(Window.unboundedPreceding, -1)))
 
-    band_keys = [*groups, "_band"]
+    value = position.cast("double")
+    band = F.floor(F.signum(value) * F.log2(F.abs(value) + 1) * _BANDS_PER_DOUBLING)
+    banded, band_keys = rows.withColumn("_band", band), [*groups, "_band"]
+    before_band = [earlier(F.col(name), groups, "_band").alias(f"_{name}") for name in amounts]
     offsets = (
-        steps.groupBy(*band_keys)
-        .agg(*[F.sum(name).alias(name) for name in amounts])
-        .select(*band_keys, *[earlier(name, groups, "_band").alias(f"_{name}") for name in amounts])
+        banded.groupBy(*band_keys)
+        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+        .select(*band_keys, *before_band)
     )
     running = [
-        (F.col(f"_{name}") + earlier(name, band_keys, position)).alias(name) for name in amounts
+        (F.col(f"_{name}") + earlier(amount, band_keys, position, *ties)).alias(name)
+        for name, amount in amounts.items()
     ]
-    return join_null_safe(steps, offsets, band_keys).select(*groups, position, *running)
+    return join_null_safe(banded, offsets, band_keys).select(*rows.drop(*amounts).columns, *running)
+
+
+def totals_before(
+    rows: DataFrame, groups: Sequence[str], position: str, amounts: Mapping[str, Column]
+) -> DataFrame:
+    """For each group and distinct numeric ``position``, each amount summed over lower positions."""
+    steps = rows.groupBy(*groups, position).agg(
+        *[F.sum(amount).alias(name) for name, amount in amounts.items()]
+    )
+    summed = {name: F.col(name) for name in amounts}
+    return with_totals_before(steps, groups, F.col(position), summed)

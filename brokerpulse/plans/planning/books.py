@@ -7,12 +7,12 @@ account give or take groups, and a group that several advisors share stays as it
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerpulse.functions.months import month_start
-from brokerpulse.operators.joins import look_up, with_keys
-from brokerpulse.operators.ranking import top_k_per_group
+from brokerpulse.operators.joins import look_up, stack, with_keys
+from brokerpulse.operators.ranking import with_totals_before
 from brokerpulse.operators.updates import update_from
 from brokerpulse.plans.network import active_advisors, current_brokers, in_months
 from brokerpulse.sources.scratch import materialize
@@ -21,11 +21,6 @@ WORKLOAD_MONTHS = 12
 
 _BOOK = ["branch_id", "new_advisor_id"]
 _HOLDING = ["branch_id", "group_id", "advisor_id"]
-# The most pairs per branch, and groups per pair, that one pass takes on. This bounds the work of a
-# task but no result, because passes go on until nothing is left to do.
-_PER_PASS = 1000
-# A book is vast from this many times the mean of its branch.
-_VAST_BOOK = 4
 
 
 def rebalance_books(
@@ -33,14 +28,15 @@ def rebalance_books(
 ) -> DataFrame:
     """Every current broker with its workload, its advisor, and the advisor proposed for it.
 
-    All branches are worked on together. In each pass the busiest advisors are paired with the
-    least busy and hand over the few groups that come closest to evening them out. Every move
-    narrows a difference, so this ends: when no advisor is further above the least busy than
-    ``tolerance`` of the branch's mean, unless none of its groups is small enough to help.
+    All branches are worked on together. In each pass, advisors above their branch's level offer the
+    few groups that make up their surplus, and these fill the deficits of the advisors below it.
+    Every move narrows a difference, so this ends: when no advisor is further above the least busy
+    than ``tolerance`` of the branch's mean, unless none of its groups is small enough to help.
     """
     brokers = materialize(_broker_workloads(hierarchy, quotes, as_of), "workloads")
     holdings = materialize(_holdings(brokers, users), "holdings")
-    while not (moves := materialize(_moves(holdings, tolerance), "moves")).isEmpty():
+    while not (books := materialize(_uneven_books(holdings, tolerance), "books")).isEmpty():
+        moves = _moves(materialize(_offers(holdings, books), "offers"), books)
         holdings = materialize(update_from(holdings, moves, _HOLDING), "holdings")
     return (
         look_up(brokers, holdings.select(*_HOLDING, "new_advisor_id"), _HOLDING)
@@ -74,56 +70,64 @@ def _holdings(brokers: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def _moves(holdings: DataFrame, tolerance: float) -> DataFrame:
-    """The groups that change hands in one pass: the best fit, and more while they help."""
-    offers = look_up(holdings.where("movable"), _pairs(holdings, tolerance), _BOOK, "inner")
-    narrowing = offers.where("workload < difference")
-    # Groups that have moved already go first: moving them on costs nothing more.
-    best_fit = [F.expr("advisor_id = new_advisor_id"), F.expr("abs(workload - wanted)"), "group_id"]
-    handed_over = F.sum("workload").over(Window.partitionBy(*_BOOK).orderBy("place"))
-    return (
-        top_k_per_group(narrowing, _BOOK, best_fit, _PER_PASS)
-        .withColumn("handed_over", handed_over)
-        .where("place = 1 OR handed_over - workload / 2 < wanted")
-        .selectExpr(*_HOLDING, "taker_id AS new_advisor_id")
-    )
-
-
-def _pairs(holdings: DataFrame, tolerance: float) -> DataFrame:
-    """The n-th busiest advisor who has something to give, with the branch's n-th least busy.
+def _uneven_books(holdings: DataFrame, tolerance: float) -> DataFrame:
+    """The advisors of branches where a move would still help, with the ``level`` to aim for.
 
-    The first pair always has a move. Advisors below the branch's mean give only when nobody above
-    it can, since their moves would otherwise have to be made good later.
+    That is their mean load. It leaves out advisors who are busier than all who can give, as
+    nothing can be taken from them.
     """
-    advisors = holdings.groupBy(*_BOOK).agg(
+    books = holdings.groupBy(*_BOOK).agg(
         F.sum("workload").alias("load"),
         F.expr("min(workload) FILTER (WHERE movable)").alias("smallest"),
     )
-    branches = advisors.groupBy("branch_id").agg(
-        F.min("load").alias("lowest"), F.avg("load").alias("mean")
+    branches = books.groupBy("branch_id").agg(
+        F.min("load").alias("lowest"), (F.avg("load") * tolerance).alias("tolerated")
     )
-    able = look_up(advisors, branches, ["branch_id"]).where(
-        f"load - lowest > smallest AND load - lowest > mean * {tolerance}"
+    can_give = F.expr("load - lowest > smallest AND load - lowest > tolerated")
+    books = materialize(look_up(books, branches, ["branch_id"]).withColumn("gives", can_give), "loads")
+    busiest = books.where("gives").groupBy("branch_id").agg(F.max("load").alias("busiest"))
+    involved = look_up(books, busiest, ["branch_id"], "inner").where("load <= busiest")
+    levels = involved.groupBy("branch_id").agg(F.avg("load").alias("level"))
+    return look_up(involved, levels, ["branch_id"])
+
+
+def _offers(holdings: DataFrame, books: DataFrame) -> DataFrame:
+    """Each giver's best-fitting group, and more while they bring it nearer to the level."""
+    givers = books.where("gives AND load > level")
+    helpful = look_up(holdings.where("movable"), givers, _BOOK, "inner").where(
+        "workload < load - lowest"
     )
+    # Groups that have moved already go first: moving them on costs nothing more.
+    misfit = F.expr("if(advisor_id = new_advisor_id, load, 0) + abs(workload - (load - level))")
+    lined_up = with_totals_before(helpful, _BOOK, misfit, {"given": F.col("workload")}, ["group_id"])
+    return lined_up.where("given = 0 OR given + workload / 2 < load - level")
+
 
-    def numbered(books: DataFrame, load_order: Column) -> DataFrame:
-        order = [load_order, "new_advisor_id"]
-        return top_k_per_group(books, ["branch_id"], order, _PER_PASS, rank="pair_no")
+def _moves(offers: DataFrame, books: DataFrame) -> DataFrame:
+    """Lay offers and deficits end to end, largest first. A group goes where its start falls.
 
-    takers = numbered(advisors, F.asc("load")).selectExpr(
-        "branch_id", "pair_no", "new_advisor_id AS taker_id", "load AS taker_load"
+    A move stands if it narrows a difference even after all moves before it. The first of a branch
+    is from the busiest giver to the least busy advisor, so it always does.
+    """
+    supply = offers.groupBy(*_BOOK, "load").agg(F.sum("workload").alias("amount"))
+    demand = books.where("load < level").selectExpr("*", "ceil(level - load) AS amount")
+    sides = stack(supply.withColumn("sign", F.lit(-1)), demand.withColumn("sign", F.lit(1)))
+    laid_out = with_totals_before(
+        sides, ["branch_id", "sign"], F.expr("sign * load"), {"start": F.col("amount")}, _BOOK
+    )
+    laid_out = materialize(laid_out, "stretches")
+    # No deficit exceeds the level, so it touches two cells at most, and ranges meet by equality.
+    takers = laid_out.where("sign = 1").selectExpr(
+        "branch_id",
+        "explode(sequence(start div ceil(level), (start + amount - 1) div ceil(level))) AS cell",
+        "struct(new_advisor_id AS id, load, start, amount) AS taker",
     )
-    busiest = F.max("load").over(Window.partitionBy("branch_id"))
-    # Filling the taker up to the mean wastes no move. But a vast book would take a pass per taker
-    # that way, so it is halved instead, and the takers pass its groups on.
-    to_mean = f"taker_load < mean AND load < mean * {_VAST_BOOK}"
-    wanted = f"least(difference / 2, if({to_mean}, mean - taker_load, NULL))"
     return (
-        numbered(able, F.desc("load"))
-        .withColumn("busiest", busiest)
-        .where("load > mean OR busiest <= mean")
-        .join(takers, ["branch_id", "pair_no"])
-        .withColumn("difference", F.expr("load - taker_load"))
-        .where(f"difference > mean * {tolerance}")
-        .selectExpr(*_BOOK, "taker_id", "difference", f"{wanted} AS wanted")
+        look_up(offers, laid_out.where("sign = -1").select(*_BOOK, "start"), _BOOK)
+        .withColumn("cell", F.expr("(start + given) div ceil(level)"))
+        .join(takers, ["branch_id", "cell"])
+        .withColumn("taken", F.expr("start + given - taker.start"))
+        .where("taken BETWEEN 0 AND taker.amount - 1")
+        .where("(load - given) - (taker.load + taken) > greatest(workload, tolerated)")
+        .selectExpr(*_HOLDING, "taker.id AS new_advisor_id")
     )

@@ -44,11 +44,8 @@ def test_nothing_to_plan_gives_no_rows(spark, tmp_path, query):
     assert query(spark, write_inputs(tmp_path)).isEmpty()
 
 
-def test_one_well_chosen_move_evens_out_a_branch(spark):
-    books = [
-        *(("busy", "large", 50), ("busy", "pair", 20), ("busy", "pair", 20), ("busy", "small", 4)),
-        *(("busy", "shared", 6), ("idle", "shared", 20), ("gone", "left", 500)),
-    ]
+def rebalanced(spark, books, advisors):
+    """The proposal for one branch, whose brokers are given as (advisor, root, workload)."""
     hierarchy = [
         {"broker_id": number, "branch_id": 1, "advisor_id": advisor, "root_id": root}
         for number, (advisor, root, _) in enumerate(books)
@@ -57,16 +54,36 @@ def test_one_well_chosen_move_evens_out_a_branch(spark):
         {"broker_id": number, "ref_month": date(2025, 5, 1), "effort_total": effort}
         for number, (_, _, effort) in enumerate(books)
     ]
-    users = [{"tax_id": advisor, "active": 1, "role_code": 2} for advisor in ("busy", "idle")]
-    proposal = rebalance_books(
+    users = [{"tax_id": advisor, "active": 1, "role_code": 2} for advisor in advisors]
+    return rebalance_books(
         table(spark, "broker_hierarchy", hierarchy),
         table(spark, "quote_daily", quotes),
         table(spark, "staff_users", users),
         AS_OF,
     )
+
+
+def test_one_well_chosen_move_evens_out_a_branch(spark):
+    books = [
+        *(("busy", "large", 50), ("busy", "pair", 20), ("busy", "pair", 20), ("busy", "small", 4)),
+        *(("busy", "shared", 6), ("idle", "shared", 20), ("gone", "left", 500)),
+    ]
+    proposal = rebalanced(spark, books, ["busy", "idle"])
     assert rows_of(proposal.where("moved"), "root_id", "new_advisor_id") == [("pair", "idle")] * 2
 
 
+def test_a_vast_book_is_dealt_out_evenly_with_nearly_the_fewest_moves(spark):
+    workloads = np.random.default_rng(0).integers(1, 20, 12_000)
+    advisors = [str(number) for number in range(200)]
+    books = [("0", None, int(size)) for size in workloads] + [(name, None, 0) for name in advisors]
+    brokers = rebalanced(spark, books, advisors).toPandas()
+    loads = brokers.groupby("new_advisor_id").workload.sum()
+    fewest = np.count_nonzero(np.sort(workloads).cumsum() > loads.mean())
+    assert len(loads) == 200
+    assert loads.max() - loads.min() <= 0.1 * loads.mean()
+    assert brokers.moved.sum() <= 1.005 * fewest
+
+
 @pytest.mark.parametrize("inputs", ["medium", "rough"])
 def test_rebalancing_ends_where_no_single_move_would_help(spark, request, inputs):
     folder = request.getfixturevalue(inputs)
