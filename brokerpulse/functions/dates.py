@@ -62,8 +62,15 @@ def date_array(days: Collection[date]) -> Column:
 
 
 def is_business_day(day: str, holidays: Collection[date]) -> Column:
-    on_weekday = f"dayofweek({day}) IN {MONDAY_TO_FRIDAY}"
-    return F.expr(f"{on_weekday} AND NOT array_contains({_date_array(holidays)}, {day})")
+    return F.expr(_is_business_day(day, holidays))
+
+
+def next_business_day(day: str, holidays: Collection[date]) -> Column:
+    """The first business day after a SQL date."""
+    # The longest break would be all holidays in a row, with the weekends around and between them.
+    reach = 7 * (len(holidays) // 5 + 1)
+    later = f"transform(sequence(1, {reach}), step -> date_add({day}, step))"
+    return F.expr(f"filter({later}, later -> {_is_business_day('later', holidays)})[0]")
 
 
 def count_days(
@@ -90,6 +97,11 @@ def count_days(
     return F.expr(f"int(if({last} < {first}, 0, {count}))")
 
 
+def _is_business_day(day: str, holidays: Collection[date]) -> str:
+    on_weekday = f"dayofweek({day}) IN {MONDAY_TO_FRIDAY}"
+    return f"{on_weekday} AND NOT array_contains({_date_array(holidays)}, {day})"
+
+
 def _date_array(days: Collection[date]) -> str:
     items = ", ".join(f"DATE '{day}'" for day in days)
     return f"cast(array({items}) AS array<date>)"

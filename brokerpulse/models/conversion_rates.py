@@ -3,6 +3,9 @@
 A broker's rate is pulled toward its peers', the other brokers of its advisor, and theirs toward the
 sector's. Each pull is worth a number of quotes, so it matters for thin histories and fades for long
 ones. The two numbers are those that best predict the last month of the history from the rest.
+
+In a pool, a broker's quotes count as in a beta-binomial model: the more alike the quotes of one
+broker are, the less each further one says about the others. So no giant speaks for them all.
 """
 
 from datetime import date
@@ -21,8 +24,6 @@ from brokerpulse.sources.scratch import materialize
 # Candidate strengths, in quotes, of the pull toward the peers and of theirs toward the sector.
 PEER_PULLS = (4, 8, 16, 32, 64, 256)
 SECTOR_PULLS = (100, 1000, 100_000)
-# A broker lends its peers and its sector at most this many quotes, so no giant speaks for them all.
-MAX_INFLUENCE = 500
 
 # "known" is all history, and "early" is the history without its last month.
 _COUNTS = {
@@ -32,8 +33,9 @@ _COUNTS = {
 
 def smoothed_rates(quotes: DataFrame, month: date) -> DataFrame:
     """Each broker and target sector quoting in ``month``, with the rate its history predicts."""
+    counts = materialize(_broker_counts(quotes, month), "brokers")
     lent = {f"lent_{name}": _lent(name, span) for name, span in _COUNTS.items()}
-    brokers = materialize(_broker_counts(quotes, month).withColumns(lent), "brokers")
+    brokers = counts.withColumn("likeness", F.lit(_likeness(counts))).withColumns(lent)
     pooled = brokers
     for pool, keys in {"advisor": ["sector", "advisor_id"], "sector": ["sector"]}.items():
         pool_sums = [F.sum(f"lent_{name}").alias(f"{pool}_{name}") for name in _COUNTS]
@@ -66,10 +68,29 @@ def _broker_counts(quotes: DataFrame, month: date) -> DataFrame:
     )
 
 
+def _likeness(counts: DataFrame) -> float:
+    """The correlation between two quotes of one broker, by moments that weigh all brokers alike.
+
+    It is taken as no less than one broker could cause, as so little could not be told from none.
+    """
+    own_rate = "double(known_proposals) / known_quotes"
+    moments = counts.where("known_quotes > 1").groupBy("sector").agg(
+        F.count("*").alias("brokers"),
+        F.expr(f"avg({own_rate}) AS once"),
+        F.expr(f"avg({own_rate} * (known_proposals - 1) / (known_quotes - 1)) AS twice"),
+    )
+    measured = "try_divide(sum(brokers * (twice - once * once)), sum(brokers * once * (1 - once)))"
+    return moments.selectExpr(f"greatest(round({measured}, 6), 1 / sum(brokers), 0)").first()[0]
+
+
+def _discounted(count: str, quotes: str) -> str:
+    """SQL for what a count out of one broker's ``quotes`` is worth in independent quotes."""
+    return f"{count} / (1 + likeness * greatest({quotes} - 1, 0))"
+
+
 def _lent(count: str, span: str) -> Column:
-    """A count scaled down to the broker's influence; a decimal, so that pools sum exactly."""
-    scaled = F.expr(f"{count} / greatest({span}_quotes / {MAX_INFLUENCE}, 1)")
-    return scaled.cast("decimal(8,3)")
+    """A count as it enters the pools; a decimal, so that they sum exactly."""
+    return F.expr(_discounted(count, f"{span}_quotes")).cast("decimal(18,3)")
 
 
 def _best_pulls(pooled: DataFrame) -> tuple[int, int]:
@@ -77,7 +98,7 @@ def _best_pulls(pooled: DataFrame) -> tuple[int, int]:
     last_month = pooled.selectExpr(
         "*", "known_quotes - early_quotes AS made", "known_proposals - early_proposals AS converted"
     ).where("made > 0")
-    weight = f"least(made, {MAX_INFLUENCE})"
+    weight = _discounted("made", "made")
     errors = [
         f"coalesce(sum({weight} * pow({_rate('early', *pulls)} - converted / made, 2)), 0)"
         for pulls in candidates

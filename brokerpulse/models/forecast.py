@@ -1,7 +1,8 @@
 """Forecasting each broker's premium a month ahead.
 
 The forecast is a learned blend of last month, the last quarter and the broker's usual level, where
-the usual level counts for more if the broker is still quoting.
+the usual level counts for more if the broker is still quoting. No amount of money is built in, so
+the same blend results in any currency.
 """
 
 from datetime import date
@@ -20,11 +21,6 @@ from brokerpulse.operators.joins import stack
 TRAINING_MONTHS = 6
 
 _FEATURES = ["month_level", "quarter_level", "usual_level", "quoting_level"]
-# A broker weighs in the fit by its usual monthly premium, held between these two amounts.
-_SMALL_BOOK = 1000
-_LARGE_BOOK = 100_000
-# In the fit, a month counts for at most this multiple of the broker's usual premium.
-_WINDFALL = 3
 
 
 def examples(premium: DataFrame, quotes: DataFrame, first: date, last: date) -> DataFrame:
@@ -38,7 +34,7 @@ def examples(premium: DataFrame, quotes: DataFrame, first: date, last: date) ->
         .agg(
             _premium_in(1, 1).alias("last_month"),
             _premium_in(0, 0).alias("actual"),
-            _level(1).alias("month_level"),
+            _premium_in(1, 1).cast("double").alias("month_level"),
             _level(3).alias("quarter_level"),
             _level(LOOKBACK_MONTHS).alias("usual_level"),
             still_quoting.alias("still_quoting"),
@@ -49,15 +45,20 @@ def examples(premium: DataFrame, quotes: DataFrame, first: date, last: date) ->
 
 
 def fit(history: DataFrame) -> PipelineModel:
-    """Least squares, bounded so that neither a giant nor one freak month decides the blend."""
-    size = f"(abs(usual_level) + {_SMALL_BOOK})"
-    rows = history.selectExpr(
-        *_FEATURES,
-        f"least(greatest(actual, 0), {_WINDFALL} * {size}) AS {fitting.LABEL}",
-        f"{_SMALL_BOOK} * least({size}, {_LARGE_BOOK}) / pow({size}, 2) AS {fitting.WEIGHT}",
+    """Huber regression on figures relative to each broker's size.
+
+    A freak month pulls no harder than any other large miss. A broker's weight grows with its size
+    but levels off beyond the network's median, so no giant decides the blend.
+    """
+    sized = history.withColumn("size", sum(map(F.abs, _FEATURES))).where("size > 0")
+    (typical,) = sized.approxQuantile("size", [0.5], 1e-5) or [1.0]
+    rows = sized.select(
+        *[(F.col(name) / F.col("size")).alias(name) for name in _FEATURES],
+        (F.col("actual") / F.col("size")).alias(fitting.LABEL),
+        (F.col("size") / (F.col("size") + typical)).alias(fitting.WEIGHT),
     )
     regression = LinearRegression(
-        weightCol=fitting.WEIGHT, fitIntercept=False, solver="normal", regParam=1e-3
+        weightCol=fitting.WEIGHT, fitIntercept=False, loss="huber", regParam=1e-3, tol=1e-9
     )
     return fitting.fit(rows, VectorAssembler(inputCols=_FEATURES, outputCol="features"), regression)
 
@@ -74,13 +75,10 @@ def _premium_in(nearest: int, furthest: int) -> Column:
 def _level(months: int) -> Column:
     """The mean premium of the last months, or of as many as the broker has; null if it has none.
 
-    A large month that exceeds all the rest of the year is cut down to that, as it won't recur.
+    Of several months the best is left out, as a windfall won't recur.
     """
-
-    def highest(furthest: int) -> Column:
-        return F.expr(f"max(premium_total) FILTER (WHERE lag BETWEEN 1 AND {furthest})")
-
-    rest_of_year = _premium_in(1, LOOKBACK_MONTHS) - highest(LOOKBACK_MONTHS)
-    excess = F.greatest(highest(months) - F.greatest(rest_of_year, F.lit(_LARGE_BOOK)), F.lit(0))
     age = months_known("premium_rows > 0").cast("double")
-    return (_premium_in(1, months) - excess) / F.when(age > months, months).otherwise(age)
+    known = F.when(age > months, months).otherwise(age)
+    best = F.expr(f"greatest(max(premium_total) FILTER (WHERE lag BETWEEN 1 AND {months}), 0)")
+    total = _premium_in(1, months)
+    return F.when(known > 1, (total - best) / (known - 1)).otherwise(total / known)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from brokerpulse.functions.numbers import log_size
 from brokerpulse.functions.text import fold
 from brokerpulse.models import fitting
+from brokerpulse.operators.joins import look_up
 from brokerpulse.operators.ranking import top_k_per_group
 from brokerpulse.plans.network import current_brokers
 from brokerpulse.plans.proposals.vocabulary import REJECTION, parameter_codes
@@ -34,14 +35,11 @@ def examples(documents: DataFrame, codes: DataFrame, hierarchy: DataFrame) -> Da
         )
     )
     brokers = current_brokers(hierarchy, fold("rating").alias("rating"), "territory_id")
-    return (
-        top_k_per_group(per_snapshot, ["proposal_no"], ["first_snapshot"], 1)
-        .join(brokers, "broker_id", "left")
-        .select(
-            *("proposal_no", "first_snapshot", "rejected", *_CATEGORIES),
-            log_size("premium").alias("premium_size"),
-            F.isnull("premium").cast("int").alias("premium_unknown"),
-        )
+    first = top_k_per_group(per_snapshot, ["proposal_no"], ["first_snapshot"], 1)
+    return look_up(first, brokers, ["broker_id"]).select(
+        *("proposal_no", "first_snapshot", "rejected", *_CATEGORIES),
+        log_size("premium").alias("premium_size"),
+        F.isnull("premium").cast("int").alias("premium_unknown"),
     )
 
 

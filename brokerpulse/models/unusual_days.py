@@ -1,8 +1,12 @@
-"""Days on which a broker quoted far more, or far less, than it normally does.
+"""Days on which a broker quoted far more, or far less, than it normally does, or fell silent.
 
 A broker's normal is the median of its business days with quotes, and its spread their median
 absolute deviation, so the unusual days themselves hardly move either. Both are taken on square
 roots of the counts, where chance variation is about the same for small and large brokers.
+
+A run of business days without quotes is judged by how often the broker quotes outside that run, so
+a long outage cannot excuse itself. Every broker is judged: a thin history is filled up with a few
+days of the network's typical broker.
 """
 
 from collections.abc import Collection
@@ -11,13 +15,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brokerpulse.functions.dates import count_days, is_business_day
+from brokerpulse.functions.dates import count_days, is_business_day, next_business_day
 from brokerpulse.functions.numbers import COUNT, totals
+from brokerpulse.operators.joins import stack
+from brokerpulse.sources.scratch import materialize
 
-# Fewer business days with quotes than this say too little about a broker's normal.
-MIN_QUOTING_DAYS = 10
-# A broker that quotes on this share of its business days is expected on all of them.
-REGULAR_SHARE = 0.9
+# How many days of the typical broker are added to each history.
+PEER_DAYS = 2
 
 # The deviation of the square root of a Poisson count, and what scales a MAD to a deviation.
 _CHANCE_SPREAD = 0.5
@@ -25,52 +29,97 @@ _MAD_TO_DEVIATION = 1.4826
 
 
 def unusual_days(
-    quotes: DataFrame, holidays: Collection[date], as_of: date, threshold: float = 4.0
+    quotes: DataFrame,
+    holidays: Collection[date],
+    as_of: date,
+    threshold: float = 4.0,
+    max_chance: float = 0.02,
 ) -> DataFrame:
-    """The days up to ``as_of`` that lie ``threshold`` spreads or more from the broker's normal.
+    """Each broker's floods and slumps from its first day in the feed through ``as_of``.
 
-    A ``flood`` can happen on any day. A ``slump`` is a business day of a regular broker, including
-    one without any row, between its first and its last day in the feed.
+    A ``flood`` is any day ``threshold`` spreads or more above the normal, and a ``slump`` a business
+    day as far below it. Business days without quotes are one slump of several ``days``, dated by the
+    first, if a silence so long had at most ``max_chance`` to occur in the broker's whole history.
     """
-    day, next_day = F.col("issue_date"), F.col("next_date")
-    until = F.when(F.col("regular") & next_day.isNotNull(), F.date_sub(next_day, 1)).otherwise(day)
+    days = _with_normal(materialize(_daily_sums(quotes, holidays, as_of), "days"))
     score = F.expr("(signum(effort_total) * sqrt(abs(effort_total)) - normal) / spread")
-    expected = F.col("regular") & is_business_day("issue_date", holidays)
-    slumped = expected & (F.col("score") <= -threshold)
-    kind = F.when(F.col("score") >= threshold, "flood").when(slumped, "slump")
-    return (
-        _days_with_normal(quotes, holidays, as_of)
-        .select("*", F.posexplode(F.sequence(day, until)).alias("days_later", "date"))
-        .withColumn("effort_total", F.expr("if(days_later = 0, effort_total, 0)"))
-        .withColumns({"issue_date": F.col("date"), "score": score})
-        .withColumns({"usual_effort": F.pow("normal", 2), "kind": kind})
-        .where("kind IS NOT NULL")
-        .select("broker_id", "issue_date", "effort_total", "usual_effort", "score", "kind")
+    slumped = F.isnotnull("level") & (score <= -threshold)
+    kind = F.when(score >= threshold, "flood").when(slumped, "slump")
+    single = days.withColumns({"kind": kind, "days": F.lit(1)}).where("kind IS NOT NULL")
+    silences = _silences(days, holidays).where(F.col("chance") <= max_chance)
+    return stack(single, silences).select(
+        *("broker_id", "issue_date", "effort_total", F.pow("normal", 2).alias("usual_effort")),
+        *(score.alias("score"), "kind", "days", "chance"),
     )
 
 
-def _days_with_normal(quotes: DataFrame, holidays: Collection[date], as_of: date) -> DataFrame:
-    """Daily sums beside their broker's normal. A broker's window holds at most one row a day."""
+def _daily_sums(quotes: DataFrame, holidays: Collection[date], as_of: date) -> DataFrame:
+    """Daily sums beside their broker's own habits. A broker's window has at most one row a day.
+
+    A business day with quotes has a ``level``, and the number of ``silent_days`` that follow it.
+    """
     day = F.col("issue_date")
     broker = Window.partitionBy("broker_id")
+    later = broker.orderBy(day.desc()).rowsBetween(Window.unboundedPreceding, -1)
     quoted = is_business_day("issue_date", holidays) & (F.col("effort_total") > 0)
-    deviation = F.median(F.expr("abs(level - normal)")).over(broker) * _MAD_TO_DEVIATION
-    span = count_days("first_date", "last_date", holidays=holidays)
+    silence_end = f"coalesce(next_quoted - 1, DATE '{as_of}')"
+    silent_days = count_days("issue_date + 1", silence_end, holidays=holidays)
     return (
         quotes.where(F.isnotnull("broker_id") & (day <= as_of))
         .groupBy("broker_id", day)
         .agg(*totals(effort_total=COUNT))
         .withColumn("level", F.when(quoted, F.sqrt("effort_total")))
+        .withColumn("next_quoted", F.min(F.when(quoted, day)).over(later))
+        .withColumn("silent_days", F.when(quoted, silent_days).otherwise(0))
         .withColumns(
             {
-                "normal": F.median("level").over(broker),
+                "own_normal": F.median("level").over(broker),
                 "quoting_days": F.count("level").over(broker),
-                "first_date": F.min(day).over(broker),
-                "last_date": F.max(day).over(broker),
-                "next_date": F.lead(day).over(broker.orderBy(day)),
+                "all_silent_days": F.sum("silent_days").over(broker),
+                "silences": F.count_if(F.col("silent_days") > 0).over(broker),
             }
         )
-        .where(F.col("quoting_days") >= MIN_QUOTING_DAYS)
-        .withColumn("spread", F.greatest(deviation, F.lit(_CHANCE_SPREAD)))
-        .withColumn("regular", F.col("quoting_days") >= span * REGULAR_SHARE)
+        .withColumn("own_spread", F.median(F.expr("abs(level - own_normal)")).over(broker))
+    )
+
+
+def _with_normal(days: DataFrame) -> DataFrame:
+    """Blend each broker's habits with the network's. The further that moves it, the less sure."""
+    last_quoting_days = days.where("level IS NOT NULL AND next_quoted IS NULL")
+    typical = ("exp(avg(ln(own_normal)))", "avg(own_spread)", "avg(quoting_days / timeline)")
+    peer_normal, peer_spread, peer_rate = (
+        last_quoting_days.selectExpr("*", "quoting_days + all_silent_days AS timeline")
+        .selectExpr(*[f"round(coalesce({value}, 0), 6)" for value in typical])
+        .first()
+    )
+
+    def blended(own: str, peers: float) -> str:
+        own_part = f"quoting_days * coalesce({own}, 0)"
+        return f"({own_part} + {PEER_DAYS * peers}) / (quoting_days + {PEER_DAYS})"
+
+    deviation = f"{_MAD_TO_DEVIATION} * {blended('own_spread', peer_spread)}"
+    spread = f"hypot(greatest({deviation}, {_CHANCE_SPREAD}), coalesce(own_normal - normal, 0))"
+    return days.withColumn("normal", F.expr(blended("own_normal", peer_normal))).withColumns(
+        {"spread": F.expr(spread), "peer_rate": F.lit(peer_rate)}
+    )
+
+
+def _silences(days: DataFrame, holidays: Collection[date]) -> DataFrame:
+    """Each silent run, with the chance that any of the broker's runs would last as long.
+
+    The quoting rate is itself uncertain, so each silent day makes the next a little less surprising.
+    """
+    silent = f"all_silent_days - silent_days + {PEER_DAYS} * (1 - peer_rate) + passed"
+    lasts = (
+        "aggregate(sequence(0, silent_days - 1), 1D,"
+        f" (so_far, passed) -> so_far * ({silent}) / ({silent} + quoting_days + {PEER_DAYS} * peer_rate))"
+    )
+    return days.where("silent_days > 0").withColumns(
+        {
+            "issue_date": next_business_day("issue_date", holidays),
+            "effort_total": F.lit(0),
+            "kind": F.lit("slump"),
+            "days": F.col("silent_days"),
+            "chance": F.expr(f"if(silent_days > 0, silences * {lasts}, 1)"),
+        }
     )

@@ -133,7 +133,21 @@ def test_classifiers_rank_well_and_are_calibrated(spark, medium, query, outcome,
     assert rows[chance].mean() == pytest.approx(rows[outcome].mean(), abs=0.03)
 
 
-def test_blended_rates_beat_both_the_sectors_and_the_brokers_own(spark, medium):
+def test_the_forecast_depends_neither_on_the_currency_nor_on_one_giant(spark, small, tmp_path):
+    giant = "broker_id = min(broker_id) OVER ()"
+    erratic = f"if({giant}, 1000 * month(ref_month) * month(ref_month), 1)"
+    converted = f"(premium_total * 1000 * {erratic})::DECIMAL(18, 2) AS premium_total"
+    folder = altered(small, tmp_path / "inputs", premium_monthly=converted)
+    before = predictions(spark, queries.premium_forecast, small).iloc[1:]
+    after = predictions(spark, queries.premium_forecast, folder).iloc[1:]
+    assert (after / 1000 - before).abs().sum() < 0.03 * before.sum()
+
+
+@pytest.mark.parametrize("factor", [1, 10**6], ids=["as it is", "with a giant that never converts"])
+def test_blended_rates_beat_both_the_sectors_and_the_brokers_own(spark, medium, tmp_path, factor):
+    giant = "broker_id = mode(broker_id) OVER () AND ref_month < '2025-05-01'"
+    inflated = f"quotes_net * if({giant}, {factor}, 1) AS quotes_net"
+    medium = altered(medium, tmp_path / "inputs", quote_daily=inflated)
     rows = queries.smoothed_conversion_rates(spark, medium).toPandas()
     earlier = OBSERVED[queries.smoothed_conversion_rates].replace("ref_month =", "ref_month <")
     past = pd.DataFrame(sql_rows(medium, earlier), columns=["broker_id", "sector", "made", "won"])
@@ -214,21 +228,34 @@ def test_segment_means_are_stored_once_per_month(spark, output):
 
 
 def test_floods_and_gaps_in_the_feed_are_flagged_but_not_days_off(spark):
-    days = [date(2025, 3, 3) + timedelta(days=number) for number in range(70)]
-    holiday, outage, flood = date(2025, 3, 12), date(2025, 4, 2), date(2025, 4, 13)
+    days = [AS_OF - timedelta(days=number) for number in reversed(range(107))]
+    holiday, outage, flood = date(2025, 3, 12), date(2025, 3, 13), date(2025, 4, 13)
     business = [day for day in days if day.weekday() < 5 and day != holiday]
-    steady = {day: 9 + day.day % 4 for day in business if day != outage} | {flood: 80}
-    occasional = dict.fromkeys(business[::3], 9)
-    newcomer = {business[0]: 1, business[1]: 1, business[2]: 500}
+    dead_from, lost = date(2025, 5, 23), business[20:35]
+    efforts = {
+        1: {day: 9 + day.day % 4 for day in business if day != outage} | {flood: 80},
+        2: dict.fromkeys(business[::3] + business[::7], 9),
+        3: dict.fromkeys(business[-9:-1], 1) | {AS_OF: 100_000},
+        4: {day: 100 for day in business if day < dead_from},
+        5: {day: 100 for day in business if day not in lost} | {lost[3]: None, business[50]: 2},
+        6: dict(zip(business[-3:], (1, 1, 500), strict=True)),
+        7: dict.fromkeys(business[-4:], 900),
+        None: {flood: 1, AS_OF: 999},
+    }
     rows = [
         {"broker_id": broker, "issue_date": day, "effort_total": effort}
-        for broker, efforts in {1: steady, 2: occasional, 3: newcomer, None: steady}.items()
-        for day, effort in (efforts | {None: 999}).items()
+        for broker, by_day in efforts.items()
+        for day, effort in (by_day | {None: 999, date(2025, 7, 1): 99_999}).items()
     ]
     flagged = unusual_days(table(spark, "quote_daily", rows), [holiday], AS_OF)
-    assert rows_of(flagged, "broker_id", "issue_date", "effort_total", "kind") == [
-        (1, outage, 0, "slump"),
-        (1, flood, 80, "flood"),
+    assert rows_of(flagged, "broker_id", "issue_date", "effort_total", "kind", "days") == [
+        (1, outage, 0, "slump", 1),
+        (1, flood, 80, "flood", 1),
+        (3, AS_OF, 100_000, "flood", 1),
+        (4, dead_from, 0, "slump", 18),
+        (5, lost[0], 0, "slump", 15),
+        (5, business[50], 2, "slump", 1),
+        (6, AS_OF, 500, "flood", 1),
     ]
 
 
