@@ -56,9 +56,12 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document, with its checksum and its place in a training sequence."""
+    """Every piece of every row, with its ids, their checksum and its place in a sequence.
+
+    A null or empty text is just the end id. ``packing.assemble_sequences`` joins the pieces up.
+    """
     pieces = cut_pieces(_documents(spark, docs), tokenizer_file("byte_bpe_50k.json"), end_id=0)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
