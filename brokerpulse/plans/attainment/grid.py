@@ -1,7 +1,5 @@
 """The dense grid: a row for every broker, line and sector, whether or not it sold this month."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +16,6 @@ from brokerpulse.plans.network import (
     current_brokers,
     folded,
     in_months,
-    motor_budget,
 )
 from brokerpulse.sources.codes import channels, service_names
 from brokerpulse.sources.inputs import Tables
@@ -32,15 +29,20 @@ ATTRIBUTES = {**ORG, **CHANNEL, **SERVICE}
 AMOUNTS = {**PREMIUM, **FORECAST}
 LEADS = "leads"
 
+_NEEDS_NO_REPAIR = all_present(("territory_id", *SERVICE))
+
 
-def attainment_base(tables: Tables, run: AttainmentRun) -> DataFrame:
+def attainment_base(summed: DataFrame, tables: Tables, run: AttainmentRun) -> DataFrame:
     """The repaired grid, with one row per month, key and set of attributes.
 
     A key can stand under several sets, for instance when its broker changed advisor within the
     month. The first of them in column order, nulls first, is marked as the one that ``leads``.
     """
-    placed = backfill_hierarchy(dense_base(tables, run), tables, run)
-    repaired = fill_service_type(placed, tables["staff_users"], tables["code_lists"])
+    sold = month_premium(tables["premium_monthly"], run)
+    incomplete = stack(sold.where(f"NOT ({_NEEDS_NO_REPAIR})"), _zero_rows(summed, tables, run))
+    placed = backfill_hierarchy(incomplete, tables, run)
+    serviced = fill_service_type(placed, tables["staff_users"], tables["code_lists"])
+    repaired = stack(sold.where(_NEEDS_NO_REPAIR), serviced)
     # Rows with a null in the key belong to nobody, so they are spread instead of forming one group.
     spread = f"if({all_present(SALES_KEY)}, 0, hash({', '.join(ATTRIBUTES)})) AS spread"
     in_key = Window.partitionBy(*MONTH_KEY, "spread").orderBy(*ATTRIBUTES)
@@ -49,56 +51,24 @@ def attainment_base(tables: Tables, run: AttainmentRun) -> DataFrame:
     return merged.withColumn(LEADS, F.row_number().over(in_key) == 1).drop("spread")
 
 
-def missing_keys(tables: Tables, run: AttainmentRun) -> DataFrame:
-    """The keys that need a zero row because they have no premium in the month.
+def missing_keys(summed: DataFrame, tables: Tables, run: AttainmentRun) -> DataFrame:
+    """The keys that need a zero row: by the ``key_sums`` they are expected, but have no premium.
 
-    A key is expected if it had premium, quotes or renewals since January of last year, or has a
-    motor budget in the month. A current broker without any premium also gets a placeholder key.
+    A current broker without any premium in the month also gets a placeholder key.
     """
-    in_run = in_months(min(run.months), max(run.months))
-    in_lookback = in_months(year_start(min(run.months), -1), max(run.months))
     placeholders = tables["broker_hierarchy"].select(
         F.explode(date_array(run.months)).alias("ref_month"),
         "broker_id",
         F.lit(MOTOR).alias("line"),
         F.lit(UNKNOWN_SECTOR).alias("sector"),
     )
-    sellers = tables["premium_monthly"].where(in_run)
-
-    def sightings(rows: DataFrame, lasting: bool = False, sold: bool = False) -> DataFrame:
-        return rows.selectExpr(*MONTH_KEY, f"{lasting} AS lasting", f"{sold} AS sold")
-
-    def if_missing(month: date) -> str:
-        this_month = f"ref_month = DATE '{month}'"
-        expected = f"{this_month} OR lasting AND {in_months(year_start(month, -1), month)}"
-        return f"if(any({expected}) AND NOT any(sold AND {this_month}), DATE '{month}', NULL)"
-
-    seen = stack(
-        sightings(folded(tables["premium_monthly"]).where(in_lookback), lasting=True, sold=True),
-        sightings(folded(tables["quote_daily"]).where(in_lookback), lasting=True),
-        sightings(folded(tables["renewal_monthly"]).where(in_lookback), lasting=True),
-        sightings(motor_budget(tables["broker_budget"]).where(in_run)),
-        sightings(without_keys(placeholders, sellers, ["ref_month", "broker_id"])),
-    )
-    return (
-        seen.groupBy(*SALES_KEY)
-        .agg(F.expr(f"array({', '.join(map(if_missing, run.months))}) AS months"))
-        .selectExpr("explode(months) AS ref_month", *SALES_KEY)
-        .where("ref_month IS NOT NULL")
-    )
+    idle = without_keys(placeholders, summed.where("is_sold"), ["ref_month", "broker_id"])
+    return stack(summed.where("is_expected AND NOT is_sold").select(*MONTH_KEY), idle).distinct()
 
 
-def dense_base(tables: Tables, run: AttainmentRun) -> DataFrame:
+def dense_base(summed: DataFrame, tables: Tables, run: AttainmentRun) -> DataFrame:
     """The month's premium under its own attributes, plus zero rows under today's hierarchy."""
-    brokers = current_brokers(tables["broker_hierarchy"], *ORG, "agreement_id")
-    zero_rows = (
-        missing_keys(tables, run)
-        .join(brokers, "broker_id", "left")
-        .join(channels(tables["code_lists"]), "agreement_id", "left")
-        .selectExpr(*MONTH_KEY, *ORG, *CHANNEL, *[f"0 AS {name}" for name in AMOUNTS])
-    )
-    sold = month_premium(tables["premium_monthly"], run)
-    return stack(sold, zero_rows)
+    return stack(month_premium(tables["premium_monthly"], run), _zero_rows(summed, tables, run))
 
 
 def month_premium(premium: DataFrame, run: AttainmentRun) -> DataFrame:
@@ -151,5 +121,15 @@ def fill_service_type(grid: DataFrame, users: DataFrame, codes: DataFrame) -> Da
     return fill_from(typed, service_names(codes), ["service_type_id"], "service_name")
 
 
+def _zero_rows(summed: DataFrame, tables: Tables, run: AttainmentRun) -> DataFrame:
+    brokers = current_brokers(tables["broker_hierarchy"], *ORG, "agreement_id")
+    return (
+        missing_keys(summed, tables, run)
+        .join(brokers, "broker_id", "left")
+        .join(channels(tables["code_lists"]), "agreement_id", "left")
+        .selectExpr(*MONTH_KEY, *ORG, *CHANNEL, *[f"0 AS {name}" for name in AMOUNTS])
+    )
+
+
 def _consolidate(rows: DataFrame, *more_keys: str) -> DataFrame:
     return rows.groupBy(*MONTH_KEY, *ATTRIBUTES, *more_keys).agg(*sums(AMOUNTS))

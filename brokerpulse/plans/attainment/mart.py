@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from brokerpulse.functions.numbers import totals
 from brokerpulse.operators.joins import join_null_safe
 from brokerpulse.plans.attainment.grid import AMOUNTS, ATTRIBUTES, attainment_base
-from brokerpulse.plans.attainment.measures import ALL_MEASURES, with_measures
+from brokerpulse.plans.attainment.measures import ALL_MEASURES, key_sums, with_measures
 from brokerpulse.plans.attainment.run import AttainmentRun
 from brokerpulse.plans.attainment.targets import TARGET_KEY, TARGETS, funnel_targets
 from brokerpulse.sources.inputs import Tables
@@ -33,15 +33,17 @@ _CONTROL_MEASURES = pick(
 
 def attainment_mart(tables: Tables, run: AttainmentRun) -> DataFrame:
     """The mart of every month in the run. The 160 period columns join last, to be shuffled once."""
-    stamped = targeted_grid(tables, run).withColumn("as_of", run.as_of())
-    return with_measures(stamped, tables, run).selectExpr(*MART_COLUMNS)
+    summed = key_sums(tables, run, ALL_MEASURES)
+    stamped = targeted_grid(summed, tables, run).withColumn("as_of", run.as_of())
+    return with_measures(stamped, summed, ALL_MEASURES).selectExpr(*MART_COLUMNS)
 
 
-def targeted_grid(tables: Tables, run: AttainmentRun) -> DataFrame:
+def targeted_grid(summed: DataFrame, tables: Tables, run: AttainmentRun) -> DataFrame:
     """The grid with each broker's sector targets repeated on its lines; other sectors get 0."""
-    grid = materialize(attainment_base(tables, run), "grid")
+    grid = materialize(attainment_base(summed, tables, run), "grid")
     keys = ["ref_month", *TARGET_KEY]
-    targets = funnel_targets(grid, tables, run).select(*keys, F.struct(*TARGETS).alias("target"))
+    brokers = funnel_targets(grid, summed, tables["code_lists"], run)
+    targets = brokers.select(*keys, F.struct(*TARGETS).alias("target"))
     values = [f"if(target IS NULL, 0, target.{name}) AS {name}" for name in TARGETS]
     return join_null_safe(grid, targets, keys).selectExpr(*grid.columns, *values)
 

@@ -3,15 +3,18 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from brokerpulse.functions.months import year_start
 from brokerpulse.functions.numbers import MONEY, sums
-from brokerpulse.operators.joins import all_present, look_up, with_keys
-from brokerpulse.operators.periods import CURRENT, PERIODS, PeriodMeasures, period_sums
+from brokerpulse.operators.joins import all_present, look_up
+from brokerpulse.operators.periods import CURRENT, PERIODS, PeriodMeasures, Span, period_sums
 from brokerpulse.plans.attainment.grid import LEADS, MONTH_KEY
 from brokerpulse.plans.attainment.run import AttainmentRun
-from brokerpulse.plans.network import SALES_KEY, folded, motor_budget
+from brokerpulse.plans.network import SALES_KEY, current_brokers, folded, motor_budget
 from brokerpulse.sources.inputs import Tables
 from brokerpulse.sources.schemas import PREMIUM, QUOTE, RENEWAL, RENEWAL_COUNTS
+from brokerpulse.sources.scratch import materialize
 
 # Each layout is named after the table it sums. The month's own premium is already in the grid.
 PAST_PREMIUM = PeriodMeasures(
@@ -22,39 +25,56 @@ BUDGET = PeriodMeasures("broker_budget", dict.fromkeys((CURRENT, "ytd"), {"budge
 RENEWALS = PeriodMeasures("renewal_monthly", {CURRENT: RENEWAL, "prev": RENEWAL_COUNTS})
 ALL_MEASURES = (PAST_PREMIUM, QUOTES, BUDGET, RENEWALS)
 
+_LOOKBACK = "lookback"
+# A row of these facts in these periods makes its key expected in the report month.
+_SIGHTINGS = {
+    PAST_PREMIUM.name: (_LOOKBACK, CURRENT),
+    QUOTES.name: (_LOOKBACK,),
+    RENEWALS.name: (_LOOKBACK,),
+    BUDGET.name: (CURRENT,),
+}
+
+
+def key_sums(tables: Tables, run: AttainmentRun, layouts: Sequence[PeriodMeasures]) -> DataFrame:
+    """All that a run needs from the facts' history, stored after one scan of each.
+
+    One row per report month and key, with the raw sums of ``layouts``. A key ``is_sold`` if it has
+    premium in the month. It ``is_expected`` if it has a motor budget then, or had premium, quotes or
+    renewals since January of last year.
+    """
+    measured = {layout.name: layout.by_period for layout in layouts}
+    facts, sightings = [], []
+    for name, periods in _SIGHTINGS.items():
+        layout = PeriodMeasures(name, {period: {} for period in periods} | measured.get(name, {}))
+        facts.append((layout, _held_budget(tables) if name == BUDGET.name else folded(tables[name])))
+        sightings += map(layout.has_rows, periods)
+    lookbacks = [Span(month, _LOOKBACK, year_start(month, -1), month) for month in run.months]
+    flagged = period_sums(facts, SALES_KEY, run.spans + lookbacks).selectExpr(
+        "*", f"{PAST_PREMIUM.has_rows(CURRENT)} AS is_sold", f"{' OR '.join(sightings)} AS is_expected"
+    )
+    return materialize(flagged, "sums")
+
 
 def by_period(tables: Tables, run: AttainmentRun, layout: PeriodMeasures) -> DataFrame:
-    """One fact as suffixed columns, for each key that has rows in any of its periods."""
-    return _period_sums(tables, run, [layout]).selectExpr(*MONTH_KEY, *layout.values())
+    """One fact as suffixed columns, for each whole key that has rows in any of its periods."""
+    fact = _held_budget(tables).where("held") if layout is BUDGET else folded(tables[layout.name])
+    summed = period_sums([(layout, fact.where(all_present(SALES_KEY)))], SALES_KEY, run.spans)
+    return summed.selectExpr(*MONTH_KEY, *layout.values())
 
 
-def with_measures(
-    grid: DataFrame,
-    tables: Tables,
-    run: AttainmentRun,
-    layouts: Sequence[PeriodMeasures] = ALL_MEASURES,
-) -> DataFrame:
-    """Add the period columns to the grid.
+def with_measures(grid: DataFrame, summed: DataFrame, layouts: Sequence[PeriodMeasures]) -> DataFrame:
+    """Add period columns from the ``key_sums`` to the grid.
 
     Only the row that leads its key gets the sums, and the key's other rows get 0, so totals over
     the grid count every fact row once.
     """
-    joined = look_up(grid, _period_sums(tables, run, layouts), MONTH_KEY, only_where=LEADS)
+    joined = look_up(grid, summed, MONTH_KEY, only_where=LEADS)
     values = [value for layout in layouts for value in layout.values()]
     return joined.selectExpr(*[name for name in grid.columns if name != LEADS], *values)
 
 
-def _period_sums(
-    tables: Tables, run: AttainmentRun, layouts: Sequence[PeriodMeasures]
-) -> DataFrame:
-    keyed = all_present(SALES_KEY)
-    facts = [(layout, _fact(tables, layout.name).where(keyed)) for layout in layouts]
-    return period_sums(facts, SALES_KEY, run.spans)
-
-
-def _fact(tables: Tables, name: str) -> DataFrame:
-    if name != BUDGET.name:
-        return folded(tables[name])
-    monthly = motor_budget(tables[name]).groupBy(*MONTH_KEY).agg(*sums(BUDGET.measures))
-    # Brokers who have left are no longer held to their budget.
-    return with_keys(monthly, tables["broker_hierarchy"], ["broker_id"])
+def _held_budget(tables: Tables) -> DataFrame:
+    """The monthly motor budget. Brokers who have left are no longer ``held`` to theirs, so it is 0."""
+    monthly = motor_budget(tables[BUDGET.name]).groupBy(*MONTH_KEY).agg(*sums(BUDGET.measures))
+    current = current_brokers(tables["broker_hierarchy"], F.lit(True).alias("held"))
+    return look_up(monthly, current, ["broker_id"]).withColumn("budget", F.expr("if(held, budget, 0)"))

@@ -1,5 +1,6 @@
 """The attainment mart and each of its stages, for the month of one as-of date."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from brokerpulse.operators.levels import LEVEL
 from brokerpulse.operators.periods import PeriodMeasures
 from brokerpulse.plans.attainment import grid, mart, measures, targets
 from brokerpulse.plans.attainment.run import AttainmentRun
-from brokerpulse.plans.attainment.targets import PACES, RATES, TARGET_KEY, TARGETS
+from brokerpulse.plans.attainment.targets import PACES, RATES, TARGET_KEY, TARGET_MEASURES, TARGETS
 from brokerpulse.sources.inputs import InputFolder, read_tables
 from brokerpulse.sources.scratch import materialize
 
@@ -21,12 +22,12 @@ def attainment_mart(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Da
 
 def missing_keys(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Keys with history, budget or a hierarchy record but no premium this month."""
-    return grid.missing_keys(InputFolder(spark, folder), AttainmentRun.on(as_of)).drop("ref_month")
+    return grid.missing_keys(*_summed(spark, folder, as_of)).drop("ref_month")
 
 
 def dense_base(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """This month's premium plus a zero row for each missing key, before any repair."""
-    return grid.dense_base(InputFolder(spark, folder), AttainmentRun.on(as_of)).drop("ref_month")
+    return grid.dense_base(*_summed(spark, folder, as_of)).drop("ref_month")
 
 
 def hierarchy_backfill(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -37,8 +38,9 @@ def hierarchy_backfill(spark: SparkSession, folder: str, as_of: date = AS_OF) ->
 
 def backfilled_base(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The dense grid after rows without a territory have taken their replacement record."""
-    tables, run = InputFolder(spark, folder), AttainmentRun.on(as_of)
-    return grid.backfill_hierarchy(grid.dense_base(tables, run), tables, run).drop("ref_month")
+    summed, tables, run = _summed(spark, folder, as_of)
+    dense = grid.dense_base(summed, tables, run)
+    return grid.backfill_hierarchy(dense, tables, run).drop("ref_month")
 
 
 def serviced_premium(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -50,8 +52,7 @@ def serviced_premium(spark: SparkSession, folder: str, as_of: date = AS_OF) -> D
 
 def attainment_base(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The dense grid with hierarchy, channel and service type repaired."""
-    base, _, _ = _base(spark, folder, as_of)
-    return base.drop("ref_month", grid.LEADS)
+    return grid.attainment_base(*_summed(spark, folder, as_of)).drop("ref_month", grid.LEADS)
 
 
 def premium_by_period(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -76,46 +77,48 @@ def budget_by_period(spark: SparkSession, folder: str, as_of: date = AS_OF) -> D
 
 def measured_grid(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The repaired grid with every period measure: the mart before targets are added."""
-    return measures.with_measures(*_base(spark, folder, as_of)).drop("ref_month")
+    summed, tables, run = _summed(spark, folder, as_of, measures.ALL_MEASURES)
+    base = grid.attainment_base(summed, tables, run)
+    return measures.with_measures(base, summed, measures.ALL_MEASURES).drop("ref_month")
 
 
 def level_rates(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Average ticket and conversion rates of brokers, advisors, branches and territories."""
-    return targets.level_figures(*_base(spark, folder, as_of)).select(LEVEL, *TARGET_KEY, *RATES)
+    return _levels(spark, folder, as_of).select(LEVEL, *TARGET_KEY, *RATES)
 
 
 def budget_gap(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """What is missing to budget at four levels, before and after the renewals still expected."""
     amounts = ("budget", "premium_total", "gap", "renewal_pct", "renewals_due", "adjusted_gap")
-    return targets.level_figures(*_base(spark, folder, as_of)).select(LEVEL, *TARGET_KEY, *amounts)
+    return _levels(spark, folder, as_of).select(LEVEL, *TARGET_KEY, *amounts)
 
 
 def broker_rates(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Each broker's rates, with zeros replaced from its advisor, branch or territory."""
-    levels = materialize(targets.level_figures(*_base(spark, folder, as_of)), "levels")
+    levels = materialize(_levels(spark, folder, as_of), "levels")
     return targets.broker_rates(levels).select(*TARGET_KEY, *RATES)
 
 
 def funnel_targets(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The proposals and quotes that each broker still needs, and how many are due by now."""
-    return targets.funnel_targets(*_base(spark, folder, as_of)).select(*TARGET_KEY, *TARGETS)
+    return _targets(spark, folder, as_of).select(*TARGET_KEY, *TARGETS)
 
 
 def pace_targets(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Each broker's prorated targets beside the business-day counts that they rest on."""
     basis = ("proposals_needed", "quotes_needed", "days_elapsed", "days_total")
-    return targets.funnel_targets(*_base(spark, folder, as_of)).select(*TARGET_KEY, *basis, *PACES)
+    return _targets(spark, folder, as_of).select(*TARGET_KEY, *basis, *PACES)
 
 
 def targeted_base(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The repaired grid with its targets: a narrow mart without the comparison periods."""
-    targeted = mart.targeted_grid(InputFolder(spark, folder), AttainmentRun.on(as_of))
+    targeted = mart.targeted_grid(*_summed(spark, folder, as_of, TARGET_MEASURES))
     return targeted.drop("ref_month", grid.LEADS)
 
 
 def target_pace_by_advisor(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Quotes and proposals so far against the prorated targets, and who lags, per advisor."""
-    brokers = targets.funnel_targets(*_base(spark, folder, as_of))
+    brokers = _targets(spark, folder, as_of)
     return targets.pace_by_advisor(brokers).drop("ref_month")
 
 
@@ -124,9 +127,21 @@ def _by_period(spark: SparkSession, folder: str, as_of: date, layout: PeriodMeas
     return wide.drop("ref_month")
 
 
-def _base(
-    spark: SparkSession, folder: str, as_of: date
+def _summed(
+    spark: SparkSession, folder: str, as_of: date, layouts: Sequence[PeriodMeasures] = ()
 ) -> tuple[DataFrame, InputFolder, AttainmentRun]:
-    """The repaired grid with the inputs and the run, which is what every later stage takes."""
+    """The stored sums with the inputs and the run, which is what the grid is made from."""
     tables, run = InputFolder(spark, folder), AttainmentRun.on(as_of)
-    return grid.attainment_base(tables, run), tables, run
+    return measures.key_sums(tables, run, layouts), tables, run
+
+
+def _levels(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
+    summed, tables, run = _summed(spark, folder, as_of, TARGET_MEASURES)
+    base = grid.attainment_base(summed, tables, run)
+    return targets.level_figures(base, summed, tables["code_lists"])
+
+
+def _targets(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
+    summed, tables, run = _summed(spark, folder, as_of, TARGET_MEASURES)
+    base = grid.attainment_base(summed, tables, run)
+    return targets.funnel_targets(base, summed, tables["code_lists"], run)

@@ -21,7 +21,6 @@ from brokerpulse.operators.periods import CURRENT, PeriodMeasures
 from brokerpulse.plans.attainment.measures import BUDGET, QUOTES, RENEWALS, with_measures
 from brokerpulse.plans.attainment.run import AttainmentRun
 from brokerpulse.sources.codes import holiday_dates, renewal_targets
-from brokerpulse.sources.inputs import Tables
 from brokerpulse.sources.schemas import QUOTE, RENEWAL, pick, typed
 from brokerpulse.sources.scratch import materialize
 
@@ -43,8 +42,8 @@ _FUNNEL = pick(
 )
 _RENEWED = pick(RENEWAL, "renewed", "renewed_premium")
 
-# The period sums that targets need. Asking for only these spares the scan of all earlier months.
-_TARGET_MEASURES = (
+# The period sums that targets need.
+TARGET_MEASURES = (
     PeriodMeasures(QUOTES.name, {CURRENT: _FUNNEL}),
     PeriodMeasures(BUDGET.name, {CURRENT: {"budget": MONEY}}),
     PeriodMeasures(RENEWALS.name, {CURRENT: {"expected": COUNT, **_RENEWED}}),
@@ -60,13 +59,13 @@ _RENEWALS_DUE = "if(renewed = 0, 0, renewed_premium * (renewal_pct * expected -
 _ADJUSTED_GAP = f"(budget - premium_total) * {_DIVISOR} - {_RENEWALS_DUE}"
 
 
-def level_figures(grid: DataFrame, tables: Tables, run: AttainmentRun) -> DataFrame:
+def level_figures(grid: DataFrame, summed: DataFrame, codes: DataFrame) -> DataFrame:
     """The month's sums, rates and gaps per target sector at each of the four levels."""
     targeted = grid.where(F.col("sector").isin(*TARGET_SECTORS))
     rows = (
-        with_measures(targeted, tables, run, _TARGET_MEASURES)
+        with_measures(targeted, summed, TARGET_MEASURES)
         .withColumn("year_month", year_month("ref_month"))
-        .join(renewal_targets(tables["code_lists"]), ["territory_id", "year_month"], "left")
+        .join(renewal_targets(codes), ["territory_id", "year_month"], "left")
     )
     aggregates = [
         *totals(budget=MONEY, premium_total=MONEY, new_policy_premium=MONEY),
@@ -120,11 +119,12 @@ def with_paces(needs: DataFrame, run: AttainmentRun, holidays: Collection[date])
     return needs.withColumn("as_of", run.as_of()).withColumns(days).withColumns(paces)
 
 
-def funnel_targets(grid: DataFrame, tables: Tables, run: AttainmentRun) -> DataFrame:
+def funnel_targets(
+    grid: DataFrame, summed: DataFrame, codes: DataFrame, run: AttainmentRun
+) -> DataFrame:
     """Each broker's figures per target sector, with all nine target columns."""
-    levels = materialize(level_figures(grid, tables, run), "levels")
-    holidays = holiday_dates(tables["code_lists"])
-    return with_paces(with_needs(broker_rates(levels)), run, holidays)
+    levels = materialize(level_figures(grid, summed, codes), "levels")
+    return with_paces(with_needs(broker_rates(levels)), run, holiday_dates(codes))
 
 
 def pace_by_advisor(targets: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -91,6 +91,19 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def written_frames() -> Iterator[list[DataFrame]]:
+    """Collects every frame that is written as Parquet inside the block."""
+    frames, write_parquet = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *arguments: object) -> None:
+        frames.append(writer._df)
+        write_parquet(writer, *arguments)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield frames
+
+
 def sql_rows(folder: str, sql: str) -> list[tuple]:
     with duckdb_over(folder) as database:
         return database.sql(sql).fetchall()

@@ -12,11 +12,11 @@ from brokerpulse.operators.joins import stack
 from brokerpulse.plans.attainment import queries
 from brokerpulse.plans.attainment.grid import attainment_base
 from brokerpulse.plans.attainment.mart import MART_COLUMNS
-from brokerpulse.plans.attainment.measures import PAST_PREMIUM, by_period
+from brokerpulse.plans.attainment.measures import PAST_PREMIUM, by_period, key_sums
 from brokerpulse.plans.attainment.run import AttainmentRun
 from brokerpulse.plans.attainment.targets import NEEDS, PACES, RATES
 from brokerpulse.sources.inputs import InputFolder
-from tests.support import plan_of, rows_of, settings, sql_rows, write_inputs
+from tests.support import plan_of, rows_of, settings, sql_rows, write_inputs, written_frames
 
 # 15 of the month's 21 business days have elapsed, as the 22nd is a holiday.
 AS_OF = date(2000, 6, 21)
@@ -150,13 +150,19 @@ def test_only_the_months_and_columns_in_use_are_scanned(spark, small, tmp_path):
     pq.write_to_dataset(renewals, tmp_path / "renewal_monthly.parquet", ["ref_month"])
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         partitioned = plan_of(queries.renewals_by_period(spark, str(tmp_path)))
-        key_scans = plan_of(queries.missing_keys(spark, small))
+        with written_frames() as written:
+            missing = queries.missing_keys(spark, small)
+        key_scans = "".join(map(plan_of, [*written, missing]))
     assert re.search(r"PartitionFilters: \[ref_month#\d+ IN \(2025-05-01,2025-06-01\)", partitioned)
     assert "decimal" not in key_scans
 
 
+def repaired_grid(tables, run):
+    return attainment_base(key_sums(tables, run, []), tables, run)
+
+
 @pytest.mark.parametrize(
-    "stage", [attainment_base, partial(by_period, layout=PAST_PREMIUM)], ids=["grid", "periods"]
+    "stage", [repaired_grid, partial(by_period, layout=PAST_PREMIUM)], ids=["grid", "periods"]
 )
 def test_months_computed_together_equal_their_own_runs(spark, rough, stage):
     tables, days = InputFolder(spark, rough), (date(2025, 1, 10), date(2024, 11, 30))
