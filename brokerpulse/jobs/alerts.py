@@ -74,24 +74,12 @@ class AlertPublisher:
             )
         )
 
-    def publish_without_variables(self, run_time: datetime) -> None:
-        """Store only the pending publications, reading neither the quotes nor the hierarchy.
-
-        For alerts whose templates have no variables, and for trying out a schedule. The users count
-        as served afterwards, so ``publish`` will not add their variables later.
-        """
-        self.outbox.append(self._pending(run_time))
-
-    def due(self, first: date, last: date) -> DataFrame:
-        """The days in the range on which these alerts are due."""
-        return schedule.due_alerts(self._rules, self._holidays, first, last)
-
     @cached_property
     def _holidays(self) -> list[date]:
         return holiday_dates(self._tables["code_lists"])
 
     def _pending(self, run_time: datetime) -> DataFrame:
-        due = self.due(run_time.date(), run_time.date())
+        due = schedule.due_alerts(self._rules, self._holidays, run_time.date(), run_time.date())
         users = self._tables["staff_users"]
         return schedule.pending_publications(due, users, self.outbox.read(), run_time)
 

@@ -11,11 +11,13 @@ from brokerpulse.jobs import nightly, proposals, restatements
 from brokerpulse.jobs.alerts import AlertPublisher, open_outbox
 from brokerpulse.jobs.attainment import backfill_attainment
 from brokerpulse.jobs.portfolio import load_scorecard, load_scorecard_history
-from brokerpulse.operators.bounded import distinct_values
+from brokerpulse.plans.alerts import schedule
+from brokerpulse.plans.alerts.messages import INACTIVITY_ALERT
 from brokerpulse.plans.attainment.mart import control_totals
 from brokerpulse.plans.estimates.volumes import rolling_proposals
 from brokerpulse.plans.hierarchy.history import branch_moves
 from brokerpulse.plans.proposals.status import month_end_snapshot
+from brokerpulse.sources.codes import holiday_dates
 from brokerpulse.sources.inputs import InputFolder, open_inputs, read_table
 from brokerpulse.sources.scratch import scratch_folder
 from brokerpulse.sources.tables import StoredTable
@@ -91,21 +93,28 @@ def inactivity_alerts(spark: SparkSession, folder: str, run_time: datetime = RUN
 def outbox_after_run(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The whole outbox after the inactivity alert has added the users it had not yet served."""
     publisher = AlertPublisher(spark, *_trial(spark, folder))
-    publisher.publish_without_variables(run_time)
+    publisher.publish(run_time)
     return publisher.outbox.read()
 
 
 def alert_daily_runs(
     spark: SparkSession, folder: str, run_time: datetime = RUN_TIME, starts_per_day: int = 2
 ) -> DataFrame:
-    """What the inactivity alert adds to one outbox when started twice a day until month end."""
-    publisher = AlertPublisher(spark, *_trial(spark, folder))
-    before = publisher.outbox.read()
-    due = publisher.due(run_time.date(), month_end(run_time.date()))
-    for day in sorted(distinct_values(due, "run_date")):
+    """Whom the inactivity alert serves if it is started twice on every day until month end.
+
+    This tries out the schedule on an outbox of its own, which nothing is sent from.
+    """
+    tables, output = _trial(spark, folder)
+    outbox = open_outbox(spark, tables, output)
+    before, holidays = outbox.read(), holiday_dates(tables["code_lists"])
+    rules = tables["alert_rules"].where(F.col("alert_id") == INACTIVITY_ALERT)
+    users = tables["staff_users"]
+    for day in range(run_time.day, month_end(run_time.date()).day + 1):
+        moment = run_time.replace(day=day)
         for _ in range(starts_per_day):
-            publisher.publish_without_variables(datetime.combine(day, run_time.time()))
-    added = publisher.outbox.read().join(before, "publication_id", "left_anti")
+            due = schedule.due_alerts(rules, holidays, moment.date(), moment.date())
+            outbox.append(schedule.pending_publications(due, users, outbox.read(), moment))
+    added = outbox.read().join(before, "publication_id", "left_anti")
     return added.selectExpr(
         "date(created_at) AS run_date", "user_id", "publication_id", "created_at", "due_at"
     )

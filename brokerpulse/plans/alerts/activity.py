@@ -53,6 +53,12 @@ def quote_history(quotes: DataFrame, eligible: DataFrame, data_date: date) -> Da
     )
 
 
+def stored_month(quotes: DataFrame, eligible: DataFrame, data_date: date) -> DataFrame:
+    """This month's part of the ``quote_history``, stored for the several steps that read it."""
+    issued = quotes.where(_issued_in(data_date))
+    return materialize(quote_history(issued, eligible, data_date), "month")
+
+
 def inactive_roots(history: DataFrame, data_date: date, include_absent: bool = False) -> DataFrame:
     """The roots, per advisor, whose quotes this month add up to exactly 0.
 
@@ -133,16 +139,24 @@ def like_for_like_average(history: DataFrame, observed: DataFrame) -> DataFrame:
 
 
 def inactive_summary(
-    history: DataFrame, data_date: date, include_absent: bool = False
+    quotes: DataFrame,
+    eligible: DataFrame,
+    this_month: DataFrame,
+    data_date: date,
+    include_absent: bool = False,
 ) -> DataFrame:
     """Each inactive root with its usual level, its peak and last month's quotes.
 
-    A root that is inactive under several advisors goes to the one with the highest id. This month's
-    rows tell which roots are inactive, and the rest of the year is then summed for those alone.
+    A root that is inactive under several advisors goes to the one with the highest id. The
+    ``stored_month`` tells which roots are inactive, and the year's raw rows are cut down to those
+    before they are summed. Only ``include_absent`` needs the year of all roots.
     """
-    inactive = materialize(inactive_roots(history, data_date, include_absent), "inactive")
-    their_history = materialize(with_keys(history, inactive, ["root_id"]), "history")
-    averages = like_for_like_average(their_history, observed_weekdays(history, data_date))
+    judged = quote_history(quotes, eligible, data_date) if include_absent else this_month
+    inactive = materialize(inactive_roots(judged, data_date, include_absent), "inactive")
+    nameless = quotes.withColumn("broker_name", F.lit(None).cast("string"))
+    their_quotes = with_keys(nameless, inactive, ["root_id"])
+    their_history = materialize(quote_history(their_quotes, eligible, data_date), "history")
+    averages = like_for_like_average(their_history, observed_weekdays(this_month, data_date))
     daily_avg, peak_quotes, prev_quotes = totals(
         daily_avg=COUNT, peak_quotes=COUNT, prev_quotes=COUNT
     )

@@ -14,6 +14,7 @@ from brokerpulse.operators.joins import look_up
 from brokerpulse.operators.ranking import top_k_per_group
 from brokerpulse.plans.alerts import activity
 from brokerpulse.sources.inputs import Tables
+from brokerpulse.sources.scratch import materialize
 
 # Alert ids as the rule table knows them, by what their messages carry.
 INACTIVITY_ALERT = 19
@@ -84,9 +85,11 @@ def alert_digest(
 def advisor_briefings(tables: Tables, data_date: date, include_absent: bool = False) -> DataFrame:
     """Each advisor's digest and coverage."""
     eligible = activity.eligible_brokers(tables["broker_hierarchy"], tables["staff_users"])
-    history = activity.quote_history(tables["quote_daily"], eligible, data_date)
-    digests = alert_digest(activity.inactive_summary(history, data_date, include_absent), data_date)
-    coverage = activity.advisor_coverage(history, eligible, data_date)
+    eligible, quotes = materialize(eligible, "eligible"), tables["quote_daily"]
+    this_month = activity.stored_month(quotes, eligible, data_date)
+    summary = activity.inactive_summary(quotes, eligible, this_month, data_date, include_absent)
+    digests = alert_digest(summary, data_date)
+    coverage = activity.advisor_coverage(this_month, eligible, data_date)
     return digests.join(coverage, "advisor_id", "full")
 
 

@@ -103,7 +103,9 @@ def inactive_root_summary(
     spark: SparkSession, folder: str, data_date: date = DATA_DATE
 ) -> DataFrame:
     """Each inactive broker group with its usual level, its peak and last month's quotes."""
-    return activity.inactive_summary(quote_history(spark, folder, data_date), data_date)
+    quotes, eligible = read_table(spark, folder, "quote_daily"), eligible_brokers(spark, folder)
+    this_month = activity.stored_month(quotes, eligible, data_date)
+    return activity.inactive_summary(quotes, eligible, this_month, data_date)
 
 
 def alert_digest(spark: SparkSession, folder: str, data_date: date = DATA_DATE) -> DataFrame:

@@ -125,6 +125,9 @@ def test_each_run_sees_what_earlier_runs_stored(spark, tmp_path, output, deadlin
     inputs = network(tmp_path / "inputs", deadlines=(deadline, deadline))
     for day in (26, 26, 27, 28):
         alerts = publisher(spark, inputs, output)
-        alerts.publish_without_variables(WEDNESDAY.replace(day=day))
+        alerts.publish(WEDNESDAY.replace(day=day))
     created = rows_of(alerts.outbox.read().where("user_id = 1"), "created_at")
     assert [moment.day for (moment,) in created] == days_published
+    variables = alerts.variables.read().groupBy("publication_id").count()
+    published = rows_of(alerts.outbox.read(), "publication_id")
+    assert rows_of(variables) == [(publication, 7) for (publication,) in published]
