@@ -20,6 +20,7 @@ from brokerpulse.session import build_session
 from brokerpulse.sources.delimited import write_delimited
 from brokerpulse.sources.inputs import DATABASE_PREFIX, InputFolder, Tables, open_inputs
 from brokerpulse.sources.tables import StoredTable
+from brokerpulse.sources.views import DATABASE_SETTING
 from brokerpulse.streaming import premium, proposals, quotes
 
 FEEDS = {
@@ -47,7 +48,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in sorted(named_queries().items()):
             print(f"{name:33}{query.__doc__.splitlines()[0]}")
     else:
-        arguments.run(build_session(), arguments)
+        publishing = {DATABASE_SETTING: arguments.views_in} if arguments.views_in else {}
+        arguments.run(build_session(publishing), arguments)
 
 
 def _nightly(spark: SparkSession, arguments: Arguments) -> None:
@@ -139,6 +141,11 @@ def _ends(spark: SparkSession, arguments: Arguments) -> tuple[Tables, str]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="brokerpulse", description=__doc__)
+    parser.add_argument(
+        "--views-in",
+        metavar="DATABASE",
+        help="after each load, point a view in this catalog database at the table's current rows",
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("list", help="list the named queries")
 

@@ -8,22 +8,22 @@ from brokerpulse.defaults import AS_OF
 from brokerpulse.plans.proposals import lifecycle, status
 from brokerpulse.sources.codes import holiday_dates
 from brokerpulse.sources.inputs import read_table, read_tables
+from brokerpulse.sources.scratch import materialize
 
 
 def snapshot_proposals(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The distinct motor proposals of the month-end snapshot."""
-    return status.extract_proposals(*_motor_snapshot(spark, folder, as_of))
+    return status.proposals_in(_motor_snapshot(spark, folder, as_of))
 
 
 def snapshot_rejections(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The distinct motor rejections of the month-end snapshot."""
-    return status.extract_rejections(*_motor_snapshot(spark, folder, as_of))
+    return status.rejections_in(_motor_snapshot(spark, folder, as_of))
 
 
 def merged_rejections(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The snapshot's proposals and rejections merged, with what the merge did to each row."""
-    proposals = snapshot_proposals(spark, folder, as_of)
-    return status.merge_rejections(proposals, snapshot_rejections(spark, folder, as_of))
+    return status.merge_rejections(materialize(_motor_snapshot(spark, folder, as_of), "documents"))
 
 
 def status_before_merge(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -57,6 +57,7 @@ def _documents(spark: SparkSession, folder: str) -> list[DataFrame]:
     return read_tables(spark, folder, "proposal_fact", "code_lists")
 
 
-def _motor_snapshot(spark: SparkSession, folder: str, as_of: date) -> tuple[DataFrame, DataFrame]:
+def _motor_snapshot(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
     documents, codes = _documents(spark, folder)
-    return status.of_business(status.month_end_snapshot(documents, as_of)), codes
+    snapshot = status.of_business(status.month_end_snapshot(documents, as_of))
+    return status.tag_documents(snapshot, codes)

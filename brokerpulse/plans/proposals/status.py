@@ -20,6 +20,7 @@ from brokerpulse.plans.proposals.vocabulary import (
 )
 from brokerpulse.sources.codes import entries
 from brokerpulse.sources.schemas import typed
+from brokerpulse.sources.scratch import materialize
 
 # The source system and business line that the status job covers.
 CORE_SYSTEM = "CORE"
@@ -39,11 +40,11 @@ DOCUMENT_COLUMNS = {**STATUS_COLUMNS, "business_line": "string", "issued_at": "t
 
 def proposal_status(documents: DataFrame, codes: DataFrame) -> DataFrame:
     """Every proposal, and every rejection without one, under the status that reports print."""
-    return final_status(extract_proposals(documents, codes), extract_rejections(documents, codes))
+    return final_status(materialize(tag_documents(documents, codes), "documents"))
 
 
-def final_status(proposals: DataFrame, rejections: DataFrame) -> DataFrame:
-    return normalize_status(merge_rejections(proposals, rejections)).select(*STATUS_COLUMNS)
+def final_status(tagged: DataFrame) -> DataFrame:
+    return normalize_status(merge_rejections(tagged)).select(*STATUS_COLUMNS)
 
 
 def month_end_snapshot(documents: DataFrame, as_of: date) -> DataFrame:
@@ -56,21 +57,41 @@ def of_business(
     return documents.where((fold("source_system") == system) & (fold("business_line") == line))
 
 
-def extract_proposals(documents: DataFrame, codes: DataFrame) -> DataFrame:
-    """The distinct proposal documents, each with the name of its state as ``status``."""
-    proposal_codes = parameter_codes(codes, PROPOSAL_DOCUMENT, "document_key")
-    return _described(documents.join(proposal_codes, "document_key", "left_semi"), codes).distinct()
+def tag_documents(documents: DataFrame, codes: DataFrame) -> DataFrame:
+    """From one scan, the distinct proposals and rejections, told apart by ``is_proposal``.
+
+    A proposal has the name of its state as ``status``. A rejection is a document of any kind whose
+    state the parameter list calls one, so a document can give a row of each.
+    """
+
+    def flag(name: str, key: str, column: str) -> DataFrame:
+        return parameter_codes(codes, name, key).withColumn(column, F.lit(True))
+
+    flagged = (
+        documents.join(flag(PROPOSAL_DOCUMENT, "document_key", "proposes"), "document_key", "left")
+        .join(flag(REJECTION, "state_key", "rejects"), "state_key", "left")
+        .selectExpr("*", "explode(array(proposes, NOT rejects)) AS is_proposal")
+        .where("is_proposal IS NOT NULL")
+    )
+    status = F.when(F.col("is_proposal"), F.col("status")).otherwise(REJECTION)
+    described = _described(flagged, codes).withColumn("status", status)
+    return described.select(*DOCUMENT_COLUMNS, "is_proposal").distinct()
 
 
-def extract_rejections(documents: DataFrame, codes: DataFrame) -> DataFrame:
-    """The distinct documents, of any kind, whose state the parameter list calls a rejection."""
-    rejection_codes = parameter_codes(codes, REJECTION, "state_key")
-    rejections = _described(documents.join(rejection_codes, "state_key", "left_semi"), codes)
-    return rejections.withColumn("status", F.lit(REJECTION)).distinct()
+def proposals_in(tagged: DataFrame) -> DataFrame:
+    return tagged.where("is_proposal").drop("is_proposal")
 
 
-def merge_rejections(proposals: DataFrame, rejections: DataFrame) -> DataFrame:
-    """Reject proposals that have a rejection of the same day, unless open or of unknown status."""
+def rejections_in(tagged: DataFrame) -> DataFrame:
+    return tagged.where("NOT is_proposal").drop("is_proposal")
+
+
+def merge_rejections(tagged: DataFrame) -> DataFrame:
+    """Reject proposals that have a rejection of the same day, unless open or of unknown status.
+
+    The tagged documents are read several times, so they should be stored.
+    """
+    proposals, rejections = proposals_in(tagged), rejections_in(tagged)
     decided = ~F.col("status").isin(*OPEN_STATES)
     return merge_upsert(proposals, rejections, MATCH_KEY, ["status"], guard=decided)
 
@@ -87,7 +108,7 @@ def merge_audit(documents: DataFrame, codes: DataFrame) -> DataFrame:
     would refuse.
     """
     sliced = documents.where(all_present(SLICE))
-    merged = merge_rejections(extract_proposals(sliced, codes), extract_rejections(sliced, codes))
+    merged = merge_rejections(materialize(tag_documents(sliced, codes), "documents"))
     action = F.col("action")
     actions = (UNTOUCHED, PROTECTED, UPDATED, INSERTED)
     return merged.groupBy(*SLICE).agg(
@@ -110,5 +131,4 @@ def _described(documents: DataFrame, codes: DataFrame) -> DataFrame:
                 "proposal_date": F.col("issued_at").cast("date"),
             }
         )
-        .selectExpr(*DOCUMENT_COLUMNS)
     )

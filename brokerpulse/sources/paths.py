@@ -30,8 +30,12 @@ class SharedPath:
     def _files(self):
         return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same to any Spark application."""
+        return self._files.makeQualified(self._path).toString()
+
     def uri(self) -> str:
-        """The absolute address with its scheme, as libraries other than Spark need it."""
+        """The ``qualified`` path with percent escapes, as libraries other than Spark need it."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
     def exists(self) -> bool:
@@ -55,7 +59,11 @@ class SharedPath:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Create this file so that it appears whole or not at all. Never replaces a file."""
+        """Create this file so that it appears whole or not at all. If it exists, this raises.
+
+        Of two writers at the same moment, one is sure to fail only where a rename is atomic and
+        refuses to overwrite, as on HDFS. On a local disk or an object store both may succeed.
+        """
         folder, _, name = self._location.rpartition("/")
         draft = SharedPath(self._spark, f"{folder}/.{name}.{uuid4().hex}")
         stream = self._files.create(draft._path, False)

@@ -14,8 +14,8 @@ commit files must stay.
 import json
 import logging
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from uuid import uuid4
@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerpulse.operators.bounded import distinct_values
+from brokerpulse.operators.joins import join_null_safe, stack
+from brokerpulse.sources import views
 from brokerpulse.sources.inputs import SchemaMismatch
 from brokerpulse.sources.paths import SharedPath
 from brokerpulse.sources.schemas import Columns, casts, ddl
@@ -31,10 +33,12 @@ from brokerpulse.sources.schemas import Columns, casts, ddl
 Marks = Mapping[str, int | str]
 LoadsByPartition = dict[str, list[str]]
 
-# Appends, and loads into this few partitions, give files of a good size without another shuffle.
-_FEW_PARTITIONS = 8
+# Compaction merges this many loads of one generation into a load of the next.
+LOADS_PER_MERGE = 8
 
 _COMMITS = "commits"
+_MERGED = "-merged"
+_LOAD_NO = "int(regexp_extract(load, '^v([0-9]+)'))"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _AUDIT_SCHEMA = (
     "version int, audit array<struct<part: string, rows_deleted: bigint, rows_inserted: bigint>>"
@@ -49,23 +53,31 @@ class TableSpec:
 
     ``partition_by`` is a SQL expression of type date or integer: a column's name, or something
     derived from the columns. An ``audited`` table records the rows each load deletes and inserts.
+    A table with a ``key`` takes upserts, which replace the rows of a key within a partition.
     """
 
     name: str
     columns: Columns
     partition_by: str
     audited: bool = False
+    key: Sequence[str] = ()
 
     @property
     def partition_column(self) -> str:
         return self.partition_by if self.partition_by in self.columns else "part"
 
+    @property
+    def file_columns(self) -> Columns:
+        """In the files of a table with a key, a row may instead say that its key was removed."""
+        return {**self.columns, "_removed": "boolean"} if self.key else self.columns
+
 
 class StoredTable:
     """An output table in ``folder``. If it is absent it reads as empty, and a load creates it.
 
     A handle sees the table as it was when opened, plus its own loads. A table takes one writer at
     a time: a load through a handle that another writer has overtaken raises ``FileExistsError``.
+    That guards against mistakes but is no lock; see ``SharedPath.create_text``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
@@ -75,7 +87,7 @@ class StoredTable:
         self._output_folder = folder
         self._data = self.location / "data"
         self._state = _last_commit(self.location) or self._new_state(0, {}, {}, [])
-        if self._state["spec"] != asdict(spec):
+        if json.dumps(asdict(TableSpec(**self._state["spec"]))) != json.dumps(asdict(spec)):
             raise SchemaMismatch(f"{self.location} was created with another layout")
 
     @classmethod
@@ -96,11 +108,16 @@ class StoredTable:
         """Progress notes that were committed together with loads, such as the last batch taken."""
         return self._state["marks"]
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The rows as they stand now, optionally of some partitions. Later loads don't show."""
+    def read(self, partitions: Iterable | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The rows as they stand now; later loads don't show.
+
+        Optionally only those in some ``partitions``, and those that equal a row of ``keys`` in all
+        of its columns. If the table has a key, these columns must be part of it.
+        """
         stored = self._state["partitions"]
         names = stored.keys() if partitions is None else stored.keys() & _names(partitions)
-        return self._scan({name: stored[name] for name in names}).selectExpr(*self.spec.columns)
+        rows = self._latest({name: stored[name] for name in names}, keys)
+        return (rows.where("NOT _removed") if self.spec.key else rows).selectExpr(*self.spec.columns)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         self._load(rows, set(), marks, keep_stored=True)
@@ -121,6 +138,62 @@ class StoredTable:
         touched = self.partitions_of(changes) if self._state["partitions"] else []
         self.replace(combine(self.read(touched), changes), touched, marks)
 
+    def upsert(
+        self, rows: DataFrame, removed: DataFrame | None = None, marks: Marks | None = None
+    ) -> None:
+        """Replace the rows of each key in ``rows``, and drop those of the other ``removed`` rows.
+
+        Only the given rows are written. Readers take each key from the last load that has it.
+        """
+        if not self.spec.key:
+            raise ValueError(f"{self.spec.name} has no key")
+        changes = rows.withColumn("_removed", F.lit(False))
+        if removed is not None and self._state["partitions"]:
+            changes = stack(changes, removed.withColumn("_removed", F.lit(True)))
+        self.append(changes, marks)
+
+    def compact(self, loads_per_merge: int = LOADS_PER_MERGE) -> None:
+        """Where a partition has many loads of one generation, merge them. No row changes.
+
+        A row is so rewritten, and a partition split, only logarithmically often in the loads taken.
+        """
+        due = defaultdict(dict)
+        for name, loads in self._state["partitions"].items():
+            generation = loads[-1].count(_MERGED)
+            youngest = [load for load in loads if load.count(_MERGED) == generation]
+            if len(youngest) >= loads_per_merge:
+                due[generation][name] = youngest
+        if not due:
+            return
+        partitions = dict(self._state["partitions"])
+        for generation, merged in due.items():
+            written = self._write(self._latest(merged), generation + 1)
+            for name, loads in merged.items():
+                partitions[name] = partitions[name][: -len(loads)] + written[name]
+        self._commit(partitions, self.marks, [])
+        self.compact(loads_per_merge)
+
+    def publish(self, database: str) -> None:
+        """Point the view of this table's name in a catalog ``database`` at the current rows.
+
+        The view picks them from ``<name>_files``, an external table over the data folders. Replacing
+        the view is one step, so readers see a load wholly or not at all.
+        """
+        view, layout = f"{database}.{self.spec.name}", ("load", self.spec.partition_column)
+        folders = {
+            (load, None if name == _NULL_PARTITION else name): self._folder(load, name)
+            for name, loads in self._state["partitions"].items()
+            for load in loads
+        }
+        files = f"{view}_files"
+        views.register_folders(self._spark, files, self._scanned_columns, layout, self._data, folders)
+        source = f"{files} WHERE {views.in_partitions(layout, list(folders))}"
+        if self.spec.key:
+            age = f"rank() OVER (PARTITION BY {', '.join(self._identity)} ORDER BY {_LOAD_NO} DESC)"
+            source = f"(SELECT *, {age} AS _age FROM {source}) WHERE _age = 1 AND NOT _removed"
+        columns = ", ".join(self.spec.columns)
+        self._spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {source}")
+
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions of this table that ``rows`` fall in."""
         return distinct_values(rows, F.expr(self.spec.partition_by))
@@ -157,30 +230,34 @@ class StoredTable:
         self, rows: DataFrame, emptied: set[str], marks: Marks | None, keep_stored: bool
     ) -> None:
         stored = self._state["partitions"]
-        few_partitions = keep_stored or 0 < len(emptied) <= _FEW_PARTITIONS
-        added = self._write(rows, regroup=not few_partitions)
+        added = self._write(rows)
         replaced = emptied if keep_stored else emptied | added.keys()
         dropped = {name: stored[name] for name in replaced & stored.keys()}
         partitions = {name: loads for name, loads in stored.items() if name not in dropped}
         for name, loads in added.items():
             partitions[name] = partitions.get(name, []) + loads
         audit = self._count(dropped, added, replaced | added.keys()) if self.spec.audited else []
-        state = self._new_state(self.version + 1, partitions, self.marks | dict(marks or {}), audit)
+        self._commit(partitions, self.marks | dict(marks or {}), audit)
+
+    def _commit(self, partitions: LoadsByPartition, marks: Marks, audit: list[dict]) -> None:
+        state = self._new_state(self.version + 1, partitions, marks, audit)
         _commit_file(self.location, state["version"]).create_text(json.dumps(state))
         self._state = state
+        if database := self._spark.conf.get(views.DATABASE_SETTING, None):
+            self.publish(database)
 
-    def _write(self, rows: DataFrame, regroup: bool) -> LoadsByPartition:
-        """Write a new load folder. Without ``regroup``, each task writes a file per partition."""
+    def _write(self, rows: DataFrame, generation: int = 0) -> LoadsByPartition:
+        """Write a new load folder."""
         column = self.spec.partition_column
         values = casts(self.spec.columns)
+        if self.spec.key:
+            values.append("_removed" if "_removed" in rows.columns else "false AS _removed")
         if column not in self.spec.columns:
             values.append(f"{self.spec.partition_by} AS {column}")
-        load = f"v{self.version + 1}-{uuid4().hex}"
+        load = f"v{self.version + 1}-{uuid4().hex}{_MERGED * generation}"
         folder = self._data / f"load={load}"
-        typed = rows.selectExpr(*values)
-        if regroup:
-            # Unlike repartitioning, rebalancing spreads a large partition over many tasks.
-            typed = typed.hint("rebalance", column)
+        # Unlike repartitioning, rebalancing spreads a large partition over many tasks.
+        typed = rows.selectExpr(*values).hint("rebalance", column)
         typed.write.partitionBy(column).parquet(str(folder))
         return {name: [load] for name in self._written(folder)}
 
@@ -212,8 +289,32 @@ class StoredTable:
             "audit": audit,
         }
 
+    @property
+    def _identity(self) -> list[str]:
+        return list(dict.fromkeys([self.spec.partition_column, *self.spec.key]))
+
+    @property
+    def _scanned_columns(self) -> Columns:
+        return {self.spec.partition_column: "string", **self.spec.file_columns, "load": "string"}
+
+    def _latest(self, loads: LoadsByPartition, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of these loads that no later one of them has replaced by key."""
+
+        def scan(some: LoadsByPartition) -> DataFrame:
+            rows = self._scan(some)
+            if keys is None:
+                return rows
+            return join_null_safe(rows, keys.distinct(), keys.columns, "left_semi")
+
+        later = {name: names[1:] for name, names in loads.items()}
+        if not self.spec.key or not any(later.values()):
+            return scan(loads)
+        newest = scan(later).groupBy(*self._identity).agg(F.expr(f"max({_LOAD_NO}) AS _newest"))
+        judged = join_null_safe(scan(loads), newest, self._identity)
+        return judged.where(f"_newest IS NULL OR _newest = {_LOAD_NO}")
+
     def _scan(self, loads: LoadsByPartition) -> DataFrame:
-        columns = {self.spec.partition_column: "string", **self.spec.columns, "load": "string"}
+        columns = self._scanned_columns
         if folders := self._folders(loads):
             reader = self._spark.read.schema(ddl(columns)).option("basePath", str(self._data))
             return reader.parquet(*folders)

@@ -1,4 +1,8 @@
-"""Taking a stream into stored tables exactly once."""
+"""Taking a stream into stored tables exactly once.
+
+A batch recomputes and writes only the keys that it has rows for. The small loads that this leaves
+are compacted every few batches.
+"""
 
 import json
 from collections.abc import Callable, Sequence
@@ -60,6 +64,7 @@ class Feed:
                     raise RuntimeError(f"{table.location} was filled from another checkpoint")
                 if table.marks.get(_LAST_BATCH, -1) < batch_id:
                     load(table, rows, {_STREAM: stream_id, _LAST_BATCH: batch_id})
+                    table.compact()
         finally:
             rows.unpersist()
 
@@ -68,16 +73,12 @@ def merging(summarise: Callable[[DataFrame], DataFrame]) -> Load:
     """A load that upserts by summarising the new rows together with the stored ones they meet."""
 
     def load(table: StoredTable, rows: DataFrame, marks: Marks) -> None:
-        table.merge(rows, lambda stored, new: summarise(stored.unionByName(new)), marks)
+        table.upsert(summarise(stored_for(table, rows).unionByName(rows)), marks=marks)
 
     return load
 
 
-def deriving(source: TableSpec, derive: Callable[[DataFrame], DataFrame]) -> Load:
-    """A load that recomputes the touched partitions from an earlier table of the same feed."""
-
-    def load(table: StoredTable, rows: DataFrame, marks: Marks) -> None:
-        touched = table.partitions_of(rows)
-        table.replace(derive(table.sibling(source).read(touched)), touched, marks)
-
-    return load
+def stored_for(table: StoredTable, rows: DataFrame) -> DataFrame:
+    """The stored rows that share their key with one of ``rows``."""
+    touched = table.partitions_of(rows) if table.version else []
+    return table.read(touched, rows.select(*table.spec.key))

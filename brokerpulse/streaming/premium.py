@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerpulse.functions.numbers import MONEY, or_zero, totals
-from brokerpulse.operators.joins import stack
+from brokerpulse.operators.joins import stack, with_keys
 from brokerpulse.plans.network import motor_budget, motor_only
 from brokerpulse.plans.portfolio.scorecard import ON_TARGET_PCT, attainment_pct
 from brokerpulse.sources.inputs import InputFolder
@@ -23,6 +23,7 @@ BROKER_ATTAINMENT = TableSpec(
         "below_target": "int",
     },
     "ref_month",
+    key=tuple(_KEY),
 )
 
 
@@ -33,18 +34,19 @@ def budget_attainment(inputs: InputFolder) -> Feed:
     """
 
     def upsert(table: StoredTable, sold: DataFrame, marks: Marks) -> None:
-        months = table.partitions_of(sold)
+        months, keys = table.partitions_of(sold), sold.select(*_KEY)
         planned = motor_budget(inputs["broker_budget"]).where(F.col("ref_month").isin(months))
+        budgets = with_keys(planned, keys, list(_KEY)).groupBy(*_KEY).agg(*totals(budget=MONEY))
         attainment = attainment_pct("premium_total", "budget")
         rows = (
-            stack(table.read(months), sold)
+            stack(table.read(months, keys), sold)
             .groupBy(*_KEY)
             .agg(*totals(premium_total=MONEY))
-            .join(planned.groupBy(*_KEY).agg(*totals(budget=MONEY)), list(_KEY), "left")
+            .join(budgets, list(_KEY), "left")
             .withColumns({"budget": or_zero("budget"), "attainment_pct": attainment})
             .withColumn("below_target", F.expr(f"int(attainment_pct < {ON_TARGET_PCT})"))
         )
-        table.replace(rows, months, marks)
+        table.upsert(rows, marks=marks)
 
     motor = motor_only(inputs.stream("premium_monthly")).where("broker_id IS NOT NULL")
     return Feed(motor.select(*_KEY, "premium_total"), [(BROKER_ATTAINMENT, upsert)])

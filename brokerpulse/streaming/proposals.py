@@ -18,7 +18,7 @@ from brokerpulse.plans.proposals.vocabulary import (
 from brokerpulse.sources.inputs import InputFolder
 from brokerpulse.sources.schemas import typed
 from brokerpulse.sources.tables import Marks, StoredTable, TableSpec
-from brokerpulse.streaming.feed import Feed, Load, deriving
+from brokerpulse.streaming.feed import Feed, Load
 
 # A quote converts if a proposal follows it within this time.
 CONVERSION_WINDOW = timedelta(days=30)
@@ -26,7 +26,12 @@ CONVERSION_WINDOW = timedelta(days=30)
 STATUS_DOCUMENTS = TableSpec(
     "status_documents", {**status.DOCUMENT_COLUMNS, "is_proposal": "boolean"}, "snapshot_key"
 )
-LIVE_STATUS = TableSpec("live_proposal_status", status.STATUS_COLUMNS, "snapshot_key")
+LIVE_STATUS = TableSpec(
+    "live_proposal_status",
+    status.STATUS_COLUMNS,
+    "snapshot_key",
+    key=("snapshot_key", "proposal_no", "quote_no"),
+)
 QUOTE_EVENTS = TableSpec(
     "quote_events",
     {"quote_no": "bigint", "issued_at": "timestamp_ntz", "is_proposal": "boolean"},
@@ -40,6 +45,7 @@ QUOTE_CONVERSIONS = TableSpec(
         "converted": "boolean",
     },
     "trunc(quoted_at, 'month')",
+    key=("quote_no", "quoted_at"),
 )
 
 
@@ -51,17 +57,16 @@ def live_status(inputs: InputFolder) -> Feed:
     """
     documents, codes = inputs.stream("proposal_fact"), inputs["code_lists"]
 
-    def extract(batch: DataFrame) -> DataFrame:
-        proposals = status.extract_proposals(batch, codes)
-        return _labelled(proposals, others=status.extract_rejections(batch, codes))
-
-    def merge(known: DataFrame) -> DataFrame:
-        return status.final_status(known.where("is_proposal"), known.where("NOT is_proposal"))
+    def merge(table: StoredTable, arrived: DataFrame, marks: Marks) -> None:
+        touched, numbers = table.partitions_of(arrived), arrived.select(*LIVE_STATUS.key)
+        known = table.sibling(STATUS_DOCUMENTS).read(touched, numbers).persist()
+        try:
+            table.upsert(status.final_status(known), marks=marks)
+        finally:
+            known.unpersist()
 
-    loads = [
-        (STATUS_DOCUMENTS, _appending_unseen(extract)),
-        (LIVE_STATUS, deriving(STATUS_DOCUMENTS, merge)),
-    ]
+    remember = _appending_unseen(lambda batch: status.tag_documents(batch, codes))
+    loads = [(STATUS_DOCUMENTS, remember), (LIVE_STATUS, merge)]
     return Feed(status.of_business(documents), loads)
 
 
@@ -81,9 +86,10 @@ def quote_conversions(inputs: InputFolder) -> Feed:
         known = table.sibling(QUOTE_EVENTS)
         months, new_months = known.partitions_from(date.min), known.partitions_of(arrived)
         quote_months = [old for old in months if any(_reaches(old, new) for new in new_months)]
-        events = known.read(m for m in months if any(_reaches(old, m) for old in quote_months))
+        in_reach = [new for new in months if any(_reaches(old, new) for old in quote_months)]
+        events = known.read(in_reach, arrived.select("quote_no"))
         affected = _conversions(events).where(F.trunc("quoted_at", "month").isin(quote_months))
-        table.replace(affected, quote_months, marks)
+        table.upsert(affected, marks=marks)
 
     both = _labelled(of_kind(PROPOSAL_DOCUMENT), others=of_kind(QUOTE_DOCUMENT))
     remember = _appending_unseen(lambda batch: batch.distinct())
@@ -113,7 +119,7 @@ def _labelled(proposals: DataFrame, others: DataFrame) -> DataFrame:
 
 def _appending_unseen(distinct_rows: Callable[[DataFrame], DataFrame]) -> Load:
     def load(table: StoredTable, batch: DataFrame, marks: Marks) -> None:
-        stored = table.read(table.partitions_of(batch))
+        stored = table.read(table.partitions_of(batch), batch.select("quote_no"))
         unseen = join_null_safe(distinct_rows(batch), stored, stored.columns, "left_anti")
         table.append(unseen, marks)
 

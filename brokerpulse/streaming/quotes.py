@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from brokerpulse.functions.dates import local_time, month_of
 from brokerpulse.functions.months import month_start
 from brokerpulse.functions.numbers import COUNT, sums, totals
-from brokerpulse.operators.joins import join_null_safe
+from brokerpulse.operators.joins import join_null_safe, look_up
 from brokerpulse.operators.timelines import number_runs
 from brokerpulse.plans.alerts.activity import eligible_brokers
 from brokerpulse.plans.network import LATE_AFTER_DAYS, folded
 from brokerpulse.sources.inputs import InputFolder
 from brokerpulse.sources.schemas import INPUTS, QUOTE, pick, typed
 from brokerpulse.sources.tables import Marks, StoredTable, TableSpec
-from brokerpulse.streaming.feed import Feed, deriving, merging
+from brokerpulse.streaming.feed import Feed, merging, stored_for
 
 # A spell of quoting ends when the next quote is more than this many days away.
 SPELL_GAP_DAYS = 14
@@ -26,17 +26,25 @@ _TOTAL_MEASURES = {"row_count": COUNT, **QUOTE}
 _ROOT_KEY = {"issue_month": "date", **typed("string", "root_id", "advisor_id")}
 _WEEK_MEASURES = typed(COUNT, "on_time_rows", "on_time_effort", "late_rows", "late_effort")
 
-QUOTE_TOTALS = TableSpec("quote_totals", {**_TOTAL_KEY, **_TOTAL_MEASURES}, "ref_month")
+QUOTE_TOTALS = TableSpec(
+    "quote_totals", {**_TOTAL_KEY, **_TOTAL_MEASURES}, "ref_month", key=tuple(_TOTAL_KEY)
+)
 WATCH_LIST = TableSpec(
-    "watch_list", {**_ROOT_KEY, "row_count": COUNT, "last_issue_date": "date"}, "issue_month"
+    "watch_list",
+    {**_ROOT_KEY, "row_count": COUNT, "last_issue_date": "date"},
+    "issue_month",
+    key=tuple(_ROOT_KEY),
+)
+ROOT_EFFORT = TableSpec(
+    "root_effort", {**WATCH_LIST.columns, "effort_total": COUNT}, "issue_month", key=WATCH_LIST.key
 )
-ROOT_EFFORT = TableSpec("root_effort", {**WATCH_LIST.columns, "effort_total": COUNT}, "issue_month")
 DISTINCT_QUOTES = TableSpec("distinct_quotes", _FEED_COLUMNS, _LOAD_MONTH)
 LATE_QUOTES = TableSpec("late_quotes", _FEED_COLUMNS, "year(loaded_at)")
 WEEKLY_QUOTES = TableSpec(
     "weekly_quotes",
     {"week_start": "date", "advisor_id": "string", **_WEEK_MEASURES},
     "trunc(week_start, 'quarter')",
+    key=("week_start", "advisor_id"),
 )
 QUOTING_SPELLS = TableSpec(
     "quoting_spells",
@@ -47,6 +55,7 @@ QUOTING_SPELLS = TableSpec(
         "dates": "array<date>",
     },
     "trunc(last_date, 'month')",
+    key=("broker_id", "last_date"),
 )
 
 
@@ -77,6 +86,10 @@ def watch_list(inputs: InputFolder) -> Feed:
         watched = summarise(batch, "broker_id").join(eligible, "broker_id", "left_semi")
         merging(summarise)(table, watched.drop("broker_id"), marks)
 
+    def relist(table: StoredTable, batch: DataFrame, marks: Marks) -> None:
+        roots = stored_for(table.sibling(ROOT_EFFORT), batch)
+        table.upsert(roots.where("effort_total = 0"), stored_for(table, batch), marks)
+
     quotes = inputs.stream(_SOURCE).where("issue_date IS NOT NULL")
     dated = quotes.select(
         *("broker_id", "root_id", "advisor_id", "effort_total"),
@@ -84,8 +97,7 @@ def watch_list(inputs: InputFolder) -> Feed:
         F.col("issue_date").alias("last_issue_date"),
         F.lit(1).alias("row_count"),
     )
-    idle = deriving(ROOT_EFFORT, lambda roots: roots.where("effort_total = 0"))
-    return Feed(dated, [(ROOT_EFFORT, add_eligible), (WATCH_LIST, idle)])
+    return Feed(dated, [(ROOT_EFFORT, add_eligible), (WATCH_LIST, relist)])
 
 
 def distinct_quotes(inputs: InputFolder) -> Feed:
@@ -134,8 +146,8 @@ def weekly_totals(inputs: InputFolder) -> Feed:
 def quoting_spells(inputs: InputFolder) -> Feed:
     """Each broker's spells of quoting. A late row may extend a spell or join two into one.
 
-    A spell keeps its dates, at most one a day, to tell a new day from one seen before. Spells that
-    ended well before a batch's earliest date are neither read nor rewritten.
+    A spell keeps its dates, at most one a day, to tell a new day from one seen before. A batch
+    reopens only its own brokers' spells, and only those that the broker's new days can reach.
     """
 
     def single_days(batch: DataFrame) -> DataFrame:
@@ -151,8 +163,11 @@ def quoting_spells(inputs: InputFolder) -> Feed:
     def extend(table: StoredTable, batch: DataFrame, marks: Marks) -> None:
         (earliest,) = batch.agg(F.date_sub(F.min("issue_date"), SPELL_GAP_DAYS)).first()
         reach = table.partitions_from(month_start(earliest)) if earliest else []
-        pieces = table.read(reach).drop("quote_days").unionByName(single_days(batch))
-        table.replace(_join_spells(pieces), reach, marks)
+        arrivals = batch.groupBy("broker_id").agg(F.min("issue_date").alias("earliest"))
+        theirs = look_up(table.read(reach, batch.select("broker_id")), arrivals, ["broker_id"])
+        reopened = theirs.where(F.datediff("earliest", "last_date") <= SPELL_GAP_DAYS)
+        pieces = reopened.drop("quote_days", "earliest").unionByName(single_days(batch))
+        table.upsert(_join_spells(pieces), reopened, marks)
 
     quotes = inputs.stream(_SOURCE).select("broker_id", "issue_date", "effort_total")
     quoting = quotes.where("broker_id IS NOT NULL AND issue_date IS NOT NULL AND effort_total > 0")

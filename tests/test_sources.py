@@ -12,16 +12,22 @@ from brokerpulse.sources.inputs import SchemaMismatch, open_inputs
 from brokerpulse.sources.schemas import INPUTS
 from brokerpulse.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
 from brokerpulse.sources.tables import StoredTable, TableSpec
-from tests.support import frame, plan_of, rows_of, stopping_at, write_inputs
+from brokerpulse.sources.views import DATABASE_SETTING
+from tests.support import frame, plan_of, rows_of, settings, stopping_at, write_inputs
 
 MAY, JUNE = date(2025, 5, 1), date(2025, 6, 1)
 SALES = TableSpec("sales", {"month": "date", "amount": "int"}, "month", audited=True)
+STOCK = TableSpec("stock", {"month": "date", "item": "int", "amount": "int"}, "month", key=("item",))
 
 
 def sales(spark, *rows):
     return frame(spark, "month date, amount int", rows)
 
 
+def stock(spark, *rows):
+    return frame(spark, "month date, item int, amount int", [(MAY, *row) for row in rows])
+
+
 def stored_rows(spark, output):
     return rows_of(StoredTable(spark, output, SALES).read())
 
@@ -92,6 +98,48 @@ def test_a_filter_on_the_partition_column_prunes_folders(loaded):
     assert "PartitionFilters: [isnotnull(month" in plan
 
 
+def test_upserts_replace_by_key_and_compaction_changes_no_row(spark, output):
+    stored = StoredTable(spark, output, STOCK)
+    stored.upsert(stock(spark, (1, 1), (2, 1), (2, 2), (None, 1), (3, 1)))
+    stored.upsert(stock(spark, (2, 3), (None, 2)), removed=stock(spark, (2, 1)))
+    stored.compact(loads_per_merge=2)
+    oldest = set(stored.read().inputFiles())
+    stored.upsert(stock(spark), removed=stock(spark, (1, 1), (3, 1)))
+    for amount in (4, 5):
+        stored.upsert(stock(spark, (3, amount)))
+    expected = [(MAY, None, 2), (MAY, 2, 3), (MAY, 3, 5)]
+    assert rows_of(stored.read()) == expected
+    stored.compact(loads_per_merge=3)
+    compacted = StoredTable.existing(spark, output, "stock").read()
+    assert rows_of(compacted) == expected
+    assert oldest < set(compacted.inputFiles()) and len(compacted.inputFiles()) == 2
+
+
+def test_appended_loads_are_merged_generation_by_generation(spark, output):
+    stored, files = StoredTable(spark, output, SALES), []
+    for amount in range(4):
+        stored.append(sales(spark, (MAY, amount)), marks={"step": amount})
+        stored.compact(loads_per_merge=2)
+        files.append(len(stored.read().inputFiles()))
+    assert files == [1, 1, 2, 1]
+    assert stored_rows(spark, output) == [(MAY, amount) for amount in range(4)]
+    assert stored.marks == {"step": 3}
+
+
+def test_sql_reads_each_current_row_once_through_the_catalog(spark, tmp_path):
+    output = str(tmp_path / "anna's output")
+    spark.sql(f"CREATE DATABASE published LOCATION '{tmp_path}/database'")
+    plain, keyed = (StoredTable(spark, output, spec) for spec in (SALES, STOCK))
+    with settings(spark, {DATABASE_SETTING: "published"}):
+        plain.replace(sales(spark))
+        assert rows_of(spark.table("published.sales")) == []
+        for amount in (1, 2):
+            plain.replace(sales(spark, (JUNE, amount), (None, amount)))
+            keyed.upsert(stock(spark, (0, amount), (amount, amount)), removed=stock(spark, (1, 1)))
+    assert rows_of(spark.table("published.sales")) == [(None, 2), (JUNE, 2)]
+    assert rows_of(spark.table("published.stock")) == [(MAY, 0, 2), (MAY, 2, 2)]
+
+
 def test_a_table_cannot_be_opened_with_other_columns(spark, output, loaded):
     with pytest.raises(SchemaMismatch):
         StoredTable(spark, output, replace(SALES, columns={"month": "date", "amount": "bigint"}))
