@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerpulse.llm.corpus import labelled_sample, lottery, with_fields
-from brokerpulse.llm.ngrams import Ngrams, label_counts, ngram_frequencies
+from brokerpulse.llm.ngrams import Ngrams, label_counts, ngram_counts
 from brokerpulse.llm.regression import Softmax, fit_softmax
 from brokerpulse.llm.texts import (
     lists_of,
@@ -57,7 +57,7 @@ def fit_domain_model(
 ) -> DomainModel:
     """Learn from at most ``max_labelled`` texts that ``labels`` gives one non-null ``domain``.
 
-    Half of them give each domain's n-gram frequencies. The other half, which those have not seen,
+    Half of them give each domain's n-gram counts. The other half, which those have not seen,
     fits the softmax, so that it yields honest probabilities. Without labels there is no domain.
     """
     labels = labels.select("doc_id", F.col("domain").cast("string"))
@@ -66,8 +66,8 @@ def fit_domain_model(
     domains = list(sizes)
     is_scarce = F.col("label").isin([name for name in domains if sizes[name] < _ENOUGH_TO_HALVE])
     is_counted = lottery("halves", "doc_id") < 0.5
-    frequencies = ngram_frequencies(sample.where(is_scarce | is_counted), domains, NGRAMS)
-    weights = np.ascontiguousarray((frequencies / frequencies.sum(axis=0)).T ** 4)
+    counts = ngram_counts(sample.where(is_scarce | is_counted), domains, NGRAMS)
+    weights = np.ascontiguousarray(_typicality(counts).T)
 
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
@@ -96,6 +96,11 @@ def with_memberships(documents: DataFrame, model: DomainModel) -> DataFrame:
     return with_fields(documents, membership("text"))
 
 
+def _typicality(counts: np.ndarray, doubt: int = 5, sharpness: int = 4) -> np.ndarray:
+    """Near 1 for an n-gram that was seen often and almost only in one domain, else near 0."""
+    return (counts / (counts.sum(axis=0) + doubt)) ** sharpness
+
+
 def _measure(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's words, and its features: typicality per domain, stuttering and length."""
     counts, features = [], []

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerpulse.llm.corpus import lottery, with_fields
-from brokerpulse.llm.ngrams import Ngrams, label_counts, ngram_frequencies
+from brokerpulse.llm.ngrams import Ngrams, label_counts, ngram_counts
 from brokerpulse.llm.regression import fit_softmax, sigmoid
 from brokerpulse.llm.texts import lists_of, matrix_of, strings_of, struct_of
 
@@ -67,7 +67,7 @@ def fit_language_code(
     languages, code = list(sizes), codewords(len(sizes))
     if not code.size:
         return LanguageCode(languages, code, np.zeros((1 << NGRAMS.bits, 0)), np.zeros(code.shape))
-    frequencies = ngram_frequencies(labelled, languages, NGRAMS).T
+    frequencies = _frequencies(ngram_counts(labelled, languages, NGRAMS)).T
     ones, zeros = ((side / side.sum(axis=0)).astype(np.float32) for side in (code, ~code))
     weights = np.log((frequencies @ ones) / (frequencies @ zeros))
 
@@ -110,6 +110,13 @@ def identify_languages(
     return with_fields(documents, decode("text"))
 
 
+def _frequencies(counts: np.ndarray, smoothing: float = 0.01) -> np.ndarray:
+    """All languages borrow from one background, so an n-gram that none has seen favours none."""
+    shares = counts / counts.sum(axis=1, keepdims=True)
+    background = (shares.mean(axis=0) + 1 / shares.shape[1]) / 2
+    return (1 - smoothing) * shares + smoothing * background
+
+
 def _sample_evidence(
     labelled: DataFrame, sizes: dict[str, int], weights: np.ndarray, per_language: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -1,4 +1,4 @@
-"""Hashed character n-grams of whole texts, and their frequencies under each label."""
+"""Hashed character n-grams of whole texts, and their counts under each label."""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -62,14 +62,8 @@ def label_counts(labelled: DataFrame) -> dict[str, int]:
     return dict(sorted(collect_bounded(labelled.groupBy("label").count(), MAX_LABELS)))
 
 
-def ngram_frequencies(
-    labelled: DataFrame, labels: Sequence[str], ngrams: Ngrams, smoothing: float = 0.01
-) -> np.ndarray:
-    """Per label and bucket, its share of the n-grams in every ``text`` with that ``label``.
-
-    Each label borrows ``smoothing`` of its shares from the mean label, so an n-gram that none has
-    seen favours none.
-    """
+def ngram_counts(labelled: DataFrame, labels: Sequence[str], ngrams: Ngrams) -> np.ndarray:
+    """Per label and bucket, how often its n-grams occur in every ``text`` with that ``label``."""
     numbers = {label: number for number, label in enumerate(labels)}
     size = 1 << ngrams.bits
 
@@ -93,8 +87,6 @@ def ngram_frequencies(
 
     partial = labelled.select("label", "text").mapInArrow(count, "cell bigint, count bigint")
     cells, counts = partial.groupBy("cell").agg(F.sum("count")).toArrow().columns
-    shares = np.zeros((len(labels), size), np.float32)
-    shares.flat[cells.to_numpy()] = counts.to_numpy()
-    shares /= np.maximum(shares.sum(axis=1, keepdims=True), 1)
-    background = shares.sum(axis=0) / max(len(labels), 1) + 1 / size
-    return (1 - smoothing) * shares + smoothing / 2 * background
+    matrix = np.zeros((len(labels), size), np.float32)
+    matrix.flat[cells.to_numpy()] = counts.to_numpy()
+    return matrix
