@@ -18,6 +18,7 @@ from brokerpulse.llm.texts import utf8_bytes
 
 # Beyond this many spellings a stretch of a pattern is split, which only makes the query laxer.
 _MAX_SPELLINGS = 32
+_WINDOW_BYTES = 1 << 20
 _REPEATS = (syntax.MAX_REPEAT, syntax.MIN_REPEAT, syntax.POSSESSIVE_REPEAT)
 _ZERO_WIDTH = (syntax.AT, syntax.ASSERT, syntax.ASSERT_NOT)
 
@@ -43,11 +44,15 @@ class TrigramIndex:
     def __init__(self, block: pa.LargeStringArray):
         data, offsets = utf8_bytes(pc.ascii_lower(block))
         owners = np.repeat(np.arange(len(block), dtype=np.int32), np.diff(offsets))
-        wide = data.astype(np.int32)
-        trigrams = wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]
-        entries = (trigrams.astype(np.int64) << 32 | owners[2:])[owners[:-2] == owners[2:]]
-        entries.sort()
-        self._entries = entries[np.diff(entries, prepend=-1) != 0]
+        self._entries = np.empty(0, np.int64)
+        # An entry is a trigram followed by a position. A very long text is taken in several windows.
+        for first in range(0, len(data), _WINDOW_BYTES):
+            window = slice(first, first + _WINDOW_BYTES + 2)
+            wide, texts = data[window].astype(np.int32), owners[window]
+            trigrams = (wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]).astype(np.int64)
+            added = (trigrams << 32 | texts[2:])[texts[:-2] == texts[2:]]
+            entries = np.sort(np.concatenate([self._entries, added]))
+            self._entries = entries[np.diff(entries, prepend=-1) != 0]
         self._size = len(block)
 
     def candidates(self, query: Query) -> np.ndarray:
