@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from brokerpulse.llm.corpus import shuffle_partitions
 from brokerpulse.llm.texts import lower_case_words, ranges, starts_of, text_blocks, utf8_bytes
 from brokerpulse.operators.components import LINK_SCHEMA, connected_components, spanning_stars
 from brokerpulse.operators.joins import look_up
@@ -97,7 +98,9 @@ def near_links(rows: DataFrame, max_distance: int, max_bucket: int = MAX_BUCKET)
     bucket = ["mask", "key"]
 
     def spread(members: DataFrame, masks: Column) -> DataFrame:
-        masked = members.select("fingerprint", F.explode(masks).alias("mask"))
+        # Rows are about to multiply, so adaptive execution must not size the tasks by them.
+        dealt = members.repartition(shuffle_partitions(members), "fingerprint")
+        masked = dealt.select("fingerprint", F.explode(masks).alias("mask"))
         return masked.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
     @F.arrow_udf("array<bigint>")
@@ -120,7 +123,8 @@ def near_links(rows: DataFrame, max_distance: int, max_bucket: int = MAX_BUCKET)
             break
         settled.append(entries.join(crowded, bucket, "left_anti"))
         entries = materialize(spread(entries.join(crowded, bucket), F.col("finer")), "refined")
-    buckets = reduce(DataFrame.unionByName, settled, entries).groupBy(*bucket)
+    # Buckets are small now, and most have one member, so combining before the shuffle gains nothing.
+    buckets = reduce(DataFrame.unionByName, settled, entries).repartition(*bucket).groupBy(*bucket)
     members = buckets.agg(F.collect_set("fingerprint").alias("members")).select("members")
     return members.where(F.size("members") > 1).mapInArrow(link, LINK_SCHEMA)
 
