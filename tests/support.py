@@ -112,8 +112,8 @@ def sql_rows(folder: str, sql: str) -> list[tuple]:
 @contextmanager
 def duckdb_over(folder: str) -> Iterator[duckdb.DuckDBPyConnection]:
     with duckdb.connect() as database:
-        for name in INPUTS:
-            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         yield database
 
 
