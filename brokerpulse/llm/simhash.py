@@ -9,6 +9,7 @@ large is covered again on the bits that its mask left open, which splits it and
 
 from collections.abc import Iterator
 from functools import cache, reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -118,12 +119,13 @@ def near_links(rows: DataFrame, max_distance: int, max_bucket: int = MAX_BUCKET)
     settled = []
     while True:
         crowded = entries.groupBy(*bucket).count().where(F.col("count") > max_bucket)
-        crowded = materialize(crowded.select(*bucket, finer_masks("mask").alias("finer")), "crowded")
+        finer = finer_masks("mask").alias("finer")
+        crowded = materialize(crowded.select(*bucket, finer), "crowded")
         if crowded.isEmpty():
             break
         settled.append(entries.join(crowded, bucket, "left_anti"))
         entries = materialize(spread(entries.join(crowded, bucket), F.col("finer")), "refined")
-    # Buckets are small now, and most have one member, so combining before the shuffle gains nothing.
+    # Most buckets have one member and none is large, so combining before the shuffle gains nothing.
     buckets = reduce(DataFrame.unionByName, settled, entries).repartition(*bucket).groupBy(*bucket)
     members = buckets.agg(F.collect_set("fingerprint").alias("members")).select("members")
     return members.where(F.size("members") > 1).mapInArrow(link, LINK_SCHEMA)
@@ -160,11 +162,9 @@ def _fingerprints(block: pa.LargeStringArray, shingle_words: int) -> np.ndarray:
     n_shingles = np.where(n_words > 0, n_words - widths + 1, 0)
     firsts = ranges(starts_of(n_words)[:-1], n_shingles)
     starts, ends = offsets[firsts], offsets[firsts + np.repeat(widths, n_shingles)] - 1
-    hashes = [
-        xxh64_intdigest(spaced[start:end], HASH_SEED)
-        for start, end in zip(starts.tolist(), ends.tolist(), strict=True)
-    ]
-    return _majority_bits(np.array(hashes, "<u8"), n_shingles)
+    shingles = map(spaced.__getitem__, map(slice, memoryview(starts), memoryview(ends)))
+    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8", len(starts))
+    return _majority_bits(hashes, n_shingles)
 
 
 def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
