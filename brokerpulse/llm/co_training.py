@@ -1,8 +1,8 @@
 """A quality classifier that learns from few labels and the whole unlabelled corpus.
 
-Co-training (Blum and Mitchell, 1998): a classifier per view starts from the labelled sample. In each
-exchange both read every other document, and each hands the documents that it is surest of to the
-other as pseudo-labels. Labels that neither was trained on then calibrate and combine the two.
+Co-training (Blum and Mitchell, 1998): a classifier per view starts from the labelled sample. In
+each exchange both read every other document, and each hands the documents that it is surest of to
+the other as pseudo-labels. Labels that neither was trained on then calibrate and combine the two.
 
 Texts are read once; the exchanges scan only the stored views. What is fitted has a fixed size, of
 at most ``max_labelled + exchanges * growth`` rows.

@@ -157,9 +157,11 @@ def _words_in_repeated_windows(words: Column, width: int) -> Column:
 
         return _total(F.transform(starts, up_to_next))
 
+    def placed(window: Column, start: Column) -> Column:
+        return F.struct(window.alias("words"), start.alias("start"))
+
     def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda run, at: F.struct(run.alias("words"), at.alias("start")))
-        starts = _let(F.sort_array(placed), repeated_starts)
+        starts = _let(F.sort_array(F.transform(windows, placed)), repeated_starts)
         return F.when(_repeats(windows) > 0, _let(starts, covered)).otherwise(0)
 
     windows = F.transform(
@@ -170,7 +172,7 @@ def _words_in_repeated_windows(words: Column, width: int) -> Column:
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once; inside a lambda it would be once per element."""
+    """``body(value)`` with ``value`` computed once, even if ``body`` uses it inside a lambda."""
     return F.transform(F.array(value), body)[0]
 
 

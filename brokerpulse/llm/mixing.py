@@ -1,8 +1,8 @@
 """Mixing a corpus to target weights when documents belong to domains only with some probability.
 
-A document with ``t`` tokens, posterior ``p`` and sampling rate ``r`` is expected to give each domain
-``r * t * p`` tokens. The rates minimise the squared misses of these totals, each divided by the
-domain's size, by projected gradient descent between 0 and a greatest rate.
+A document with ``t`` tokens, posterior ``p`` and sampling rate ``r`` is expected to give each
+domain ``r * t * p`` tokens. The rates minimise the squared misses of these totals, each divided by
+the domain's size, by projected gradient descent between 0 and a greatest rate.
 
 A step moves every rate by the dot product of the document's posterior with one short vector. So a
 rate follows from the posterior and the list of steps, and no pass needs to store or shuffle rates:
@@ -117,7 +117,7 @@ def _target_shares(
     domains: Sequence[str], sizes: np.ndarray, weights: Mapping[str, float]
 ) -> np.ndarray:
     shares = sizes / sizes.sum()
-    named = [place for place, domain in enumerate(domains) if domain in weights and sizes[place] > 0]
+    named = [place for place in np.flatnonzero(sizes) if domains[place] in weights]
     wanted = np.array([weights[domains[place]] for place in named], float)
     shares[named] = shares[named].sum() * wanted / (wanted.sum() or 1)
     if not shares.any():

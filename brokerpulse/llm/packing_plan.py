@@ -50,7 +50,9 @@ def plan_sequences(
     return _best_fit(patterns, left)
 
 
-def _pack_large(lengths: np.ndarray, counts: np.ndarray, capacity: int, groups: int) -> list[Pattern]:
+def _pack_large(
+    lengths: np.ndarray, counts: np.ndarray, capacity: int, groups: int
+) -> list[Pattern]:
     """Pieces are ranked from the longest, so each rounded size stands for a range of ranks."""
     ends = np.cumsum(counts)
 

@@ -38,9 +38,9 @@ def with_views(documents: DataFrame, tags: Sequence[str] = METADATA_COLUMNS) ->
     """Add or replace ``content`` and ``metadata``, two vectors of half-precision numbers.
 
     The content view has the character n-grams of the whole text and how its words repeat. The
-    metadata view sees no word: it has the ``tags`` columns, in which null is a value like any other,
-    and the page's size, compressed size, line layout and typography. All numbers lie between 0 and
-    about 1. A null text counts as empty.
+    metadata view sees no word: it has the ``tags`` columns, in which null is a value like any
+    other, and the page's size, compressed size, line layout and typography. All numbers lie between
+    0 and about 1. A null text counts as empty.
     """
 
     @F.arrow_udf("content binary, metadata binary")

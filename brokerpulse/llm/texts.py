@@ -10,7 +10,7 @@ BLOCK_BYTES = 4 << 20
 
 
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
-    """Consecutive runs of whole texts, each at most one text over ``block_bytes``. Null is empty."""
+    """Runs of whole texts, each at most one text over ``block_bytes``. Null is empty."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     _, offsets = utf8_bytes(texts)
     first = 0

@@ -46,8 +46,8 @@ def unpack(data: bytes, bits: int, count: int) -> np.ndarray:
     packed = np.pad(np.frombuffer(data, np.uint8), (0, -len(data) % bits)).reshape(-1, bits)
     groups = np.empty((len(packed), 8), np.uint32)
     for lane, shift, span in _lanes(bits):
-        shifted = sum(packed[:, byte].astype(np.uint64) << 8 * step for step, byte in enumerate(span))
-        groups[:, lane] = (shifted >> shift) & ((1 << bits) - 1)
+        parts = (packed[:, byte].astype(np.uint64) << 8 * step for step, byte in enumerate(span))
+        groups[:, lane] = (sum(parts) >> shift) & ((1 << bits) - 1)
     return groups.ravel()[:count]
 
 

@@ -1,8 +1,8 @@
 """A corpus as bit-packed token ids: shard files in order of ``doc_id``, and a manifest of them.
 
 Texts are shuffled once, into ranges of ``doc_id``. Each task then streams its range through the
-tokenizer into files. A file gets its name only when it is whole, and a repeated task writes the same
-bytes under the same name. Spark commits the manifest last, and readers go by it alone.
+tokenizer into files. A file gets its name only when it is whole, and a repeated task writes the
+same bytes under the same name. Spark commits the manifest last, and readers go by it alone.
 """
 
 from collections.abc import Iterator
@@ -67,19 +67,19 @@ class TokenStore:
                             break
                     shard.finish()
                 files.move(draft, f"{folder}/{name}")
-                yield pa.record_batch(
-                    {"file": [name], "n_documents": [shard.n_documents], "n_tokens": [shard.n_tokens]}
-                )
+                counts = {"n_documents": [shard.n_documents], "n_tokens": [shard.n_tokens]}
+                yield pa.record_batch({"file": [name], **counts})
 
         texts = documents.select(F.col("doc_id").cast("long"), "text")
-        ordered = texts.repartitionByRange("doc_id", F.xxhash64("text"))
-        shards = ordered.sortWithinPartitions("doc_id", "text").mapInArrow(write_range, _SHARD_SCHEMA)
+        ranges = texts.repartitionByRange("doc_id", F.xxhash64("text"))
+        ordered = ranges.sortWithinPartitions("doc_id", "text")
+        shards = ordered.mapInArrow(write_range, _SHARD_SCHEMA)
         # One row per shard goes through this window, some thousands for a trillion tokens.
         start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
         shards.withColumn("start", start).write.parquet(str(self._folder / "manifest"))
 
     def manifest(self) -> DataFrame:
-        """Per shard: its ``file``, ``n_documents``, ``n_tokens`` and ``start`` in the whole store."""
+        """Per shard: its ``file``, ``n_documents``, ``n_tokens`` and ``start`` in the store."""
         reader = self._spark.read.schema(f"{_SHARD_SCHEMA}, start bigint")
         return reader.parquet(str(self._folder / "manifest"))
 

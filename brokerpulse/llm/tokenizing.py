@@ -59,8 +59,8 @@ class SegmentEncoder:
     """Gives the tokenizer's ids without special tokens, remembering ``memory_bytes`` of segments.
 
     A segment of plain letters goes straight to the tokenizer's model, spelled as its normaliser and
-    pre-tokenizer would spell it. Both shortcuts are tried on a probe text first, and a tokenizer for
-    which they change an id is given whole texts instead.
+    pre-tokenizer would spell it. Both shortcuts are tried on a probe text first, and a tokenizer
+    for which they change an id is given whole texts instead.
     """
 
     def __init__(self, definition: str, memory_bytes: int = MEMORY_BYTES):
@@ -135,7 +135,7 @@ def id_strings(ids: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
 
 
 def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str]:
-    """How the letters of a word, and a space before it, reach the model. Empty if words get split."""
+    """How a word's letters, and a space before it, reach the model. Empty if words get split."""
 
     def parts(text: str) -> list[str]:
         normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text

@@ -53,7 +53,7 @@ def exact_top_k(
     segment_lengths: Sequence[int] = SEGMENT_LENGTHS,
     block_components: int = BLOCK_COMPONENTS,
 ) -> DataFrame:
-    """The ``k`` highest inner products of each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both inputs come from ``quantise``. A query never finds its own id, and ties go to the smaller
     id. A shorter vector counts as filled up with zeros. Repeated candidates each take a rank. A

@@ -45,7 +45,7 @@ class TrigramIndex:
         data, offsets = utf8_bytes(pc.ascii_lower(block))
         owners = np.repeat(np.arange(len(block), dtype=np.int32), np.diff(offsets))
         self._entries = np.empty(0, np.int64)
-        # An entry is a trigram followed by a position. A very long text is taken in several windows.
+        # An entry is a trigram followed by a position. A very long text takes several windows.
         for first in range(0, len(data), _WINDOW_BYTES):
             window = slice(first, first + _WINDOW_BYTES + 2)
             wide, texts = data[window].astype(np.int32), owners[window]

@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from brokerpulse.llm.co_training import CoTraining, classify_quality, co_train, score_quality
+from brokerpulse.llm.corpus import read_corpus
 from brokerpulse.llm.quality_views import VIEW_WIDTHS, with_views
 from brokerpulse.llm.queries import quality_scores
 from brokerpulse.llm.regression import fit_softmax
 from tests.llm.support import ODD_ROWS, SCHEMAS, documents, prose, with_clashes
-from tests.support import frame, rows_of
+from tests.support import frame
 
 ONE_EXCHANGE = CoTraining(exchanges=1)
 
@@ -24,7 +25,7 @@ def test_regression_recovers_the_chances_that_made_the_labels():
 
 
 def test_held_out_labels_are_predicted_and_the_scores_calibrated(spark, small):
-    corpus, labels = (spark.read.parquet(f"{small}/{name}.parquet") for name in ("documents", "labels"))
+    corpus, labels = read_corpus(spark, small), read_corpus(spark, small, "labels")
     is_hidden = F.col("doc_id") % 2 == 0
     scores = classify_quality(corpus, labels.where(~is_hidden))
     rows = scores.join(labels.where(is_hidden), "doc_id").toPandas()
@@ -43,7 +44,8 @@ def test_one_view_teaches_the_other_a_kind_of_junk_that_no_label_shows(spark):
     kinds = [(0, 0)] * 20 + [(3, 0)] * 20 + [(4, 0)] * 20 + [(1, 1)] * 20 + [(2, 1)] * 30
     rows = [(number, *views(*kind)) for number, kind in enumerate(kinds)]
     described = frame(spark, "doc_id bigint, content binary, metadata binary", rows).coalesce(1)
-    labels = frame(spark, SCHEMAS["labels"], [(number, int(number < 60), 0) for number in range(80)])
+    verdicts = [(number, int(number < 60), 0) for number in range(80)]
+    labels = frame(spark, SCHEMAS["labels"], verdicts)
 
     def content_score(model):
         return score_quality(described.where("doc_id = 100"), model).first().content_score

@@ -61,8 +61,8 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
         (number, text, "secret" if zlib.crc32(b"%d" % number) % 4 == 2 else lang)
         for number, text, lang in LABELLED
     ]
-    found = rows_of(language_predictions(spark, write_corpus(tmp_path, rows)), "doc_id", "lang_pred")
-    assert found == [(number, lang) for number, _, lang in LABELLED]
+    found = language_predictions(spark, write_corpus(tmp_path, rows))
+    assert rows_of(found, "doc_id", "lang_pred") == [(number, lang) for number, _, lang in LABELLED]
 
 
 def test_whole_texts_decide_and_unclear_ones_are_flagged(spark, code):

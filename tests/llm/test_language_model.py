@@ -65,7 +65,8 @@ def test_scores_too_large_to_exponentiate_change_no_chance():
 def test_an_untrained_network_predicts_by_frequency():
     masses = 1 / np.arange(1, 51)
     network = Gru(frequency_classes(masses), END, 4, 4)
-    found = network.log_likelihoods(network.initial_parameters(masses), np.arange(50), np.ones(50, int))
+    untrained = network.initial_parameters(masses)
+    found = network.log_likelihoods(untrained, np.arange(50), np.ones(50, int))
     assert np.exp(found) == pytest.approx(masses / masses.sum(), rel=1e-5)
 
 

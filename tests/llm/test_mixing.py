@@ -66,7 +66,8 @@ def test_the_worse_label_decides_the_domain(spark):
 
 
 def test_unlabelled_and_odd_documents_get_posteriors(spark):
-    texts = [(number, prose(number, lang=lang), lang) for number, lang in enumerate(["de", "fr"] * 60)]
+    languages = ["de", "fr"] * 60
+    texts = [(number, prose(number, lang=lang), lang) for number, lang in enumerate(languages)]
     rows = with_clashes(documents(spark, [*texts, *ODD_ROWS]))
     labels = rows.where("doc_id < 100").select("doc_id", F.col("lang").alias("domain"))
     model = fit_domain_model(rows, labels, max_labelled=90)

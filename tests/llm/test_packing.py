@@ -36,7 +36,10 @@ def count_sequences(pieces, capacity):
     return len({row.sequence_id for row in pieces})
 
 
-@given(st.lists(st.integers(0, 9) | st.integers(0, 10**12), min_size=1, max_size=40), st.integers(1, 9))
+@given(
+    counts=st.lists(st.integers(0, 9) | st.integers(0, 10**12), min_size=1, max_size=40),
+    groups=st.integers(1, 9),
+)
 def test_a_plan_has_exactly_one_place_for_each_piece(counts, groups):
     histogram = np.array([0, *counts])
     places = np.zeros_like(histogram)
@@ -72,8 +75,8 @@ def test_every_token_is_placed_once_and_little_room_is_left(spark, mixed, mixed_
 
 def test_a_flood_of_identical_pieces(spark):
     lengths = spark.range(30_000).select(F.expr("if(id % 3 = 0, id % 17 + 1, 7) AS length"))
-    packed = pack_pieces(with_clashes(lengths), capacity=20).select("length", "sequence_id", "offset")
-    found = packed.collect()
+    packed = pack_pieces(with_clashes(lengths), capacity=20)
+    found = packed.select("length", "sequence_id", "offset").collect()
     histogram = np.bincount([row.length for row in found], minlength=21)
     assert len(found) == 30_000
     assert count_sequences(found, 20) == sum(pattern.count for pattern in plan_sequences(histogram))

@@ -26,7 +26,7 @@ TRICKY = (
     f"{'filler ' * 200_000}secret={'z' * 8}",
 )
 FORMATS = {
-    "private_key": f"-----BEGIN RSA PRIVATE KEY-----\n{'Z' * 64}\nZZ==\n-----END RSA PRIVATE KEY-----",
+    "private_key": f"-----BEGIN PRIVATE KEY-----\n{'Z' * 64}\nZZ==\n-----END PRIVATE KEY-----",
     "github": f"ghp_{'z' * 36}",
     "slack": f"xoxb-{'0' * 12}",
     "google": f"AIza{'z' * 35}",
@@ -36,7 +36,7 @@ FORMATS = {
     "url_password": "://someone:made-up@",
 }
 
-atoms = st.sampled_from(["a", "b", "ab", "Ba", "aéb", "[ab]", "[a-c]", "[^a]", ".", r"\b", "(?=a)"])
+atoms = st.sampled_from(r"a b ab Ba aéb [ab] [a-c] [^a] . \b (?=a)".split())
 patterns = st.recursive(
     atoms,
     lambda parts: st.one_of(
@@ -54,7 +54,8 @@ def index_of(texts):
 
 
 def scanned_by_hand(text):
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""(?ai)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     found = {
         "assign": [match for match in re.finditer(assign, text) if len(match[2]) >= 8],
         "access": [match for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 16],

@@ -14,7 +14,7 @@ from tests.support import frame, in_order, rows_of
 def fingerprint_by_hand(text):
     words = lower_words(text)
     shingles = [words[at : at + 4] for at in range(max(len(words) - 3, 1))] if words else []
-    hashes = np.array([xxh64_intdigest(" ".join(part).encode(), 42) for part in shingles], np.uint64)
+    hashes = np.uint64([xxh64_intdigest(" ".join(part).encode(), 42) for part in shingles])
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -59,8 +59,8 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, mixed_rows, tmp_path):
     groups = groups_of(values, close_pairs(values))
 
     def lowest_id(value):
-        named = (doc_id for doc_id, other in prints if other in groups[value] and doc_id is not None)
-        return min(named, default=None)
+        members = {doc_id for doc_id, other in prints if other in groups[value]}
+        return min(members - {None}, default=None)
 
     expected = [(doc_id, f"{value:016x}", lowest_id(value)) for doc_id, value in prints]
     assert rows_of(simhash_components(spark, write_corpus(tmp_path, rows))) == in_order(expected)

@@ -1,4 +1,5 @@
 import zlib
+from itertools import combinations_with_replacement
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,7 @@ from brokerpulse.llm.token_shards import ShardReader, ShardWriter, bits_for, pac
 from brokerpulse.llm.token_store import TokenStore
 from brokerpulse.llm.tokenizing import tokenizer_file
 from tests.llm.support import documents, prose, token_ids, with_clashes
-from tests.support import in_order, settings
+from tests.support import assert_same_rows, in_order, settings
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -40,8 +41,8 @@ def test_any_range_of_a_shard_can_be_read():
     shard = ShardReader(pa.BufferReader(data))
     assert shard.doc_ids.to_pylist() == [None, 4, 6]
     assert shard.document(1).tolist() == list(range(1, 10))
-    for start in range(31):
-        assert all(shard.read(start, stop).tolist() == [*range(start, stop)] for stop in range(start, 31))
+    for start, stop in combinations_with_replacement(range(31), 2):
+        assert shard.read(start, stop).tolist() == list(range(start, stop))
     with pytest.raises(IndexError):
         shard.read(0, 31)
     with pytest.raises(ValueError, match="not a complete"):
@@ -53,7 +54,7 @@ def test_documents_read_back_whole_and_in_order(spark, mixed, mixed_rows):
         found = sorted(packed_token_ids(spark, mixed).collect(), key=lambda row: row.start)
     encoded = [(doc_id, [*token_ids(VOCABULARY, text), 1]) for doc_id, text in mixed_rows]
     expected = [(doc_id, len(ids), zlib.crc32(np.array(ids, "<u4"))) for doc_id, ids in encoded]
-    assert in_order((row.doc_id, row.n_tokens, row.ids_crc32) for row in found) == in_order(expected)
+    assert_same_rows([(row.doc_id, row.n_tokens, row.ids_crc32) for row in found], expected)
     assert [row.doc_id for row in found] == [row[0] for row in in_order(expected)]
     assert [row.start for row in found] == [0, *np.cumsum([row.n_tokens for row in found])[:-1]]
 
