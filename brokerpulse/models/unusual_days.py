@@ -37,9 +37,10 @@ def unusual_days(
 ) -> DataFrame:
     """Each broker's floods and slumps from its first day in the feed through ``as_of``.
 
-    A ``flood`` is any day ``threshold`` spreads or more above the normal, and a ``slump`` a business
-    day as far below it. Business days without quotes are one slump of several ``days``, dated by the
-    first, if a silence so long had at most ``max_chance`` to occur in the broker's whole history.
+    A ``flood`` is any day ``threshold`` spreads or more above the normal, and a ``slump`` a
+    business day as far below it. Business days without quotes are one slump of several ``days``,
+    dated by the first, if a silence so long had at most ``max_chance`` to occur in the broker's
+    whole history.
     """
     days = _with_normal(materialize(_daily_sums(quotes, holidays, as_of), "days"))
     score = F.expr("(signum(effort_total) * sqrt(abs(effort_total)) - normal) / spread")
@@ -107,13 +108,12 @@ def _with_normal(days: DataFrame) -> DataFrame:
 def _silences(days: DataFrame, holidays: Collection[date]) -> DataFrame:
     """Each silent run, with the chance that any of the broker's runs would last as long.
 
-    The quoting rate is itself uncertain, so each silent day makes the next a little less surprising.
+    The quoting rate is itself uncertain, so each silent day makes the next a little less
+    surprising.
     """
     silent = f"all_silent_days - silent_days + {PEER_DAYS} * (1 - peer_rate) + passed"
-    lasts = (
-        "aggregate(sequence(0, silent_days - 1), 1D,"
-        f" (so_far, passed) -> so_far * ({silent}) / ({silent} + quoting_days + {PEER_DAYS} * peer_rate))"
-    )
+    goes_on = f"({silent}) / ({silent} + quoting_days + {PEER_DAYS} * peer_rate)"
+    lasts = f"aggregate(sequence(0, silent_days - 1), 1D, (so_far, passed) -> so_far * {goes_on})"
     return days.where("silent_days > 0").withColumns(
         {
             "issue_date": next_business_day("issue_date", holidays),

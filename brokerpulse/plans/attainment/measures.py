@@ -39,30 +39,32 @@ def key_sums(tables: Tables, run: AttainmentRun, layouts: Sequence[PeriodMeasure
     """All that a run needs from the facts' history, stored after one scan of each.
 
     One row per report month and key, with the raw sums of ``layouts``. A key ``is_sold`` if it has
-    premium in the month. It ``is_expected`` if it has a motor budget then, or had premium, quotes or
-    renewals since January of last year.
+    premium in the month. It ``is_expected`` if it has a motor budget then, or had premium, quotes
+    or renewals since January of last year.
     """
     measured = {layout.name: layout.by_period for layout in layouts}
-    facts, sightings = [], []
+    facts, seen = [], []
     for name, periods in _SIGHTINGS.items():
         layout = PeriodMeasures(name, {period: {} for period in periods} | measured.get(name, {}))
-        facts.append((layout, _held_budget(tables) if name == BUDGET.name else folded(tables[name])))
-        sightings += map(layout.has_rows, periods)
+        facts.append((layout, _fact(tables, name)))
+        seen += map(layout.has_rows, periods)
     lookbacks = [Span(month, _LOOKBACK, year_start(month, -1), month) for month in run.months]
-    flagged = period_sums(facts, SALES_KEY, run.spans + lookbacks).selectExpr(
-        "*", f"{PAST_PREMIUM.has_rows(CURRENT)} AS is_sold", f"{' OR '.join(sightings)} AS is_expected"
-    )
-    return materialize(flagged, "sums")
+    summed = period_sums(facts, SALES_KEY, run.spans + lookbacks)
+    flags = f"{PAST_PREMIUM.has_rows(CURRENT)} AS is_sold", f"{' OR '.join(seen)} AS is_expected"
+    return materialize(summed.selectExpr("*", *flags), "sums")
 
 
 def by_period(tables: Tables, run: AttainmentRun, layout: PeriodMeasures) -> DataFrame:
     """One fact as suffixed columns, for each whole key that has rows in any of its periods."""
-    fact = _held_budget(tables).where("held") if layout is BUDGET else folded(tables[layout.name])
-    summed = period_sums([(layout, fact.where(all_present(SALES_KEY)))], SALES_KEY, run.spans)
+    fact = _fact(tables, layout.name).where(all_present(SALES_KEY))
+    counted = fact.where("held") if layout.name == BUDGET.name else fact
+    summed = period_sums([(layout, counted)], SALES_KEY, run.spans)
     return summed.selectExpr(*MONTH_KEY, *layout.values())
 
 
-def with_measures(grid: DataFrame, summed: DataFrame, layouts: Sequence[PeriodMeasures]) -> DataFrame:
+def with_measures(
+    grid: DataFrame, summed: DataFrame, layouts: Sequence[PeriodMeasures]
+) -> DataFrame:
     """Add period columns from the ``key_sums`` to the grid.
 
     Only the row that leads its key gets the sums, and the key's other rows get 0, so totals over
@@ -73,8 +75,11 @@ def with_measures(grid: DataFrame, summed: DataFrame, layouts: Sequence[PeriodMe
     return joined.selectExpr(*[name for name in grid.columns if name != LEADS], *values)
 
 
-def _held_budget(tables: Tables) -> DataFrame:
-    """The monthly motor budget. Brokers who have left are no longer ``held`` to theirs, so it is 0."""
-    monthly = motor_budget(tables[BUDGET.name]).groupBy(*MONTH_KEY).agg(*sums(BUDGET.measures))
+def _fact(tables: Tables, name: str) -> DataFrame:
+    if name != BUDGET.name:
+        return folded(tables[name])
+    monthly = motor_budget(tables[name]).groupBy(*MONTH_KEY).agg(*sums(BUDGET.measures))
+    # Brokers who have left are no longer held to their budget.
     current = current_brokers(tables["broker_hierarchy"], F.lit(True).alias("held"))
-    return look_up(monthly, current, ["broker_id"]).withColumn("budget", F.expr("if(held, budget, 0)"))
+    marked = look_up(monthly, current, ["broker_id"])
+    return marked.withColumn("budget", F.expr("if(held, budget, 0)"))

@@ -84,7 +84,8 @@ def _uneven_books(holdings: DataFrame, tolerance: float) -> DataFrame:
         F.min("load").alias("lowest"), (F.avg("load") * tolerance).alias("tolerated")
     )
     can_give = F.expr("load - lowest > smallest AND load - lowest > tolerated")
-    books = materialize(look_up(books, branches, ["branch_id"]).withColumn("gives", can_give), "loads")
+    compared = look_up(books, branches, ["branch_id"])
+    books = materialize(compared.withColumn("gives", can_give), "loads")
     busiest = books.where("gives").groupBy("branch_id").agg(F.max("load").alias("busiest"))
     involved = look_up(books, busiest, ["branch_id"], "inner").where("load <= busiest")
     levels = involved.groupBy("branch_id").agg(F.avg("load").alias("level"))
@@ -99,7 +100,8 @@ def _offers(holdings: DataFrame, books: DataFrame) -> DataFrame:
     )
     # Groups that have moved already go first: moving them on costs nothing more.
     misfit = F.expr("if(advisor_id = new_advisor_id, load, 0) + abs(workload - (load - level))")
-    lined_up = with_totals_before(helpful, _BOOK, misfit, {"given": F.col("workload")}, ["group_id"])
+    given = {"given": F.col("workload")}
+    lined_up = with_totals_before(helpful, _BOOK, misfit, given, ties=["group_id"])
     return lined_up.where("given = 0 OR given + workload / 2 < load - level")
 
 

@@ -117,7 +117,8 @@ class StoredTable:
         stored = self._state["partitions"]
         names = stored.keys() if partitions is None else stored.keys() & _names(partitions)
         rows = self._latest({name: stored[name] for name in names}, keys)
-        return (rows.where("NOT _removed") if self.spec.key else rows).selectExpr(*self.spec.columns)
+        present = rows.where("NOT _removed") if self.spec.key else rows
+        return present.selectExpr(*self.spec.columns)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         self._load(rows, set(), marks, keep_stored=True)
@@ -176,8 +177,8 @@ class StoredTable:
     def publish(self, database: str) -> None:
         """Point the view of this table's name in a catalog ``database`` at the current rows.
 
-        The view picks them from ``<name>_files``, an external table over the data folders. Replacing
-        the view is one step, so readers see a load wholly or not at all.
+        The view picks them from ``<name>_files``, an external table over the data folders.
+        Replacing the view is one step, so readers see a load wholly or not at all.
         """
         view, layout = f"{database}.{self.spec.name}", ("load", self.spec.partition_column)
         folders = {
@@ -185,8 +186,8 @@ class StoredTable:
             for name, loads in self._state["partitions"].items()
             for load in loads
         }
-        files = f"{view}_files"
-        views.register_folders(self._spark, files, self._scanned_columns, layout, self._data, folders)
+        files, scanned = f"{view}_files", self._scanned_columns
+        views.register_folders(self._spark, files, scanned, layout, self._data, folders)
         source = f"{files} WHERE {views.in_partitions(layout, list(folders))}"
         if self.spec.key:
             age = f"rank() OVER (PARTITION BY {', '.join(self._identity)} ORDER BY {_LOAD_NO} DESC)"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from brokerpulse.operators import joins, levels, ranking, timelines, updates
 from brokerpulse.operators.allocation import capped_shares, fit_to_totals
 from brokerpulse.operators.bounded import collect_bounded
-from brokerpulse.operators.components import connected_components
+from brokerpulse.operators.components import connected_components, spanning_stars
 from brokerpulse.operators.periods import comparison_spans
 from tests.support import assert_same_rows, frame, plan_of, rows_of, settings
 
@@ -232,6 +232,15 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark, layout):
     assert found == {node: min(part) for part in (chain, star, ring) for node in sorted(part)[1:]}
 
 
+def test_a_hub_is_merged_although_its_links_never_fit_into_memory_together():
+    links = [np.array([[1000] * 10, range(first, first + 10)]) for first in range(0, 100, 10)]
+    lots = list(spanning_stars(links[::-1], in_memory=20))
+    parents = [(row["node"], row["parent"]) for lot in lots for row in lot.to_pylist()]
+    assert max(map(len, lots)) <= 20
+    assert sorted(node for node, _ in parents) == [*range(1, 100), 1000]
+    assert all(parent < node for node, parent in parents)
+
+
 def test_a_ceiling_passes_its_excess_on_until_others_are_capped_too(spark):
     rows = frame(
         spark,

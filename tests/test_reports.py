@@ -18,7 +18,10 @@ def rows(columns, *values):
 
 @pytest.fixture
 def run(spark, tmp_path):
-    return lambda name, **inputs: rows_of(named_queries()[name](spark, write_inputs(tmp_path, **inputs)))
+    def result(name, **inputs):
+        return rows_of(named_queries()[name](spark, write_inputs(tmp_path, **inputs)))
+
+    return result
 
 
 def test_channel_subtotals_are_told_from_null_channels(run):
@@ -77,10 +80,11 @@ def test_cross_selling_compares_ids_exactly_and_shares_ranks(run):
 
 
 def test_renewals_are_held_to_the_highest_target_and_shortfalls_round_up(run):
-    targets = rows("code territory_id year_month renewal_pct", (1, 7, 202505, 60), (2, 7, 202505, 70))
+    targets = rows("territory_id year_month renewal_pct", (7, 202505, 60), (7, 202505, 70))
+    renewals = rows("broker_id ref_month expected renewed", (1, MAY, 3, 1), (9, MAY, 0, 2))
     assert run(
         "renewal_rate_vs_target",
-        renewal_monthly=rows("broker_id ref_month expected renewed", (1, MAY, 3, 1), (9, MAY, 0, 2)),
+        renewal_monthly=renewals,
         broker_hierarchy=rows("broker_id territory_id branch_id", (1, 7, 4), (1, 7, 4)),
         code_lists=[target | {"list_name": "renewal_target"} for target in targets],
     ) == [(MAY, None, None, 0, 2, None, None, None), (MAY, 7, 4, 3, 1, Decimal("33.33"), 70, 2)]
@@ -92,10 +96,14 @@ def test_the_five_largest_gaps_break_ties_by_broker(run):
         *((broker, MAY, "automovel ", 100) for broker in range(1, 9)),
         *((7, MAY, "Automovel", 50), (6, MAY, "Automóvel", 900), (1, JULY, "Automovel", 5)),
     )
-    sold = rows("broker_id ref_month line premium_total", (1, MAY, "Automovel", 100), (7, MAY, "Automovel", 20))
-    brokers = rows("broker_id branch_id", *((broker, 3) for broker in range(1, 8)), (8, None))
-    found = run("largest_gaps_per_branch", broker_budget=budget, premium_monthly=sold, broker_hierarchy=brokers)
-    assert found == [(MAY, 3, 1, 7, 150, 20, 130), *((MAY, 3, n, n, 100, 0, 100) for n in range(2, 6))]
+    sold = [(1, MAY, "Automovel", 100), (7, MAY, "Automovel", 20)]
+    brokers = [*((broker, 3) for broker in range(1, 8)), (8, None)]
+    assert run(
+        "largest_gaps_per_branch",
+        broker_budget=budget,
+        premium_monthly=rows("broker_id ref_month line premium_total", *sold),
+        broker_hierarchy=rows("broker_id branch_id", *brokers),
+    ) == [(MAY, 3, 1, 7, 150, 20, 130), *((MAY, 3, n, n, 100, 0, 100) for n in range(2, 6))]
 
 
 def test_the_funnel_matches_null_advisors_and_looks_back_a_year(run):
@@ -137,8 +145,8 @@ def test_a_root_is_reactivated_under_any_advisor(run):
         *((alert, user, datetime(2025, 4, day, hour)) for alert, user, day, hour in sent),
     )
     users = rows("user_id tax_id", (1, "7"), (2, "7"), (3, "07"))
-    found = run("alert_reactivation", quote_daily=quoted, alert_publications=outbox, staff_users=users)
-    assert found == [(APRIL, "7", 2, 1, 2)]
+    inputs = {"quote_daily": quoted, "alert_publications": outbox, "staff_users": users}
+    assert run("alert_reactivation", **inputs) == [(APRIL, "7", 2, 1, 2)]
 
 
 def test_the_key_audit_counts_repeats_of_whole_keys_only(run):

@@ -17,7 +17,7 @@ from tests.support import frame, plan_of, rows_of, settings, stopping_at, write_
 
 MAY, JUNE = date(2025, 5, 1), date(2025, 6, 1)
 SALES = TableSpec("sales", {"month": "date", "amount": "int"}, "month", audited=True)
-STOCK = TableSpec("stock", {"month": "date", "item": "int", "amount": "int"}, "month", key=("item",))
+STOCK = TableSpec("stock", {"month": "date", "item": "int", "amount": "int"}, "month", key=["item"])
 
 
 def sales(spark, *rows):
