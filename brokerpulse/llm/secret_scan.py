@@ -1,8 +1,9 @@
 """Finding and redacting credentials, with a trigram index to choose the texts worth matching.
 
-The index is partitioned by document: a task indexes each block of texts that it reads, intersects
-the postings for every rule and runs the rule's expression on those candidates only. Postings and
-texts so never cross the network, no posting list outgrows a block, and more rules cost little.
+A task indexes each block of texts that it reads, intersects the postings for every rule and runs
+the rule's expression on those candidates only. Postings and texts so never cross the network, and
+more rules cost little. With a stored index, a new rule can be tried without indexing anything
+again.
 """
 
 import re
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 
 from brokerpulse.llm.corpus import with_fields
 from brokerpulse.llm.texts import text_blocks
-from brokerpulse.llm.trigrams import Query, TrigramIndex, trigram_query
+from brokerpulse.llm.trigrams import EVERY_TEXT, Query, TrigramIndex, candidate_ids, trigram_query
+from brokerpulse.operators.joins import join_null_safe
+from brokerpulse.sources.scratch import materialize
 
 _INDEX_BLOCK_BYTES = 1 << 20
 
@@ -92,6 +95,22 @@ def find_secrets(documents: DataFrame, rules: Sequence[SecretRule] = SECRET_RULE
     return with_fields(documents, F.struct(secrets("text").alias("secrets")))
 
 
+def search_secrets(
+    documents: DataFrame, postings: DataFrame, rules: Sequence[SecretRule]
+) -> DataFrame:
+    """The rows of ``find_secrets`` that have any, through the documents' stored ``posting_lists``.
+
+    Only candidates reach Python. A rule without a mandatory trigram makes every row a candidate.
+    """
+    query = trigram_query(*(rule.pattern for rule in rules))
+    if query != EVERY_TEXT:
+        # Stored, the candidates have a known size, so that few are joined without moving the texts.
+        candidates = materialize(candidate_ids(postings, query), "candidates")
+        rows = documents.select("doc_id", F.struct("*").alias("row"))
+        documents = join_null_safe(rows, candidates, ["doc_id"], "left_semi").select("row.*")
+    return find_secrets(documents, rules).where(F.size("secrets") > 0)
+
+
 def redact_secrets(
     documents: DataFrame, rules: Sequence[SecretRule] = SECRET_RULES, mask: str = "[REDACTED]"
 ) -> DataFrame:

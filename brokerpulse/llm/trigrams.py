@@ -2,10 +2,14 @@
 
 The method is that of Cox, "Regular Expression Matching with a Trigram Index" (2012). Index and
 queries ignore the case of A-Z. A query never excludes a text that its expression matches.
+
+The index is partitioned by document: each block of texts has posting lists of its own, so none
+outgrows a block. They can be queried where they are built, or stored as a table and queried later.
 """
 
+import operator
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from re import _parser as syntax
@@ -13,8 +17,10 @@ from re import _parser as syntax
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from brokerpulse.llm.texts import utf8_bytes
+from brokerpulse.llm.texts import document_blocks, utf8_bytes
 
 # Beyond this many spellings a stretch of a pattern is split, which only makes the query laxer.
 _MAX_SPELLINGS = 32
@@ -66,10 +72,48 @@ class TrigramIndex:
             return reduce(np.union1d, postings)
         return reduce(np.intersect1d, postings) if postings else np.arange(self._size)
 
+    def postings(self, names: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
+        """Every trigram as a number, and for each the ``names`` of the texts that contain it."""
+        trigrams = (self._entries >> 32).astype(np.int32)
+        firsts = np.flatnonzero(np.diff(trigrams, prepend=-1))
+        named = names.take(self._entries & 0xFFFFFFFF)
+        return trigrams[firsts], pa.ListArray.from_arrays(np.append(firsts, len(named)), named)
+
+
+def posting_lists(documents: DataFrame) -> DataFrame:
+    """The index as a table to store: per block of texts and ``trigram``, the ``doc_ids``."""
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, block in document_blocks(batches):
+            yield pa.record_batch([*TrigramIndex(block).postings(doc_ids)], ["trigram", "doc_ids"])
+
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(index, "trigram int, doc_ids array<bigint>")
+
+
+def candidate_ids(postings: DataFrame, query: Query) -> DataFrame:
+    """Each ``doc_id`` that satisfies ``query``, which must not be ``EVERY_TEXT``.
+
+    Only the lists of the query's trigrams are read. Texts that share an id count as one.
+    """
+    wanted = set()
+
+    def satisfied(term: Query) -> Column:
+        if isinstance(term, bytes):
+            wanted.add(int.from_bytes(term))
+            return F.bool_or(F.col("trigram") == int.from_bytes(term))
+        combine = operator.or_ if isinstance(term, AnyOf) else operator.and_
+        return reduce(combine, map(satisfied, term.terms))
+
+    verdict = satisfied(query).alias("satisfied")
+    lists = postings.where(F.col("trigram").isin(wanted))
+    entries = lists.select("trigram", F.explode("doc_ids").alias("doc_id"))
+    return entries.groupBy("doc_id").agg(verdict).where("satisfied").select("doc_id")
+
 
-def trigram_query(pattern: str) -> Query:
-    """What a text must contain to match ``pattern``; ``EVERY_TEXT`` if no trigram is mandatory."""
-    return _sequence_query(syntax.parse(pattern, re.ASCII))
+def trigram_query(*patterns: str) -> Query:
+    """What a text must contain to match some pattern; ``EVERY_TEXT`` if no trigram is mandatory."""
+    return _any_of(_sequence_query(syntax.parse(pattern, re.ASCII)) for pattern in patterns)
 
 
 def _sequence_query(nodes: Iterable[tuple]) -> Query:

@@ -8,8 +8,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from brokerpulse.llm.queries import secret_spans
-from brokerpulse.llm.secret_scan import SECRET_RULES, find_secrets, redact_secrets
-from brokerpulse.llm.trigrams import EVERY_TEXT, AllOf, AnyOf, TrigramIndex, trigram_query
+from brokerpulse.llm.secret_scan import SECRET_RULES, find_secrets, redact_secrets, search_secrets
+from brokerpulse.llm.trigrams import (
+    EVERY_TEXT,
+    AllOf,
+    AnyOf,
+    TrigramIndex,
+    candidate_ids,
+    posting_lists,
+    trigram_query,
+)
+from brokerpulse.sources.scratch import materialize
 from tests.llm.support import ODD_ROWS, documents, sample_rows, with_clashes, write_corpus
 from tests.support import in_order, rows_of
 
@@ -92,6 +101,17 @@ def test_spans_equal_those_of_a_full_scan(spark, small, tmp_path):
     assert rows_of(secret_spans(spark, write_corpus(tmp_path, rows))) == in_order(expected)
 
 
+def test_a_stored_index_leads_to_the_same_secrets(spark):
+    texts = [*ODD_ROWS, *enumerate([*TRICKY, *FORMATS.values()]), (None, TRICKY[0])]
+    rows = with_clashes(documents(spark, texts))
+    postings = materialize(posting_lists(rows), "postings")
+    assert rows_of(candidate_ids(postings, trigram_query("akia|ghp_"))) == [(3,), (10,)]
+    for rules in (SECRET_RULES, [rule for rule in SECRET_RULES if rule.kind != "hex"]):
+        found = rows_of(search_secrets(rows, postings, rules), "doc_id", "secrets")
+        scanned = find_secrets(rows, rules).where("size(secrets) > 0")
+        assert found == rows_of(scanned, "doc_id", "secrets")
+
+
 def test_known_formats_are_found_whole(spark):
     texts = [f"see {secret} here" for secret in FORMATS.values()]
     found = find_secrets(with_clashes(documents(spark, enumerate(texts)))).collect()
