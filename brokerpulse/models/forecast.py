@@ -2,7 +2,8 @@
 
 The forecast is a learned blend of last month, the last quarter and the broker's usual level, where
 the usual level counts for more if the broker is still quoting. No amount of money is built in, so
-the same blend results in any currency.
+the same blend results in any currency. It aims at a broker's typical month and expects no windfall,
+so the forecasts of many brokers add up to less than their likely total.
 """
 
 from datetime import date
