@@ -36,6 +36,19 @@ def top_k_per_group(
     return rows.withColumn(rank, place).where(F.col(rank) <= k)
 
 
+def contenders(rows: DataFrame, groups: Sequence[str], score: str, k: int) -> DataFrame:
+    """The rows with each group's ``k`` highest scores, and the others in the last one's band.
+
+    Where ``k`` is large, even ``k`` rows from every split are too many for the task that ranks a
+    group. A histogram of the scores spares it nearly all of them. ``rows`` is read twice.
+    """
+    banded, band_keys = rows.withColumn("_band", _band(F.col(score))), [*groups, "_band"]
+    reached = F.sum("count").over(Window.partitionBy(*groups).orderBy(F.desc("_band")))
+    histogram = banded.groupBy(*band_keys).count().withColumn("reached", reached)
+    bands = histogram.where(F.col("reached") - F.col("count") < k).select(*band_keys)
+    return join_null_safe(banded, bands, band_keys, "left_semi").drop("_band")
+
+
 def with_totals_before(
     rows: DataFrame,
     groups: Sequence[str],
@@ -54,9 +67,7 @@ def with_totals_before(
         frame = Window.partitionBy(*partition).orderBy(*order)
         return or_zero(F.sum(amount).over(frame.rowsBetween(Window.unboundedPreceding, -1)))
 
-    value = position.cast("double")
-    band = F.floor(F.signum(value) * F.log2(F.abs(value) + 1) * _BANDS_PER_DOUBLING)
-    banded, band_keys = rows.withColumn("_band", band), [*groups, "_band"]
+    banded, band_keys = rows.withColumn("_band", _band(position)), [*groups, "_band"]
     before_band = [earlier(F.col(name), groups, "_band").alias(f"_{name}") for name in amounts]
     offsets = (
         banded.groupBy(*band_keys)
@@ -79,3 +90,8 @@ def totals_before(
     )
     summed = {name: F.col(name) for name in amounts}
     return with_totals_before(steps, groups, F.col(position), summed)
+
+
+def _band(position: Column) -> Column:
+    value = position.cast("double")
+    return F.floor(F.signum(value) * F.log2(F.abs(value) + 1) * _BANDS_PER_DOUBLING)

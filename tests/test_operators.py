@@ -232,6 +232,12 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark, layout):
     assert found == {node: min(part) for part in (chain, star, ring) for node in sorted(part)[1:]}
 
 
+def test_contenders_are_the_top_rows_and_their_ties(spark):
+    scores = [(1, score) for score in (-5, 1, 2, 2, 9, None)] + [(None, 3), (None, -4), (None, -9)]
+    found = ranking.contenders(frame(spark, "grp int, count int", scores), ["grp"], "count", 2)
+    assert rows_of(found) == [(None, -4), (None, 3), (1, 2), (1, 2), (1, 9)]
+
+
 def test_a_hub_is_merged_although_its_links_never_fit_into_memory_together():
     links = [np.array([[1000] * 10, range(first, first + 10)]) for first in range(0, 100, 10)]
     lots = list(spanning_stars(links[::-1], in_memory=20))
