@@ -1,6 +1,7 @@
 """Motor budget attainment: where each broker stands, and what it still needs to meet budget.
 
-``grid`` makes a row for every key, ``measures`` adds the comparison periods, ``targets`` works
-back from the budget gap, and ``mart`` puts them together. Every stage carries ``ref_month`` in its
-keys, so one plan computes any number of months from a single pass over the facts.
+``measures`` sums the facts over the comparison periods, ``grid`` makes a row for every key,
+``targets`` works back from the budget gap, and ``mart`` puts them together. Every stage carries
+``ref_month`` in its keys, so one plan computes any number of months from a single pass over the
+facts.
 """

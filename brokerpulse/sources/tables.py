@@ -100,7 +100,7 @@ class StoredTable:
 
     @property
     def version(self) -> int:
-        """How many loads the table has taken."""
+        """How many loads and compactions the table has taken."""
         return self._state["version"]
 
     @property
@@ -178,7 +178,8 @@ class StoredTable:
         """Point the view of this table's name in a catalog ``database`` at the current rows.
 
         The view picks them from ``<name>_files``, an external table over the data folders.
-        Replacing the view is one step, so readers see a load wholly or not at all.
+        Replacing the view is one step, so readers see a load wholly or not at all. After a stop
+        between a commit and this step, the view shows the load before until it is published again.
         """
         view, layout = f"{database}.{self.spec.name}", ("load", self.spec.partition_column)
         folders = {

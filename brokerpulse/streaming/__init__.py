@@ -2,5 +2,5 @@
 
 Rows arrive weeks late and all of them must count, so no watermark could ever close a key, and a
 state store would grow into a second copy of each table. The stored tables are the state instead:
-each micro-batch is reduced first and then merged into only the partitions that it touches.
+each micro-batch is merged with the stored rows of its own keys, and only those are written again.
 """
