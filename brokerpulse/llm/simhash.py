@@ -66,7 +66,9 @@ def near_duplicate_groups(
         fingerprint("text", shingle_words).alias("fingerprint"),
     )
     printed = materialize(printed, "fingerprints")
-    groups = connected_components(near_links(printed, max_distance, max_bucket))
+    # Stored first: two Python steps in one stage would leave each core with two workers for good.
+    links = materialize(near_links(printed, max_distance, max_bucket), "links")
+    groups = connected_components(links)
     grouped = printed.join(groups.toDF("fingerprint", "group"), "fingerprint", "left")
     grouped = materialize(grouped.withColumn("group", F.coalesce("group", "fingerprint")), "groups")
     lowest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))

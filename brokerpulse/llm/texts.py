@@ -18,6 +18,8 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.
         stop = min(int(np.searchsorted(offsets, offsets[first] + block_bytes)), len(texts))
         yield texts[first:stop]
         first = stop
+    # Workers outlive their tasks, and Arrow would keep the most that any step has ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def document_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
