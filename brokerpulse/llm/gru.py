@@ -1,8 +1,8 @@
 """The arithmetic of a gated recurrent language model (Cho et al., 2014), as one task runs it.
 
 The softmax is factored (Goodman, 2001): the state predicts a class of symbols, and then a symbol
-within that class. Arrays over time are laid out as (step, unit, lane), where each lane is an
-independent stream of symbols. After the end symbol, a lane's state starts again from zero.
+within that class. Many independent streams of symbols, called lanes, advance together. After the
+end symbol, a lane's state starts again from zero.
 """
 
 import math
@@ -17,7 +17,9 @@ from brokerpulse.llm.texts import starts_of
 
 # Both are chosen so that the arrays of one step stay in the processor's cache.
 _SYMBOLS_PER_WINDOW = 1 << 14
-_TARGETS_PER_SOFTMAX = 1 << 10
+_TARGETS_PER_SOFTMAX = 1 << 11
+# Scores within this distance of 0 can be exponentiated and summed in single precision as they are.
+_SAFE_SCORE = 70
 
 
 class Weights(NamedTuple):
@@ -31,9 +33,23 @@ class Weights(NamedTuple):
     symbols: np.ndarray
 
 
+class _Choice(NamedTuple):
+    """One softmax: a ``part`` of the sorted targets chooses among ``rows`` of an output ``layer``.
+
+    ``odds`` are by (row, target), and ``answers`` are the flat places of the right ones in them.
+    """
+
+    layer: str
+    rows: slice
+    part: slice
+    outputs: np.ndarray
+    odds: np.ndarray
+    answers: np.ndarray
+
+
 @dataclass(frozen=True)
 class Gru:
-    """A network's shape. Class ``c`` holds the symbols from ``class_starts[c]`` to the next start."""
+    """A network's shape. Class ``c`` has the symbols from ``class_starts[c]`` to the next."""
 
     class_starts: np.ndarray
     end_symbol: int
@@ -52,7 +68,7 @@ class Gru:
         return Weights(*map(np.reshape, parts, self._shapes))
 
     def initial_parameters(self, masses: np.ndarray) -> np.ndarray:
-        """A network that predicts symbols in proportion to their ``masses``, whatever it has read."""
+        """A network that predicts symbols in proportion to ``masses``, whatever it has read."""
         parameters = np.zeros(sum(map(math.prod, self._shapes)), np.float32)
         weights, random = self.view(parameters), np.random.default_rng(0)
         weights.embedding[:] = random.normal(0, 0.1, weights.embedding.shape)
@@ -60,8 +76,9 @@ class Gru:
             matrix[:] = random.normal(0, matrix.shape[1] ** -0.5, matrix.shape)
         # Units start out remembering over different spans, from two steps to some twenty.
         weights.gate_bias[: self.hidden_size, 0] = np.linspace(0, 3, self.hidden_size)
-        weights.classes[:, -1] = np.log(np.add.reduceat(masses, self.class_starts[:-1]))
-        weights.symbols[:, -1] = np.log(masses)
+        of_classes = np.add.reduceat(masses, self.class_starts[:-1])
+        weights.classes[:, -1] = np.log(of_classes / masses.sum())
+        weights.symbols[:, -1] = np.log(masses / np.repeat(of_classes, np.diff(self.class_starts)))
         return parameters
 
     def log_likelihoods(
@@ -83,108 +100,127 @@ class Gru:
             stop = min(done + max(window_symbols // len(running), 1), lengths[running].max())
             steps = np.arange(done, stop)[:, None]
             places = starts[running] + np.minimum(steps, lengths[running] - 1)
-            states, _ = self._forward(weights, previous[places], state)
-            log_chances, _ = self._predict(weights, states, symbols[places])
-            totals[running] += log_chances.sum(axis=0, dtype=float, where=steps < lengths[running])
+            outputs, state = self._forward(weights, previous[places], state)
+            log_chances = self._log_chances(weights, outputs, symbols[places])
+            totals[running] += (log_chances * (steps < lengths[running])).sum(axis=0, dtype=float)
             unfinished = lengths[running] > stop
-            running, state, done = running[unfinished], states[-1][:, unfinished], stop
+            running, state, done = running[unfinished], state.compress(unfinished, axis=1), stop
         return totals
 
     def gradient(
         self, parameters: np.ndarray, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The gradient of one window's summed log loss, cut off at its start, and its last state."""
-        gradient = np.zeros_like(parameters)
+        """The gradient of a window's summed log loss, cut off at its start, and its last state."""
+        gradient, tape = np.zeros_like(parameters), []
         weights, slopes = self.view(parameters), self.view(gradient)
-        states, tape = self._forward(weights, inputs, state)
-        _, state_slopes = self._predict(weights, states, targets, slopes)
-        self._backward(weights, inputs, tape, state_slopes, slopes)
-        return gradient, states[-1]
+        outputs, state = self._forward(weights, inputs, state, tape)
+        output_slopes = self._output_slopes(weights, outputs, targets, slopes)
+        self._backward(weights, inputs, tape, output_slopes, slopes)
+        return gradient, state
 
     def _forward(
-        self, weights: Weights, inputs: np.ndarray, state: np.ndarray
-    ) -> tuple[np.ndarray, list[tuple]]:
+        self, weights: Weights, inputs: np.ndarray, state: np.ndarray, tape: list | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """From ``inputs`` by (step, lane) and a ``state`` by (unit, lane): outputs and last state.
+
+        The outputs have a row for each input: the state after it, and a 1 for the bias.
+        """
         hidden = self.hidden_size
         continues = (inputs != self.end_symbol).astype(state.dtype)
-        states, tape = np.empty((len(inputs), *state.shape), state.dtype), []
-        for step, read in enumerate(weights.embedding.take(inputs, axis=0)):
-            drive = weights.input @ read.T + weights.gate_bias
-            before = state * continues[step]
-            fed_back = weights.recurrent @ before
-            gates = _logistic(drive[:-hidden] + fed_back[:-hidden])
-            keep, reset = gates[:hidden], gates[hidden:]
-            proposal = 2 * _logistic(2 * (drive[-hidden:] + reset * fed_back[-hidden:])) - 1
-            states[step] = state = proposal + keep * (before - proposal)
-            tape.append((read, continues[step], before, fed_back[-hidden:], keep, reset, proposal))
-        return states, tape
+        outputs = np.ones((*inputs.shape, hidden + 1), state.dtype)
+        # A gate is 1 / (1 + exp(-x)), and tanh is 2 / (1 + exp(-2x)) - 1, which NumPy does faster.
+        factors = np.repeat(np.array([[-1], [-1], [-2]], state.dtype), hidden, axis=0)
+        of_input, bias, of_state = (factors * layer for layer in weights[1:4])
+        with np.errstate(over="ignore"):
+            for step, read in enumerate(weights.embedding.take(inputs, axis=0)):
+                before = state * continues[step]
+                drive, fed_back = of_input @ read.T + bias, of_state @ before
+                gates = 1 / (1 + np.exp(drive[:-hidden] + fed_back[:-hidden]))
+                keep, reset = gates[:hidden], gates[hidden:]
+                proposal = 2 / (1 + np.exp(drive[-hidden:] + reset * fed_back[-hidden:])) - 1
+                state = proposal + keep * (before - proposal)
+                outputs[step, :, :-1] = state.T
+                if tape is not None:
+                    recalled = fed_back[-hidden:] * -0.5
+                    tape.append((read, continues[step], before, recalled, keep, reset, proposal))
+        return outputs.reshape(inputs.size, -1), state
 
     def _backward(
         self,
         weights: Weights,
         inputs: np.ndarray,
         tape: list[tuple],
-        state_slopes: np.ndarray,
+        output_slopes: np.ndarray,
         slopes: Weights,
     ) -> None:
         of_read, carried = [], 0
-        for recorded, from_output in zip(tape[::-1], state_slopes[::-1], strict=True):
-            read, continues, before, fed_back, keep, reset, proposal = recorded
-            of_state = from_output + carried
+        for recorded, of_output in zip(tape[::-1], output_slopes[::-1], strict=True):
+            read, continues, before, recalled, keep, reset, proposal = recorded
+            of_state = of_output.T.copy() + carried
             replaced = of_state * (1 - keep)
             of_proposal = replaced * (1 - proposal * proposal)
             of_keep = replaced * keep * (before - proposal)
-            of_fed_back = of_proposal * reset
-            of_reset = of_fed_back * fed_back * (1 - reset)
+            of_recalled = of_proposal * reset
+            of_reset = of_recalled * recalled * (1 - reset)
             of_drive = np.concatenate([of_keep, of_reset, of_proposal])
-            of_recurrence = np.concatenate([of_keep, of_reset, of_fed_back])
-            slopes.gate_bias[:, 0] += of_drive.sum(axis=1)
+            of_fed_back = np.concatenate([of_keep, of_reset, of_recalled])
+            slopes.gate_bias[:, 0] += of_drive @ np.ones_like(continues)
             slopes.input[:] += of_drive @ read
-            slopes.recurrent[:] += of_recurrence @ before.T
+            slopes.recurrent[:] += of_fed_back @ before.T
             of_read.append(weights.input.T @ of_drive)
-            carried = (of_state * keep + weights.recurrent.T @ of_recurrence) * continues
+            carried = (of_state - replaced + weights.recurrent.T @ of_fed_back) * continues
         rows = inputs[::-1].ravel().astype(np.intp)
         for column, values in zip(slopes.embedding.T, np.hstack(of_read), strict=True):
             column[:] = np.bincount(rows, values, len(column))
 
-    def _predict(
-        self, weights: Weights, states: np.ndarray, targets: np.ndarray, slopes: Weights | None = None
-    ) -> tuple[np.ndarray, np.ndarray | None]:
-        """Each target's log probability. Given ``slopes``, fills in those of the output layers and
-        also returns those of the states."""
+    def _log_chances(
+        self, weights: Weights, outputs: np.ndarray, targets: np.ndarray
+    ) -> np.ndarray:
         order = np.argsort(targets, axis=None, kind="stable")
-        restore = np.empty_like(order)
-        restore[order] = np.arange(len(order))
-        features = np.ones((len(order), self.hidden_size + 1), states.dtype)
-        features[:, :-1] = states.mT.reshape(len(order), -1).take(order, axis=0)
-        log_chances, pulls = np.zeros(len(order), states.dtype), np.zeros_like(features)
-        for name, rows, part, wanted in self._softmaxes(targets.ravel()[order]):
-            layer, chosen = getattr(weights, name)[rows], (wanted, np.arange(len(wanted)))
-            scores = layer @ features[part].T
-            scores -= scores.max(axis=0)
-            log_chances[part] += scores[chosen]
-            total = np.exp(scores, out=scores).sum(axis=0)
-            log_chances[part] -= np.log(total)
-            if slopes:
-                scores *= 1 / total
-                scores[chosen] -= 1
-                getattr(slopes, name)[rows] += scores @ features[part]
-                pulls[part] += scores.T @ layer
-        log_chances = log_chances[restore].reshape(targets.shape)
-        if not slopes:
-            return log_chances, None
-        return log_chances, pulls.take(restore, axis=0)[:, :-1].reshape(*targets.shape, -1).mT.copy()
-
-    def _softmaxes(self, targets: np.ndarray) -> Iterator[tuple[str, slice, slice, np.ndarray]]:
-        """For sorted targets, each softmax's layer and rows, its targets and their answers."""
+        log_chances = np.zeros(len(order), outputs.dtype)
+        for choice in self._choices(weights, outputs, targets, order):
+            right, total = choice.odds.take(choice.answers), choice.odds.sum(axis=0)
+            log_chances[choice.part] += np.log(right) - np.log(total)
+        return log_chances.take(_inverse(order)).reshape(targets.shape)
+
+    def _output_slopes(
+        self, weights: Weights, outputs: np.ndarray, targets: np.ndarray, slopes: Weights
+    ) -> np.ndarray:
+        """Fill in the output layers' ``slopes``, and return the states' by (step, lane, unit)."""
+        order = np.argsort(targets, axis=None, kind="stable")
+        pulls = np.zeros((len(order), self.hidden_size), outputs.dtype)
+        for choice in self._choices(weights, outputs, targets, order):
+            layer, rows, part, seen, odds, answers = choice
+            odds *= 1 / odds.sum(axis=0)
+            odds.ravel()[answers] -= 1
+            getattr(slopes, layer)[rows] += odds @ seen
+            pulls[part] += odds.T @ getattr(weights, layer)[rows, :-1]
+        return pulls.take(_inverse(order), axis=0).reshape(*targets.shape, -1)
+
+    def _choices(
+        self, weights: Weights, outputs: np.ndarray, targets: np.ndarray, order: np.ndarray
+    ) -> Iterator[_Choice]:
+        """Each choice that the targets, sorted by ``order``, make of a class or within one."""
+        targets, outputs = targets.take(order), outputs.take(order, axis=0)
         bounds = targets.searchsorted(self.class_starts)
         classes = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        choices = []
         for first in range(0, len(targets), _TARGETS_PER_SOFTMAX):
             part = slice(first, first + _TARGETS_PER_SOFTMAX)
-            yield "classes", slice(None), part, classes[part]
+            choices.append(("classes", slice(None), part, classes[part]))
         members = pairwise(self.class_starts.tolist())
         for (low, high), (first, stop) in zip(members, pairwise(bounds.tolist()), strict=True):
             if first < stop and high - low > 1:
-                yield "symbols", slice(low, high), slice(first, stop), targets[first:stop] - low
+                part = slice(first, stop)
+                choices.append(("symbols", slice(low, high), part, targets[part] - low))
+
+        # No output exceeds 1 in size, so a row's weights bound its score.
+        is_safe = all(np.abs(layer).sum(axis=1).max() < _SAFE_SCORE for layer in weights[-2:])
+        for layer, rows, part, wanted in choices:
+            scores = getattr(weights, layer)[rows] @ outputs[part].T
+            odds = np.exp(scores if is_safe else _tamed(scores), out=scores)
+            answers = wanted * np.intp(len(wanted)) + np.arange(len(wanted))
+            yield _Choice(layer, rows, part, outputs[part], odds, answers)
 
 
 class Trainer:
@@ -197,7 +233,7 @@ class Trainer:
         self._updates = 0
 
     def train(self, symbols: np.ndarray, least_updates: int = 64) -> None:
-        """One pass over whole documents. Fewer of them run in fewer lanes, to get enough updates."""
+        """One pass over whole documents. A few run in fewer lanes, to get enough updates."""
         most_lanes = max(_SYMBOLS_PER_WINDOW // self._window, 1)
         lanes = min(math.ceil(len(symbols) / self._window / least_updates), most_lanes)
         # The last lane is filled up from the start of the stream.
@@ -218,13 +254,18 @@ class Trainer:
 
 
 def frequency_classes(masses: np.ndarray) -> np.ndarray:
-    """Starts of about ``sqrt(symbols)`` classes. Given falling masses, common symbols get small ones."""
+    """For falling masses, the starts of about ``sqrt(symbols)`` classes, the common ones small."""
     reach = np.cumsum(np.sqrt(masses))
     cuts = np.linspace(0, reach[-1], math.isqrt(len(masses)), endpoint=False)
     return np.union1d(reach.searchsorted(cuts), len(masses))
 
 
-def _logistic(values: np.ndarray) -> np.ndarray:
-    """Also serves for tanh, which NumPy computes at half the speed of an exponential."""
-    with np.errstate(over="ignore"):
-        return 1 / (1 + np.exp(-values))
+def _inverse(order: np.ndarray) -> np.ndarray:
+    inverse = np.empty_like(order)
+    inverse[order] = np.arange(len(order))
+    return inverse
+
+
+def _tamed(scores: np.ndarray) -> np.ndarray:
+    """Scores shifted into the safe range. Odds under exp(-140) of the best are raised to that."""
+    return np.maximum(scores - (scores.max(axis=0) - _SAFE_SCORE), -_SAFE_SCORE)

@@ -29,7 +29,7 @@ from brokerpulse.sources.scratch import materialize
 # while they would still drift apart.
 PHASES = ((0.05, 0.02), (0.15, 0.02), (0.3, 0.01), (0.5, 0.004))
 
-_SYMBOLS_IN_MEMORY = 1 << 22
+_SYMBOLS_IN_MEMORY = 1 << 23
 _PARAMETERS_PER_ROW = 256
 
 
@@ -132,7 +132,7 @@ def _train_copies(texts: DataFrame, lexicon: Lexicon, trainer: Trainer) -> np.nd
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = (block for batch in batches for block in text_blocks(batch["text"]))
         seen = 0
-        for lot in in_lots((lexicon.encode(b).symbols for b in blocks), len, _SYMBOLS_IN_MEMORY):
+        for lot in in_lots(map(lexicon.symbols, blocks), len, _SYMBOLS_IN_MEMORY):
             trainer.train(np.concatenate(lot))
             seen += sum(map(len, lot))
         if seen:

@@ -43,8 +43,8 @@ class Lexicon:
     """The most frequent ``words``, in falling order of their ``counts``, and totals of the rest.
 
     The first ``own_symbols`` words, and the end of a text, each have a symbol. Any other word reads
-    as the symbol of its shape, and within that is as likely as its smoothed count; the unknown words
-    of a shape count as one more word. Symbols are numbered by falling mass.
+    as the symbol of its shape, and within that is as likely as its smoothed count; the unknown
+    words of a shape count as one more word. Symbols are numbered by falling mass.
     """
 
     def __init__(
@@ -66,12 +66,19 @@ class Lexicon:
         self.end_symbol = int(self._symbols[-1])
         self._log_counts = np.append(np.log10(counts + SMOOTHING), 0)
 
+    def symbols(self, block: pa.LargeStringArray) -> np.ndarray:
+        """Only the ``symbols`` of ``encode``, which is all that training needs."""
+        words, n_words = lower_case_words(block)
+        symbols = self._symbols_of(words, _places(words, self._words[: self._own_symbols]))
+        return np.insert(symbols, np.cumsum(n_words), self.end_symbol)
+
     def encode(self, block: pa.LargeStringArray) -> Encoded:
         words, n_words = lower_case_words(block)
-        places = pc.index_in(words, self._words).fill_null(len(self._words)).to_numpy()
+        places = _places(words, self._words)
         is_shared, is_unlisted = places >= self._own_symbols, places == len(self._words)
-        symbols = self._symbols[np.where(is_shared, self._own_symbols + word_shapes(words), places)]
+        symbols = self._symbols_of(words, places)
         log_counts = self._log_counts[places]
+        log_spelling = is_shared * (log_counts - np.log10(self.masses)[symbols])
         n_unlisted = sum_runs(is_unlisted, n_words)
         unlisted = words.filter(is_unlisted).cast(pa.string())
         return Encoded(
@@ -79,15 +86,21 @@ class Lexicon:
             n_tokens=n_words + 1,
             n_known=n_words - n_unlisted + (self._texts > 0),
             log_counts=sum_runs(log_counts, n_words) + np.log10(self._texts + SMOOTHING),
-            log_spelling=sum_runs(is_shared * (log_counts - np.log10(self.masses)[symbols]), n_words),
+            log_spelling=sum_runs(log_spelling, n_words),
             unlisted=pa.ListArray.from_arrays(starts_of(n_unlisted), unlisted),
         )
 
+    def _symbols_of(self, words: pa.LargeStringArray, places: np.ndarray) -> np.ndarray:
+        shared = np.flatnonzero(places >= self._own_symbols)
+        kinds = places.copy()
+        kinds[shared] = self._own_symbols + word_shapes(words, shared)
+        return self._symbols.take(kinds)
 
-def word_shapes(words: pa.LargeStringArray) -> np.ndarray:
+
+def word_shapes(words: pa.LargeStringArray, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
     """A bucket for each word, from its first two bytes and its last."""
     data, offsets = utf8_bytes(words)
-    first, last = offsets[:-1], offsets[1:] - 1
+    first, last = offsets[:-1][chosen], offsets[1:][chosen] - 1
     parts = (data[at].astype(np.int32) for at in (first, np.minimum(first + 1, last), last))
     return sum(part << 8 * place for place, part in enumerate(parts)) % SHAPES
 
@@ -117,7 +130,24 @@ def count_words(documents: DataFrame) -> DataFrame:
 
 def build_lexicon(word_counts: DataFrame, texts: int, listed: int, own_symbols: int) -> Lexicon:
     """The lexicon of ``texts`` texts, which lists their ``listed`` most frequent words."""
-    frequent = word_counts.orderBy(F.desc("count"), "word").limit(max(listed, own_symbols)).toArrow()
+    frequent = _most_frequent(word_counts, max(listed, own_symbols))
     by_shape = word_counts.groupBy("shape").agg(F.sum("count"), F.count("*")).toArrow()
     words = frequent["word"].combine_chunks().cast(pa.large_string())
     return Lexicon(words, frequent["count"].to_numpy(), by_shape, texts, own_symbols)
+
+
+def _most_frequent(word_counts: DataFrame, size: int) -> pa.Table:
+    """A histogram first tells how rare a word may be, so tasks don't each send their own top."""
+    magnitude = F.length(F.bin("count"))
+    histogram = sorted(word_counts.groupBy(magnitude).agg(F.count("*")).collect(), reverse=True)
+    least, reached = 0, 0
+    while histogram and reached < size:
+        least, words = histogram.pop(0)
+        reached += words
+    frequent = word_counts.where(magnitude >= least)
+    return frequent.orderBy(F.desc("count"), "word").limit(size).toArrow()
+
+
+def _places(words: pa.LargeStringArray, listed: pa.LargeStringArray) -> np.ndarray:
+    """Each word's place in the list, or the list's length."""
+    return pc.index_in(words, listed).fill_null(len(listed)).to_numpy()
