@@ -21,7 +21,7 @@ from brokerpulse.llm.corpus import labelled_sample, with_fields
 from brokerpulse.llm.quality_views import VIEW_WIDTHS, view_matrix, with_views
 from brokerpulse.llm.regression import Softmax, fit_softmax, sigmoid
 from brokerpulse.llm.texts import struct_of
-from brokerpulse.operators.ranking import top_k_per_group
+from brokerpulse.operators.ranking import contenders, top_k_per_group
 from brokerpulse.sources.scratch import materialize
 
 VIEWS = tuple(VIEW_WIDTHS)
@@ -163,9 +163,9 @@ def _pseudo_labels(
         nominate, "student string, label int, vector binary, margin double"
     )
     distinct = nominees.groupBy("student", "label", "vector").agg(F.max("margin").alias("margin"))
-    ranked = top_k_per_group(
-        distinct, ["student", "label"], [F.desc("margin"), "vector"], max(quotas)
-    )
+    classes, most = ["student", "label"], max(quotas)
+    leading = contenders(materialize(distinct, "nominees"), classes, "margin", most)
+    ranked = top_k_per_group(leading, classes, [F.desc("margin"), "vector"], most)
     chosen = ranked.where(F.col("place") <= F.lit(quotas)[F.col("label")]).toArrow()
     chosen = chosen.sort_by([("label", "ascending"), ("place", "ascending")])
     return {

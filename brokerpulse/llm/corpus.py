@@ -61,7 +61,10 @@ def labelled_sample(rows: DataFrame, labels: DataFrame, label: str, size: int) -
     """
     agreed = F.when(F.min(label) == F.max(label), F.min(label)).alias("label")
     usable = with_keys(labels.groupBy("doc_id").agg(agreed).dropna(), rows, ["doc_id"])
-    chosen = usable.orderBy(lottery("sample", "doc_id"), "doc_id").limit(size)
+    usable, ticket = materialize(usable, "labels"), lottery("sample", "doc_id")
+    # Only about twice the sample is sorted, however many labels there are.
+    drawn = usable.where(ticket * usable.count() < 2 * size)
+    chosen = drawn.orderBy(ticket, "doc_id").limit(size)
     labelled = rows.join(F.broadcast(chosen), "doc_id")
     single = top_k_per_group(labelled, ["doc_id"], [F.xxhash64(*rows.columns)], 1)
     return materialize(single.select(*rows.columns, "label"), "labelled")
