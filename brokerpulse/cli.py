@@ -15,6 +15,7 @@ from brokerpulse.jobs.portfolio import load_scorecard
 from brokerpulse.jobs.proposals import load_status, upsert_snapshots
 from brokerpulse.jobs.quote_files import load_quote_files
 from brokerpulse.jobs.restatements import restate_quote_totals
+from brokerpulse.jobs.send_queue import queue_messages
 from brokerpulse.plans.alerts.messages import INACTIVITY_ALERT
 from brokerpulse.session import build_session
 from brokerpulse.sources.delimited import write_delimited
@@ -95,6 +96,12 @@ def _alerts(spark: SparkSession, arguments: Arguments) -> None:
     publisher.publish(arguments.run_time, arguments.include_absent)
 
 
+def _queue_messages(spark: SparkSession, arguments: Arguments) -> None:
+    """publish all alerts that are due, fill in their messages and queue them for the sender"""
+    messages = queue_messages(spark, *_ends(spark, arguments), arguments.run_time)
+    messages.groupBy("outcome").count().show()
+
+
 def _load_quotes(spark: SparkSession, arguments: Arguments) -> None:
     """load the new delimited quote extracts in the input folder"""
     line_end = "\r\n" if arguments.crlf else "\n"
@@ -193,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
         alert_ids={"nargs": "+", "type": int, "default": [INACTIVITY_ALERT]},
         include_absent={"action": "store_true", "help": "also name groups without any counts"},
     )
+    command("queue-messages", _queue_messages, tables, run_time=run_time)
     command(
         "restate-quotes",
         _restate_quotes,

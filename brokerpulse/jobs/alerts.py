@@ -35,19 +35,24 @@ def open_outbox(spark: SparkSession, tables: Tables, output: str) -> StoredTable
 
 
 class AlertPublisher:
-    """Publishes the given alerts, by default only the inactivity alert, once per user and day."""
+    """Publishes the given alerts, by default only the inactivity alert, once per user and day.
+
+    With ``alert_ids=None`` it publishes every alert that is due.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         tables: Tables,
         output: str,
-        alert_ids: Collection[int] = (messages.INACTIVITY_ALERT,),
+        alert_ids: Collection[int] | None = (messages.INACTIVITY_ALERT,),
     ):
         self.outbox = open_outbox(spark, tables, output)
         self.variables = StoredTable(spark, output, PUBLICATION_VARIABLE)
         self._tables = tables
-        self._rules = tables["alert_rules"].where(F.col("alert_id").isin(*alert_ids))
+        self._rules = tables["alert_rules"]
+        if alert_ids is not None:
+            self._rules = self._rules.where(F.col("alert_id").isin(*alert_ids))
 
     def publish(self, run_time: datetime | None = None, include_absent: bool = False) -> DataFrame:
         """Store the pending publications with their variables, and return the new rows joined.

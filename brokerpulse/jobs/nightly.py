@@ -16,6 +16,7 @@ from brokerpulse.operators.joins import stack
 from brokerpulse.sources.inputs import open_inputs
 from brokerpulse.sources.paths import SharedPath
 from brokerpulse.sources.tables import StoredTable, TableSpec
+from brokerpulse.sources.views import DATABASE_SETTING
 
 JOB_NAMES = ("attainment", "portfolio", "proposals", "alerts")
 
@@ -60,9 +61,20 @@ def run_night(
         _log.info("running %s as of %s", name, as_of)
         steps[name]()
         (record / name).create_text(run_time.isoformat())
+    if database := spark.conf.get(DATABASE_SETTING, None):
+        publish_outputs(spark, output, database)
     return unfinished
 
 
+def publish_outputs(spark: SparkSession, output: str, database: str) -> None:
+    """Give each of the night's tables its view in ``database``, also those that have no load yet.
+
+    This also catches up a view that a stop has left one load behind.
+    """
+    for spec, _ in _OUTPUTS:
+        StoredTable(spark, output, spec).publish(database)
+
+
 def output_totals(spark: SparkSession, output: str) -> DataFrame:
     """The row count and control total of each of the night's tables as they stand now."""
 

@@ -1,6 +1,6 @@
 """Trial runs: each runs a job into a new scratch folder and returns what the job stored there."""
 
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,18 +9,22 @@ from brokerpulse.defaults import AS_OF, RUN_TIME
 from brokerpulse.functions.months import month_end, month_start, snapshot_key, year_start
 from brokerpulse.jobs import nightly, proposals, restatements
 from brokerpulse.jobs.alerts import AlertPublisher, open_outbox
-from brokerpulse.jobs.attainment import backfill_attainment
+from brokerpulse.jobs.attainment import backfill_attainment, load_attainment
 from brokerpulse.jobs.portfolio import load_scorecard, load_scorecard_history
+from brokerpulse.jobs.send_queue import queue_messages
 from brokerpulse.plans.alerts import schedule
+from brokerpulse.plans.alerts.delivery import MESSAGE_COLUMNS
 from brokerpulse.plans.alerts.messages import INACTIVITY_ALERT
 from brokerpulse.plans.attainment.mart import control_totals
 from brokerpulse.plans.estimates.volumes import rolling_proposals
 from brokerpulse.plans.hierarchy.history import branch_moves
 from brokerpulse.plans.proposals.status import month_end_snapshot
+from brokerpulse.plans.reports.dashboard import advisor_dashboard
 from brokerpulse.sources.codes import holiday_dates
 from brokerpulse.sources.inputs import InputFolder, open_inputs, read_table
 from brokerpulse.sources.scratch import scratch_folder
 from brokerpulse.sources.tables import StoredTable
+from brokerpulse.sources.views import scratch_database
 
 
 def nightly_run(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -34,6 +38,29 @@ def nightly_run(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME)
     return before.selectExpr("output_table", "row_count AS rows_before").join(after, "output_table")
 
 
+def catalog_outputs(
+    spark: SparkSession, folder: str, run_time: datetime = RUN_TIME, database: str | None = None
+) -> DataFrame:
+    """The advisor dashboard, read by catalog name from outputs that were loaded again and again.
+
+    The mart and the scorecard are loaded for the end of last month and for the two days before the
+    run, and the alert runs twice. The views go in ``database``, by default a new one, and stay.
+    """
+    tables, output = _trial(spark, folder)
+    database = database or scratch_database(spark, "trial")
+    one_day = timedelta(days=1)
+    as_of = run_time.date() - one_day
+    for day in (month_start(as_of) - one_day, as_of - one_day, as_of):
+        load_attainment(spark, tables, output, day).publish(database)
+        load_scorecard(spark, tables, output, day).publish(database)
+    for _ in range(2):
+        publisher = AlertPublisher(spark, tables, output)
+        publisher.publish(run_time)
+        publisher.variables.publish(database)
+        publisher.outbox.publish(database)
+    return advisor_dashboard(spark, database, tables["staff_users"])
+
+
 def attainment_backfill(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Control totals of the attainment mart rebuilt for every month of the year so far."""
     mart = backfill_attainment(spark, *_trial(spark, folder), year_start(as_of), as_of)
@@ -97,6 +124,11 @@ def outbox_after_run(spark: SparkSession, folder: str, run_time: datetime = RUN_
     return publisher.outbox.read()
 
 
+def alert_send_queue(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The day's messages of all alerts, filled in, as queued for the sender or held back."""
+    return queue_messages(spark, *_trial(spark, folder), run_time).select(*MESSAGE_COLUMNS)
+
+
 def alert_daily_runs(
     spark: SparkSession, folder: str, run_time: datetime = RUN_TIME, starts_per_day: int = 2
 ) -> DataFrame:

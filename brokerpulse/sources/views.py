@@ -1,16 +1,26 @@
 """Stored tables as views in a Spark catalog, so that ordinary SQL can read their current rows."""
 
 from collections.abc import Mapping, Sequence
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 from brokerpulse.sources.paths import SharedPath
 from brokerpulse.sources.schemas import Columns, ddl
+from brokerpulse.sources.scratch import scratch_folder
 
 # If a session sets this to a database, every load ends by updating its table's view there.
 DATABASE_SETTING = "spark.brokerpulse.outputDatabase"
 
 
+def scratch_database(spark: SparkSession, purpose: str) -> str:
+    """The name of a new, empty database in the session's catalog, kept in a scratch folder."""
+    name = f"brokerpulse_{purpose}_{uuid4().hex}"
+    location = SharedPath(spark, scratch_folder(spark, purpose)).qualified()
+    spark.sql(f"CREATE DATABASE {name} LOCATION {_quoted(location)}")
+    return name
+
+
 def register_folders(
     spark: SparkSession,
     table: str,

@@ -7,6 +7,7 @@ from brokerpulse.jobs.attainment import ATTAINMENT
 from brokerpulse.jobs.portfolio import PORTFOLIO_ROOT
 from brokerpulse.jobs.proposals import PROPOSAL_STATUS
 from brokerpulse.jobs.restatements import QUOTE_MONTH_TOTALS
+from brokerpulse.jobs.send_queue import QUEUED_MESSAGE
 from brokerpulse.sources.tables import StoredTable
 from brokerpulse.streaming.quotes import QUOTE_TOTALS
 from tests.support import rows_of
@@ -20,6 +21,7 @@ from tests.support import rows_of
         ("portfolio --as-of 2025-05-31", PORTFOLIO_ROOT),
         ("proposal-status --as-of 2025-04-02", PROPOSAL_STATUS),
         ("alerts --run-time 2025-06-25T08:00 --alert-ids 7 19", PUBLICATION_VARIABLE),
+        ("queue-messages --run-time 2025-06-25T08:00", QUEUED_MESSAGE),
         ("restate-quotes --loaded-since 2025-06-01", QUOTE_MONTH_TOTALS),
         ("stream --feed monthly_totals", QUOTE_TOTALS),
     ],

@@ -16,10 +16,12 @@ from brokerpulse.jobs.restatements import restate_quote_totals
 from brokerpulse.plans.proposals.lifecycle import apply_snapshot
 from brokerpulse.sources.inputs import InputFolder, SchemaMismatch
 from brokerpulse.sources.tables import StoredTable
+from brokerpulse.sources.views import DATABASE_SETTING, scratch_database
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     rows_of,
+    settings,
     sql_rows,
     stopping_at,
     table,
@@ -41,6 +43,16 @@ def test_a_restarted_night_runs_only_the_unfinished_jobs(spark, tiny, output):
     assert_same_rows(rows_of(nightly.output_totals(spark, output)), expected)
 
 
+def test_a_restarted_night_catches_up_the_views_of_all_tables(spark, tiny, output):
+    database = scratch_database(spark, "night")
+    nightly.run_night(spark, tiny, output, RUN_TIME, ["portfolio"])
+    with settings(spark, {DATABASE_SETTING: database}):
+        assert nightly.run_night(spark, tiny, output, RUN_TIME, ["portfolio"]) == []
+    scorecard = spark.table(f"{database}.portfolio_root")
+    assert_matches_sql(scorecard, sql_of("portfolio_scorecard"), tiny)
+    assert spark.table(f"{database}.publication_variable").isEmpty()
+
+
 def test_a_night_with_a_broken_input_writes_nothing(spark, tmp_path, output):
     folder = write_inputs(tmp_path / "inputs")
     rules = f"{folder}/alert_rules.parquet"
