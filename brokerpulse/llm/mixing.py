@@ -6,7 +6,10 @@ the domain's size, by projected gradient descent between 0 and a greatest rate.
 
 A step moves every rate by the dot product of the document's posterior with one short vector. So a
 rate follows from the posterior and the list of steps, and no pass needs to store or shuffle rates:
-it scans two columns, and sums the totals for several step lengths at once.
+it scans two columns, and sums the totals for several trial steps at once.
+
+Where domains overlap, the plain gradient zigzags, and each of its steps costs a pass. Most trials
+therefore precondition it by the overlap among the documents that are still free to move.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -25,8 +28,10 @@ TARGET_WEIGHTS = {"en": 52, "de": 16, "fr": 16, "es": 10, "low_quality": 5, "tox
 MAX_STEPS = 50
 TOLERANCE = 1e-3
 
-# As posteriors add up to 1, a step of length 1 never overshoots. The longer ones are a line search.
-_STEP_LENGTHS = (1, 1.25, 1.5, 2, 3, 5, 8, 16, 32, 64, 128)
+# As posteriors add up to 1, a plain step of length 1 never overshoots. The others are a search.
+_PLAIN_LENGTHS = (1, 2, 4, 16)
+_SCALED_LENGTHS = (0.5, 1, 2)
+_DAMPINGS = (1e-1, 1e-2, 1e-3, 1e-6)
 
 
 @dataclass(frozen=True)
@@ -65,7 +70,7 @@ def fit_mixture(
     memberships = memberships.select("n_tokens", "posterior")
     nothing = np.zeros(len(domains))
     mixture = Mixture(domains, nothing, nothing, max_rate)
-    (expected,) = _totals_after(memberships, mixture, nothing[None])
+    (expected,), (overlap,) = _outcomes(memberships, mixture, nothing[None])
     sizes = expected / min(1.0, max_rate)
     if not sizes.any():
         return mixture
@@ -82,13 +87,13 @@ def fit_mixture(
         missing = mixture.target - mixture.expected
         if np.all(np.abs(missing) <= TOLERANCE * np.maximum(mixture.target, token_budget / 100)):
             break
-        # Rounded, the steps do not depend on the order in which tasks add up.
-        trials = np.outer(_STEP_LENGTHS, missing / sizes).round(9)
-        outcomes = _totals_after(memberships, mixture, trials)
+        trials = _trial_steps(missing, sizes, overlap)
+        outcomes, overlaps = _outcomes(memberships, mixture, trials)
         best = loss(outcomes).argmin()
         if loss(outcomes[best]) > (1 - TOLERANCE) * loss(mixture.expected):
             break
         mixture = replace(mixture, expected=outcomes[best], steps=(*mixture.steps, trials[best]))
+        overlap = overlaps[best]
     return mixture
 
 
@@ -125,17 +130,38 @@ def _target_shares(
     return shares / shares.sum()
 
 
-def _totals_after(memberships: DataFrame, mixture: Mixture, trials: np.ndarray) -> np.ndarray:
-    """For each trial step, the expected tokens of every domain if it were taken next."""
+def _trial_steps(missing: np.ndarray, sizes: np.ndarray, overlap: np.ndarray) -> np.ndarray:
+    """The plain gradient at several lengths, then the gradient scaled by the ``overlap``."""
+    scaled = [np.linalg.solve(overlap + damping * np.diag(sizes), missing) for damping in _DAMPINGS]
+    plain = np.outer(_PLAIN_LENGTHS, missing / sizes)
+    return np.vstack([plain, *(np.outer(_SCALED_LENGTHS, step) for step in scaled)])
+
+
+def _outcomes(
+    memberships: DataFrame, mixture: Mixture, trials: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each trial step, if it were taken next: each domain's expected tokens, and the overlap.
+
+    The overlap of two domains sums tokens times both posteriors, over the documents whose rate the
+    step does not push past a bound.
+    """
+    width = len(mixture.domains)
+    shape = (len(trials), 1 + width, width)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(trials.shape)
+        totals = np.zeros(shape)
         for batch in batches:
-            posteriors = matrix_of(batch["posterior"], len(mixture.domains))
-            rates = np.clip(mixture.rates(posteriors) + trials @ posteriors.T, 0, mixture.max_rate)
-            totals += rates * batch["n_tokens"].to_numpy() @ posteriors
+            posteriors, tokens = matrix_of(batch["posterior"], width), batch["n_tokens"].to_numpy()
+            stepped = mixture.rates(posteriors) + trials @ posteriors.T
+            for total, unbounded in zip(totals, stepped, strict=True):
+                rates = np.clip(unbounded, 0, mixture.max_rate)
+                total[0] += rates * tokens @ posteriors
+                total[1:] += posteriors.T * (tokens * (rates == unbounded)) @ posteriors
         yield pa.record_batch({"cell": np.arange(totals.size), "total": totals.ravel()})
 
     partial = memberships.mapInArrow(add_up, "cell bigint, total double")
     cells, sums = partial.groupBy("cell").sum("total").toArrow().columns
-    return np.bincount(cells.to_numpy(), sums.to_numpy(), trials.size).reshape(trials.shape)
+    # Rounded to single precision, the sums do not depend on the order in which tasks add up.
+    rounded = sums.to_numpy().astype(np.float32)
+    totals = np.bincount(cells.to_numpy(), rounded, np.prod(shape)).reshape(shape)
+    return totals[:, 0], totals[:, 1:]

@@ -51,6 +51,22 @@ def test_sure_memberships_give_the_obvious_rates(spark, options, rates):
     assert mixture.expected == pytest.approx(np.multiply(rates, [200, 100, 100]))
 
 
+def test_scaled_steps_save_passes_however_the_rows_are_split(spark, monkeypatch):
+    chance = np.random.default_rng(1)
+    tokens, posteriors = chance.integers(1, 200, 3000), chance.dirichlet([30, 30, 1], 3000)
+    target = np.clip(1 + posteriors @ [9, -9, 0], 0, 4) * tokens @ posteriors
+    rows, weights = memberships(spark, tokens, posteriors), dict(zip(DOMAINS, target, strict=True))
+    one, other = (
+        fit_mixture(split, DOMAINS, weights, token_budget=target.sum())
+        for split in (rows, rows.repartition(5))
+    )
+    assert one.rates(posteriors) * tokens @ posteriors == pytest.approx(target, rel=1e-3)
+    assert np.array_equal(one.steps, other.steps)
+    monkeypatch.setattr("brokerpulse.llm.mixing._DAMPINGS", ())
+    plain = fit_mixture(rows, DOMAINS, weights, token_budget=target.sum())
+    assert 3 * len(one.steps) <= len(plain.steps)
+
+
 def test_impossible_settings_raise(spark):
     rows = memberships(spark, [1], [[1, 0, 0]])
     for weights in ({"web": -1}, {"web": 0}):
