@@ -8,11 +8,13 @@ from brokerpulse.functions.months import month_end, month_range, yesterday
 from brokerpulse.plans.attainment.mart import MART_COLUMNS, attainment_mart
 from brokerpulse.plans.attainment.run import AttainmentRun
 from brokerpulse.sources.inputs import Tables
+from brokerpulse.sources.scratch import staging
 from brokerpulse.sources.tables import StoredTable, TableSpec
 
 ATTAINMENT = TableSpec("attainment", MART_COLUMNS, "ref_month", audited=True)
 
 
+@staging()
 def load_attainment(
     spark: SparkSession,
     tables: Tables,
@@ -50,5 +52,6 @@ def backfill_attainment(
         end = start + months_per_pass
         run = AttainmentRun(tuple(as_of_dates[start:end]), aligned_january)
         resume_at = end if end < len(as_of_dates) else 0
-        mart.replace(attainment_mart(tables, run), run.months, {progress: resume_at})
+        with staging():
+            mart.replace(attainment_mart(tables, run), run.months, {progress: resume_at})
     return mart

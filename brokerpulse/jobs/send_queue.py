@@ -10,7 +10,7 @@ from brokerpulse.jobs.alerts import AlertPublisher
 from brokerpulse.operators.joins import stack, without_keys
 from brokerpulse.plans.alerts.delivery import MESSAGE_COLUMNS, READY, filled_messages
 from brokerpulse.sources.inputs import Tables
-from brokerpulse.sources.scratch import materialize
+from brokerpulse.sources.scratch import materialize, staging
 from brokerpulse.sources.tables import StoredTable, TableSpec
 
 _COLUMNS = {"publication_id": "string", "run_date": "date", **MESSAGE_COLUMNS}
@@ -19,6 +19,7 @@ QUEUED_MESSAGE = TableSpec("queued_message", _COLUMNS, "run_date")
 HELD_MESSAGE = TableSpec("held_message", _COLUMNS, "run_date")
 
 
+@staging()
 def queue_messages(
     spark: SparkSession, tables: Tables, output: str, run_time: datetime | None = None
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerpulse.operators.joins import look_up
-from brokerpulse.sources.scratch import materialize
+from brokerpulse.sources.scratch import materialize, staging
 
 LINK_SCHEMA = "node bigint, parent bigint"
 LINKS_IN_MEMORY = 500_000
@@ -30,10 +30,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two bigint columns without nulls.
     """
-    forest = materialize(_merge_links_of_nodes(links), "forest")
-    while not _is_all_stars(forest):
-        forest = materialize(_merge_links_of_nodes(_skip_to_grandparent(forest)), "forest")
-    return forest.withColumnRenamed("parent", "component")
+    with staging() as passes:
+        forest = materialize(_merge_links_of_nodes(links), "forest")
+        while not _is_all_stars(forest):
+            forest = materialize(_merge_links_of_nodes(_skip_to_grandparent(forest)), "forest")
+            passes.sweep(forest)
+        return passes.keep(forest).withColumnRenamed("parent", "component")
 
 
 def spanning_stars(

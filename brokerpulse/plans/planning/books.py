@@ -15,7 +15,7 @@ from brokerpulse.operators.joins import look_up, stack, with_keys
 from brokerpulse.operators.ranking import with_totals_before
 from brokerpulse.operators.updates import update_from
 from brokerpulse.plans.network import active_advisors, current_brokers, in_months
-from brokerpulse.sources.scratch import materialize
+from brokerpulse.sources.scratch import materialize, staging
 
 WORKLOAD_MONTHS = 12
 
@@ -34,10 +34,13 @@ def rebalance_books(
     than ``tolerance`` of the branch's mean, unless none of its groups is small enough to help.
     """
     brokers = materialize(_broker_workloads(hierarchy, quotes, as_of), "workloads")
-    holdings = materialize(_holdings(brokers, users), "holdings")
-    while not (books := materialize(_uneven_books(holdings, tolerance), "books")).isEmpty():
-        moves = _moves(materialize(_offers(holdings, books), "offers"), books)
-        holdings = materialize(update_from(holdings, moves, _HOLDING), "holdings")
+    with staging() as passes:
+        holdings = materialize(_holdings(brokers, users), "holdings")
+        while not (books := materialize(_uneven_books(holdings, tolerance), "books")).isEmpty():
+            moves = _moves(materialize(_offers(holdings, books), "offers"), books)
+            holdings = materialize(update_from(holdings, moves, _HOLDING), "holdings")
+            passes.sweep(holdings)
+        passes.keep(holdings)
     return (
         look_up(brokers, holdings.select(*_HOLDING, "new_advisor_id"), _HOLDING)
         .withColumn("new_advisor_id", F.coalesce("new_advisor_id", "advisor_id"))

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
-from os import PathLike
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# The Hadoop option, and capability, by which an object store itself refuses to overwrite a file.
+CONDITIONAL_CREATE = "fs.option.create.conditional.overwrite"
+
 
 class SharedPath:
     """Lists folders and handles the small control files that sit beside the data."""
 
-    def __init__(self, spark: SparkSession, location: str | PathLike):
+    def __init__(self, spark: SparkSession, location: str | os.PathLike):
         self._spark = spark
         self._location = str(location).rstrip("/")
 
@@ -22,6 +26,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._location}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._location.rpartition("/")[2]
+
     @cached_property
     def _path(self):
         return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
@@ -61,22 +69,68 @@ class SharedPath:
     def create_text(self, text: str) -> None:
         """Create this file so that it appears whole or not at all. If it exists, this raises.
 
-        Of two writers at the same moment, one is sure to fail only where a rename is atomic and
-        refuses to overwrite, as on HDFS. On a local disk or an object store both may succeed.
+        Of several writers at the same moment exactly one succeeds, wherever the file system has a
+        step that refuses to overwrite: a conditional upload on an object store, a hard link on a
+        local or mounted disk, a rename on HDFS. With none of these, more than one may succeed.
         """
+        if self._files.hasPathCapability(self._path, CONDITIONAL_CREATE):
+            created = self._upload_if_absent(text)
+        else:
+            created = self._move_in_draft(text)
+        if not created:
+            raise FileExistsError(self._location)
+
+    def new_folder(self, prefix: str, suffix: str = "") -> OwnFolder:
+        """A uniquely named folder in this one. It is created by writing to it."""
+        return OwnFolder(self._spark, f"{self._location}/{prefix}-{uuid4().hex}{suffix}")
+
+    def _upload_if_absent(self, text: str) -> bool:
+        try:
+            _fill(self._files.createFile(self._path).must(CONDITIONAL_CREATE, True).build(), text)
+        except Py4JJavaError:
+            if self.exists():
+                return False
+            raise
+        return True
+
+    def _move_in_draft(self, text: str) -> bool:
         folder, _, name = self._location.rpartition("/")
-        draft = SharedPath(self._spark, f"{folder}/.{name}.{uuid4().hex}")
-        stream = self._files.create(draft._path, False)
+        draft = SharedPath(self._spark, f"{folder}/.{name}.{uuid4().hex}")._path
         try:
-            stream.write(bytearray(text.encode()))
+            _fill(self._files.create(draft, False), text)
+            # A mount table such as viewfs hides which file system the draft really is on.
+            actual = self._files.resolvePath(draft).toUri()
+            if actual.getScheme() == "file" and _link_as(actual.getPath(), name):
+                return True
+            return not self.exists() and self._files.rename(draft, self._path)
         finally:
-            stream.close()
-        if self.exists() or not self._files.rename(draft._path, self._path):
-            raise FileExistsError(self._location)
+            self._files.delete(draft, False)
+
+
+class OwnFolder(SharedPath):
+    """A folder that this application has named itself. No other kind can be removed."""
+
+    def make_temporary(self) -> None:
+        """Create the folder, to last no longer than the application."""
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
+
+def _fill(stream, text: str) -> None:
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
 
-    def new_temporary_folder(self, prefix: str) -> SharedPath:
-        """Make a uniquely named folder in this one; it is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid4().hex}"
-        self._files.mkdirs(folder._path)
-        self._files.deleteOnExit(folder._path)
-        return folder
+def _link_as(file: str, name: str) -> bool:
+    """Give a file a second name in its folder, unless that is taken or the disk has no links."""
+    try:
+        os.link(file, os.path.join(os.path.dirname(file), name))
+    except OSError:
+        return False
+    return True

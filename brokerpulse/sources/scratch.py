@@ -1,30 +1,99 @@
-"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+A scratch folder belongs to the innermost ``staging`` block that is open when it is made, and goes
+when that block ends. Outside any block it lasts as long as the application.
+"""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brokerpulse.sources.paths import SharedPath
+from brokerpulse.sources.paths import OwnFolder, SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+class Staging:
+    """The scratch folders of one ``staging`` block, each with the stored frame that reads it."""
+
+    def __init__(self, outer: "Staging | None"):
+        self._outer = outer
+        self._held: dict[OwnFolder, DataFrame | None] = {}
+
+    def keep(self, stored: DataFrame) -> DataFrame:
+        """Let a frame that was materialized in this block outlive it, as part of the outer one."""
+        folder = self._folder_of(stored)
+        del self._held[folder]
+        if self._outer:
+            self._outer._held[folder] = stored
+        return stored
+
+    def sweep(self, *in_use: DataFrame) -> None:
+        """Remove all that the block has stored so far, except these materialized frames."""
+        for folder in self._held.keys() - set(map(self._folder_of, in_use)):
+            folder.remove()
+            del self._held[folder]
+
+    def _folder_of(self, stored: DataFrame) -> OwnFolder:
+        for folder, frame in self._held.items():
+            if frame is stored:
+                return folder
+        raise ValueError("expected a frame just as it was materialized in this block")
+
+
+_open_block: ContextVar[Staging | None] = ContextVar("staging", default=None)
+
+
+@contextmanager
+def staging() -> Iterator[Staging]:
+    """A block, or a decorated function, whose scratch folders are removed however it ends.
+
+    Frames that read them are useless afterwards, so write the result or ``keep`` it. Each thread
+    has its own blocks.
+    """
+    block = Staging(_open_block.get())
+    token = _open_block.set(block)
+    try:
+        yield block
+    finally:
+        _open_block.reset(token)
+        block.sweep()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that every executor can reach. It lasts as long as the application."""
-    shared = SharedPath(spark, _shared_folder(spark))
-    return str(shared.new_temporary_folder(f"brokerpulse-{purpose}"))
+    """A new, empty folder that every executor can reach."""
+    return str(_new_folder(spark, purpose))
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once and continue from a Parquet copy in the shared folder.
+def parquet_copy(rows: DataFrame, location: str) -> DataFrame:
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+def materialize(
+    rows: DataFrame, purpose: str, copy: Callable[[DataFrame, str], DataFrame] = parquet_copy
+) -> DataFrame:
+    """Compute ``rows`` once and continue from a Parquet ``copy`` in a scratch folder.
 
     Unlike a cache, the copy outlives lost executors. It also cuts the lineage, lets each consumer
     read only its own columns and gives the optimizer a true size to choose joins by.
     """
-    spark = rows.sparkSession
-    location = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    folder = _new_folder(rows.sparkSession, purpose)
+    stored = copy(rows, f"{folder}/rows")
+    if block := _open_block.get():
+        block._held[folder] = stored
+    return stored
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    folder = SharedPath(spark, _shared_folder(spark)).new_folder(f"brokerpulse-{purpose}")
+    folder.make_temporary()
+    if block := _open_block.get():
+        block._held[folder] = None
+    return folder
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from brokerpulse.sources.paths import SharedPath
+from brokerpulse.sources.scratch import staging
 from brokerpulse.sources.tables import Marks, StoredTable, TableSpec
 
 Load = Callable[[StoredTable, DataFrame, Marks], None]
@@ -52,6 +53,7 @@ class Feed:
         last_spec, _ = self.loads[-1]
         return StoredTable(self.stream.sparkSession, output, last_spec).read()
 
+    @staging()
     def _take(
         self, tables: Sequence[StoredTable], checkpoint: SharedPath, batch: DataFrame, batch_id: int
     ) -> None:

@@ -2,11 +2,12 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from decimal import Decimal
 from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from brokerpulse.sources.paths import SharedPath
 from brokerpulse.sources.schemas import INPUTS, ddl
+from brokerpulse.sources.scratch import SHARED_FOLDER_SETTING
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -93,17 +95,68 @@ def plan_of(result: DataFrame) -> str:
 
 @contextmanager
 def written_frames() -> Iterator[list[DataFrame]]:
-    """Collects every frame that is written as Parquet inside the block."""
-    frames, write_parquet = [], DataFrameWriter.parquet
+    """Collects every frame that is written as Parquet inside the block, in buckets or not."""
+    frames = []
 
-    def note_and_write(writer: DataFrameWriter, *arguments: object) -> None:
-        frames.append(writer._df)
-        write_parquet(writer, *arguments)
+    def noting(method: str) -> AbstractContextManager:
+        write = getattr(DataFrameWriter, method)
 
-    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        def note_and_write(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+            frames.append(writer._df)
+            write(writer, *arguments, **options)
+
+        return patch.object(DataFrameWriter, method, note_and_write)
+
+    with noting("parquet"), noting("saveAsTable"):
         yield frames
 
 
+def plan_nodes(result: DataFrame) -> list:
+    """Compute the result, and list the operators that ran for it, each once."""
+    result.collect()
+    nodes, waiting = [], [result._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        else:
+            nodes.append(node)
+            waiting += [node.children().apply(n) for n in range(node.children().size())]
+    return nodes
+
+
+def rows_scanned(results: Iterable[DataFrame], folder: str) -> int:
+    """How many rows the results take from the files whose path contains ``folder``."""
+    reading = [result for result in results if folder in " ".join(result.inputFiles())]
+    return sum(
+        node.metrics().apply("numOutputRows").value()
+        for result in reading
+        for node in plan_nodes(result)
+        if node.nodeName().startswith("Scan parquet")
+        and folder in node.relation().location().rootPaths().toString()
+    )
+
+
+@contextmanager
+def started_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """After the block, holds the ids of the Spark jobs that ran inside it."""
+    context, group, jobs = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
+def scratch_folders(spark: SparkSession) -> set[str]:
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return set(SharedPath(spark, shared).children())
+
+
 def sql_rows(folder: str, sql: str) -> list[tuple]:
     with duckdb_over(folder) as database:
         return database.sql(sql).fetchall()
