@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brokerpulse.operators.sizes import is_broadcast
+
 
 def join_null_safe(
     left: DataFrame,
@@ -59,11 +61,14 @@ def look_up_salted(
 ) -> DataFrame:
     """Left-join scanned fact rows to one lookup row per key, dealing hot keys over many tasks.
 
-    For joins that cannot aggregate first. One pass over the key column finds the most frequent
+    For joins that cannot aggregate first. A lookup that will be broadcast needs no salt, as the
+    facts then stay where they are. Otherwise one pass over the key column finds the most frequent
     keys, and only their lookup rows are copied; all other keys join as usual. The salt is the input
     split that a row comes from, so identical rows spread as well as different ones, and a retried
     task salts the same way.
     """
+    if is_broadcast(lookup):
+        return facts.join(lookup, key, "left")
     frequent = facts.groupBy(key).count().orderBy(F.desc("count"), key).take(hot_keys)
     is_hot = F.col(key).isNull() | F.col(key).isin([row[key] for row in frequent])
     copies = F.when(is_hot, salts).otherwise(1)

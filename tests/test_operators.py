@@ -12,7 +12,7 @@ from brokerpulse.operators.allocation import capped_shares, fit_to_totals
 from brokerpulse.operators.bounded import collect_bounded
 from brokerpulse.operators.components import connected_components, spanning_stars
 from brokerpulse.operators.periods import comparison_spans
-from tests.support import assert_same_rows, frame, plan_of, rows_of, settings
+from tests.support import assert_same_rows, frame, plan_of, rows_of, settings, started_jobs
 
 KEYED = "key int, value string"
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -100,6 +100,20 @@ def test_salting_spreads_identical_hot_rows_and_changes_no_result(spark, hot_fac
         assert rows_of(joined) == rows_of(hot_facts.join(lookup, "key", "left"))
 
 
+@pytest.mark.parametrize(("threshold", "salted"), [("10m", False), ("10k", True)])
+def test_keys_are_counted_only_if_the_lookup_is_too_large_to_broadcast(
+    spark, hot_facts, threshold, salted
+):
+    lookup = spark.range(0, 50_000).selectExpr("id AS key", "id + 1 AS found")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        with started_jobs(spark) as jobs:
+            joined = joins.look_up_salted(hot_facts, lookup, "key")
+        plan = plan_of(joined)
+        assert bool(jobs) == ("_salt" in plan) == ("BroadcastHashJoin" not in plan) == salted
+        assert joined.exceptAll(hot_facts.join(lookup, "key", "left")).isEmpty()
+        assert joined.count() == 90_000
+
+
 def test_fanning_out_takes_a_short_or_empty_list_but_not_a_long_one(spark, target):
     choices = frame(spark, "choice int", [(7,), (8,), (8,)])
     assert joins.fan_out(target, choices, "choice").count() == 10
