@@ -7,27 +7,30 @@ a new folder, and a small commit file, created last, names the folders that make
     <table>/data/load=<id>/<partition column>=<value>/*.parquet
     <table>/commits/<version>.json
 
-Nothing is deleted here. ``superseded_folders`` tells a retention policy what it may remove; the
-commit files must stay.
+No committed load is deleted here. ``superseded_folders`` tells a retention policy what it may
+remove; the commit files must stay.
 """
 
 import json
 import logging
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from copy import copy
 from dataclasses import asdict, dataclass
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerpulse.operators.bounded import distinct_values
 from brokerpulse.operators.joins import join_null_safe, stack
+from brokerpulse.operators.key_filters import key_ranges
 from brokerpulse.sources import views
+from brokerpulse.sources.audit import PartitionCounter
 from brokerpulse.sources.inputs import SchemaMismatch
-from brokerpulse.sources.paths import SharedPath
+from brokerpulse.sources.paths import OwnFolder, SharedPath
 from brokerpulse.sources.schemas import Columns, casts, ddl
 
 Marks = Mapping[str, int | str]
@@ -35,6 +38,8 @@ LoadsByPartition = dict[str, list[str]]
 
 # Compaction merges this many loads of one generation into a load of the next.
 LOADS_PER_MERGE = 8
+# The least that a read by key takes from a sorted file.
+ROWS_PER_PAGE = 2000
 
 _COMMITS = "commits"
 _MERGED = "-merged"
@@ -54,6 +59,8 @@ class TableSpec:
     ``partition_by`` is a SQL expression of type date or integer: a column's name, or something
     derived from the columns. An ``audited`` table records the rows each load deletes and inserts.
     A table with a ``key`` takes upserts, which replace the rows of a key within a partition.
+    Files can be ``sorted_by`` an integer column, so that reads by its values skip most of them.
+    That may be changed for an existing table, and then holds for the files written later.
     """
 
     name: str
@@ -61,6 +68,12 @@ class TableSpec:
     partition_by: str
     audited: bool = False
     key: Sequence[str] = ()
+    sorted_by: str | None = None
+
+    @property
+    def layout(self) -> str:
+        """All that is fixed once the table is created."""
+        return json.dumps(asdict(self) | {"sorted_by": None})
 
     @property
     def partition_column(self) -> str:
@@ -72,12 +85,29 @@ class TableSpec:
         return {**self.columns, "_removed": "boolean"} if self.key else self.columns
 
 
+@dataclass
+class StagedLoad:
+    """The ``rows`` of a load as they were written. No reader of the table sees them yet."""
+
+    rows: DataFrame
+    approved: bool = False
+
+
+@dataclass(frozen=True)
+class _Written:
+    """A new load folder. Its rows are counted only for an audited table."""
+
+    folder: OwnFolder
+    partitions: LoadsByPartition
+    row_counts: Mapping[str, int]
+
+
 class StoredTable:
     """An output table in ``folder``. If it is absent it reads as empty, and a load creates it.
 
-    A handle sees the table as it was when opened, plus its own loads. A table takes one writer at
-    a time: a load through a handle that another writer has overtaken raises ``FileExistsError``.
-    That guards against mistakes but is no lock; see ``SharedPath.create_text``.
+    A handle sees the table as it was when opened, plus its own loads. Of the writers that start
+    from one version, one commits the next and the others raise ``FileExistsError``, having changed
+    nothing. ``SharedPath.create_text`` says on which file systems that is certain.
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
@@ -86,8 +116,9 @@ class StoredTable:
         self._spark = spark
         self._output_folder = folder
         self._data = self.location / "data"
-        self._state = _last_commit(self.location) or self._new_state(0, {}, {}, [])
-        if json.dumps(asdict(TableSpec(**self._state["spec"]))) != json.dumps(asdict(spec)):
+        absent = {"version": 0, "spec": asdict(spec), "partitions": {}, "marks": {}}
+        self._state = _last_commit(self.location) or absent
+        if TableSpec(**self._state["spec"]).layout != spec.layout:
             raise SchemaMismatch(f"{self.location} was created with another layout")
 
     @classmethod
@@ -112,7 +143,8 @@ class StoredTable:
         """The rows as they stand now; later loads don't show.
 
         Optionally only those in some ``partitions``, and those that equal a row of ``keys`` in all
-        of its columns. If the table has a key, these columns must be part of it.
+        of its columns. If the table has a key, these columns must be part of it. If the files are
+        sorted by one of them, only the pages that may hold its values are read.
         """
         stored = self._state["partitions"]
         names = stored.keys() if partitions is None else stored.keys() & _names(partitions)
@@ -120,14 +152,47 @@ class StoredTable:
         present = rows.where("NOT _removed") if self.spec.key else rows
         return present.selectExpr(*self.spec.columns)
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        self._load(rows, set(), marks, keep_stored=True)
+    def changed_since(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The rows, then and now, of the partitions that were loaded after an earlier ``version``.
+
+        The folders that those loads superseded must not have been removed yet.
+        """
+        earlier = copy(self)
+        earlier._state = _read_commit(self.location, version)
+        then, now = earlier._state["partitions"], self._state["partitions"]
+        changed = [name for name in then | now if then.get(name) != now.get(name)]
+        return earlier.read(changed), self.read(changed)
+
+    def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
+        """Add ``rows``, and return them as stored."""
+        written = self._write(rows)
+        self._take(written, set(), marks)
+        return self._rows_of(written)
 
     def replace(
         self, rows: DataFrame, partitions: Iterable = (), marks: Marks | None = None
     ) -> None:
         """Replace each partition that ``rows`` fall in, and empty the rest of ``partitions``."""
-        self._load(rows, _names(partitions), marks, keep_stored=False)
+        written = self._write(rows)
+        self._take(written, _names(partitions) | written.partitions.keys(), marks)
+
+    @contextmanager
+    def staged(self, rows: DataFrame, partitions: Iterable = ()) -> Iterator[StagedLoad]:
+        """Write ``rows`` for the block to inspect. They ``replace`` only if it approves the load.
+
+        Otherwise, and if the block raises, their files are removed and the table stays as it was.
+        """
+        written = self._write(rows)
+        load = StagedLoad(self._rows_of(written))
+        try:
+            yield load
+        except BaseException:
+            written.folder.remove()
+            raise
+        if load.approved:
+            self._take(written, _names(partitions) | written.partitions.keys(), None)
+        else:
+            written.folder.remove()
 
     def merge(
         self,
@@ -151,7 +216,7 @@ class StoredTable:
         changes = rows.withColumn("_removed", F.lit(False))
         if removed is not None and self._state["partitions"]:
             changes = stack(changes, removed.withColumn("_removed", F.lit(True)))
-        self.append(changes, marks)
+        self._take(self._write(changes), set(), marks)
 
     def compact(self, loads_per_merge: int = LOADS_PER_MERGE) -> None:
         """Where a partition has many loads of one generation, merge them. No row changes.
@@ -168,10 +233,10 @@ class StoredTable:
             return
         partitions = dict(self._state["partitions"])
         for generation, merged in due.items():
-            written = self._write(self._latest(merged), generation + 1)
+            written = self._write(self._latest(merged), generation + 1).partitions
             for name, loads in merged.items():
                 partitions[name] = partitions[name][: -len(loads)] + written[name]
-        self._commit(partitions, self.marks, [])
+        self._commit(partitions=partitions)
         self.compact(loads_per_merge)
 
     def publish(self, database: str) -> None:
@@ -228,68 +293,68 @@ class StoredTable:
         ]
         return sorted(set(present) - set(self._folders(self._state["partitions"])))
 
-    def _load(
-        self, rows: DataFrame, emptied: set[str], marks: Marks | None, keep_stored: bool
-    ) -> None:
+    def _take(self, written: _Written, replaced: set[str], marks: Marks | None) -> None:
         stored = self._state["partitions"]
-        added = self._write(rows)
-        replaced = emptied if keep_stored else emptied | added.keys()
-        dropped = {name: stored[name] for name in replaced & stored.keys()}
-        partitions = {name: loads for name, loads in stored.items() if name not in dropped}
-        for name, loads in added.items():
+        partitions = {name: loads for name, loads in stored.items() if name not in replaced}
+        for name, loads in written.partitions.items():
             partitions[name] = partitions.get(name, []) + loads
-        audit = self._count(dropped, added, replaced | added.keys()) if self.spec.audited else []
-        self._commit(partitions, self.marks | dict(marks or {}), audit)
+        audit = self._audit(written.row_counts, replaced) if self.spec.audited else {}
+        self._commit(partitions=partitions, marks=self.marks | dict(marks or {}), **audit)
 
-    def _commit(self, partitions: LoadsByPartition, marks: Marks, audit: list[dict]) -> None:
-        state = self._new_state(self.version + 1, partitions, marks, audit)
-        _commit_file(self.location, state["version"]).create_text(json.dumps(state))
+    def _commit(self, **changes: object) -> None:
+        version = self.version + 1
+        state = self._state | {"version": version, "spec": asdict(self.spec), "audit": []} | changes
+        _commit_file(self.location, version).create_text(json.dumps(state))
         self._state = state
         if database := self._spark.conf.get(views.DATABASE_SETTING, None):
             self.publish(database)
 
-    def _write(self, rows: DataFrame, generation: int = 0) -> LoadsByPartition:
-        """Write a new load folder."""
-        column = self.spec.partition_column
+    def _write(self, rows: DataFrame, generation: int = 0) -> _Written:
+        column, sorted_by = self.spec.partition_column, self.spec.sorted_by
         values = casts(self.spec.columns)
         if self.spec.key:
             values.append("_removed" if "_removed" in rows.columns else "false AS _removed")
         if column not in self.spec.columns:
             values.append(f"{self.spec.partition_by} AS {column}")
-        load = f"v{self.version + 1}-{uuid4().hex}{_MERGED * generation}"
-        folder = self._data / f"load={load}"
+        folder = self._data.new_folder(f"load=v{self.version + 1}", _MERGED * generation)
         # Unlike repartitioning, rebalancing spreads a large partition over many tasks.
-        typed = rows.selectExpr(*values).hint("rebalance", column)
-        typed.write.partitionBy(column).parquet(str(folder))
-        return {name: [load] for name in self._written(folder)}
-
-    def _count(
-        self, dropped: LoadsByPartition, added: LoadsByPartition, touched: Collection[str]
-    ) -> list[dict]:
-        loads = {name: dropped.get(name, []) + added.get(name, []) for name in touched}
-        per_folder = self._scan(loads).groupBy(self.spec.partition_column, "load").count()
-        deleted, inserted = Counter(), Counter()
-        for partition, load, row_count in per_folder.collect():
-            name = _name(partition)
-            (inserted if load in added.get(name, []) else deleted)[name] += row_count
+        rows = rows.selectExpr(*values).hint("rebalance", column)
+        counter, options = None, {}
+        if self.spec.audited:
+            counter = PartitionCounter(rows, f"ifnull(string({column}), '{_NULL_PARTITION}')")
+            rows = counter.rows
+        if sorted_by:
+            rows, options = rows.sortWithinPartitions(column, sorted_by), _skippable_by(sorted_by)
+        rows.write.options(**options).partitionBy(column).parquet(str(folder))
+        load, names = folder.name.removeprefix("load="), self._written(folder)
+        row_counts = counter.counts(names) if counter else {}
+        return _Written(folder, {name: [load] for name in names}, row_counts)
+
+    def _rows_of(self, written: _Written) -> DataFrame:
+        return self._scan(written.partitions).selectExpr(*self.spec.columns)
+
+    def _audit(self, inserted: Mapping[str, int], replaced: set[str]) -> dict:
+        """The next commit's audit rows, and the partition sizes that later ones will need."""
+        sizes, inserted = self._row_counts(), Counter(inserted)
+        deleted = Counter({name: sizes[name] for name in replaced})
         _log.info(
             "%s: %d rows deleted, %d inserted", self.spec.name, deleted.total(), inserted.total()
         )
-        return [
+        audit = [
             {"part": name, "rows_deleted": deleted[name], "rows_inserted": inserted[name]}
-            for name in sorted(touched)
+            for name in sorted(replaced | inserted.keys())
         ]
-
-    def _new_state(
-        self, version: int, partitions: LoadsByPartition, marks: Marks, audit: list[dict]
-    ) -> dict:
-        return {
-            "version": version,
-            "spec": asdict(self.spec),
-            "partitions": partitions,
-            "marks": marks,
-            "audit": audit,
-        }
+        return {"audit": audit, "row_counts": sizes - deleted + inserted}
+
+    def _row_counts(self) -> Counter:
+        """Where the last commit lacks the partitions' sizes, the audits so far add up to them."""
+        if "row_counts" in self._state:
+            return Counter(self._state["row_counts"])
+        sizes = Counter()
+        for version in range(1, self.version + 1):
+            for entry in _read_commit(self.location, version)["audit"]:
+                sizes[entry["part"]] += entry["rows_inserted"] - entry["rows_deleted"]
+        return sizes
 
     @property
     def _identity(self) -> list[str]:
@@ -301,12 +366,14 @@ class StoredTable:
 
     def _latest(self, loads: LoadsByPartition, keys: DataFrame | None = None) -> DataFrame:
         """The rows of these loads that no later one of them has replaced by key."""
+        can_skip = loads and keys is not None and self.spec.sorted_by in keys.columns
+        in_reach = key_ranges(keys, self.spec.sorted_by) if can_skip else F.lit(True)
 
         def scan(some: LoadsByPartition) -> DataFrame:
             rows = self._scan(some)
             if keys is None:
                 return rows
-            return join_null_safe(rows, keys.distinct(), keys.columns, "left_semi")
+            return join_null_safe(rows.where(in_reach), keys.distinct(), keys.columns, "left_semi")
 
         later = {name: names[1:] for name, names in loads.items()}
         if not self.spec.key or not any(later.values()):
@@ -337,6 +404,10 @@ def _commit_file(table: SharedPath, version: int) -> SharedPath:
     return table / _COMMITS / f"{version:010d}.json"
 
 
+def _read_commit(table: SharedPath, version: int) -> dict:
+    return json.loads(_commit_file(table, version).read_text())
+
+
 def _last_commit(table: SharedPath) -> dict | None:
     """Versions have no gaps, so the last is found without listing a feed's thousands of commits."""
 
@@ -347,7 +418,17 @@ def _last_commit(table: SharedPath) -> dict | None:
     while not is_missing(beyond):
         beyond *= 2
     last = bisect_left(range(1, beyond), True, key=is_missing)
-    return json.loads(_commit_file(table, last).read_text()) if last else None
+    return _read_commit(table, last) if last else None
+
+
+def _skippable_by(column: str) -> dict[str, object]:
+    """Parquet options: short pages, and a Bloom filter that rules out files without a value."""
+    return {
+        "parquet.page.row.count.limit": ROWS_PER_PAGE,
+        f"parquet.bloom.filter.enabled#{column}": True,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        f"parquet.bloom.filter.candidates.number#{column}": 8,
+    }
 
 
 def _name(partition: object) -> str:

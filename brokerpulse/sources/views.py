@@ -17,7 +17,7 @@ def scratch_database(spark: SparkSession, purpose: str) -> str:
     """The name of a new, empty database in the session's catalog, kept in a scratch folder."""
     name = f"brokerpulse_{purpose}_{uuid4().hex}"
     location = SharedPath(spark, scratch_folder(spark, purpose)).qualified()
-    spark.sql(f"CREATE DATABASE {name} LOCATION {_quoted(location)}")
+    spark.sql(f"CREATE DATABASE {name} LOCATION {quoted(location)}")
     return name
 
 
@@ -32,11 +32,11 @@ def register_folders(
     """Make sure that an external table over ``data`` knows the folder of each partition value."""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({ddl(columns)}) USING parquet"
-        f" PARTITIONED BY ({', '.join(partitioned_by)}) LOCATION {_quoted(data.qualified())}"
+        f" PARTITIONED BY ({', '.join(partitioned_by)}) LOCATION {quoted(data.qualified())}"
     )
     additions = [
-        f"PARTITION ({', '.join(map('{} = {}'.format, partitioned_by, map(_quoted, values)))})"
-        f" LOCATION {_quoted(SharedPath(spark, folder).qualified())}"
+        f"PARTITION ({', '.join(map('{} = {}'.format, partitioned_by, map(quoted, values)))})"
+        f" LOCATION {quoted(SharedPath(spark, folder).qualified())}"
         for values, folder in folders.items()
     ]
     if additions:
@@ -47,11 +47,12 @@ def in_partitions(partitioned_by: Sequence[str], partitions: Sequence[tuple]) ->
     """The SQL condition that a row lies in one of these partitions."""
 
     def equals(column: str, value: str | None) -> str:
-        return f"{column} IS NULL" if value is None else f"{column} = {_quoted(value)}"
+        return f"{column} IS NULL" if value is None else f"{column} = {quoted(value)}"
 
     each = (" AND ".join(map(equals, partitioned_by, values)) for values in partitions)
     return " OR ".join(each) or "false"
 
 
-def _quoted(text: str | None) -> str:
+def quoted(text: str | None) -> str:
+    """The SQL literal for a text."""
     return "NULL" if text is None else "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))

@@ -1,19 +1,36 @@
+import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from pathlib import Path
-from unittest.mock import Mock
+from threading import Barrier
+from unittest.mock import Mock, patch
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from brokerpulse.sources import paths
+from brokerpulse.sources.buckets import SLOT, bucketed_copy, buckets_of, read_buckets
 from brokerpulse.sources.inputs import SchemaMismatch, open_inputs
+from brokerpulse.sources.paths import CONDITIONAL_CREATE, SharedPath
 from brokerpulse.sources.schemas import INPUTS
 from brokerpulse.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
 from brokerpulse.sources.tables import StoredTable, TableSpec
 from brokerpulse.sources.views import DATABASE_SETTING
-from tests.support import frame, plan_of, rows_of, settings, stopping_at, write_inputs
+from tests.support import (
+    Stopped,
+    frame,
+    plan_of,
+    rows_of,
+    settings,
+    started_jobs,
+    stopping_at,
+    write_inputs,
+)
 
 MAY, JUNE = date(2025, 5, 1), date(2025, 6, 1)
 SALES = TableSpec("sales", {"month": "date", "amount": "int"}, "month", audited=True)
@@ -60,6 +77,51 @@ def test_a_month_is_replaced_wholly_even_by_nothing_and_each_load_is_audited(spa
     assert audit == [(1, MAY, 0, 1), (1, JUNE, 0, 2), (2, JUNE, 2, 1), (3, JUNE, 1, 0)]
 
 
+def test_auditing_costs_no_job_and_counts_many_uneven_partitions_exactly(spark, output):
+    rows = spark.range(0, 20_100, 1, 5).selectExpr(
+        "nullif(date_add(DATE '2025-01-01', int(sqrt(id))), DATE '2025-01-09') AS month", "1 amount"
+    )
+    jobs = {}
+    for spec in (replace(SALES, name="unaudited", audited=False), SALES):
+        stored = StoredTable(spark, output, spec)
+        with started_jobs(spark) as jobs[spec.audited]:
+            stored.append(rows)
+            stored.replace(rows.where("month IS NULL").limit(3))
+    assert len(jobs[True]) == len(jobs[False]) > 0
+    first_load = [(1, month, 0, count) for month, count in rows_of(rows.groupBy("month").count())]
+    assert rows_of(stored.audit()) == [*first_load, (2, None, 17, 3)]
+
+
+def test_deleted_rows_are_known_after_appends_compaction_and_commits_without_sizes(
+    spark, output, loaded
+):
+    loaded.append(sales(spark, (JUNE, 4)))
+    commit = Path(f"{loaded.location}/commits/0000000002.json")
+    state = json.loads(commit.read_text())
+    commit.write_text(json.dumps({name: state[name] for name in state.keys() - {"row_counts"}}))
+    reopened = StoredTable(spark, output, SALES)
+    reopened.append(sales(spark, (JUNE, 5)))
+    reopened.compact(loads_per_merge=2)
+    reopened.replace(sales(spark, (MAY, 6)), [JUNE])
+    assert rows_of(reopened.audit().where("load_no > 3")) == [(5, MAY, 1, 1), (5, JUNE, 4, 0)]
+
+
+def test_a_staged_load_is_invisible_until_approved_and_leaves_no_files_otherwise(
+    spark, output, loaded
+):
+    before = stored_rows(spark, output)
+    with loaded.staged(sales(spark, (JUNE, 8))) as load:
+        assert rows_of(load.rows) == [(JUNE, 8)]
+    with pytest.raises(Stopped), loaded.staged(sales(spark, (JUNE, 8))) as load:
+        load.approved = True
+        raise Stopped
+    assert loaded.superseded_folders() == []
+    with loaded.staged(sales(spark, (JUNE, 9)), [MAY]) as load:
+        load.approved = True
+        assert stored_rows(spark, output) == before
+    assert stored_rows(spark, output) == [(JUNE, 9)]
+
+
 def test_a_load_may_read_the_partition_that_it_replaces(spark, output, loaded):
     before = loaded.read()
     loaded.merge(sales(spark, (JUNE, 5), (None, 6)), lambda stored, new: stored.unionByName(new))
@@ -85,6 +147,55 @@ def test_a_writer_that_was_overtaken_cannot_undo_the_other_load(spark, output, l
     assert stored_rows(spark, output) == [(MAY, 1), (MAY, 7), (JUNE, 2), (JUNE, 3)]
 
 
+def winners_of(writers):
+    """Which of the writers succeed, if all have drafted their file before any goes on."""
+    drafted, fill = Barrier(len(writers), timeout=120), paths._fill
+
+    def fill_and_wait(stream, text):
+        fill(stream, text)
+        drafted.wait()
+
+    with patch.object(paths, "_fill", fill_and_wait), ThreadPoolExecutor(len(writers)) as pool:
+        errors = [run.exception() for run in [pool.submit(writer) for writer in writers]]
+    assert all(isinstance(error, FileExistsError | None) for error in errors)
+    return [number for number, error in enumerate(errors) if error is None]
+
+
+def test_of_many_writers_of_one_file_exactly_one_succeeds(spark, tmp_path):
+    for attempt in range(40):
+        file = SharedPath(spark, tmp_path / "with space" / f"{attempt}.txt")
+        (winner,) = winners_of([partial(file.create_text, str(number)) for number in range(8)])
+        assert file.read_text() == str(winner)
+    assert len(list((tmp_path / "with space").iterdir())) == 40
+
+
+@pytest.mark.parametrize("load", ["append", "replace"])
+def test_of_two_racing_loads_exactly_one_takes_effect(spark, output, loaded, load):
+    handles = [getattr(StoredTable(spark, output, SALES), load) for _ in range(2)]
+    (winner,) = winners_of([partial(handles[n], sales(spark, (MAY, 10 + n))) for n in range(2)])
+    assert [amount for _, amount in stored_rows(spark, output) if amount >= 10] == [10 + winner]
+
+
+def test_a_disk_without_links_falls_back_to_a_rename(spark, tmp_path):
+    file = SharedPath(spark, tmp_path / "file")
+    with patch("os.link", side_effect=PermissionError):
+        file.create_text("first")
+        with pytest.raises(FileExistsError):
+            file.create_text("second")
+    assert file.read_text() == "first"
+
+
+def test_an_object_store_is_asked_to_refuse_the_second_upload_itself(spark):
+    file = SharedPath(spark, "store://bucket/file")
+    file._files = store = Mock(**{"hasPathCapability.return_value": True})
+    file.create_text("first")
+    store.createFile().must.assert_called_once_with(CONDITIONAL_CREATE, True)
+    store.createFile().must().build().close.side_effect = Py4JJavaError("412", Mock(_target_id=""))
+    with pytest.raises(FileExistsError):
+        file.create_text("second")
+    store.rename.assert_not_called()
+
+
 def test_replaced_folders_are_listed_but_never_removed(spark, loaded):
     (old_file, *_) = loaded.read([JUNE]).inputFiles()
     loaded.replace(sales(spark, (JUNE, 4)))
@@ -173,6 +284,18 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_bucketed_copies_join_without_a_shuffle_and_leave_no_table_behind(spark, tmp_path):
+    tables, folder = spark.catalog.listTables(), f"{tmp_path}/anna's 100% copy"
+    rows = spark.range(1000).selectExpr(f"id AS {SLOT}", "id + 1 AS next").repartition(3, SLOT)
+    written = bucketed_copy(rows, folder, 3)
+    reopened = read_buckets(spark, folder, rows.schema.toDDL(), buckets_of(written))
+    joined = written.hint("merge").join(reopened, SLOT)
+    assert rows_of(joined) == [(slot, slot + 1, slot + 1) for slot in range(1000)]
+    assert "Exchange" not in plan_of(joined)
+    assert len(written.inputFiles()) == len(list(Path(folder).glob("*.parquet"))) == 3
+    assert spark.catalog.listTables() == tables
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     cluster = Mock(**{"conf.get.return_value": None})
