@@ -7,7 +7,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerpulse.functions.months import month_start
 from brokerpulse.functions.text import stable_id
 from brokerpulse.operators.joins import without_keys
 from brokerpulse.plans.alerts import messages, schedule
@@ -15,7 +14,7 @@ from brokerpulse.plans.alerts.activity import data_date_of
 from brokerpulse.sources.codes import holiday_dates
 from brokerpulse.sources.inputs import Tables
 from brokerpulse.sources.schemas import INPUTS, typed
-from brokerpulse.sources.scratch import materialize
+from brokerpulse.sources.scratch import materialize, staging
 from brokerpulse.sources.tables import StoredTable, TableSpec
 
 PUBLICATION = TableSpec("publication", INPUTS["alert_publications"], "trunc(created_at, 'month')")
@@ -54,6 +53,7 @@ class AlertPublisher:
         if alert_ids is not None:
             self._rules = self._rules.where(F.col("alert_id").isin(*alert_ids))
 
+    @staging()
     def publish(self, run_time: datetime | None = None, include_absent: bool = False) -> DataFrame:
         """Store the pending publications with their variables, and return the new rows joined.
 
@@ -64,19 +64,15 @@ class AlertPublisher:
         run_time = run_time or datetime.now()
         day = run_time.date()
         pending = materialize(self._pending(run_time), "pending")
+        published = self.outbox.read([])
         if not pending.isEmpty():
             others = without_keys(self.variables.read([day]), pending, ["publication_id"])
             resolved = self._variable_rows(pending, run_time, include_absent)
             self.variables.replace(others.unionByName(resolved), [day])
-            self.outbox.append(pending)
-        return (
-            self.outbox.read([month_start(day)])
-            .join(pending, "publication_id", "left_semi")
-            .join(self.variables.read([day]), "publication_id")
-            .select(
-                *("publication_id", "alert_id", "user_id", "title", "template"),
-                *("created_at", "due_at", "active", *messages.VARIABLE_COLUMNS),
-            )
+            published = self.outbox.append(pending)
+        return published.join(self.variables.read([day]), "publication_id").select(
+            *("publication_id", "alert_id", "user_id", "title", "template"),
+            *("created_at", "due_at", "active", *messages.VARIABLE_COLUMNS),
         )
 
     @cached_property

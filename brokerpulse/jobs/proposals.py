@@ -7,33 +7,37 @@ from pyspark.sql import functions as F
 
 from brokerpulse.functions.months import snapshot_key, yesterday
 from brokerpulse.operators.bounded import collect_bounded
-from brokerpulse.operators.joins import join_null_safe
-from brokerpulse.operators.updates import replace_by_key
 from brokerpulse.plans.estimates.volumes import SKETCH_COLUMNS, proposal_sketches
 from brokerpulse.plans.proposals import status
 from brokerpulse.plans.proposals.lifecycle import STATE_COLUMNS, apply_snapshot
 from brokerpulse.sources.inputs import Tables
 from brokerpulse.sources.schemas import INPUTS, pick
+from brokerpulse.sources.scratch import staging
 from brokerpulse.sources.tables import StoredTable, TableSpec
 
 # Proposals are numbered in order, so a snapshot mostly touches the newest blocks of numbers and
-# the rest need no rewrite. The modulus bounds the number of partitions however numbers are given.
+# the rest are not opened. The modulus bounds the number of partitions however numbers are given.
 _NUMBER_BLOCK = "pmod(proposal_no div 10000000, 1024)"
 _DOCUMENT_COLUMNS = pick(
     INPUTS["proposal_fact"], "proposal_no", "snapshot_key", "document_key", "state_key", "issued_at"
 )
+_BY_NUMBER = {"key": ("proposal_no",), "sorted_by": "proposal_no"}
 
 PROPOSAL_STATUS = TableSpec("proposal_status", status.STATUS_COLUMNS, "snapshot_key")
-PROPOSAL_STATE = TableSpec("proposal_state", STATE_COLUMNS, _NUMBER_BLOCK)
+PROPOSAL_STATE = TableSpec("proposal_state", STATE_COLUMNS, _NUMBER_BLOCK, **_BY_NUMBER)
 # Quotes have no proposal number. They are kept by snapshot, so later deliveries leave them alone.
 PROPOSAL_DOCUMENTS = TableSpec(
-    "proposal_documents", _DOCUMENT_COLUMNS, f"coalesce({_NUMBER_BLOCK}, snapshot_key)"
+    "proposal_documents",
+    _DOCUMENT_COLUMNS,
+    f"coalesce({_NUMBER_BLOCK}, snapshot_key)",
+    **_BY_NUMBER,
 )
 PROPOSAL_SKETCHES = TableSpec("proposal_sketches", SKETCH_COLUMNS, "snapshot_key")
 
 _LAST_SNAPSHOT = "last snapshot applied"
 
 
+@staging()
 def load_status(
     spark: SparkSession, tables: Tables, output: str, as_of: date | None = None
 ) -> StoredTable:
@@ -48,7 +52,8 @@ def load_status(
 def upsert_snapshots(spark: SparkSession, tables: Tables, output: str) -> StoredTable:
     """Upsert, in order, each snapshot that is newer than the last one the state table has taken.
 
-    A snapshot's key is committed together with its rows, so none is ever applied twice.
+    Only the snapshot's own proposals are read and written. Its key is committed together with its
+    rows, so none is ever applied twice.
     """
     state = StoredTable(spark, output, PROPOSAL_STATE)
     waiting = tables["proposal_fact"].where("proposal_no IS NOT NULL")
@@ -57,25 +62,25 @@ def upsert_snapshots(spark: SparkSession, tables: Tables, output: str) -> Stored
     touched = waiting.groupBy("snapshot_key").agg(F.collect_set(F.expr(_NUMBER_BLOCK)))
     for key, blocks in sorted(collect_bounded(touched)):
         snapshot = waiting.where(F.col("snapshot_key") == key)
-        state.replace(apply_snapshot(state.read(blocks), snapshot), blocks, {_LAST_SNAPSHOT: key})
+        known = state.read(blocks, snapshot.select("proposal_no"))
+        state.upsert(apply_snapshot(known, snapshot), marks={_LAST_SNAPSHOT: key})
+        state.compact()
     return state
 
 
 def replace_documents(spark: SparkSession, delivery: DataFrame, output: str) -> StoredTable:
     """Replace all stored documents of each delivered proposal by the delivery's distinct rows.
 
-    Documents without a proposal number replace nothing but their own copies.
+    No stored proposal is read or rewritten for this. Documents without a proposal number replace
+    nothing but their own copies, so those stored for the same snapshots are taken along.
     """
-    columns = list(PROPOSAL_DOCUMENTS.columns)
-
-    def take(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        unnumbered = delivered.where("proposal_no IS NULL")
-        kept = join_null_safe(stored.where("proposal_no IS NULL"), unnumbered, columns, "left_anti")
-        numbered = stored.where("proposal_no IS NOT NULL")
-        return replace_by_key(numbered, delivered, ["proposal_no"]).unionByName(kept)
-
     documents = StoredTable(spark, output, PROPOSAL_DOCUMENTS)
-    documents.merge(delivery.select(*columns).distinct(), take)
+    delivered = delivery.select(*PROPOSAL_DOCUMENTS.columns)
+    unnumbered = delivered.where("proposal_no IS NULL")
+    snapshots = documents.partitions_of(unnumbered) if documents.version else []
+    kept = documents.read(snapshots).where("proposal_no IS NULL")
+    documents.upsert(delivered.unionByName(kept).distinct())
+    documents.compact()
     return documents
 
 

@@ -24,7 +24,10 @@ from brokerpulse.streaming.feed import Feed, Load
 CONVERSION_WINDOW = timedelta(days=30)
 
 STATUS_DOCUMENTS = TableSpec(
-    "status_documents", {**status.DOCUMENT_COLUMNS, "is_proposal": "boolean"}, "snapshot_key"
+    "status_documents",
+    {**status.DOCUMENT_COLUMNS, "is_proposal": "boolean"},
+    "snapshot_key",
+    sorted_by="quote_no",
 )
 LIVE_STATUS = TableSpec(
     "live_proposal_status",
@@ -36,6 +39,7 @@ QUOTE_EVENTS = TableSpec(
     "quote_events",
     {"quote_no": "bigint", "issued_at": "timestamp_ntz", "is_proposal": "boolean"},
     "trunc(issued_at, 'month')",
+    sorted_by="quote_no",
 )
 QUOTE_CONVERSIONS = TableSpec(
     "quote_conversions",
