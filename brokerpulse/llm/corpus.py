@@ -8,6 +8,8 @@ from brokerpulse.operators.ranking import top_k_per_group
 from brokerpulse.sources.scratch import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+# In ``monotonically_increasing_id``, these low bits number a task's rows and the others the task.
+ROW_BITS = 33
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -22,7 +24,7 @@ def use_small_batches(spark: SparkSession) -> None:
 
 
 def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
-    """Read ``documents``, ``labels`` or ``embeddings``, to be processed in small batches."""
+    """Read ``documents``, ``labels``, ``embeddings`` or ``benchmark``, in small batches."""
     use_small_batches(spark)
     return spark.read.parquet(f"{folder}/{table}.parquet")
 

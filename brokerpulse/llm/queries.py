@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from brokerpulse.llm.co_training import classify_quality
 from brokerpulse.llm.corpus import in_fold, read_corpus
 from brokerpulse.llm.domains import domains_by_quality, fit_domain_model, with_memberships
+from brokerpulse.llm.exact_dedup import exact_duplicates
+from brokerpulse.llm.importance import fit_importance, resample, with_importance
 from brokerpulse.llm.language_id import fit_language_code, identify_languages
 from brokerpulse.llm.language_model import fit_language_model, score_documents
+from brokerpulse.llm.lexical_search import search_documents
 from brokerpulse.llm.line_rules import clean_lines, is_short_or_repetitive, with_word_statistics
 from brokerpulse.llm.mixing import fit_mixture, with_copies
 from brokerpulse.llm.packing import cut_pieces, pack_pieces
@@ -133,3 +136,24 @@ def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
         "rate",
         "copies",
     )
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how much it is like the benchmark, and its rank among the twentieth drawn."""
+    documents = read_corpus(spark, folder).select("doc_id", "text")
+    model = fit_importance(documents, read_corpus(spark, folder, "benchmark"))
+    drawn = resample(with_importance(documents, model).drop("text"), percent=5)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the one that stays of those that equal it but for white space."""
+    return exact_duplicates(read_corpus(spark, folder)).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
+    )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """For every benchmark item, the ten documents that score highest on its terms."""
+    items = read_corpus(spark, folder, "benchmark")
+    return search_documents(read_corpus(spark, folder), items, k=10)

@@ -8,6 +8,10 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 4 << 20
 
+_SPACE_FOR_ASCII_SIGNS = bytes(
+    byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)
+)
+
 
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     """Runs of whole texts, each at most one text over ``block_bytes``. Null is empty."""
@@ -70,6 +74,13 @@ def lower_case_words(block: pa.LargeStringArray) -> tuple[pa.LargeStringArray, n
     return parts.filter(is_word), sum_runs(is_word, np.diff(split.offsets))
 
 
+def alphanumeric_words(block: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """As ``lower_case_words``, but every ASCII character that is no letter or digit parts words."""
+    data, offsets = utf8_bytes(block)
+    buffers = map(pa.py_buffer, (offsets, data.tobytes().translate(_SPACE_FOR_ASCII_SIGNS)))
+    return lower_case_words(pa.LargeStringArray.from_buffers(len(block), *buffers))
+
+
 def starts_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

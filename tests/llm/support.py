@@ -17,6 +17,7 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "embeddings": "vec_id bigint, embedding array<float>",
+    "benchmark": "item_id bigint, text string",
 }
 SYLLABLES = {
     "en": "th he ing wh sh ly ed ow ight ee".split(),
@@ -29,6 +30,7 @@ CLASHING_NAMES = (
     *("kept", "Score", "n_words", "clean_text", "secrets", "n_secrets", "fingerprint", "group"),
     *("key", "row", "place", "label", "accepted", "n_tokens", "posterior", "rate", "copies"),
     *("content", "length", "rank", "offset", "count", "word", "vector", "ids", "a.b"),
+    *("weight", "serial", "takes_part", "digest", "address", "_slot", "term", "block", "split"),
 )
 
 
@@ -75,6 +77,10 @@ def lower_words(text: str | None) -> list[str]:
     return words_of((text or "").encode().lower().decode())
 
 
+def terms_of(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+
+
 def document_rows(rows: Iterable[tuple]) -> list[dict]:
     """Rows given as (doc_id, text), then optionally lang and source."""
     return [dict(zip(("doc_id", "text", "lang", "source"), row, strict=False)) for row in rows]
@@ -92,16 +98,17 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 def write_corpus(folder, texts: Iterable[tuple] = (), **tables: Iterable[tuple]) -> str:
     """A corpus folder with the given rows; the other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, rows in ({"labels": (), "embeddings": ()} | tables).items():
+    for name, rows in ({"labels": (), "embeddings": (), "benchmark": ()} | tables).items():
         pq.write_table(arrow_table(SCHEMAS[name], rows), folder / f"{name}.parquet")
     written = arrow_table(SCHEMAS["documents"], document_rows(texts))
     pq.write_table(written, folder / "documents.parquet")
     return str(folder)
 
 
-def sample_rows(folder: str) -> list[tuple]:
-    """The (doc_id, text) rows of a corpus folder."""
-    table = pq.read_table(f"{folder}/documents.parquet", columns=["doc_id", "text"])
+def sample_rows(folder: str, name: str = "documents") -> list[tuple]:
+    """The (id, text) rows of a corpus folder's documents or benchmark."""
+    columns = [SCHEMAS[name].split()[0], "text"]
+    table = pq.read_table(f"{folder}/{name}.parquet", columns=columns)
     return list(zip(*table.to_pydict().values(), strict=True))
 
 
