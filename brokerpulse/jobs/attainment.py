@@ -11,7 +11,7 @@ from brokerpulse.sources.inputs import Tables
 from brokerpulse.sources.scratch import staging
 from brokerpulse.sources.tables import StoredTable, TableSpec
 
-ATTAINMENT = TableSpec("attainment", MART_COLUMNS, "ref_month", audited=True)
+ATTAINMENT = TableSpec("attainment", MART_COLUMNS, "ref_month", audited=True, rebalanced=False)
 
 
 @staging()

@@ -26,13 +26,18 @@ _RANGE_CELLS = 4096
 def narrowed_to(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is in ``keys``, with the others dropped before any shuffle.
 
-    Keys that are too many to broadcast reach the scan as a Bloom filter. They are then read three
-    times, so they should be stored. Null matches nothing, and the key's types must agree.
+    Null matches nothing. See ``may_match`` for what is expected of the keys.
     """
-    wanted = keys.select(key).distinct()
-    if not is_broadcast(wanted):
-        rows = rows.where(bloom_filter(keys, key))
-    return rows.join(wanted, key, "left_semi")
+    keys = keys.select(key)
+    return rows.where(may_match(keys, key)).join(keys.distinct(), key, "left_semi")
+
+
+def may_match(lookup: DataFrame, key: str) -> Column:
+    """The condition to put before a join with ``lookup``: a Bloom filter, unless it is broadcast.
+
+    The filter reads the keys twice, so they should be stored. Both sides' key must have one type.
+    """
+    return F.lit(True) if is_broadcast(lookup) else bloom_filter(lookup, key)
 
 
 def bloom_filter(keys: DataFrame, key: str, max_words: int = MAX_BLOOM_WORDS) -> Column:
@@ -89,8 +94,8 @@ def bitmaps(rows: DataFrame, word: Column, bits: Column, *groups: str) -> DataFr
 
 
 def has_bits(bitmap: Column, word: Column, bits: Column) -> Column:
-    """Whether all these bits are set in a word of one of the ``bitmaps``; null beyond its end."""
-    return F.bitwise_not(F.get(bitmap, word.cast("int"))).bitwiseAND(bits) == 0
+    """Whether all these bits are set in a word of one of the ``bitmaps``; false beyond its end."""
+    return F.bitwise_not(F.get(bitmap, word.cast("int"))).bitwiseAND(bits).eqNullSafe(0)
 
 
 def single_bit(number: Column) -> Column:

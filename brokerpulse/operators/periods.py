@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from brokerpulse.functions.months import month_range, month_start
 from brokerpulse.functions.numbers import from_units, to_units
+from brokerpulse.operators.colocated import in_slots
 from brokerpulse.operators.joins import stack
+from brokerpulse.sources.buckets import SLOT
 
 CURRENT = "cur"
 
@@ -104,12 +106,15 @@ class PeriodMeasures:
 
 
 def period_sums(
-    facts: Sequence[tuple[PeriodMeasures, DataFrame]], keys: Sequence[str], spans: Sequence[Span]
+    facts: Sequence[tuple[PeriodMeasures, DataFrame]],
+    keys: Sequence[str],
+    spans: Sequence[Span],
+    buckets: int | None = None,
 ) -> DataFrame:
     """One row per report month (as ``ref_month``) and key, from one scan of each fact.
 
     The other columns are raw; select ``PeriodMeasures.values`` from them. No two facts may share
-    a measure's name.
+    a measure's name. The rows are ``in_slots`` by their key, in that many ``buckets`` if given.
     """
     layouts = [layout for layout, _ in facts]
     spans = [span for span in spans if any(span.period in layout.by_period for layout in layouts)]
@@ -128,12 +133,12 @@ def period_sums(
     classes = list(dict.fromkeys(uses.values()))
     numbers = ", ".join(f"DATE '{month}', {classes.index(use)}" for month, use in uses.items())
     grain = [F.expr(f"map({numbers})[ref_month] AS month_class"), *keys]
+    narrow = stack(*[_narrow_sums(layout, fact, grain, spans) for layout, fact in facts])
     return (
-        stack(*[_narrow_sums(layout, fact, grain, spans) for layout, fact in facts])
         # Shuffling here moves narrow rows, and each only once however many periods it counts in.
-        .repartition(*keys)
+        in_slots(narrow, keys, buckets)
         .selectExpr("*", f"inline(array({', '.join(classes)})[month_class])")
-        .groupBy(F.expr("report_month AS ref_month"), *keys)
+        .groupBy(SLOT, F.expr("report_month AS ref_month"), *keys)
         .agg(*map(F.expr, aggregates))
     )
 

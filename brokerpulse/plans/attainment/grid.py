@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from brokerpulse.functions.dates import date_array
 from brokerpulse.functions.months import year_start
 from brokerpulse.functions.numbers import sums
+from brokerpulse.operators.colocated import in_slots
 from brokerpulse.operators.joins import all_present, stack, without_keys
+from brokerpulse.operators.key_filters import narrowed_to
 from brokerpulse.operators.updates import fill_from, overwrite_from
 from brokerpulse.plans.attainment.run import AttainmentRun
 from brokerpulse.plans.network import (
@@ -17,9 +19,11 @@ from brokerpulse.plans.network import (
     folded,
     in_months,
 )
+from brokerpulse.sources.buckets import SLOT, buckets_of
 from brokerpulse.sources.codes import channels, service_names
 from brokerpulse.sources.inputs import Tables
 from brokerpulse.sources.schemas import CHANNEL, FORECAST, ORG, PREMIUM, SERVICE
+from brokerpulse.sources.scratch import materialize
 
 # The sector of a broker's placeholder row.
 UNKNOWN_SECTOR = "INDETERMINADO"
@@ -29,6 +33,7 @@ ATTRIBUTES = {**ORG, **CHANNEL, **SERVICE}
 AMOUNTS = {**PREMIUM, **FORECAST}
 LEADS = "leads"
 
+_IS_UNPLACED = "territory_id IS NULL"
 _NEEDS_NO_REPAIR = all_present(("territory_id", *SERVICE))
 
 
@@ -37,18 +42,19 @@ def attainment_base(summed: DataFrame, tables: Tables, run: AttainmentRun) -> Da
 
     A key can stand under several sets, for instance when its broker changed advisor within the
     month. The first of them in column order, nulls first, is marked as the one that ``leads``.
+    The rows come in the same buckets as the ``key_sums``.
     """
     sold = month_premium(tables["premium_monthly"], run)
     incomplete = stack(sold.where(f"NOT ({_NEEDS_NO_REPAIR})"), _zero_rows(summed, tables, run))
-    placed = backfill_hierarchy(incomplete, tables, run)
+    placed = backfill_hierarchy(materialize(incomplete, "incomplete"), tables, run)
     serviced = fill_service_type(placed, tables["staff_users"], tables["code_lists"])
     repaired = stack(sold.where(_NEEDS_NO_REPAIR), serviced)
     # Rows with a null in the key belong to nobody, so they are spread instead of forming one group.
-    spread = f"if({all_present(SALES_KEY)}, 0, hash({', '.join(ATTRIBUTES)})) AS spread"
-    in_key = Window.partitionBy(*MONTH_KEY, "spread").orderBy(*ATTRIBUTES)
-    by_key = repaired.selectExpr("*", spread).repartition(*MONTH_KEY, "spread")
-    merged = _consolidate(by_key, "spread")
-    return merged.withColumn(LEADS, F.row_number().over(in_key) == 1).drop("spread")
+    is_whole = all_present(SALES_KEY)
+    spread = f"if({is_whole}, NULL, hash({', '.join(ATTRIBUTES)}))"
+    merged = _consolidate(in_slots(repaired, [*SALES_KEY, spread], buckets_of(summed)), SLOT)
+    is_first = F.row_number().over(Window.partitionBy(SLOT, *MONTH_KEY).orderBy(*ATTRIBUTES)) == 1
+    return merged.withColumn(LEADS, is_first & F.expr(is_whole))
 
 
 def missing_keys(summed: DataFrame, tables: Tables, run: AttainmentRun) -> DataFrame:
@@ -106,11 +112,16 @@ def replacement_records(history: DataFrame, codes: DataFrame, run: AttainmentRun
 
 
 def backfill_hierarchy(grid: DataFrame, tables: Tables, run: AttainmentRun) -> DataFrame:
-    """Replace the whole hierarchy and channel record of rows that have no territory."""
-    records = replacement_records(tables["hierarchy_history"], tables["code_lists"], run)
-    keys = ["ref_month", "broker_id"]
+    """Replace the whole hierarchy and channel record of the stored rows that have no territory.
+
+    Only their brokers' snapshots leave the scan of the history, and only those rows are joined.
+    """
+    unplaced = grid.where(_IS_UNPLACED)
+    history = narrowed_to(tables["hierarchy_history"], unplaced, "broker_id")
+    records = replacement_records(history, tables["code_lists"], run)
     replacement = records.drop("lookup_pass", "snapshot_month")
-    return overwrite_from(grid, replacement, keys, where="territory_id IS NULL")
+    repaired = overwrite_from(unplaced, replacement, ["ref_month", "broker_id"], where="true")
+    return grid.where(f"NOT {_IS_UNPLACED}").unionByName(repaired)
 
 
 def fill_service_type(grid: DataFrame, users: DataFrame, codes: DataFrame) -> DataFrame:

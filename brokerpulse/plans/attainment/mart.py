@@ -1,18 +1,26 @@
 """The attainment mart: the grid with all period measures and targets, 209 columns in all."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerpulse.functions.numbers import totals
+from brokerpulse.operators.colocated import look_up_in_place
 from brokerpulse.operators.joins import join_null_safe
-from brokerpulse.plans.attainment.grid import AMOUNTS, ATTRIBUTES, attainment_base
+from brokerpulse.operators.periods import PeriodMeasures
+from brokerpulse.plans.attainment.grid import AMOUNTS, ATTRIBUTES, LEADS, MONTH_KEY, attainment_base
 from brokerpulse.plans.attainment.measures import ALL_MEASURES, key_sums, with_measures
 from brokerpulse.plans.attainment.run import AttainmentRun
 from brokerpulse.plans.attainment.targets import TARGET_KEY, TARGETS, funnel_targets
+from brokerpulse.sources.buckets import SLOT, buckets_of, materialize_buckets
 from brokerpulse.sources.inputs import Tables
-from brokerpulse.sources.schemas import pick, typed
-from brokerpulse.sources.scratch import materialize
+from brokerpulse.sources.schemas import casts, pick, typed
 
+MART_INPUTS = (
+    *(layout.name for layout in ALL_MEASURES),
+    *("broker_hierarchy", "hierarchy_history", "staff_users", "code_lists"),
+)
 MART_COLUMNS = {
     **typed("date", "ref_month", "as_of"),
     "broker_id": "bigint",
@@ -31,21 +39,41 @@ _CONTROL_MEASURES = pick(
 )
 
 
-def attainment_mart(tables: Tables, run: AttainmentRun) -> DataFrame:
-    """The mart of every month in the run. The 160 period columns join last, to be shuffled once."""
-    summed = key_sums(tables, run, ALL_MEASURES)
-    stamped = targeted_grid(summed, tables, run).withColumn("as_of", run.as_of())
-    return with_measures(stamped, summed, ALL_MEASURES).selectExpr(*MART_COLUMNS)
+def attainment_mart(tables: Tables, run: AttainmentRun, history: Tables | None = None) -> DataFrame:
+    """The mart of every month in the run.
+
+    ``history`` may hold the facts' ``monthly_sums`` under the facts' names. Of the facts
+    themselves, only the report month's premium is then read.
+    """
+    summed = key_sums(history or tables, run, ALL_MEASURES)
+    wide = targeted_grid(summed, tables, run, ALL_MEASURES)
+    return wide.withColumn("as_of", run.as_of()).selectExpr(*MART_COLUMNS)
 
 
-def targeted_grid(summed: DataFrame, tables: Tables, run: AttainmentRun) -> DataFrame:
-    """The grid with each broker's sector targets repeated on its lines; other sectors get 0."""
-    grid = materialize(attainment_base(summed, tables, run), "grid")
+def targeted_grid(
+    summed: DataFrame, tables: Tables, run: AttainmentRun, layouts: Sequence[PeriodMeasures] = ()
+) -> DataFrame:
+    """The grid with the period columns of ``layouts``, and each broker's sector targets.
+
+    Targets repeat on the broker's lines; other sectors get 0. The rows that lead their key, nearly
+    all, stay in their buckets beside the sums, and the targets are brought to them. The others get
+    no sums, and may be many to a key, so they take an ordinary join that can be split.
+    """
+    grid = materialize_buckets(attainment_base(summed, tables, run), "grid", buckets_of(summed))
     keys = ["ref_month", *TARGET_KEY]
     brokers = funnel_targets(grid, summed, tables["code_lists"], run)
     targets = brokers.select(*keys, F.struct(*TARGETS).alias("target"))
-    values = [f"if(target IS NULL, 0, target.{name}) AS {name}" for name in TARGETS]
-    return join_null_safe(grid, targets, keys).selectExpr(*grid.columns, *values)
+    own = grid.drop(SLOT, LEADS).columns
+    own += [f"if(target IS NULL, 0, target.{name}) AS {name}" for name in TARGETS]
+    periods = {name: kind for layout in layouts for name, kind in layout.columns.items()}
+
+    leaders, others = grid.where(LEADS), grid.where(f"NOT {LEADS}")
+    by_key = join_null_safe(leaders, targets, keys, "inner").select(SLOT, *MONTH_KEY, "target")
+    leaders = look_up_in_place(leaders, by_key, MONTH_KEY)
+    if layouts:
+        leaders = with_measures(leaders, summed, layouts)
+    others = join_null_safe(others, targets, keys).selectExpr(*own, *casts(periods, "0"))
+    return leaders.selectExpr(*own, *periods).union(others)
 
 
 def control_totals(mart: DataFrame) -> DataFrame:

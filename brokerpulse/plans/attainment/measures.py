@@ -1,20 +1,22 @@
 """Premium, quotes, budget and renewals of each key over the comparison periods."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brokerpulse.functions.months import year_start
+from brokerpulse.functions.months import month_range, year_start
 from brokerpulse.functions.numbers import MONEY, sums
+from brokerpulse.operators.colocated import look_up_in_place
 from brokerpulse.operators.joins import all_present, look_up
 from brokerpulse.operators.periods import CURRENT, PERIODS, PeriodMeasures, Span, period_sums
 from brokerpulse.plans.attainment.grid import LEADS, MONTH_KEY
 from brokerpulse.plans.attainment.run import AttainmentRun
 from brokerpulse.plans.network import SALES_KEY, current_brokers, folded, motor_budget
+from brokerpulse.sources.buckets import bucket_count, materialize_buckets
 from brokerpulse.sources.inputs import Tables
-from brokerpulse.sources.schemas import PREMIUM, QUOTE, RENEWAL, RENEWAL_COUNTS
-from brokerpulse.sources.scratch import materialize
+from brokerpulse.sources.schemas import INPUTS, PREMIUM, QUOTE, RENEWAL, RENEWAL_COUNTS, pick
 
 # Each layout is named after the table it sums. The month's own premium is already in the grid.
 PAST_PREMIUM = PeriodMeasures(
@@ -40,7 +42,7 @@ def key_sums(tables: Tables, run: AttainmentRun, layouts: Sequence[PeriodMeasure
 
     One row per report month and key, with the raw sums of ``layouts``. A key ``is_sold`` if it has
     premium in the month. It ``is_expected`` if it has a motor budget then, or had premium, quotes
-    or renewals since January of last year.
+    or renewals since January of last year. The rows are in buckets by key, and stay there.
     """
     measured = {layout.name: layout.by_period for layout in layouts}
     facts, seen = [], []
@@ -48,10 +50,10 @@ def key_sums(tables: Tables, run: AttainmentRun, layouts: Sequence[PeriodMeasure
         layout = PeriodMeasures(name, {period: {} for period in periods} | measured.get(name, {}))
         facts.append((layout, _fact(tables, name)))
         seen += map(layout.has_rows, periods)
-    lookbacks = [Span(month, _LOOKBACK, year_start(month, -1), month) for month in run.months]
-    summed = period_sums(facts, SALES_KEY, run.spans + lookbacks)
+    buckets = bucket_count(tables[name] for name in _SIGHTINGS)
+    summed = period_sums(facts, SALES_KEY, _spans(run), buckets)
     flags = f"{PAST_PREMIUM.has_rows(CURRENT)} AS is_sold", f"{' OR '.join(seen)} AS is_expected"
-    return materialize(summed.selectExpr("*", *flags), "sums")
+    return materialize_buckets(summed.selectExpr("*", *flags), "sums", buckets)
 
 
 def by_period(tables: Tables, run: AttainmentRun, layout: PeriodMeasures) -> DataFrame:
@@ -65,16 +67,42 @@ def by_period(tables: Tables, run: AttainmentRun, layout: PeriodMeasures) -> Dat
 def with_measures(
     grid: DataFrame, summed: DataFrame, layouts: Sequence[PeriodMeasures]
 ) -> DataFrame:
-    """Add period columns from the ``key_sums`` to the grid.
+    """Add period columns from the ``key_sums`` to the grid. Neither is shuffled.
 
     Only the row that leads its key gets the sums, and the key's other rows get 0, so totals over
     the grid count every fact row once.
     """
-    joined = look_up(grid, summed, MONTH_KEY, only_where=LEADS)
+    joined = look_up_in_place(grid, summed, MONTH_KEY, only_where=LEADS)
     values = [value for layout in layouts for value in layout.values()]
     return joined.selectExpr(*[name for name in grid.columns if name != LEADS], *values)
 
 
+def monthly_sums(fact: DataFrame, layout: PeriodMeasures) -> DataFrame:
+    """A fact summed by month and key. This can stand in for it in ``key_sums`` and ``by_period``.
+
+    It depends on no other table, so it stays right when the hierarchy changes.
+    """
+    keyed = motor_budget(fact) if layout.name == BUDGET.name else folded(fact)
+    return keyed.groupBy(*MONTH_KEY).agg(*sums(layout.measures)).toDF(*monthly_columns(layout))
+
+
+def monthly_columns(layout: PeriodMeasures) -> dict[str, str]:
+    line = "unit" if layout.name == BUDGET.name else "line"
+    return pick(INPUTS[layout.name], "ref_month", "broker_id", line, "sector", *layout.measures)
+
+
+def months_needed(layout: PeriodMeasures, run: AttainmentRun) -> list[date]:
+    """The months of a fact that ``key_sums`` reads."""
+    periods = {*layout.by_period, *_SIGHTINGS[layout.name]}
+    spans = [span for span in _spans(run) if span.period in periods]
+    return sorted({month for span in spans for month in month_range(span.first, span.last)})
+
+
+def _spans(run: AttainmentRun) -> list[Span]:
+    lookbacks = [Span(month, _LOOKBACK, year_start(month, -1), month) for month in run.months]
+    return run.spans + lookbacks
+
+
 def _fact(tables: Tables, name: str) -> DataFrame:
     if name != BUDGET.name:
         return folded(tables[name])

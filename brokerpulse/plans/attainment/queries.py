@@ -11,6 +11,7 @@ from brokerpulse.operators.periods import PeriodMeasures
 from brokerpulse.plans.attainment import grid, mart, measures, targets
 from brokerpulse.plans.attainment.run import AttainmentRun
 from brokerpulse.plans.attainment.targets import PACES, RATES, TARGET_KEY, TARGET_MEASURES, TARGETS
+from brokerpulse.sources.buckets import SLOT
 from brokerpulse.sources.inputs import InputFolder, read_tables
 from brokerpulse.sources.scratch import materialize
 
@@ -39,7 +40,7 @@ def hierarchy_backfill(spark: SparkSession, folder: str, as_of: date = AS_OF) ->
 def backfilled_base(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The dense grid after rows without a territory have taken their replacement record."""
     summed, tables, run = _summed(spark, folder, as_of)
-    dense = grid.dense_base(summed, tables, run)
+    dense = materialize(grid.dense_base(summed, tables, run), "dense")
     return grid.backfill_hierarchy(dense, tables, run).drop("ref_month")
 
 
@@ -52,7 +53,7 @@ def serviced_premium(spark: SparkSession, folder: str, as_of: date = AS_OF) -> D
 
 def attainment_base(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The dense grid with hierarchy, channel and service type repaired."""
-    return grid.attainment_base(*_summed(spark, folder, as_of)).drop("ref_month", grid.LEADS)
+    return grid.attainment_base(*_summed(spark, folder, as_of)).drop("ref_month", grid.LEADS, SLOT)
 
 
 def premium_by_period(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -79,7 +80,7 @@ def measured_grid(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Data
     """The repaired grid with every period measure: the mart before targets are added."""
     summed, tables, run = _summed(spark, folder, as_of, measures.ALL_MEASURES)
     base = grid.attainment_base(summed, tables, run)
-    return measures.with_measures(base, summed, measures.ALL_MEASURES).drop("ref_month")
+    return measures.with_measures(base, summed, measures.ALL_MEASURES).drop("ref_month", SLOT)
 
 
 def level_rates(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -112,8 +113,7 @@ def pace_targets(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataF
 
 def targeted_base(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The repaired grid with its targets: a narrow mart without the comparison periods."""
-    targeted = mart.targeted_grid(*_summed(spark, folder, as_of, TARGET_MEASURES))
-    return targeted.drop("ref_month", grid.LEADS)
+    return mart.targeted_grid(*_summed(spark, folder, as_of, TARGET_MEASURES)).drop("ref_month")
 
 
 def target_pace_by_advisor(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:

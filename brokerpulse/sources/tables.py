@@ -60,7 +60,8 @@ class TableSpec:
     derived from the columns. An ``audited`` table records the rows each load deletes and inserts.
     A table with a ``key`` takes upserts, which replace the rows of a key within a partition.
     Files can be ``sorted_by`` an integer column, so that reads by its values skip most of them.
-    That may be changed for an existing table, and then holds for the files written later.
+    A load is ``rebalanced`` into files of even size, unless its rows come evenly spread anyway.
+    These last two may be changed for an existing table, and then hold for the files written later.
     """
 
     name: str
@@ -69,11 +70,12 @@ class TableSpec:
     audited: bool = False
     key: Sequence[str] = ()
     sorted_by: str | None = None
+    rebalanced: bool = True
 
     @property
     def layout(self) -> str:
         """All that is fixed once the table is created."""
-        return json.dumps(asdict(self) | {"sorted_by": None})
+        return json.dumps([self.name, self.columns, self.partition_by, self.audited, self.key])
 
     @property
     def partition_column(self) -> str:
@@ -317,9 +319,10 @@ class StoredTable:
         if column not in self.spec.columns:
             values.append(f"{self.spec.partition_by} AS {column}")
         folder = self._data.new_folder(f"load=v{self.version + 1}", _MERGED * generation)
-        # Unlike repartitioning, rebalancing spreads a large partition over many tasks.
-        rows = rows.selectExpr(*values).hint("rebalance", column)
-        counter, options = None, {}
+        rows, counter, options = rows.selectExpr(*values), None, {}
+        if self.spec.rebalanced:
+            # Unlike repartitioning, rebalancing spreads a large partition over many tasks.
+            rows = rows.hint("rebalance", column)
         if self.spec.audited:
             counter = PartitionCounter(rows, f"ifnull(string({column}), '{_NULL_PARTITION}')")
             rows = counter.rows

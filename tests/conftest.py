@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from brokerpulse.session import build_session
+from brokerpulse.sources.paths import OwnFolder
 from brokerpulse.sources.scratch import SHARED_FOLDER_SETTING
 from tests.roughen import write_rough_copy
 
@@ -60,3 +61,32 @@ def rough(small, tmp_path_factory) -> str:
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+class ScratchWatch:
+    """Follows the scratch folders that this process makes; others may share the same parent."""
+
+    def __init__(self):
+        self.sizes: list[int] = []
+        self._made: list[OwnFolder] = []
+
+    def held(self) -> list[str]:
+        """The purposes of the folders that are still there."""
+        return sorted(folder.name.split("-")[1] for folder in self._made if folder.exists())
+
+    def note(self, folder: OwnFolder) -> None:
+        """Add a new folder, and add to ``sizes`` how many are held now."""
+        self._made.append(folder)
+        self.sizes.append(len(self.held()))
+
+
+@pytest.fixture
+def scratch(monkeypatch) -> ScratchWatch:
+    watch, make_temporary = ScratchWatch(), OwnFolder.make_temporary
+
+    def make_and_note(folder: OwnFolder) -> None:
+        make_temporary(folder)
+        watch.note(folder)
+
+    monkeypatch.setattr(OwnFolder, "make_temporary", make_and_note)
+    return watch

@@ -20,7 +20,6 @@ from pyspark.sql.types import StructType
 
 from brokerpulse.sources.paths import SharedPath
 from brokerpulse.sources.schemas import INPUTS, ddl
-from brokerpulse.sources.scratch import SHARED_FOLDER_SETTING
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -152,11 +151,6 @@ def started_jobs(spark: SparkSession) -> Iterator[list[int]]:
     jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
-def scratch_folders(spark: SparkSession) -> set[str]:
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    return set(SharedPath(spark, shared).children())
-
-
 def sql_rows(folder: str, sql: str) -> list[tuple]:
     with duckdb_over(folder) as database:
         return database.sql(sql).fetchall()

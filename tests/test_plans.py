@@ -3,13 +3,31 @@
 import re
 from collections import Counter
 from datetime import date
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
-from brokerpulse.catalog import named_queries
+from brokerpulse.catalog import named_queries, sql_of
+from brokerpulse.defaults import AS_OF
+from brokerpulse.jobs.attainment import load_attainment
 from brokerpulse.plans.alerts.messages import advisor_briefings
+from brokerpulse.plans.attainment.mart import attainment_mart
+from brokerpulse.plans.attainment.run import AttainmentRun
 from brokerpulse.sources.inputs import InputFolder
-from tests.support import plan_of, settings, table, write_inputs, written_frames
+from brokerpulse.sources.paths import OwnFolder
+from brokerpulse.sources.schemas import INPUTS, casts
+from tests.support import (
+    assert_matches_sql,
+    plan_nodes,
+    plan_of,
+    rows_of,
+    settings,
+    sql_rows,
+    table,
+    write_inputs,
+    written_frames,
+)
 
 FACTS = "quote_daily|premium_monthly|renewal_monthly|broker_budget|proposal_fact"
 AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 2000}
@@ -62,3 +80,75 @@ def test_the_year_is_cut_to_inactive_roots_before_it_is_summed_and_a_hot_root_is
     plan = plan_of(written[-1])
     root_filter = re.search(r"SortMergeJoin\(skew=true\) \[coalesce\(root_id", plan)
     assert plan.index("partial_sum(effort_total") < root_filter.start()
+
+
+def rows_out_of(node):
+    return node.metrics().apply("numOutputRows").value()
+
+
+def test_a_bloom_filter_cuts_the_history_to_brokers_in_need_before_it_is_shuffled(spark, small):
+    with settings(spark, AT_SCALE):
+        result = named_queries()["backfilled_base"](spark, small)
+        nodes = plan_nodes(result)
+        assert_matches_sql(result, sql_of("backfilled_base"), small)
+    over_history = [node for node in nodes if "hierarchy_history.parquet" in node.toString()]
+    (bloom,) = [node for node in over_history if "Filter" in node.nodeName()][-1:]
+    (scan,) = [node for node in over_history if node.nodeName().startswith("Scan")]
+    assert re.search(r"Subquery.*xxhash64\(broker_id", bloom.simpleString(100))
+    names = [node.nodeName() for node in over_history]
+    above, below = names[: over_history.index(bloom)], names[over_history.index(bloom) :]
+    assert "SortAggregate" in above and not {"SortAggregate", "Exchange"} & set(below)
+
+    in_need = f"SELECT broker_id FROM ({sql_of('dense_base')}) WHERE territory_id IS NULL"
+    counted = f"SELECT count(*) FROM hierarchy_history WHERE broker_id IN ({in_need})"
+    ((needed,),) = sql_rows(small, counted)
+    assert 0 < needed <= rows_out_of(bloom) <= needed + 0.03 * rows_out_of(scan)
+    assert needed < 0.2 * rows_out_of(scan)
+
+
+def test_no_period_column_is_ever_shuffled_and_the_grid_joins_in_place(spark, rough, output):
+    every_column = {"spark.sql.debug.maxToStringFields": 1000}
+    with settings(spark, AT_SCALE | every_column), written_frames() as written:
+        with patch.object(OwnFolder, "remove"):
+            mart = load_attainment(spark, InputFolder(spark, rough), output, AS_OF)
+        shuffled = [
+            " ".join(n.output().toString() for n in plan_nodes(rows) if n.nodeName() == "Exchange")
+            for rows in written
+        ]
+    assert_matches_sql(mart.read(), sql_of("attainment_mart"), rough)
+    assert "quotes_net#" in shuffled[0]
+    assert not re.findall(r"\w+_(?:ly|prev|ytd)#|\b_quotes_net#", " ".join(shuffled))
+    # Of the grid's attributes, only those of the rows that do not lead their key move.
+    assert shuffled[-1].count("channel1_name#") == 1
+
+
+@pytest.mark.parametrize(
+    "hot_key",
+    [("0", "'Individuais'", "'0'"), ("0", "string(id)", "'0'"), ("NULL", "'Individuais'", "id")],
+    ids=["one key", "one broker in many sectors", "no broker, under many advisors"],
+)
+def test_a_third_of_all_rows_in_one_broker_loads_no_bucket_more_than_others(
+    spark, tmp_path, hot_key
+):
+    def fact(name):
+        ordinary = {"broker_id": "id", "sector": "'Individuais'", "advisor_id": "id % 7"}
+        values = {
+            column: f"if(id % 3 = 0, {hot}, {other})"
+            for (column, other), hot in zip(ordinary.items(), hot_key, strict=True)
+        }
+        values |= {"ref_month": "'2025-06-01'", "line": "'Automovel'"}
+        values |= dict.fromkeys(("territory_id", "premium_total", "quotes_total"), "1")
+        listed = [f"{values.get(column, 'NULL')} AS {column}" for column in INPUTS[name]]
+        return spark.range(0, 6_000, 1, 4).selectExpr(*listed).selectExpr(*casts(INPUTS[name]))
+
+    tables = dict(InputFolder(spark, write_inputs(tmp_path)))
+    tables |= {name: fact(name) for name in ("premium_monthly", "quote_daily")}
+    with settings(spark, AT_SCALE):
+        mart = attainment_mart(tables, AttainmentRun.on(AS_OF))
+        by_task = mart.groupBy(F.spark_partition_id()).agg(
+            F.count("*").alias("rows"), F.sum("premium_total"), F.sum("quotes_total")
+        )
+        _, rows, premium, quotes = zip(*rows_of(by_task), strict=True)
+    assert (sum(premium), sum(quotes)) == (6_000, 4_000 if hot_key[0] == "NULL" else 6_000)
+    buckets = rows[: min(8, spark.sparkContext.defaultParallelism)]
+    assert max(buckets) < 1.3 * min(buckets)

@@ -2,7 +2,6 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from unittest.mock import patch
 
 import pytest
 
@@ -13,54 +12,34 @@ from brokerpulse.jobs.send_queue import queue_messages
 from brokerpulse.operators.components import connected_components
 from brokerpulse.plans.planning.queries import advisor_book_rebalance
 from brokerpulse.sources.inputs import InputFolder
-from brokerpulse.sources.paths import OwnFolder, SharedPath
+from brokerpulse.sources.paths import SharedPath
 from brokerpulse.sources.scratch import materialize, scratch_folder, staging
-from tests.support import Stopped, rows_of, scratch_folders, settings
+from tests.support import Stopped, rows_of, settings
 
 
-@pytest.fixture
-def held(spark):
-    """Lists the purposes of the scratch folders that the test has made and that are still there."""
-    before = scratch_folders(spark)
-    return lambda: sorted(name.split("-")[1] for name in scratch_folders(spark) - before)
-
-
-@pytest.fixture
-def history(held):
-    """How many folders were held each time that one was added."""
-    counts, make_temporary = [], OwnFolder.make_temporary
-
-    def make_and_count(folder):
-        make_temporary(folder)
-        counts.append(len(held()))
-
-    with patch.object(OwnFolder, "make_temporary", make_and_count):
-        yield counts
-
-
-def test_a_block_removes_its_own_folders_and_hands_kept_ones_outward(spark, held):
+def test_a_block_removes_its_own_folders_and_hands_kept_ones_outward(spark, scratch):
     earlier = materialize(spark.range(1), "earlier")
     with staging():
         with staging() as inner:
             scratch_folder(spark, "plain")
             step = materialize(spark.range(3), "step")
             result = inner.keep(materialize(step.where("id > 0"), "result"))
-        assert held() == ["earlier", "result"]
+        assert scratch.held() == ["earlier", "result"]
         assert rows_of(result) == [(1,), (2,)]
-    assert held() == ["earlier"]
+    assert scratch.held() == ["earlier"]
     assert rows_of(earlier) == [(0,)]
 
 
-def test_a_block_that_fails_leaves_nothing_even_of_a_half_written_copy(spark, held):
+def test_a_block_that_fails_leaves_nothing_even_of_a_half_written_copy(spark, scratch):
     with pytest.raises(Stopped), staging():
         materialize(spark.range(3), "whole")
         with pytest.raises(Exception, match="bad row"):
             materialize(spark.range(9).selectExpr("if(id = 8, raise_error('bad row'), id)"), "half")
         raise Stopped
-    assert held() == []
+    assert scratch.held() == []
 
 
-def test_a_sweep_removes_nothing_when_it_cannot_tell_what_is_in_use(spark, held):
+def test_a_sweep_removes_nothing_when_it_cannot_tell_what_is_in_use(spark, scratch):
     with staging() as block:
         stored = materialize(spark.range(3), "stored")
         with pytest.raises(ValueError, match="materialized in this block"):
@@ -68,7 +47,7 @@ def test_a_sweep_removes_nothing_when_it_cannot_tell_what_is_in_use(spark, held)
         assert stored.count() == 3
 
 
-def test_a_block_leaves_the_folders_of_other_threads_alone(spark, held):
+def test_a_block_leaves_the_folders_of_other_threads_alone(spark, scratch):
     with staging(), ThreadPoolExecutor(1) as other:
         theirs = other.submit(materialize, spark.range(2), "theirs").result()
     assert theirs.count() == 2
@@ -80,30 +59,30 @@ def test_a_path_that_was_given_cannot_be_removed(spark, tmp_path):
     assert not hasattr(given.new_folder("own") / "..", "remove")
 
 
-def test_rebalancing_holds_the_folders_of_one_pass_at_a_time(spark, small, held, history):
+def test_rebalancing_holds_the_folders_of_one_pass_at_a_time(spark, small, scratch):
     proposal = advisor_book_rebalance(spark, small)
-    assert len(history) > 9
-    assert max(history) == 7
-    assert held() == ["holdings", "workloads"]
+    assert len(scratch.sizes) > 9
+    assert max(scratch.sizes) == 7
+    assert scratch.held() == ["holdings", "workloads"]
     assert not proposal.where("moved").isEmpty()
 
 
-def test_components_hold_two_forests_at_most(spark, held, history):
+def test_components_hold_two_forests_at_most(spark, scratch):
     chain = spark.range(0, 300, 1, 8).selectExpr("xxhash64(id)", "xxhash64(id + 1)").repartition(8)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         components = connected_components(chain)
-    assert len(history) > 2 == max(history)
-    assert held() == ["forest"]
+    assert len(scratch.sizes) > 2 == max(scratch.sizes)
+    assert scratch.held() == ["forest"]
     assert [count for _, count in rows_of(components.groupBy("component").count())] == [300]
 
 
-def test_jobs_leave_only_their_tables(spark, tiny, output, held, history):
+def test_jobs_leave_only_their_tables(spark, tiny, output, scratch):
     tables = InputFolder(spark, tiny)
     nightly.run_night(spark, tiny, output, RUN_TIME)
-    one_job = max(history)
+    one_job = max(scratch.sizes)
     messages = queue_messages(spark, tables, output, RUN_TIME)
     mart = backfill_attainment(spark, tables, output, date(2025, 5, 1), AS_OF, months_per_pass=1)
-    assert held() == []
-    assert max(history) == one_job
+    assert scratch.held() == []
+    assert max(scratch.sizes) == one_job
     assert not messages.isEmpty()
     assert mart.read().select("ref_month").distinct().count() == 2
