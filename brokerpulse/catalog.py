@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 _PACKAGE = Path(__file__).parent
 _SUBJECTS = ("jobs", "models", "plans", "streaming")
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_SWAPS = re.compile(r"^-- swaps: (\w+) for (\w+)$", re.MULTILINE)
 
 
 @cache
@@ -46,13 +47,22 @@ def sql_of(name: str) -> str:
 
 
 def standalone_sql(text: str) -> str:
-    """Put the files that ``text`` lists under ``-- uses:``, and theirs, before it as CTEs."""
+    """Put the files that ``text`` lists under ``-- uses:``, and theirs, before it as CTEs.
+
+    A file with lines ``-- swaps: <one> for <other>`` has CTEs of its own, among which the other
+    file stands under the name of the one.
+    """
     steps: dict[str, str] = {}
+    swaps = dict(_SWAPS.findall(text))
 
     def add_used(statement: str) -> None:
         for name in ", ".join(_USES.findall(statement)).replace(",", " ").split():
-            add_used(_sql_text(name))
-            steps.setdefault(name, f"{name} AS (\n{_sql_text(name)})")
+            used = _sql_text(swaps.get(name, name))
+            if _SWAPS.search(used):
+                used = standalone_sql(used)
+            else:
+                add_used(used)
+            steps.setdefault(name, f"{name} AS (\n{used})")
 
     add_used(text)
     return "WITH " + ",\n".join(steps.values()) + f"\nSELECT * FROM (\n{text})" if steps else text
