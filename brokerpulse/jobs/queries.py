@@ -10,12 +10,15 @@ from brokerpulse.functions.months import month_end, month_start, snapshot_key, y
 from brokerpulse.jobs import nightly, proposals, restatements
 from brokerpulse.jobs.alerts import AlertPublisher, open_outbox
 from brokerpulse.jobs.attainment import backfill_attainment, load_attainment
+from brokerpulse.jobs.attainment_feed import update_attainment
+from brokerpulse.jobs.attainment_release import release_attainment
 from brokerpulse.jobs.portfolio import load_scorecard, load_scorecard_history
 from brokerpulse.jobs.send_queue import queue_messages
 from brokerpulse.plans.alerts import schedule
 from brokerpulse.plans.alerts.delivery import MESSAGE_COLUMNS
 from brokerpulse.plans.alerts.messages import INACTIVITY_ALERT
 from brokerpulse.plans.attainment.mart import control_totals
+from brokerpulse.plans.attainment.reconciliation import REPORT_COLUMNS
 from brokerpulse.plans.estimates.volumes import rolling_proposals
 from brokerpulse.plans.hierarchy.history import branch_moves
 from brokerpulse.plans.proposals.status import month_end_snapshot
@@ -67,6 +70,25 @@ def attainment_backfill(spark: SparkSession, folder: str, as_of: date = AS_OF) -
     return control_totals(mart.read())
 
 
+def attainment_change_feed(
+    spark: SparkSession, folder: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """The mart's figures that have changed since the month's first night, as stored in the feed.
+
+    That night's run is as of the first of the month, and sees the quotes that had arrived by then.
+    """
+    tables, output = _trial(spark, folder)
+    as_of = run_time.date() - timedelta(days=1)
+    first_night = datetime.combine(as_of.replace(day=2), run_time.time())
+    update_attainment(spark, tables, output, month_start(as_of), loaded_before=first_night)
+    return update_attainment(spark, tables, output, as_of).read().drop("mart_version", "ref_month")
+
+
+def attainment_reconciliation(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Each summed column of the mart against its source, with what is left out and why."""
+    return release_attainment(spark, *_trial(spark, folder), as_of).read().select(*REPORT_COLUMNS)
+
+
 def portfolio_scorecard(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The month's scorecard as stored: each broker group's ratios and warning flags."""
     return load_scorecard(spark, *_trial(spark, folder), as_of).read([month_start(as_of)])
