@@ -2,7 +2,8 @@
 
 Raw rows are first summed per key and month. That aggregate is narrow enough for generated code,
 and its cost does not depend on how many periods or report months are asked for. Only its result,
-at most one row per key and month, is spread over the periods.
+at most one row per key and month, is spread over the periods and summed again, just as narrow.
+Last, each period's sums become one array in the key's row, so that no step updates a wide row.
 """
 
 from collections import defaultdict
@@ -10,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerpulse.functions.months import month_range, month_start
@@ -92,17 +93,23 @@ class PeriodMeasures:
     def has_rows(self, period: str) -> str:
         return f"_{self.name}_in_{period}"
 
-    def values(self) -> list[str]:
-        """SQL for the columns, over the result of ``period_sums``.
+    def sums_in(self, period: str) -> str:
+        """The array of a period's raw sums, which its metadata names; null without rows."""
+        return f"_{self.name}_{period}"
+
+    def values(self, summed: DataFrame) -> list[str]:
+        """SQL for the columns, over ``period_sums`` of these measures or of more.
 
         A period without rows gives 0, also for a key that an outer join did not find. A period
         with only null values gives null.
         """
-        kinds = self.columns
-        return [
-            f"if({self.has_rows(period)}, {from_units(f'_{column}', kinds[column])}, 0) AS {column}"
-            for period, _, column in self.cells
-        ]
+        kinds, fields, values = self.columns, summed.schema, []
+        for period, measure, column in self.cells:
+            sums = self.sums_in(period)
+            place = fields[sums].metadata["measures"].index(measure)
+            total = from_units(f"get({sums}, {place})", kinds[column])
+            values.append(f"if({sums} IS NULL, 0, {total}) AS {column}")
+        return values
 
 
 def period_sums(
@@ -113,60 +120,67 @@ def period_sums(
 ) -> DataFrame:
     """One row per report month (as ``ref_month``) and key, from one scan of each fact.
 
-    The other columns are raw; select ``PeriodMeasures.values`` from them. No two facts may share
-    a measure's name. The rows are ``in_slots`` by their key, in that many ``buckets`` if given.
+    The other columns are each period's ``has_rows`` and ``sums_in``; select ``values`` from them.
+    Measures are money or counts. The rows are ``in_slots`` by key, in that many ``buckets``.
     """
-    layouts = [layout for layout, _ in facts]
-    spans = [span for span in spans if any(span.period in layout.by_period for layout in layouts)]
-    aggregates = []
-    for layout in layouts:
-        aggregates += [
-            f"bool_or(in_{period} AND fact = '{layout.name}') AS {layout.has_rows(period)}"
-            for period in layout.by_period
-        ]
-        aggregates += [
-            f"sum({measure}) FILTER (WHERE in_{period}) AS _{column}"
-            for period, measure, column in layout.cells
-        ]
-    uses = _uses_by_month(spans)
+    parts = [(layout, period) for layout, _ in facts for period in layout.by_period]
     # Months that count in exactly the same periods are summed together from the start.
-    classes = list(dict.fromkeys(uses.values()))
-    numbers = ", ".join(f"DATE '{month}', {classes.index(use)}" for month, use in uses.items())
-    grain = [F.expr(f"map({numbers})[ref_month] AS month_class"), *keys]
-    narrow = stack(*[_narrow_sums(layout, fact, grain, spans) for layout, fact in facts])
+    uses = [_uses_by_month(layout, parts, spans) for layout, _ in facts]
+    classes = list(dict.fromkeys(use for by_month in uses for use in by_month.values()))
+    narrow = [
+        _narrow_sums(layout, fact, keys, {month: classes.index(use) for month, use in own.items()})
+        for (layout, fact), own in zip(facts, uses, strict=True)
+    ]
+    amounts = [f"_{place}" for place in range(max(len(layout.measures) for layout, _ in facts))]
+    widened = []
+    for number, (layout, period) in enumerate(parts):
+        seen = F.expr(f"bit_get(bit_or(parts_seen), {number}) = 1")
+        widened.append(seen.alias(layout.has_rows(period)))
+        if layout.by_period[period]:
+            own, names = ", ".join(amounts[: len(layout.measures)]), list(layout.measures)
+            sums = F.expr(f"any_value(if(part = {number}, array({own}), NULL), true)")
+            widened.append(sums.alias(layout.sums_in(period), metadata={"measures": names}))
     return (
         # Shuffling here moves narrow rows, and each only once however many periods it counts in.
-        in_slots(narrow, keys, buckets)
+        in_slots(stack(*narrow), keys, buckets)
         .selectExpr("*", f"inline(array({', '.join(classes)})[month_class])")
-        .groupBy(SLOT, F.expr("report_month AS ref_month"), *keys)
-        .agg(*map(F.expr, aggregates))
+        .groupBy(SLOT, "ref_month", *keys, "part")
+        .agg(F.bit_or("parts").alias("parts_seen"), *[F.sum(name).alias(name) for name in amounts])
+        .groupBy(SLOT, "ref_month", *keys)
+        .agg(*widened)
     )
 
 
 def _narrow_sums(
-    layout: PeriodMeasures, fact: DataFrame, grain: Sequence[Column | str], spans: Sequence[Span]
+    layout: PeriodMeasures, fact: DataFrame, keys: Sequence[str], classes: Mapping[date, int]
 ) -> DataFrame:
-    months = _uses_by_month([span for span in spans if span.period in layout.by_period])
-    listed = ", ".join(f"DATE '{month}'" for month in months)
-    sums = [f"sum({to_units(name, kind)}) AS {name}" for name, kind in layout.measures.items()]
-    return (
-        fact.where(f"ref_month IN ({listed})")
-        .groupBy(*grain)
-        .agg(*map(F.expr, [f"'{layout.name}' AS fact", *sums]))
-    )
+    """Measures are named by their place, so that all facts share the same few columns."""
+    listed = ", ".join(f"DATE '{month}'" for month in classes)
+    numbers = ", ".join(f"DATE '{month}', {number}" for month, number in classes.items())
+    units = [to_units(name, kind) for name, kind in layout.measures.items()]
+    sums = [F.expr(f"sum({value}) AS _{place}") for place, value in enumerate(units)]
+    grain = [F.expr(f"map({numbers})[ref_month] AS month_class"), *keys]
+    rows = fact.where(f"ref_month IN ({listed})")
+    return rows.groupBy(*grain).agg(*sums) if sums else rows.select(*grain).distinct()
 
 
-def _uses_by_month(spans: Sequence[Span]) -> dict[date, str]:
-    """For each fact month, a SQL array of the report months that use it, with a flag per period."""
-    periods = dict.fromkeys(span.period for span in spans)
-    counted = defaultdict(lambda: defaultdict(set))
-    for span in spans:
-        for month in month_range(span.first, span.last):
-            counted[month][span.report_month].add(span.period)
+def _uses_by_month(
+    layout: PeriodMeasures, parts: Sequence[tuple[PeriodMeasures, str]], spans: Sequence[Span]
+) -> dict[date, str]:
+    """For each month of a fact, a SQL array of the report months and ``parts`` that sum it.
 
-    def use(report_month: date, counts_in: set[str]) -> str:
-        flags = ", ".join(f"{period in counts_in} AS in_{period}" for period in periods)
-        return f"struct(DATE '{report_month}' AS report_month, {flags})"
+    Each entry also has a bit for all parts that the month lies in, those without measures too.
+    """
+    counted = defaultdict(lambda: defaultdict(list))
+    for span in spans:
+        if span.period in layout.by_period:
+            for month in month_range(span.first, span.last):
+                counted[month][span.report_month].append(parts.index((layout, span.period)))
+
+    def use(report_month: date, numbers: list[int]) -> str:
+        common = f"DATE '{report_month}' AS ref_month, {sum(1 << n for n in numbers)}L AS parts"
+        summed = [number for number in numbers if layout.by_period[parts[number][1]]]
+        return ", ".join(f"struct({common}, {number} AS part)" for number in summed or [-1])
 
     return {
         month: f"array({', '.join(use(*report) for report in counted[month].items())})"

@@ -16,6 +16,7 @@ from brokerpulse.plans.attainment.targets import TARGET_KEY, TARGETS, funnel_tar
 from brokerpulse.sources.buckets import SLOT, buckets_of, materialize_buckets
 from brokerpulse.sources.inputs import Tables
 from brokerpulse.sources.schemas import casts, pick, typed
+from brokerpulse.sources.scratch import materialize
 
 MART_INPUTS = (
     *(layout.name for layout in ALL_MEASURES),
@@ -62,7 +63,7 @@ def targeted_grid(
     grid = materialize_buckets(attainment_base(summed, tables, run), "grid", buckets_of(summed))
     keys = ["ref_month", *TARGET_KEY]
     brokers = funnel_targets(grid, summed, tables["code_lists"], run)
-    targets = brokers.select(*keys, F.struct(*TARGETS).alias("target"))
+    targets = materialize(brokers.select(*keys, F.struct(*TARGETS).alias("target")), "targets")
     own = grid.drop(SLOT, LEADS).columns
     own += [f"if(target IS NULL, 0, target.{name}) AS {name}" for name in TARGETS]
     periods = {name: kind for layout in layouts for name, kind in layout.columns.items()}

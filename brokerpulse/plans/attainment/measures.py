@@ -61,7 +61,7 @@ def by_period(tables: Tables, run: AttainmentRun, layout: PeriodMeasures) -> Dat
     fact = _fact(tables, layout.name).where(all_present(SALES_KEY))
     counted = fact.where("held") if layout.name == BUDGET.name else fact
     summed = period_sums([(layout, counted)], SALES_KEY, run.spans)
-    return summed.selectExpr(*MONTH_KEY, *layout.values())
+    return summed.selectExpr(*MONTH_KEY, *layout.values(summed))
 
 
 def with_measures(
@@ -73,7 +73,7 @@ def with_measures(
     the grid count every fact row once.
     """
     joined = look_up_in_place(grid, summed, MONTH_KEY, only_where=LEADS)
-    values = [value for layout in layouts for value in layout.values()]
+    values = [value for layout in layouts for value in layout.values(summed)]
     return joined.selectExpr(*[name for name in grid.columns if name != LEADS], *values)
 
 

@@ -116,8 +116,8 @@ def test_no_period_column_is_ever_shuffled_and_the_grid_joins_in_place(spark, ro
             for rows in written
         ]
     assert_matches_sql(mart.read(), sql_of("attainment_mart"), rough)
-    assert "quotes_net#" in shuffled[0]
-    assert not re.findall(r"\w+_(?:ly|prev|ytd)#|\b_quotes_net#", " ".join(shuffled))
+    assert "_quote_daily_ytd" in written[0].columns and "month_class#" in shuffled[0]
+    assert not re.findall(r"\w+_(?:cur|ly|prev|ytd)#", " ".join(shuffled))
     # Of the grid's attributes, only those of the rows that do not lead their key move.
     assert shuffled[-1].count("channel1_name#") == 1
 
