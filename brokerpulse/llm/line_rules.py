@@ -22,7 +22,7 @@ SENTENCE_END = r"[.!?…。！？؟।]"
 DECORATION = r"[!?#*$%&@^~=+]{2}(?!\S)"
 # A separator that stands alone between the entries of a menu or a trail of links.
 MENU_SEPARATOR = r" [|»›>•·](?!\S)"
-# Whole lines that only label a link or a button.
+# Whole lines that only label a link or a button: in English, German, French and Spanish.
 MENU_LABELS = (
     "home",
     "menu",
@@ -36,8 +36,11 @@ MENU_LABELS = (
     "read more",
     "back to top",
     "skip to (?:main )?content",
+    *("startseite", "menü", "suchen?", "zurück", "anmelden", "weiterlesen", "impressum"),
+    *("accueil", "rechercher?", "suivant", "précédent", "se connecter", "lire la suite"),
+    *("inicio", "menú", "buscar", "siguiente", "anterior", "iniciar sesión", "leer más"),
 )
-# Phrases of legal footers, licence notes and consent banners.
+# Phrases of legal footers, licence notes and consent banners, in the same four languages.
 NOTICE_PHRASES = (
     "all rights reserved",
     r"(?:©|\(c\)|copyright) ?\d{4}",
@@ -49,6 +52,9 @@ NOTICE_PHRASES = (
     "enable javascript",
     "subscribe to our newsletter",
     "lorem ipsum",
+    *("alle rechte vorbehalten", "datenschutzerkl[äÄ]rung", "verwende[nt] cookies"),
+    *("tous droits r[éÉ]serv[éÉ]s", "politique de confidentialit", "utilis(?:e|ons) des cookies"),
+    *("todos los derechos reservados", "pol[íÍ]tica de privacidad", "utiliza(?:mos)? cookies"),
 )
 # A longer line is prose that happens to use such a phrase.
 NOTICE_CHARS = 200
@@ -56,7 +62,7 @@ NOTICE_CHARS = 200
 
 def is_navigation(line: Column) -> Column:
     """A link label, or short entries strung together by separators."""
-    label = rf"(?i)^\W*+(?:{'|'.join(MENU_LABELS)})[\s\p{{Punct}}»›]*+$"
+    label = rf"(?iu)^[^\p{{L}}\p{{N}}]*+(?:{'|'.join(MENU_LABELS)})[\s\p{{Punct}}»›]*+$"
     return line.rlike(label) | _occurs_every(line, MENU_SEPARATOR, chars=30)
 
 
@@ -85,7 +91,8 @@ def clean_lines(
     Adds ``clean_text``, a count ``n_<rule>_lines`` of the lines that each rule was first to fail,
     ``lost_share`` (of the characters in lines) and ``kept``; columns with those names are replaced.
     Blank lines pass, so paragraphs stay apart. A null text counts as empty, and a text that is left
-    without a word is not kept. Every row is judged alone and whole, repeated rows too.
+    without a word is not kept. Every row is judged alone and whole, repeated rows too, and no rows
+    give none.
     """
 
     def judge(line: Column) -> Column:

@@ -12,6 +12,12 @@ LINES = {
     "Home | News | Sport | Weather.": "navigation",
     "Start > Shoes > Boots": "navigation",
     "  Read more...": "navigation",
+    "« PRÉCÉDENT.": "navigation",
+    "Weiterlesen...": "navigation",
+    "¡Leer más!": "navigation",
+    "Beispiel GmbH. Alle Rechte vorbehalten.": "boilerplate",
+    "TOUS DROITS RÉSERVÉS.": "boilerplate",
+    "Este sitio utiliza cookies.": "boilerplate",
     "© 2020 Example Ltd. All rights reserved.": "boilerplate",
     "This site uses cookies.": "boilerplate",
     "a heading without any full stop": "punctuation",
@@ -22,6 +28,8 @@ LINES = {
     "It was loud!! Nobody minded.": None,
     "If a > b and b > c, then the first of the three is plainly the largest of them all.": None,
     "今日は晴れです。": None,
+    "Покупатели нашли новое предложение в разделе Home.": None,
+    "他们在网站上点击了 Search.": None,
     f"The privacy policy was discussed, {'and then some more, ' * 10}at length.": None,
     "": None,
 }
