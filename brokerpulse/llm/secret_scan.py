@@ -59,13 +59,21 @@ GENERIC_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]{12,}"),
     SecretRule("hex", r"[0-9a-f]{32,}"),
 )
+# A private key runs from its header to its footer, whatever lies between. The search for the footer
+# stops at the next marker, so no stretch of text is passed twice. A key that is cut off has header
+# fields and Base64 lines, which may be parted by escaped line ends, quotes or markup.
+_KEY_LABEL = r" [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_GAP = r"(?:\\++[nrt]|<br ?/?>|(?!-----)[^A-Za-z0-9+/]|\+(?=\s)){1,80}+"
+_KEY_FIELD = r"(?:Proc-Type|DEK-Info): *+[\w,-]++|(?:Version|Comment): [^\r\n\\]*+"
+_BASE64 = r"(?:[A-Za-z0-9+/=]|\\/)"
+_PRIVATE_KEY = (
+    rf"-----BEGIN{_KEY_LABEL}(?:(?:[^-]++|(?!-----(?:BEGIN|END) )-)*+-----END{_KEY_LABEL}"
+    rf"|(?:{_KEY_GAP}(?:{_KEY_FIELD}|{_BASE64}{{16,}}+)|{_BASE64}{{16,}}+)++"
+    rf"(?:{_KEY_GAP}{_BASE64}++(?![ ,]))?)?"
+)
 # Credentials in the formats that their issuers or standards publish.
 FORMAT_RULES = (
-    SecretRule(
-        "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s++[A-Za-z0-9+/=]{16,})*+"
-        r"(?:[^-]{0,20}-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-    ),
+    SecretRule("private_key", _PRIVATE_KEY),
     SecretRule("github", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{22,})"),
     SecretRule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("google", r"\bAIza[\w-]{35}"),
@@ -82,7 +90,7 @@ def find_secrets(documents: DataFrame, rules: Sequence[SecretRule] = SECRET_RULE
 
     Spans of different rules may overlap; those with the same start come in the order of ``rules``.
     A null or empty text has none. Every row is answered, repeated rows too, and a column that is
-    already named ``secrets`` is replaced.
+    already named ``secrets`` is replaced. No rows give none.
     """
     queries = {rule: trigram_query(rule.pattern) for rule in rules}
     positions = Span._fields[1:]
@@ -100,15 +108,24 @@ def search_secrets(
 ) -> DataFrame:
     """The rows of ``find_secrets`` that have any, through the documents' stored ``posting_lists``.
 
-    Only candidates reach Python. A rule without a mandatory trigram makes every row a candidate.
+    Only the postings' candidates are searched for all rules. The other texts are read only if a
+    rule has no mandatory trigram, and are then searched for those rules alone, without an index.
+    Nulls, repeated rows and empty tables are treated as in ``find_secrets``.
     """
-    query = trigram_query(*(rule.pattern for rule in rules))
-    if query != EVERY_TEXT:
-        # Stored, the candidates have a known size, so that few are joined without moving the texts.
-        candidates = materialize(candidate_ids(postings, query), "candidates")
-        rows = documents.select("doc_id", F.struct("*").alias("row"))
-        documents = join_null_safe(rows, candidates, ["doc_id"], "left_semi").select("row.*")
-    return find_secrets(documents, rules).where(F.size("secrets") > 0)
+    unindexed = [rule for rule in rules if trigram_query(rule.pattern) == EVERY_TEXT]
+    if len(unindexed) == len(rules):
+        return find_secrets(documents, rules).where(F.size("secrets") > 0)
+    query = trigram_query(*(rule.pattern for rule in rules if rule not in unindexed))
+    # Stored, the candidates have a known size, so that few are joined without moving the texts.
+    candidates = materialize(candidate_ids(postings, query), "candidates")
+    rows = documents.select("doc_id", F.struct("*").alias("row"))
+
+    def searched(how: str, for_rules: Sequence[SecretRule]) -> DataFrame:
+        chosen = join_null_safe(rows, candidates, ["doc_id"], how).select("row.*")
+        return find_secrets(chosen, for_rules).where(F.size("secrets") > 0)
+
+    found = searched("left_semi", rules)
+    return found.union(searched("left_anti", unindexed)) if unindexed else found
 
 
 def redact_secrets(
@@ -135,11 +152,11 @@ def redact_secrets(
 def _scan(texts: pa.Array, queries: Mapping[SecretRule, Query]) -> Iterator[tuple[str, list[Span]]]:
     """Each text with its spans, ordered by start and then by rule."""
     for block in text_blocks(texts, _INDEX_BLOCK_BYTES):
-        index = TrigramIndex(block)
+        index = TrigramIndex(block) if set(queries.values()) - {EVERY_TEXT} else None
         found = [(text, []) for text in block.to_pylist()]
         for rule, query in queries.items():
             expression = re.compile(rule.pattern, re.ASCII)
-            for position in index.candidates(query):
+            for position in index.candidates(query) if index else range(len(block)):
                 text, spans = found[position]
                 spans += [
                     Span(rule.kind, *match.span(), *match.span(rule.group))

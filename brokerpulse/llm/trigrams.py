@@ -5,6 +5,9 @@ queries ignore the case of A-Z. A query never excludes a text that its expressio
 
 The index is partitioned by document: each block of texts has posting lists of its own, so none
 outgrows a block. They can be queried where they are built, or stored as a table and queried later.
+
+Patterns are read with ``re._parser``, a private module that Python has had since 3.11. This is
+tested on Python 3.13.
 """
 
 import operator

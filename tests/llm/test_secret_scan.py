@@ -1,9 +1,12 @@
 """Every credential here is made up for the test and opens nothing."""
 
 import hashlib
+import json
 import re
+import time
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -131,5 +134,39 @@ def test_redaction_masks_the_secrets_and_nothing_else(spark):
     assert find_secrets(redacted).where("size(secrets) > 0").collect() == []
 
 
+def test_no_line_of_a_private_key_survives_however_it_is_wrapped_or_cut_off(spark):
+    body = [f"{'Q' * 9}/{'Q' * 54}", f"+Q{'Q' * 61}+", "QQ=="]
+    fields = ["Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES-128-CBC,{'Q' * 32}", ""]
+    wrappings = (
+        *("\n".join, " ".join, "\r\n> ".join, "<br/>".join, '\\n" +\n  "'.join),
+        lambda lines: json.dumps("\n".join(lines)).replace("/", "\\/"),
+        lambda lines: json.dumps(json.dumps("\n".join(lines))),
+    )
+    keys = [
+        wrap([f"-----BEGIN {label}-----", *head, *body, f"-----END {label}-----"][:stop])
+        for label, head in [("RSA PRIVATE KEY", fields), ("PGP PRIVATE KEY BLOCK", [])]
+        for wrap in wrappings
+        for stop in (None, -1, -2)
+    ]
+    texts = [f"Before. {key}\nThe prose goes on. {key}" for key in keys]
+    for (text,) in rows_of(redact_secrets(documents(spark, enumerate(texts))), "text"):
+        assert "Q" not in text and "KEY" not in text
+        assert text.startswith("Before. ") and "\nThe prose goes on. " in text
+
+
+@pytest.mark.parametrize("filler", ["-----BEGIN PRIVATE KEY----- a b ", "-", "\\", "Q", " +"])
+def test_the_search_for_a_keys_end_takes_linear_time(filler):
+    (pattern,) = [rule.pattern for rule in SECRET_RULES if rule.kind == "private_key"]
+    started = time.process_time()
+    assert re.findall(pattern, f"-----BEGIN PRIVATE KEY-----{filler * 100_000}", re.ASCII)
+    assert time.process_time() - started < 5
+
+
+def test_the_stored_index_decides_for_every_rule_that_has_trigrams(spark):
+    rows = documents(spark, [(1, FORMATS["github"]), (2, HEX)])
+    of_other_texts = posting_lists(documents(spark, [(1, "harmless"), (2, "harmless")]))
+    assert rows_of(search_secrets(rows, of_other_texts, SECRET_RULES), "doc_id") == [(2,)]
+
+
 def test_no_documents_have_no_secrets(spark, empty):
     assert secret_spans(spark, empty).collect() == []
