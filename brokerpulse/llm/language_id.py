@@ -59,7 +59,8 @@ def fit_language_code(
 
     A bit's classifier compares the n-gram frequencies of its two sides, counted over all rows. Its
     scale and reliability come from a sample of ``calibration_texts`` per language on average, and
-    never more in total. Languages weigh the same, however many rows they have.
+    never more in total. Languages weigh the same, however many rows they have. More than
+    ``ngrams.MAX_LABELS`` languages raise.
     """
     labelled = documents.select(F.col("lang").cast("string").alias("label"), "text")
     labelled = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -87,7 +88,7 @@ def identify_languages(
     text is ``ambiguous`` if another language's loss is within ``min_gap``; an exact tie goes to the
     first name. A text that is null or has no letter is ``und`` with score 0. All others that are
     not ambiguous are ``accepted``, even if no language was learned and they are ``und`` too. Every
-    row is answered alone, repeated rows too.
+    row is answered alone, repeated rows too, and no rows give none.
     """
     names = np.array([*code.languages, UNDETERMINED])
 

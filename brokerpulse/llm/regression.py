@@ -5,6 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _NEWTON_STEPS = 50
+_CONJUGATE_STEPS = 25
 
 
 @dataclass(frozen=True)
@@ -54,8 +55,7 @@ def fit_softmax(
     for _ in range(_NEWTON_STEPS):
         chances = np.exp(log_chances(free))[:, 1:]
         gradient = (chances - truth[:, 1:]).T @ design / rows + penalty * free
-        curvature = _hessian(design, chances) / rows + penalty * np.eye(free.size)
-        step = np.linalg.solve(curvature, gradient.ravel()).reshape(free.shape)
+        step = _newton_step(design, chances, gradient, penalty)
         if np.sum(gradient * step) < 1e-8:
             break
         while loss(free - step) > loss(free):
@@ -74,9 +74,30 @@ def _log_softmax(scores: np.ndarray) -> np.ndarray:
     return scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
 
 
-def _hessian(design: np.ndarray, chances: np.ndarray) -> np.ndarray:
-    def block(one: int, other: int) -> np.ndarray:
-        return design.T * (chances[:, one] * ((one == other) - chances[:, other])) @ design
+def _newton_step(
+    design: np.ndarray, chances: np.ndarray, gradient: np.ndarray, penalty: float
+) -> np.ndarray:
+    """Solve by conjugate gradients, so that only each class's own block of the Hessian is formed.
 
-    classes = range(chances.shape[1])
-    return np.block([[block(one, other) for other in classes] for one in classes])
+    Those blocks precondition the search. With two classes there is no other, and one step is exact.
+    """
+    rows, width = design.shape
+    blocks = np.array([design.T * (own * (1 - own)) @ design for own in chances.T])
+    inverses = np.linalg.inv(blocks / rows + penalty * np.eye(width))
+
+    def curved(direction: np.ndarray) -> np.ndarray:
+        pulls = chances * (design @ direction.T)
+        pulls -= chances * pulls.sum(axis=1, keepdims=True)
+        return pulls.T @ design / rows + penalty * direction
+
+    step, direction, residual, last_size = np.zeros_like(gradient), 0, gradient, 1
+    for _ in range(_CONJUGATE_STEPS):
+        if np.linalg.norm(residual) <= 1e-2 * np.linalg.norm(gradient):
+            break
+        scaled = np.vecdot(inverses, residual[:, None])
+        size = np.sum(residual * scaled)
+        direction, last_size = scaled + size / last_size * direction, size
+        bent = curved(direction)
+        length = size / np.sum(direction * bent)
+        step, residual = step + length * direction, residual - length * bent
+    return step

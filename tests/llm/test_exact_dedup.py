@@ -20,7 +20,6 @@ from tests.support import (
     in_order,
     plan_of,
     rows_of,
-    scratch_folders,
     settings,
     written_frames,
 )
@@ -108,18 +107,17 @@ def test_no_rows_give_none(spark, empty, tmp_path):
     assert_holds(index, [])
 
 
-def test_rows_enter_and_leave_an_index_that_is_reopened_and_stopped(spark, tmp_path):
+def test_rows_enter_and_leave_an_index_that_is_reopened_and_stopped(spark, tmp_path, scratch):
     def index():
         return DedupIndex(spark, str(tmp_path / "index"))
 
     first = [(1, "a b"), (2, "ab"), (3, "c"), (None, "d")]
     second = [(4, " a b"), (5, "e"), (3, "f")]
-    scratch = scratch_folders(spark)
     index().insert(documents(spark, first))
     with patch.object(SharedPath, "create_text", side_effect=Stopped), pytest.raises(Stopped):
         index().insert(documents(spark, second))
     index().insert(documents(spark, second))
-    assert scratch_folders(spark) == scratch
+    assert scratch.sizes and not scratch.held()
     assert_holds(index(), first + second)
     index().delete(documents(spark, [(1,), (3,), (3,), (4,), (None,), (99,)]))
     assert_holds(index(), [(2, "ab"), (5, "e")])

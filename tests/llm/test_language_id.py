@@ -1,16 +1,20 @@
+import math
+import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from brokerpulse.llm.language_id import (
+    NGRAMS,
     LanguageCode,
     codewords,
     fit_language_code,
     identify_languages,
 )
-from brokerpulse.llm.ngrams import Ngrams
+from brokerpulse.llm.ngrams import Ngrams, ngram_counts
 from brokerpulse.llm.queries import language_predictions
 from tests.llm.support import ODD_ROWS, SYLLABLES, documents, prose, with_clashes, write_corpus
 from tests.support import rows_of
@@ -95,5 +99,38 @@ def test_with_one_language_or_none_there_is_nothing_to_confuse(spark, lang, answ
     assert rows_of(found, "lang_pred", "score", "accepted") == [answer]
 
 
+def test_counts_and_decoding_equal_plain_loops_and_a_tie_goes_to_the_first_name(spark, code):
+    def buckets_of(text):
+        spaced = re.sub(r"[^a-z\x80-\U0010ffff]+", " ", f" {text.lower()} ")
+        for order in (1, 2, 3, 4):
+            for at in range(len(spaced) - order + 1):
+                hashed = 0
+                for letter in spaced[at : at + order]:
+                    hashed = (hashed + ord(letter)) * 0x9E3779B1 % 2**32
+                yield hashed >> 14
+
+    def loss(language, text):
+        log_odds = np.mean([code.weights[bucket] for bucket in buckets_of(text)], axis=0)
+        bits = zip(log_odds, code.codewords[language], code.reliability[language], strict=True)
+        return sum(trust / (1 + math.exp(odds if bit else -odds)) for odds, bit, trust in bits)
+
+    labelled = documents(spark, LABELLED).withColumnRenamed("lang", "label")
+    counts = ngram_counts(labelled, code.languages, NGRAMS)
+    found = {(code.languages[row], at): counts[row, at] for row, at in np.argwhere(counts)}
+    assert found == Counter((lang, at) for _, text, lang in LABELLED for at in buckets_of(text))
+
+    texts = [f"{prose(1, 3, a)} 12 {prose(2, 2, b)}" for a, b in combinations(SYLLABLES, 2)]
+    for row in identify_languages(documents(spark, enumerate(texts)), code).collect():
+        (best, name), (second, _), *_ = sorted(
+            (loss(number, row.text), name) for number, name in enumerate(code.languages)
+        )
+        assert (row.lang_pred, row.ambiguous) == (name, second - best < 0.05)
+        assert row.score == pytest.approx(max(1 - 2 * best, 0), abs=1e-4)
+
+    no_evidence = LanguageCode(["aa", "bb"], codewords(2), 0 * code.weights[:, :1], np.ones((2, 1)))
+    tied = identify_languages(documents(spark, [(1, "word")]), no_evidence)
+    assert rows_of(tied, "lang_pred", "ambiguous") == [("aa", True)]
+
+
 def test_no_documents_give_no_predictions(spark, empty):
     assert language_predictions(spark, empty).collect() == []
