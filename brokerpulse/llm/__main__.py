@@ -13,7 +13,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True, metavar="query")
     for name, query in inspect.getmembers(queries, inspect.isfunction):
         if query.__module__ == queries.__name__:
-            command = commands.add_parser(name, help=query.__doc__, description=query.__doc__)
+            summary = query.__doc__.splitlines()[0]
+            command = commands.add_parser(name, help=summary, description=query.__doc__)
             command.add_argument("--input", required=True, help="the corpus folder")
             command.add_argument("--output", required=True, help="a folder that does not exist yet")
             command.set_defaults(query=query)

@@ -2,7 +2,8 @@
 
 Co-training (Blum and Mitchell, 1998): a classifier per view starts from the labelled sample. In
 each exchange both read every other document, and each hands the documents that it is surest of to
-the other as pseudo-labels. Labels that neither was trained on then calibrate and combine the two.
+the other as pseudo-labels. The two are then calibrated and combined on the labelled documents, each
+scored by classifiers that were fitted without it.
 
 Texts are read once; the exchanges scan only the stored views. What is fitted has a fixed size, of
 at most ``max_labelled + exchanges * growth`` rows.
@@ -22,14 +23,13 @@ from brokerpulse.llm.quality_views import VIEW_WIDTHS, view_matrix, with_views
 from brokerpulse.llm.regression import Softmax, fit_softmax, sigmoid
 from brokerpulse.llm.texts import struct_of
 from brokerpulse.operators.ranking import contenders, top_k_per_group
-from brokerpulse.sources.scratch import materialize
+from brokerpulse.sources.scratch import materialize, staging
 
 VIEWS = tuple(VIEW_WIDTHS)
 
 _VIEW_PENALTY = 1e-5
 _CALIBRATION_PENALTY = 1e-3
-# One labelled document in this many, of each class, is held back for calibration.
-_HELD_BACK = 4
+_CALIBRATION_FOLDS = 4
 
 
 @dataclass(frozen=True)
@@ -59,6 +59,7 @@ def classify_quality(
     return score_quality(views, co_train(views, labels, settings)).drop(*VIEWS)
 
 
+@staging()
 def co_train(
     views: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()
 ) -> QualityModel:
@@ -71,10 +72,11 @@ def co_train(
     labels = labels.select("doc_id", F.col("quality").cast("int")).where("quality IN (0, 1)")
     sample = labelled_sample(views, labels, "quality", settings.max_labelled)
     unlabelled = views.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_anti")
-    training, held_back = _split(sample.toArrow().sort_by("doc_id"))
+    training = sample.toArrow().sort_by([("label", "ascending"), ("doc_id", "ascending")])
     priors = np.bincount(training["label"].to_numpy(), minlength=2) / max(len(training), 1)
 
     classifiers, received = {view: _fit(view, training) for view in VIEWS}, []
+    lessons = dict.fromkeys(VIEWS, training[:0])
     for exchange in range(1, settings.exchanges + 1):
         quotas = [math.ceil(exchange * settings.growth * prior) for prior in priors]
         lessons = _pseudo_labels(unlabelled, classifiers, quotas, settings.min_confidence)
@@ -82,9 +84,9 @@ def co_train(
         received.append({view: len(lessons[view]) for view in VIEWS})
 
     def calibrate(log_odds: np.ndarray) -> Softmax:
-        return fit_softmax(log_odds, held_back["label"].to_numpy(), penalty=_CALIBRATION_PENALTY)
+        return fit_softmax(log_odds, training["label"].to_numpy(), penalty=_CALIBRATION_PENALTY)
 
-    raw = {view: _log_odds(classifiers, view, held_back[view]) for view in VIEWS}
+    raw = {view: _unseen_log_odds(view, training, lessons[view]) for view in VIEWS}
     calibrations = {view: calibrate(raw[view]) for view in VIEWS}
     calibrated = np.column_stack([calibrations[view].log_odds(raw[view]) for view in VIEWS])
     return QualityModel(classifiers, calibrations, calibrate(calibrated), received)
@@ -95,7 +97,7 @@ def score_quality(views: DataFrame, model: QualityModel, threshold: float = 0.5)
 
     Scores are the chance that a document is good, and one at the ``threshold`` is kept. A model
     without labels gives 0.5 throughout, and one that saw a single class always predicts it. Every
-    row is scored alone, also with a null or repeated id.
+    row is scored alone, also with a null or repeated id, and no rows give none.
     """
 
     @F.arrow_udf("content_score double, metadata_score double, score double, kept boolean")
@@ -116,15 +118,13 @@ def score_quality(views: DataFrame, model: QualityModel, threshold: float = 0.5)
     return with_fields(views, judge(*VIEWS))
 
 
-def _split(sample: pa.Table) -> tuple[pa.Table, pa.Table]:
-    """Rows to train on and rows to calibrate on. A class too small to divide is in both."""
-    labels = sample["label"].to_numpy()
-    training, held_back = [], []
-    for members in (np.flatnonzero(labels == label) for label in (0, 1)):
-        held = members[_HELD_BACK - 1 :: _HELD_BACK]
-        training.append(np.setdiff1d(members, held))
-        held_back.append(held if len(held) else members)
-    return sample.take(np.concatenate(training)), sample.take(np.concatenate(held_back))
+def _unseen_log_odds(view: str, labelled: pa.Table, lessons: pa.Table) -> np.ndarray:
+    """Cross-fitted scores. The rows come by class, so each fold is dealt its share of both."""
+    folds, log_odds = np.arange(len(labelled)) % _CALIBRATION_FOLDS, np.zeros((len(labelled), 1))
+    for fold in np.unique(folds):
+        others = {view: _fit(view, labelled.filter(folds != fold), lessons)}
+        log_odds[folds == fold] = _log_odds(others, view, labelled[view].filter(folds == fold))
+    return log_odds
 
 
 def _fit(view: str, *examples: pa.Table) -> Softmax:

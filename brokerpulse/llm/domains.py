@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brokerpulse.llm.corpus import labelled_sample, lottery, with_fields
+from brokerpulse.llm.corpus import labelled_sample, with_fields
 from brokerpulse.llm.ngrams import Ngrams, label_counts, ngram_counts
 from brokerpulse.llm.regression import Softmax, fit_softmax
 from brokerpulse.llm.texts import (
@@ -16,18 +16,17 @@ from brokerpulse.llm.texts import (
     lower_case_words,
     matrix_of,
     starts_of,
+    strings_of,
     struct_of,
     sum_runs,
     text_blocks,
 )
 from brokerpulse.operators.joins import look_up
+from brokerpulse.sources.scratch import staging
 
 MAX_LABELLED = 20_000
 NGRAMS = Ngrams(orders=(4,))
 
-# A domain with fewer labelled texts uses all of them both for counting and for fitting.
-_ENOUGH_TO_HALVE = 40
-
 
 @dataclass(frozen=True)
 class DomainModel:
@@ -39,7 +38,11 @@ class DomainModel:
 
 
 def domains_by_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id`` and ``domain`` of labelled documents: toxic, low_quality, or else the language."""
+    """``doc_id`` and ``domain`` of labelled documents: toxic, low_quality, or else the language.
+
+    Of repeated labels the worse counts. The domain is null where a label or language that decides
+    is null. Repeated documents each get a row, and those without an id or a label get none.
+    """
     verdicts = labels.groupBy("doc_id").agg(
         F.max("toxic").alias("toxic"), F.min("quality").alias("quality")
     )
@@ -52,33 +55,32 @@ def domains_by_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.select("doc_id", domain.alias("domain"))
 
 
+@staging()
 def fit_domain_model(
     documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED
 ) -> DomainModel:
     """Learn from at most ``max_labelled`` texts that ``labels`` gives one non-null ``domain``.
 
-    Half of them give each domain's n-gram counts. The other half, which those have not seen,
-    fits the softmax, so that it yields honest probabilities. Without labels there is no domain.
+    Each is described by the n-gram counts of all the others, so the softmax is fitted on texts that
+    count as unseen, and yields honest probabilities. Without labels there is no domain, and more
+    than ``ngrams.MAX_LABELS`` domains raise.
     """
     labels = labels.select("doc_id", F.col("domain").cast("string"))
     sample = labelled_sample(documents.select("doc_id", "text"), labels, "domain", max_labelled)
-    sizes = label_counts(sample)
-    domains = list(sizes)
-    is_scarce = F.col("label").isin([name for name in domains if sizes[name] < _ENOUGH_TO_HALVE])
-    is_counted = lottery("halves", "doc_id") < 0.5
-    counts = ngram_counts(sample.where(is_scarce | is_counted), domains, NGRAMS)
-    weights = np.ascontiguousarray(_typicality(counts).T)
+    domains = list(label_counts(sample))
+    counts = ngram_counts(sample, domains, NGRAMS)
 
     @F.arrow_udf("array<double>")
-    def features(texts: pa.Array) -> pa.Array:
-        return lists_of(_measure(texts, weights)[1])
+    def features(texts: pa.Array, own_domains: pa.Array) -> pa.Array:
+        owned = zip(strings_of(texts), map(domains.index, own_domains.to_pylist()), strict=True)
+        typicality = [_typicality_to_others(text, domain, counts) for text, domain in owned]
+        return lists_of(_measure(texts, np.array(typicality))[1])
 
-    unseen = sample.where(is_scarce | ~is_counted)
-    rows = unseen.select("doc_id", "label", features("text").alias("features")).toArrow()
+    rows = sample.select("doc_id", "label", features("text", "label").alias("features")).toArrow()
     rows = rows.sort_by("doc_id")
     numbers = pc.index_in(rows["label"], pa.array(domains, pa.string())).to_numpy()
     classifier = fit_softmax(matrix_of(rows["features"], len(domains) + 2), numbers, len(domains))
-    return DomainModel(domains, weights, classifier)
+    return DomainModel(domains, np.ascontiguousarray(_typicality(counts).T), classifier)
 
 
 def with_memberships(documents: DataFrame, model: DomainModel) -> DataFrame:
@@ -89,7 +91,7 @@ def with_memberships(documents: DataFrame, model: DomainModel) -> DataFrame:
 
     @F.arrow_udf("n_tokens bigint, posterior array<double>")
     def membership(texts: pa.Array) -> pa.Array:
-        n_tokens, features = _measure(texts, model.weights)
+        n_tokens, features = _measure(texts, NGRAMS.mean_weights(strings_of(texts), model.weights))
         posterior = lists_of(model.classifier.probabilities(features).round(9))
         return struct_of(n_tokens=n_tokens, posterior=posterior)
 
@@ -101,8 +103,16 @@ def _typicality(counts: np.ndarray, doubt: int = 5, sharpness: int = 4) -> np.nd
     return (counts / (counts.sum(axis=0) + doubt)) ** sharpness
 
 
-def _measure(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's words, and its features: typicality per domain, stuttering and length."""
+def _typicality_to_others(text: str, domain: int, counts: np.ndarray) -> np.ndarray:
+    """A counted text's mean ``_typicality``, with its own n-grams taken out of the counts."""
+    buckets, own = np.unique_counts(np.concatenate(list(NGRAMS.buckets(text))))
+    others = counts[:, buckets]
+    others[domain] -= own
+    return _typicality(others) @ own / max(own.sum(), 1)
+
+
+def _measure(texts: pa.Array, typicality: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's words, and its features: ``typicality`` per domain, stuttering and length."""
     counts, features = [], []
     for block in text_blocks(texts):
         words, n_words = lower_case_words(block)
@@ -110,7 +120,6 @@ def _measure(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarr
         is_echo[1:-1] = pc.equal(words[1:], words[:-1])
         is_echo[starts_of(n_words)] = False
         stuttering = sum_runs(is_echo[:-1], n_words) / np.maximum(n_words, 1)
-        typicality = np.sqrt(NGRAMS.mean_weights(block.to_pylist(), weights))
         counts.append(n_words)
-        features.append(np.column_stack([typicality, stuttering, np.log1p(n_words)]))
-    return np.concatenate(counts), np.vstack(features)
+        features.append(np.column_stack([stuttering, np.log1p(n_words)]))
+    return np.concatenate(counts), np.hstack([np.sqrt(typicality), np.vstack(features)])

@@ -12,12 +12,14 @@ Where domains overlap, the plain gradient zigzags, and each of its steps costs a
 therefore precondition it by the overlap among the documents that are still free to move.
 """
 
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerpulse.llm.corpus import lottery, with_fields
@@ -25,6 +27,8 @@ from brokerpulse.llm.texts import matrix_of
 
 # Shares of the training tokens: clean text by language, and a little of the rest for robustness.
 TARGET_WEIGHTS = {"en": 52, "de": 16, "fr": 16, "es": 10, "low_quality": 5, "toxic": 1}
+# No domain is planned at over this many times its present share, unless rates may be higher still.
+MAX_BOOST = 4.0
 MAX_STEPS = 50
 TOLERANCE = 1e-3
 
@@ -33,12 +37,19 @@ _PLAIN_LENGTHS = (1, 2, 4, 16)
 _SCALED_LENGTHS = (0.5, 1, 2)
 _DAMPINGS = (1e-1, 1e-2, 1e-3, 1e-6)
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates, with the ``target`` and ``expected`` tokens of each of the ``domains``."""
+    """Fitted rates, with three token totals for each of the ``domains``.
+
+    ``wanted`` is what its weight asks for, ``target`` what was planned in view of what the domains
+    can give, and ``expected`` what the rates yield.
+    """
 
     domains: Sequence[str]
+    wanted: np.ndarray
     target: np.ndarray
     expected: np.ndarray
     max_rate: float
@@ -50,6 +61,11 @@ class Mixture:
             rates = np.clip(rates + posteriors @ step, 0, self.max_rate)
         return rates
 
+    def shortfalls(self, tolerance: float = 0.01) -> dict[str, float]:
+        """The domains that get less than is ``wanted``, with the part of it that they lack."""
+        totals = zip(self.domains, self.expected.tolist(), self.wanted.tolist(), strict=True)
+        return {name: 1 - got / due for name, got, due in totals if got < (1 - tolerance) * due}
+
 
 def fit_mixture(
     memberships: DataFrame,
@@ -61,23 +77,26 @@ def fit_mixture(
     """Fit rates to all rows of ``with_memberships``, which should be stored, as each step scans it.
 
     A domain without a weight keeps its present share, and the others divide the rest by weight. A
-    weight for a domain without tokens is ignored. The budget defaults to the corpus's size, or as
-    much as the scarcest domain allows at ``max_rate``. Where targets cannot all be met, the result
-    is the nearest mixture, and ``expected`` shows the miss. With no tokens or domains, rates are 1.
+    weight for a domain without tokens is ignored. Shares are of ``token_budget``, by default the
+    corpus's size. A scarce domain never shrinks the others: what it is asked for beyond
+    ``MAX_BOOST`` goes to them, and its rates stop at ``max_rate``. Where targets cannot all be met,
+    the result is the nearest mixture, and its ``shortfalls`` are logged. With no tokens or domains,
+    rates are 1.
     """
     if max_rate <= 0 or min(weights.values(), default=0) < 0:
         raise ValueError("max_rate must be positive, and no weight negative")
     memberships = memberships.select("n_tokens", "posterior")
     nothing = np.zeros(len(domains))
-    mixture = Mixture(domains, nothing, nothing, max_rate)
+    mixture = Mixture(domains, nothing, nothing, nothing, max_rate)
     (expected,), (overlap,) = _outcomes(memberships, mixture, nothing[None])
     sizes = expected / min(1.0, max_rate)
     if not sizes.any():
         return mixture
+    token_budget = sizes.sum() if token_budget is None else token_budget
     shares = _target_shares(domains, sizes, weights)
-    if token_budget is None:
-        token_budget = min(sizes.sum(), max_rate * (sizes[shares > 0] / shares[shares > 0]).min())
-    mixture = replace(mixture, target=token_budget * shares, expected=expected)
+    planned = _under_ceilings(shares, max(MAX_BOOST, max_rate) * sizes / sizes.sum())
+    target = np.minimum(token_budget * planned, max_rate * sizes)
+    mixture = replace(mixture, wanted=token_budget * shares, target=target, expected=expected)
     sizes = np.maximum(sizes, 1)
 
     def loss(totals: np.ndarray) -> np.ndarray:
@@ -94,6 +113,8 @@ def fit_mixture(
             break
         mixture = replace(mixture, expected=outcomes[best], steps=(*mixture.steps, trials[best]))
         overlap = overlaps[best]
+    for domain, lacking in mixture.shortfalls().items():
+        _log.warning("the mixture lacks %.0f%% of the tokens wanted of %s", 100 * lacking, domain)
     return mixture
 
 
@@ -103,21 +124,26 @@ def with_copies(memberships: DataFrame, mixture: Mixture, seed: int = 0) -> Data
     The lot depends on ``seed``, ``doc_id`` and ``posterior``, so every run draws the same copies,
     and repeated rows share their fate.
     """
-
-    @F.arrow_udf("double")
-    def rate(posteriors: pa.Array) -> pa.Array:
-        return pa.array(mixture.rates(matrix_of(posteriors, len(mixture.domains))).round(9))
-
-    rated = with_fields(memberships, F.struct(rate("posterior").alias("rate")))
+    rate = F.lit(min(1.0, mixture.max_rate))
+    if mixture.steps:
+        steps = F.array(*map(F.lit, mixture.steps))
+        rate = F.aggregate(steps, rate, partial(_stepped, mixture.max_rate))
+    rated = with_fields(memberships, F.struct(F.round(rate, 9).cast("double").alias("rate")))
     lot = lottery(f"mixing {seed}", "doc_id", "posterior")
     return rated.withColumn("copies", F.floor(F.col("rate") + lot).cast("int"))
 
 
 def repeat_copies(rows: DataFrame) -> DataFrame:
-    """Each row as many times as its ``copies`` says, without that column."""
+    """Each row as many times as its ``copies`` says, without that column. Null is 0."""
     return rows.select(F.inline(F.array_repeat(F.struct("*"), F.col("copies")))).drop("copies")
 
 
+def _stepped(max_rate: float, rate: Column, step: Column) -> Column:
+    """One step of ``Mixture.rates`` as an expression, so that applying rates needs no Python."""
+    moved = F.aggregate(F.zip_with("posterior", step, lambda x, y: x * y), rate, lambda x, y: x + y)
+    return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
+
+
 def _target_shares(
     domains: Sequence[str], sizes: np.ndarray, weights: Mapping[str, float]
 ) -> np.ndarray:
@@ -130,6 +156,16 @@ def _target_shares(
     return shares / shares.sum()
 
 
+def _under_ceilings(shares: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
+    """Cut shares to their ceilings, and pass the rest on to the others in their proportions."""
+    capped, scaled = np.zeros(len(shares), bool), shares
+    while (scaled > ceilings).any():
+        capped |= scaled > ceilings
+        factor = (1 - ceilings[capped].sum()) / (shares[~capped].sum() or 1)
+        scaled = np.where(capped, ceilings, factor * shares)
+    return scaled
+
+
 def _trial_steps(missing: np.ndarray, sizes: np.ndarray, overlap: np.ndarray) -> np.ndarray:
     """The plain gradient at several lengths, then the gradient scaled by the ``overlap``."""
     scaled = [np.linalg.solve(overlap + damping * np.diag(sizes), missing) for damping in _DAMPINGS]

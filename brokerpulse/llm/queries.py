@@ -3,6 +3,7 @@
 Results carry counts and checksums in place of texts and ids, so that runs are easy to compare.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,21 +114,33 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: how likely it is good by content, by page metadata and by both."""
-    return classify_quality(read_corpus(spark, folder), read_corpus(spark, folder, "labels"))
+    """Per document: how likely it is good by content, by page metadata and by both.
+
+    The labels of a fifth of the documents are ``held_out``, to judge the scores by.
+    """
+    labels, held_out = read_corpus(spark, folder, "labels"), in_fold(5, 0)
+    scores = classify_quality(read_corpus(spark, folder), labels.where(~held_out))
+    return scores.withColumn("held_out", held_out)
 
 
 def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: its domain posteriors, and the rate and copies that give the target mixture."""
+    """Per document: its domain posteriors, and the rate and copies that give the target mixture.
+
+    For its likeliest domain, it also tells the share of tokens that is wanted and that is achieved.
+    """
     documents = read_corpus(spark, folder)
     labels = domains_by_quality(documents, read_corpus(spark, folder, "labels"))
     model = fit_domain_model(documents, labels)
     memberships = with_memberships(documents.select("doc_id", "source", "text"), model)
     memberships = materialize(memberships.drop("text"), "memberships")
-    mixed = with_copies(memberships, fit_mixture(memberships, model.domains))
+    mixture = fit_mixture(memberships, model.domains)
     names = F.lit(model.domains).cast("array<string>")
     likeliest = F.array_position("posterior", F.array_max("posterior")).cast("int") - 1
-    return mixed.select(
+
+    def share(tokens: np.ndarray) -> Column:
+        return F.get(F.lit(tokens / (tokens.sum() or 1)).cast("array<double>"), likeliest)
+
+    return with_copies(memberships, mixture).select(
         "doc_id",
         "source",
         "n_tokens",
@@ -135,6 +148,8 @@ def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
         F.to_json(F.map_from_arrays(names, "posterior")).alias("posteriors"),
         "rate",
         "copies",
+        share(mixture.wanted).alias("wanted_share"),
+        share(mixture.expected).alias("achieved_share"),
     )
 
 

@@ -1,16 +1,26 @@
 """The junk texts here are corrupted on purpose for the test."""
 
+import tracemalloc
+import zlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from brokerpulse.llm.co_training import CoTraining, classify_quality, co_train, score_quality
+from brokerpulse.llm.co_training import (
+    VIEWS,
+    CoTraining,
+    _pseudo_labels,
+    classify_quality,
+    co_train,
+    score_quality,
+)
 from brokerpulse.llm.corpus import read_corpus
 from brokerpulse.llm.quality_views import VIEW_WIDTHS, with_views
 from brokerpulse.llm.queries import quality_scores
-from brokerpulse.llm.regression import fit_softmax
-from tests.llm.support import ODD_ROWS, SCHEMAS, documents, prose, with_clashes
-from tests.support import frame
+from brokerpulse.llm.regression import Softmax, fit_softmax
+from tests.llm.support import ODD_ROWS, SCHEMAS, documents, prose, with_clashes, write_corpus
+from tests.support import frame, rows_of
 
 ONE_EXCHANGE = CoTraining(exchanges=1)
 
@@ -24,6 +34,51 @@ def test_regression_recovers_the_chances_that_made_the_labels():
     assert np.abs(fit_softmax(features, labels, 3).probabilities(features) - expected).max() < 0.05
 
 
+def test_regression_fits_a_hundred_classes_in_little_memory():
+    labels = np.arange(2_000) % 100
+    features = np.eye(100)[labels] + np.random.default_rng(0).normal(0, 0.15, (2_000, 100))
+    tracemalloc.start()
+    model = fit_softmax(features[:1_500], labels[:1_500], 100)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 60 << 20
+    assert np.mean(model.probabilities(features[1_500:]).argmax(axis=1) == labels[1_500:]) > 0.98
+
+
+def test_pseudo_labels_are_the_surest_distinct_rows_of_a_plain_sort(spark):
+    chance, quotas = np.random.default_rng(0), [7, 30]
+    drawn = {view: chance.normal(size=(300, width)) for view, width in VIEW_WIDTHS.items()}
+    vectors = {view: matrix.astype("<f2")[np.arange(400) % 300] for view, matrix in drawn.items()}
+    teachers = {
+        view: Softmax(chance.normal(size=(width, 2)) * [0, 0.15], np.zeros(2))
+        for view, width in VIEW_WIDTHS.items()
+    }
+    rows = [(n, *[vectors[view][n].tobytes() for view in VIEWS]) for n in range(400)]
+    unlabelled = frame(spark, "doc_id bigint, content binary, metadata binary", rows)
+    lessons = _pseudo_labels(unlabelled.repartition(5), teachers, quotas, confidence=0.9)
+    for teacher, student in (VIEWS, VIEWS[::-1]):
+        chances = teachers[teacher].probabilities(vectors[teacher][:300].astype(float))
+        expected = [
+            (label, vectors[student][row].tobytes())
+            for label in (0, 1)
+            for row in np.argsort(-chances[:, label])[: quotas[label]]
+            if chances[row, label] >= 0.9
+        ]
+        assert [(row["label"], row[student]) for row in lessons[student].to_pylist()] == expected
+
+
+def test_the_querys_held_out_labels_change_no_score(spark, tmp_path):
+    rows = [(n, prose(n).replace(" ", "### " if n % 2 else " ")) for n in range(40)]
+    hidden = {n for n in range(40) if zlib.crc32(b"%d" % n) % 5 == 0}
+    results = []
+    for flip in (0, 1):
+        labels = [(n, (n + 1 + flip * (n in hidden)) % 2, 0) for n in range(40)]
+        folder = write_corpus(tmp_path / str(flip), rows, labels=labels)
+        results.append(rows_of(quality_scores(spark, folder)))
+    assert results[0] == results[1]
+    assert {doc_id for doc_id, *_, held_out in results[0] if held_out} == hidden
+
+
 def test_held_out_labels_are_predicted_and_the_scores_calibrated(spark, small):
     corpus, labels = read_corpus(spark, small), read_corpus(spark, small, "labels")
     is_hidden = F.col("doc_id") % 2 == 0

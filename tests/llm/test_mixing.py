@@ -40,10 +40,11 @@ def test_soft_totals_meet_their_targets_and_copies_follow_the_rates(spark):
     [
         ({"weights": {"web": 1, "books": 1, "code": 2, "absent": 9}}, [0.5, 1, 2]),
         ({"weights": {"web": 0, "books": 1}}, [0, 3, 1]),
-        ({"weights": dict.fromkeys(DOMAINS, 1), "max_rate": 1}, [0.5, 1, 1]),
+        ({"weights": dict.fromkeys(DOMAINS, 1), "max_rate": 1, "token_budget": 300}, [0.5, 1, 1]),
+        ({"weights": dict.fromkeys(DOMAINS, 1), "max_rate": 1}, [2 / 3, 1, 1]),
         ({"weights": dict.fromkeys(DOMAINS, 1), "token_budget": 1800}, [3, 4, 4]),
     ],
-    ids=["all named", "one dropped and one unnamed", "no repeats", "out of reach"],
+    ids=["all named", "one dropped and one unnamed", "no repeats", "thinned only", "out of reach"],
 )
 def test_sure_memberships_give_the_obvious_rates(spark, options, rates):
     mixture = fit_mixture(memberships(spark, [200, 100, 100], np.eye(3)), DOMAINS, **options)
@@ -67,6 +68,38 @@ def test_scaled_steps_save_passes_however_the_rows_are_split(spark, monkeypatch)
     assert 3 * len(one.steps) <= len(plain.steps)
 
 
+@pytest.mark.parametrize("max_rate", [1, 4])
+@pytest.mark.parametrize("weight", [1, 50])
+def test_five_documents_of_a_rare_domain_barely_change_what_is_kept(spark, max_rate, weight):
+    weights = {"web": 1, "books": 1, "code": weight}
+    common = [[1, 0, 0]] * 700 + [[0, 1, 0]] * 300
+    without, with_rare = (
+        fit_mixture(memberships(spark, [100] * len(rows), rows), DOMAINS, weights, max_rate)
+        for rows in (common, common + [[0.1, 0, 0.9]] * 5)
+    )
+    assert without.expected.sum() == pytest.approx(80_000 if max_rate == 1 else 100_000)
+    assert with_rare.expected.sum() == pytest.approx(without.expected.sum(), rel=0.01)
+    assert with_rare.expected[2] == pytest.approx(450 * max_rate)
+    assert with_rare.shortfalls()["code"] > 0.9 and "code" not in without.shortfalls()
+
+
+@pytest.mark.parametrize("sureness", [0.2, 3], ids=["within reach", "too unsure"])
+def test_the_totals_are_those_of_a_plain_solver_with_a_rate_per_document(spark, sureness):
+    chance = np.random.default_rng(2)
+    tokens = chance.integers(1, 200, 400)
+    posteriors = chance.dirichlet(sureness * np.array([3, 2, 1]), 400)
+    weights = {"web": 1, "books": 5, "code": 4}
+    mixture = fit_mixture(memberships(spark, tokens, posteriors), DOMAINS, weights)
+    target, sizes = tokens.sum() * np.array([0.1, 0.5, 0.4]), tokens @ posteriors
+    rates = np.ones(400)
+    for _ in range(20_000):
+        missing = target - rates * tokens @ posteriors
+        rates = np.clip(rates + posteriors @ (missing / sizes), 0, 4)
+    found = mixture.rates(posteriors) * tokens @ posteriors
+    assert found == pytest.approx(rates * tokens @ posteriors, rel=0.01)
+    assert found == pytest.approx(mixture.expected, rel=1e-5)
+
+
 def test_impossible_settings_raise(spark):
     rows = memberships(spark, [1], [[1, 0, 0]])
     for weights in ({"web": -1}, {"web": 0}):
@@ -99,7 +132,10 @@ def test_the_sample_comes_close_to_the_target_mixture(spark, small):
     rows = mixture_rates(spark, small).toPandas()
     posteriors = pd.DataFrame(map(json.loads, rows.posteriors))
     percent = 100 * (rows.rate * rows.n_tokens) @ posteriors / rows.n_tokens.sum()
-    assert percent.to_dict() == pytest.approx(TARGET_WEIGHTS, abs=2)
+    assert percent.to_dict() == pytest.approx(TARGET_WEIGHTS, rel=0.05)
+    reported = 100 * rows.groupby("domain")[["wanted_share", "achieved_share"]].max()
+    assert reported.wanted_share.to_dict() == pytest.approx(TARGET_WEIGHTS)
+    assert reported.achieved_share.to_dict() == pytest.approx(percent.to_dict(), rel=2e-3)
 
 
 def test_no_documents_need_no_rates(spark, empty):
