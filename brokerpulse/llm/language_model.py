@@ -1,7 +1,8 @@
 """Scoring whole documents with a gated recurrent language model that is trained on the corpus.
 
-Training is one pass over every training text, split into a few phases. In a phase each task trains
-its own copy on its share, and Spark averages the copies by the tokens that they saw.
+Training is one pass over every training text, split into a few phases. In a phase the texts are
+dealt into shards by a hash, a copy is trained on each in the order of that hash, and Spark averages
+the copies by the tokens that they saw. So neither the files nor the cluster shape the model.
 
 Tasks carry the network and a lexicon of bounded size. The full vocabulary grows with the corpus, so
 it stays a table, and only the words outside the lexicon are joined to it.
@@ -28,6 +29,7 @@ from brokerpulse.sources.scratch import materialize
 # Each phase's share of the texts, and its learning rate. Copies are averaged soonest at the start,
 # while they would still drift apart.
 PHASES = ((0.05, 0.02), (0.15, 0.02), (0.3, 0.01), (0.5, 0.004))
+SHARD_TOKENS = 1 << 20
 
 _SYMBOLS_IN_MEMORY = 1 << 23
 _PARAMETERS_PER_ROW = 256
@@ -49,13 +51,14 @@ def fit_language_model(
     hidden_size: int = 16,
     window: int = 16,
     phases: Sequence[tuple[float, float]] = PHASES,
+    shard_tokens: int = SHARD_TOKENS,
 ) -> LanguageModel:
     """Count and train on every whole ``text``; null counts as empty, and repeats count again.
 
     Tokens are the words, with A-Z in lower case, and one end per text. Gradients reach back
     ``window`` tokens at most. ``listed_words`` only decides how much is joined, and changes no
-    score. The network depends on how the texts are split into tasks; the counts do not. With no
-    texts the network stays untrained.
+    score. Larger shards give a better network, and fewer tasks to share the work. With no texts the
+    network stays untrained.
     """
     word_counts = materialize(count_words(documents), "words")
     lexicon = build_lexicon(word_counts, documents.count(), listed_words, own_symbols)
@@ -66,8 +69,10 @@ def fit_language_model(
     bounds = np.cumsum([0, *shares]).tolist()
     ticket = lottery("phase", "doc_id") * bounds[-1]
     for (low, high), rate in zip(pairwise(bounds), rates, strict=True):
-        texts = documents.where((ticket >= low) & (ticket < high)).select("text")
-        parameters = _train_copies(texts, lexicon, Trainer(network, parameters, rate, window))
+        texts = documents.where((ticket >= low) & (ticket < high))
+        shards = max(round(lexicon.tokens * (high - low) / bounds[-1] / shard_tokens), 1)
+        trainer = Trainer(network, parameters, rate, window)
+        parameters = _train_copies(texts, shards, lexicon, trainer)
     return LanguageModel(word_counts, lexicon, network, parameters)
 
 
@@ -126,21 +131,36 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _train_copies(texts: DataFrame, lexicon: Lexicon, trainer: Trainer) -> np.ndarray:
-    """Let each task train the copy of ``trainer`` that it receives, and average the results."""
+def _train_copies(texts: DataFrame, shards: int, lexicon: Lexicon, trainer: Trainer) -> np.ndarray:
+    """Let a task per shard train the copy of ``trainer`` that it receives, and average them.
+
+    Only the texts' symbols are shuffled, in as few bytes as hold one.
+    """
+    packed = np.min_scalar_type(len(lexicon.masses))
+
+    @F.arrow_udf("binary")
+    def symbols_of(column: pa.Array) -> pa.Array:
+        symbols = np.concatenate(list(map(lexicon.symbols, text_blocks(column)))).astype(packed)
+        by_text = np.split(symbols, np.flatnonzero(symbols == lexicon.end_symbol)[:-1] + 1)
+        return pa.array(map(bytes, by_text), pa.binary())
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (block for batch in batches for block in text_blocks(batch["text"]))
+        in_order = (text for batch in batches for text in batch["symbols"].to_pylist())
         seen = 0
-        for lot in in_lots(map(lexicon.symbols, blocks), len, _SYMBOLS_IN_MEMORY):
-            trainer.train(np.concatenate(lot))
-            seen += sum(map(len, lot))
+        for lot in in_lots(in_order, len, _SYMBOLS_IN_MEMORY * packed.itemsize):
+            symbols = np.frombuffer(b"".join(lot), packed)
+            trainer.train(symbols)
+            seen += len(symbols)
         if seen:
             firsts = np.arange(0, len(trainer.parameters), _PARAMETERS_PER_ROW)
             values = np.split(trainer.parameters, firsts[1:])
             yield pa.record_batch({"first": firsts, "values": values, "seen": [seen] * len(firsts)})
 
-    copies = texts.mapInArrow(train, "first bigint, values array<float>, seen bigint")
+    encoded = texts.select("doc_id", symbols_of("text").alias("symbols"))
+    placed = encoded.select(F.xxhash64("doc_id", "symbols").alias("place"), "symbols")
+    dealt = placed.repartitionById(shards, F.pmod("place", F.lit(shards)).cast("int"))
+    ordered = dealt.sortWithinPartitions("place")
+    copies = ordered.mapInArrow(train, "first bigint, values array<float>, seen bigint")
     mean = Summarizer.mean(array_to_vector(F.col("values")), F.col("seen").cast("double"))
     means = copies.groupBy("first").agg(vector_to_array(mean, "float32").alias("values")).toArrow()
     if not len(means):

@@ -95,6 +95,16 @@ def test_averaged_copies_beat_the_word_counts_on_held_out_texts(spark, small, tm
     assert (unseen.score > unseen.base_score).mean() > 0.95
 
 
+def test_scores_do_not_depend_on_how_the_texts_are_split(spark):
+    rows = documents(spark, [(number, prose(number, 200)) for number in range(300)])
+    whole, split = (
+        rows_of(score_documents(layout, fit_language_model(layout, shard_tokens=10_000)))
+        for layout in (rows.coalesce(1), rows.repartition(16))
+    )
+    assert np.array(split) == pytest.approx(np.array(whole), rel=1e-5)
+    assert sum(row[-1] for row in whole) > 1.02 * sum(row[-2] for row in whole)
+
+
 def test_word_order_matters_and_the_size_of_the_lexicon_does_not(spark):
     training = [(number, f"{'one two three four ' * 40}{prose(number)}") for number in range(200)]
     model = fit_language_model(with_clashes(documents(spark, training)), own_symbols=20)
