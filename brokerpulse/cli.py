@@ -10,7 +10,9 @@ from pyspark.sql import SparkSession
 from brokerpulse.catalog import named_queries
 from brokerpulse.jobs.alerts import AlertPublisher
 from brokerpulse.jobs.attainment import backfill_attainment, load_attainment
-from brokerpulse.jobs.nightly import JOB_NAMES, run_night
+from brokerpulse.jobs.attainment_feed import update_attainment
+from brokerpulse.jobs.attainment_release import release_attainment
+from brokerpulse.jobs.nightly import ATTAINMENT_LOADS, JOB_NAMES, run_night
 from brokerpulse.jobs.portfolio import load_scorecard
 from brokerpulse.jobs.proposals import load_status, upsert_snapshots
 from brokerpulse.jobs.quote_files import load_quote_files
@@ -55,7 +57,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _nightly(spark: SparkSession, arguments: Arguments) -> None:
     """run the night's jobs that have not finished yet"""
-    run_night(spark, arguments.input, arguments.output, arguments.run_time, arguments.jobs)
+    ends = (arguments.input, arguments.output)
+    run_night(spark, *ends, arguments.run_time, arguments.jobs, arguments.attainment)
 
 
 def _attainment(spark: SparkSession, arguments: Arguments) -> None:
@@ -63,6 +66,23 @@ def _attainment(spark: SparkSession, arguments: Arguments) -> None:
     load_attainment(spark, *_ends(spark, arguments), arguments.as_of, arguments.aligned_january)
 
 
+def _update_attainment(spark: SparkSession, arguments: Arguments) -> None:
+    """replace one month of the mart from stored monthly sums, and publish what has changed"""
+    update_attainment(
+        spark,
+        *_ends(spark, arguments),
+        arguments.as_of,
+        arguments.loaded_before,
+        arguments.restated,
+        arguments.aligned_january,
+    )
+
+
+def _release_attainment(spark: SparkSession, arguments: Arguments) -> None:
+    """replace one month of the mart, but only if it reconciles with its sources"""
+    release_attainment(spark, *_ends(spark, arguments), arguments.as_of, arguments.aligned_january)
+
+
 def _backfill(spark: SparkSession, arguments: Arguments) -> None:
     """rebuild a range of months of the attainment mart, resuming a stopped run"""
     backfill_attainment(
@@ -178,8 +198,19 @@ def _parser() -> argparse.ArgumentParser:
         tables,
         run_time=run_time,
         jobs={"nargs": "+", "choices": JOB_NAMES, "default": JOB_NAMES},
+        attainment={"choices": ATTAINMENT_LOADS, "default": "full", "help": "how to load the mart"},
     )
     command("attainment", _attainment, tables, as_of=as_of, aligned_january=aligned)
+    command(
+        "update-attainment",
+        _update_attainment,
+        tables,
+        as_of=as_of,
+        loaded_before={"type": datetime.fromisoformat, "help": "leave out quotes that came later"},
+        restated={**day, "nargs": "+", "default": [], "help": "a day in each corrected month"},
+        aligned_january=aligned,
+    )
+    command("release-attainment", _release_attainment, tables, as_of=as_of, aligned_january=aligned)
     command(
         "backfill",
         _backfill,

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from brokerpulse.functions.numbers import MONEY, or_zero
 from brokerpulse.jobs.alerts import PUBLICATION, PUBLICATION_VARIABLE, AlertPublisher
 from brokerpulse.jobs.attainment import ATTAINMENT, load_attainment
+from brokerpulse.jobs.attainment_feed import update_attainment
+from brokerpulse.jobs.attainment_release import release_attainment
 from brokerpulse.jobs.portfolio import PORTFOLIO_ROOT, load_scorecard
 from brokerpulse.jobs.proposals import PROPOSAL_STATUS, load_status
 from brokerpulse.operators.joins import stack
@@ -19,6 +21,11 @@ from brokerpulse.sources.tables import StoredTable, TableSpec
 from brokerpulse.sources.views import DATABASE_SETTING
 
 JOB_NAMES = ("attainment", "portfolio", "proposals", "alerts")
+ATTAINMENT_LOADS = {
+    "full": load_attainment,
+    "incremental": update_attainment,
+    "reconciled": release_attainment,
+}
 
 # Each output table, with the column that it is reconciled by.
 _OUTPUTS = (
@@ -38,19 +45,20 @@ def run_night(
     output: str,
     run_time: datetime | None = None,
     jobs: Iterable[str] = JOB_NAMES,
+    attainment: str = "full",
 ) -> list[str]:
     """Run those of ``jobs`` that have not finished on the day of ``run_time``; return their names.
 
     ``source`` is the input folder or database, and the as-of date is the day before the run. A job
     is recorded after its tables are stored, and repeating one does no harm, so a stop at any point
-    is made good by starting again.
+    is made good by starting again. ``attainment`` names one of the ``ATTAINMENT_LOADS``.
     """
     run_time = run_time or datetime.now()
     as_of = run_time.date() - timedelta(days=1)
     # Opening every input now checks them all against their schemas before anything is written.
     tables = dict(open_inputs(spark, source))
     steps: dict[str, Callable[[], object]] = {
-        "attainment": lambda: load_attainment(spark, tables, output, as_of),
+        "attainment": lambda: ATTAINMENT_LOADS[attainment](spark, tables, output, as_of),
         "portfolio": lambda: load_scorecard(spark, tables, output, as_of),
         "proposals": lambda: load_status(spark, tables, output, as_of),
         "alerts": lambda: AlertPublisher(spark, tables, output).publish(run_time),

@@ -4,6 +4,7 @@ from brokerpulse.catalog import named_queries
 from brokerpulse.cli import main
 from brokerpulse.jobs.alerts import PUBLICATION_VARIABLE
 from brokerpulse.jobs.attainment import ATTAINMENT
+from brokerpulse.jobs.attainment_release import RECONCILIATION
 from brokerpulse.jobs.portfolio import PORTFOLIO_ROOT
 from brokerpulse.jobs.proposals import PROPOSAL_STATUS
 from brokerpulse.jobs.restatements import QUOTE_MONTH_TOTALS
@@ -18,6 +19,8 @@ from tests.support import rows_of
     [
         ("nightly --run-time 2025-06-18T08:00 --jobs portfolio", PORTFOLIO_ROOT),
         ("attainment --as-of 2025-01-20 --aligned-january", ATTAINMENT),
+        ("update-attainment --as-of 2025-06-01 --loaded-before 2025-06-02T08:00", ATTAINMENT),
+        ("nightly --run-time 2025-06-18 --jobs attainment --attainment reconciled", RECONCILIATION),
         ("portfolio --as-of 2025-05-31", PORTFOLIO_ROOT),
         ("proposal-status --as-of 2025-04-02", PROPOSAL_STATUS),
         ("alerts --run-time 2025-06-25T08:00 --alert-ids 7 19", PUBLICATION_VARIABLE),
