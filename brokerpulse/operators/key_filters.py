@@ -11,6 +11,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brokerpulse.operators.joins import with_keys
 from brokerpulse.operators.sizes import is_broadcast
 
 # A Bloom filter takes at most 8 MB. With four keys to a word it passes 1 other key in 200.
@@ -29,7 +30,7 @@ def narrowed_to(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     Null matches nothing. See ``may_match`` for what is expected of the keys.
     """
     keys = keys.select(key)
-    return rows.where(may_match(keys, key)).join(keys.distinct(), key, "left_semi")
+    return with_keys(rows.where(may_match(keys, key)), keys, [key])
 
 
 def may_match(lookup: DataFrame, key: str) -> Column:

@@ -1,7 +1,7 @@
 """Parquet copies that remember how their rows were dealt out, and so join without a shuffle.
 
 Rows are bucketed by one bigint column, their slot. Spark keeps a bucketing only in its catalog, so
-a copy is entered as an external table in the current database for as long as it takes to open it.
+a copy is entered there as an external table, for just as long as it takes to open it.
 """
 
 import math
@@ -18,6 +18,8 @@ from brokerpulse.sources.scratch import materialize
 from brokerpulse.sources.views import quoted
 
 SLOT = "_slot"
+# The database that takes those passing entries, for users who may not create tables in the default.
+DATABASE_SETTING = "spark.brokerpulse.scratchDatabase"
 
 _INPUT_BYTES_PER_BUCKET = 16 << 20
 
@@ -68,7 +70,8 @@ def buckets_of(stored: DataFrame) -> int:
 @contextmanager
 def _passing_table(spark: SparkSession) -> Iterator[str]:
     """Dropping an external table leaves its files, and the frames that read them, as they are."""
-    table = f"brokerpulse_buckets_{uuid4().hex}"
+    database = spark.conf.get(DATABASE_SETTING, "spark_catalog.default")
+    table = f"{database}.brokerpulse_buckets_{uuid4().hex}"
     try:
         yield table
     finally:

@@ -15,7 +15,7 @@ import json
 import logging
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import copy
 from dataclasses import asdict, dataclass
@@ -196,16 +196,6 @@ class StoredTable:
         else:
             written.folder.remove()
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        marks: Marks | None = None,
-    ) -> None:
-        """Rewrite only the partitions that ``changes`` fall in, as ``combine(stored, changes)``."""
-        touched = self.partitions_of(changes) if self._state["partitions"] else []
-        self.replace(combine(self.read(touched), changes), touched, marks)
-
     def upsert(
         self, rows: DataFrame, removed: DataFrame | None = None, marks: Marks | None = None
     ) -> None:

@@ -124,7 +124,7 @@ def test_a_staged_load_is_invisible_until_approved_and_leaves_no_files_otherwise
 
 def test_a_load_may_read_the_partition_that_it_replaces(spark, output, loaded):
     before = loaded.read()
-    loaded.merge(sales(spark, (JUNE, 5), (None, 6)), lambda stored, new: stored.unionByName(new))
+    loaded.replace(loaded.read([JUNE]).unionByName(sales(spark, (JUNE, 5), (None, 6))))
     assert stored_rows(spark, output) == [(None, 6), (MAY, 1), (JUNE, 2), (JUNE, 3), (JUNE, 5)]
     assert rows_of(loaded.read([None])) == [(None, 6)]
     assert before.count() == 3
