@@ -88,7 +88,10 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, end to end, and the ``doc_ids`` and ``offsets`` in it."""
+    """One row per sequence: its ``ids``, end to end, and the ``doc_ids`` and ``offsets`` in it.
+
+    Null and repeated ids are listed like any others, and no pieces give no sequence.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     return (

@@ -84,7 +84,10 @@ class TrigramIndex:
 
 
 def posting_lists(documents: DataFrame) -> DataFrame:
-    """The index as a table to store: per block of texts and ``trigram``, the ``doc_ids``."""
+    """The index as a table to store: per block of texts and ``trigram``, the ``doc_ids``.
+
+    A null text has no trigram. Null and repeated ids are listed like any others.
+    """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, block in document_blocks(batches):
