@@ -1,48 +1,52 @@
-"""Exact top-k search by inner product, pruned with segment means and deviations.
+"""Exact top-k search by inner product, pruned from coarse to fine by ``segment_bounds``.
 
-Cut two vectors into segments of ``n`` components. Their squared distance is at least
-``n * sum((mean_x - mean_y)**2 + (deviation_x - deviation_y)**2)``, and shorter segments tighten the
-bound (Hwang, Han and Ahn, "A Fast Nearest Neighbor Search Algorithm by Nonlinear Embedding", 2012).
-As ``2 * x.y = |x|**2 + |y|**2 - distance**2``, a pair whose bound is too large cannot reach the
-query's k-th score. Only pairs that survive every resolution are computed exactly.
+The coarsest resolution, a vector's outline, works on whole blocks. Queries and candidates are each
+sorted into blocks of like outlines. A query first searches the most promising block, and is then
+sent only to those whose outlines could reach its k-th score. A task searches one block of each
+side; neither side is broadcast, so both may grow with the data.
 
-Queries and candidates are both dealt into blocks, and a task searches one block of each. Neither
-side is broadcast, so both may grow with the data.
+Vectors that look like noise all have like outlines. Every query then meets every block.
 """
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brokerpulse.llm.corpus import shuffle_partitions
+from brokerpulse.llm.segment_bounds import SCORE_LIMIT, SEGMENT_LENGTHS, search_block
+from brokerpulse.llm.texts import matrix_of, starts_of
+from brokerpulse.operators.joins import stack
 from brokerpulse.operators.ranking import top_k_per_group
-from brokerpulse.sources.scratch import materialize
+from brokerpulse.sources.scratch import materialize, staging
 
-SEGMENT_LENGTHS = (16, 4, 2)
 BLOCK_COMPONENTS = 1 << 20
+# Neighbouring blocks share a box beyond this many, which bounds what tasks carry.
+MAX_BOXES = 1024
 
-# No product of two vectors under this squared length overflows 64 bits.
-_MAX_SQUARED_NORM = float(1 << 62)
-_QUERIES_PER_STEP = 128
-_CANDIDATES_PER_STEP = 256
-_COMPONENTS_PER_STEP = 1 << 18
-_NO_SCORE = np.iinfo(np.int64).min + 1
+_OUTLINE_SEGMENTS = 4
+_OUTLINE_WIDTH = 2 * _OUTLINE_SEGMENTS
+_TILE = ["query_block", "block"]
 
 
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """``vec_id`` and the integer ``vector`` of ``floor(scale * x)`` for each ``embedding``.
+    """``vec_id`` and the ``vector`` of ``floor(scale * x)``, as whole doubles of any size.
 
-    Left out are rows with a null id or embedding, with a null or non-finite component, or so long
-    that a score could overflow 64 bits. Other columns are ignored.
+    Left out are rows with a null id or ``embedding``, or with a null or non-finite component. Other
+    columns are ignored.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_norm < _MAX_SQUARED_NORM))
-    vector = F.transform(scaled, lambda x: F.floor(x))
+
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < float(1 << 53), F.floor(scaled)).otherwise(scaled)
+
+    is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
+    usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite)
+    vector = F.transform("embedding", whole)
     return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
@@ -58,118 +62,120 @@ def exact_top_k(
     Both inputs come from ``quantise``. A query never finds its own id, and ties go to the smaller
     id. A shorter vector counts as filled up with zeros. Repeated candidates each take a rank. A
     repeated query is answered once, and different vectors under one query id share one ranking.
-    With no queries or no candidates the result is empty. Block sizes change no result.
+    With no queries or no candidates the result is empty. Vectors may be of any size, but a score
+    that is to be returned and does not fit 64 bits raises.
+
+    Block sizes change no result. They allow for the longest vector, so one very long vector makes
+    all blocks small.
     """
-    queries = materialize(queries.select("vec_id", "vector").distinct(), "queries")
-    candidates = materialize(candidates.select("vec_id", "vector"), "candidates")
-    query_blocks = _count_blocks(queries, block_components)
-    cores = candidates.sparkSession.sparkContext.defaultParallelism
-    candidate_blocks = max(_count_blocks(candidates, block_components), cores // query_blocks)
-
-    def own(blocks: int) -> Column:
-        return F.pmod(F.hash("vec_id", "_metadata.row_index"), F.lit(blocks))
-
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        return search_block(asking, offered, k, segment_lengths)[0]
-
-    tile = ["query_block", "candidate_block"]
-    asking = queries.select("*", own(query_blocks), every(candidate_blocks))
-    offered = candidates.select("*", every(query_blocks), own(candidate_blocks))
-    asking, offered = (rows.toDF("vec_id", "vector", *tile) for rows in (asking, offered))
-    tiles = asking.groupBy(*tile).cogroup(offered.groupBy(*tile))
-    found = tiles.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-    ranked = top_k_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
-
-
-def search_block(
-    asking: pa.Table, offered: pa.Table, k: int, segment_lengths: Sequence[int]
-) -> tuple[pa.Table, int]:
-    """Each query's best ``k`` in one block of candidates, and how many pairs were computed."""
-    longest = max(_lengths(asking).max(initial=1), _lengths(offered).max(initial=1))
-    width = longest + -longest % math.lcm(*segment_lengths)
-    queries = _Vectors(asking, width, segment_lengths)
-    # In order of id, a later candidate must score strictly higher, so ties need no computing.
-    candidates = _Vectors(offered.sort_by("vec_id"), width, segment_lengths)
-    scores = np.full((len(asking), k), _NO_SCORE)
-    found = np.zeros((len(asking), k), np.int64)
-    computed = 0
-    for columns in _steps(len(offered), _CANDIDATES_PER_STEP):
-        for rows in _steps(len(asking), _QUERIES_PER_STEP):
-            row, column = _survivors(queries, rows, candidates, columns, scores[:, -1])
-            exact = np.empty(len(row), np.int64)
-            for part in _steps(len(row), max(_COMPONENTS_PER_STEP // width, 1)):
-                exact[part] = np.vecdot(queries.values[row[part]], candidates.values[column[part]])
-            better = exact > scores[row, -1]
-            _admit(scores, found, row[better], exact[better], candidates.ids[column[better]])
-            computed += len(row)
-    filled = scores > _NO_SCORE
-    query_ids = np.repeat(queries.ids, filled.sum(axis=1))
-    best = pa.table({"query_id": query_ids, "vec_id": found[filled], "score": scores[filled]})
-    return best, computed
-
-
-class _Vectors:
-    """A block of vectors, with their segment statistics at each resolution."""
-
-    def __init__(self, rows: pa.Table, width: int, segment_lengths: Sequence[int]):
-        self.ids = rows["vec_id"].to_numpy()
-        self.values = np.zeros((len(rows), width), np.int64)
-        self.values[np.arange(width) < _lengths(rows)[:, None]] = pc.list_flatten(rows["vector"])
-        self.squared_norms = np.square(self.values, dtype=float).sum(axis=1)
-        self.statistics = []
-        for length in segment_lengths:
-            segments = self.values.reshape(len(rows), width // length, length)
-            moments = np.hstack([segments.mean(axis=2), segments.std(axis=2)])
-            self.statistics.append(math.sqrt(length) * moments)
-
-
-def _survivors(
-    queries: _Vectors,
-    rows: np.ndarray,
-    candidates: _Vectors,
-    columns: np.ndarray,
-    to_beat: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that no resolution rules out. Each sees only vectors that still have a pair."""
-    alive = queries.ids[rows, None] != candidates.ids[columns]
-    for own, other in zip(queries.statistics, candidates.statistics, strict=True):
-        # The statistics of a vector have the same length as the vector.
-        norms = queries.squared_norms[rows, None] + candidates.squared_norms[columns]
-        least_distance = norms - 2 * own[rows] @ other[columns].T
-        rounding = 1 + 1e-9 * norms
-        alive &= least_distance <= norms - 2.0 * (to_beat[rows, None] + 1) + rounding
-        live_rows, live_columns = alive.any(axis=1), alive.any(axis=0)
-        rows, columns = rows[live_rows], columns[live_columns]
-        alive = alive[live_rows][:, live_columns]
-    row, column = np.nonzero(alive)
-    return rows[row], columns[column]
-
-
-def _admit(
-    scores: np.ndarray, found: np.ndarray, row: np.ndarray, score: np.ndarray, vec_id: np.ndarray
-) -> None:
-    """Merge new results into each query's sorted best."""
-    touched, k = np.unique(row), scores.shape[1]
-    row = np.concatenate([np.repeat(touched, k), row])
-    score = np.concatenate([scores[touched].ravel(), score])
-    vec_id = np.concatenate([found[touched].ravel(), vec_id])
-    order = np.lexsort((vec_id, -score, row))
-    best = order[row[order].searchsorted(touched)[:, None] + np.arange(k)]
-    scores[touched], found[touched] = score[best], vec_id[best]
-
-
-def _count_blocks(rows: DataFrame, block_components: int) -> int:
-    count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-    return max(math.ceil(count * (width or 1) / block_components), 1)
-
-
-def _lengths(rows: pa.Table) -> np.ndarray:
-    return pc.list_value_length(rows["vector"]).to_numpy()
-
-
-def _steps(count: int, size: int) -> list[np.ndarray]:
-    return [np.arange(first, min(first + size, count)) for first in range(0, count, size)]
+
+    def best(found: DataFrame) -> DataFrame:
+        return top_k_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+
+    with staging() as work:
+        queries = materialize(queries.select("vec_id", "vector").distinct(), "queries")
+        candidates = materialize(candidates.select("vec_id", "vector"), "candidates")
+        (width,) = stack(queries, candidates).selectExpr("greatest(max(size(vector)), 1)").first()
+        per_block = max(block_components // width, 1)
+        cores = candidates.sparkSession.sparkContext.defaultParallelism
+        blocks = max(math.ceil(candidates.count() / per_block), cores)
+        candidates = _in_blocks(candidates, width, blocks, "block")
+        queries = _in_blocks(queries, width, queries.count() // per_block + 1, "query_block")
+        boxes = _Boxes.around(candidates, math.ceil(blocks / MAX_BOXES))
+
+        queries = queries.withColumn("first_block", boxes.likeliest_block("outline"))
+        seeds = materialize(queries.withColumn("block", F.col("first_block")), "seeds")
+        first = materialize(best(_search_tiles(seeds, candidates, k, segment_lengths)), "first")
+        bars = first.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score")
+        at_least = F.when(F.col("score") > -SCORE_LIMIT, F.col("score")).otherwise(-math.inf)
+        barred = seeds.join(bars, "vec_id", "left").withColumn("at_least", at_least)
+        in_reach = boxes.within_reach("outline", "at_least").alias("boxes")
+        routes = materialize(barred.select("*", in_reach), "routes")
+        asking = boxes.to_blocks(routes).where("block != first_block")
+
+        too_large = F.raise_error("a score among the best does not fit 64 bits")
+        score = F.when(F.abs("score") == SCORE_LIMIT, too_large).otherwise(F.col("score"))
+        found = best(stack(first, _search_tiles(asking, candidates, k, segment_lengths)))
+        checked = found.select("query_id", "rank", "vec_id", score.alias("score"))
+        return work.keep(materialize(checked, "neighbours"))
+
+
+@dataclass(frozen=True)
+class _Boxes:
+    """The lowest and highest outline in each run of ``span`` blocks, named by its first block."""
+
+    span: int
+    names: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def around(cls, candidates: DataFrame, span: int) -> "_Boxes":
+        parts = [F.col("outline")[place] for place in range(_OUTLINE_WIDTH)]
+        corners = [F.array(*map(extreme, parts)) for extreme in (F.min, F.max)]
+        boxes = candidates.groupBy(F.expr(f"block - block % {span}")).agg(*corners)
+        names, *corners = boxes.toArrow().columns
+        return cls(span, names.to_numpy(), *[matrix_of(side, _OUTLINE_WIDTH) for side in corners])
+
+    def likeliest_block(self, outline: str) -> Column:
+        @F.arrow_udf("int")
+        def choose(outlines: pa.Array) -> pa.Array:
+            promise = matrix_of(outlines, _OUTLINE_WIDTH) @ (self.low + self.high).T
+            return pa.array(self.names[promise.argmax(axis=1)])
+
+        return choose(outline) if len(self.names) else F.lit(0)
+
+    def within_reach(self, outline: str, at_least: str) -> Column:
+        @F.arrow_udf("array<int>")
+        def choose(outlines: pa.Array, bars: pa.Array) -> pa.Array:
+            own = matrix_of(outlines, _OUTLINE_WIDTH)
+            bounds = np.maximum(own, 0) @ self.high.T + np.minimum(own, 0) @ self.low.T
+            extent = np.linalg.norm(np.maximum(self.high, -self.low), axis=1)
+            bounds += np.outer(1e-6 * np.linalg.norm(own, axis=1), extent)
+            reached = bounds >= bars.to_numpy()[:, None]
+            names = self.names[reached.nonzero()[1]]
+            return pa.ListArray.from_arrays(starts_of(reached.sum(axis=1)), names)
+
+        return choose(outline, at_least)
+
+    def to_blocks(self, routes: DataFrame) -> DataFrame:
+        blocks = F.sequence("box", F.col("box") + self.span - 1)
+        return routes.withColumn("box", F.explode("boxes")).withColumn("block", F.explode(blocks))
+
+
+def _in_blocks(rows: DataFrame, width: int, blocks: int, name: str) -> DataFrame:
+    """Store the rows with their ``outline`` and a block, by length and then by direction."""
+    length = math.ceil(width / _OUTLINE_SEGMENTS)
+    statistics = []
+    for first in range(1, length * _OUTLINE_SEGMENTS + 1, length):
+        segment = f"slice(vector, {first}, {length})"
+        mean = f"aggregate({segment}, 0D, (total, x) -> total + x) / sqrt({length})"
+        squares = f"aggregate({segment}, 0D, (total, x) -> total + x * x)"
+        statistics += [mean, f"sqrt(greatest({squares} - pow({mean}, 2), 0))"]
+    outlined = rows.selectExpr("*", f"array({', '.join(statistics)}) AS outline")
+    norm = "1 + sqrt(aggregate(outline, 0D, (total, x) -> total + x * x)) AS norm"
+    outlined = materialize(outlined.selectExpr("*", norm), "outlines")
+    directions = [f"transform(outline, x -> rint({steps} * x / norm))" for steps in (2, 8)]
+    # The last key lets the copies of one vector fill several blocks.
+    order = ["rint(log2(norm))", *directions, "xxhash64(vec_id, _metadata.row_index)"]
+    keyed = outlined.selectExpr("*", f"struct({', '.join(order)}) AS position")
+    dealt = keyed.repartitionByRange(blocks, "position").drop("position", "norm")
+    return materialize(dealt.withColumn(name, F.spark_partition_id()), "blocks")
+
+
+def _search_tiles(
+    asking: DataFrame, candidates: DataFrame, k: int, segment_lengths: Sequence[int]
+) -> DataFrame:
+    """A block of candidates is copied only for the blocks of queries that ask it."""
+
+    def search(queries: pa.Table, offered: pa.Table) -> pa.Table:
+        return search_block(queries, offered, k, segment_lengths)[0]
+
+    def by_tile(rows: DataFrame) -> DataFrame:
+        needed = [name for name in ("vec_id", "vector", "at_least") if name in rows.columns]
+        # Tiles cost far more than their size suggests, so adaptive execution must not merge them.
+        return rows.select(*_TILE, *needed).repartition(shuffle_partitions(rows), *_TILE)
+
+    tiles = asking.selectExpr(*[f"{name} AS {name}" for name in _TILE]).distinct()
+    sides = [by_tile(rows).groupBy(*_TILE) for rows in (asking, candidates.join(tiles, "block"))]
+    return sides[0].cogroup(sides[1]).applyInArrow(search, "query_id long, vec_id long, score long")

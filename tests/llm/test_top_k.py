@@ -6,8 +6,10 @@ import pyarrow as pa
 import pytest
 
 from brokerpulse.catalog import sql_of
+from brokerpulse.llm import top_k
 from brokerpulse.llm.queries import inner_product_neighbours
-from brokerpulse.llm.top_k import SEGMENT_LENGTHS, exact_top_k, quantise, search_block
+from brokerpulse.llm.segment_bounds import SEGMENT_LENGTHS, search_block
+from brokerpulse.llm.top_k import exact_top_k, quantise
 from tests.llm.support import SCHEMAS, with_clashes
 from tests.support import frame, rows_of
 
@@ -54,7 +56,8 @@ def test_finer_resolutions_prune_more():
 def test_odd_vectors_in_many_blocks(spark):
     usable = list(enumerate((np.random.default_rng(1).integers(-4, 5, (90, 5)) / 1024).tolist()))
     usable += [(-10, [0.5]), (100, []), (110, [0.0] * 7), usable[20], usable[21], usable[21]]
-    unusable = [None, [None, 1.0], [math.nan], [math.inf], [-math.inf], [3e38]]
+    usable += [(121, [0.0] * 8 + [2.0**127]), (130, [2.0**40, 1.0])]
+    unusable = [None, [None, 1.0], [math.nan], [math.inf], [-math.inf]]
     rows = [*usable, *((200, vector) for vector in unusable), (None, [1.0])]
     vectors = quantise(with_clashes(frame(spark, SCHEMAS["embeddings"], rows)))
     found = exact_top_k(vectors.where("vec_id % 10 = 0"), vectors, 5, block_components=50)
@@ -63,6 +66,44 @@ def test_odd_vectors_in_many_blocks(spark):
     assert rows_of(found) == sorted(searched_by_hand(queries, whole, 5))
 
 
+def neighbours(spark, rows, k, **options):
+    """The search for every fiftieth id, and what it should give."""
+    vectors = quantise(frame(spark, SCHEMAS["embeddings"], rows))
+    whole = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in rows]
+    expected = searched_by_hand([row for row in whole if row[0] % 50 == 0], whole, k)
+    found = exact_top_k(vectors.where("vec_id % 50 = 0"), vectors, k, **options)
+    return rows_of(found), sorted(expected)
+
+
+def test_vectors_of_any_size_take_part_and_only_a_returned_overflow_raises(spark):
+    vast = 2.0**100
+    rows = [(0, [1, 0]), (1, [1e7, 0]), (2, [0.5, 0]), (50, [0, 1e7])]
+    rows += [(100, [3, 0, vast, vast]), (3, [1, 0, vast, -vast]), (4, [0, 0, -vast])]
+    found, expected = neighbours(spark, rows, 5)
+    assert found == expected
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        neighbours(spark, rows, 6)
+
+
+@pytest.mark.parametrize("boxes", [top_k.MAX_BOXES, 20])
+def test_clustered_queries_skip_most_blocks_before_the_shuffle(spark, monkeypatch, boxes):
+    chance = np.random.default_rng(2)
+    centres = np.repeat(chance.integers(-100, 100, (12, 4)), 4, axis=1)
+    points = centres[chance.integers(12, size=3000)] + chance.integers(-5, 5, (3000, 16))
+    visits, search_tiles = [], top_k._search_tiles
+
+    def count_and_search(asking, *arguments):
+        visits.append(asking.count())
+        return search_tiles(asking, *arguments)
+
+    monkeypatch.setattr(top_k, "_search_tiles", count_and_search)
+    monkeypatch.setattr(top_k, "MAX_BOXES", boxes)
+    rows = list(enumerate((points / 256).tolist()))
+    found, expected = neighbours(spark, rows, 5, block_components=16 * 50)
+    assert found == expected
+    assert sum(visits) < 0.3 * 60 * 60
+
+
 def test_fewer_candidates_than_wanted(spark, empty):
     vectors = quantise(frame(spark, SCHEMAS["embeddings"], [(0, [1.0]), (1, [-0.001])]))
     assert rows_of(exact_top_k(vectors, vectors, 5)) == [(0, 1, 1, -256), (1, 1, 0, -256)]
