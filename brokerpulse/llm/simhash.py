@@ -20,9 +20,10 @@ from xxhash import xxh64_intdigest
 from brokerpulse.llm.corpus import shuffle_partitions
 from brokerpulse.llm.texts import lower_case_words, ranges, starts_of, text_blocks, utf8_bytes
 from brokerpulse.operators.components import LINK_SCHEMA, connected_components, spanning_stars
-from brokerpulse.operators.joins import look_up
+from brokerpulse.operators.joins import look_up, without_keys
+from brokerpulse.operators.key_filters import bloom_filter
 from brokerpulse.operators.ranking import top_k_per_group
-from brokerpulse.sources.scratch import materialize
+from brokerpulse.sources.scratch import materialize, staging
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -58,7 +59,8 @@ def near_duplicate_groups(
     Fingerprints that differ in at most ``max_distance`` bits are linked. ``group`` is the lowest
     fingerprint that a row can reach and ``component_id`` the lowest ``doc_id``, null only if the
     whole group has none. Texts without words are one group. Repeated rows all come back, and a
-    shared id links nothing. Other columns are ignored. ``max_bucket`` changes no result.
+    shared id links nothing. Other columns are ignored. ``max_bucket`` changes no result, and no
+    rows give none.
     """
     printed = documents.select(
         "doc_id",
@@ -80,18 +82,26 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each near-duplicate group, with all its columns: that of the lowest id.
 
-    Among rows with that id, a hash of the text and then of the row decides.
+    Among rows with that id, a hash of the text and then of the row decides. A Bloom filter of the
+    rows to drop lets the others pass without a shuffle, for up to some tens of millions of drops.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    leaders = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    keepers = leaders.groupBy("group", "doc_id").agg(F.min("text_hash").alias("text_hash"))
 
     def key(text_hash: Column | str) -> Column:
         return F.concat_ws(":", "doc_id", text_hash).alias("key")
 
+    with staging() as work:
+        groups = near_duplicate_groups(documents, shingle_words, max_distance)
+        leaders = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+        keepers = leaders.groupBy("group", "doc_id").agg(F.min("text_hash").alias("text_hash"))
+        staying = keepers.select(key("text_hash"), F.lit(True).alias("stays"))
+        judged = groups.groupBy(key("text_hash")).count().join(staying, "key", "left")
+        contested = work.keep(materialize(judged.where("count > 1 OR stays IS NULL"), "contested"))
+
     keyed = documents.select(key(F.xxhash64("text")), F.struct("*").alias("row"))
-    single = top_k_per_group(keyed, ["key"], [F.xxhash64(F.col("row").cast("string"))], 1)
-    return single.join(keepers.select(key("text_hash")), "key", "left_semi").select("row.*")
+    may_go = bloom_filter(contested, "key")
+    single = top_k_per_group(keyed.where(may_go), ["key"], [F.expr("xxhash64(string(row))")], 1)
+    settled = without_keys(single, contested.where("stays IS NULL"), ["key"])
+    return keyed.where(~may_go).select("row.*").union(settled.select("row.*"))
 
 
 def near_links(rows: DataFrame, max_distance: int, max_bucket: int = MAX_BUCKET) -> DataFrame:
