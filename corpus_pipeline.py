@@ -16,7 +16,7 @@ from brokerpulse.llm.packing import cut_pieces, pack_pieces
 from brokerpulse.llm.secret_scan import redact_secrets
 from brokerpulse.llm.simhash import drop_near_duplicates
 from brokerpulse.llm.tokenizing import tokenizer_file
-from brokerpulse.sources.scratch import materialize
+from brokerpulse.sources.scratch import materialize, staging
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,15 +43,18 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample the largest corpus that has the target mixture, by the folder's ``labels``.
+    """Thin out the domains that exceed their target share, by the folder's ``labels``.
 
-    No document is taken twice, as that would bring back copies. If no document has a label, all
-    stay.
+    No document is taken twice, as that would bring back copies. So a domain below its share is kept
+    whole, and its shortfall is logged. If no document has a label, all stay.
     """
     docs = _documents(spark, docs)
     model = fit_domain_model(docs, domains_by_quality(docs, read_corpus(spark, sf_dir, "labels")))
-    memberships = materialize(with_memberships(docs, model), "memberships")
-    mixture = fit_mixture(memberships, model.domains, max_rate=1.0)
+    memberships = with_memberships(docs, model)
+    with staging():
+        # Classifying the texts twice spares storing them once more.
+        narrow = materialize(memberships.select("n_tokens", "posterior"), "memberships")
+        mixture = fit_mixture(narrow, model.domains, max_rate=1.0)
     return repeat_copies(with_copies(memberships, mixture)).select(*DOCUMENT_COLUMNS)
 
 
@@ -74,11 +77,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet and read again."""
+    """Apply all stages to ``documents``. Each result is written as Parquet and read again.
+
+    Once a result is stored, the one before it and all of the stage's working files are removed.
+    """
     docs = read_corpus(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    with staging() as work:
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir), name)
+            work.sweep(docs)
+        return work.keep(docs)
 
 
 def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:

@@ -58,5 +58,19 @@ def test_the_last_stage_takes_odd_rows(spark, empty):
     assert pieces.where("piece = 0").count() == len(ODD_ROWS)
 
 
-def test_an_empty_corpus_runs_through(spark, empty):
+def test_a_rare_language_does_not_shrink_the_mixture(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    clean = spark.read.parquet(f"{small}/labels.parquet").where("quality = 1 AND toxic = 0")
+    few = docs.where("lang = 'es'").join(clean, "doc_id", "left_semi").orderBy("doc_id").limit(5)
+    others = docs.where("lang != 'es'")
+    without, with_few = (
+        corpus_pipeline.mix_domains(spark, rows, small).groupBy().sum("n_chars").first()[0]
+        for rows in (others, others.union(few))
+    )
+    assert with_few == pytest.approx(without, rel=0.05)
+    assert without > 0.7 * others.groupBy().sum("n_chars").first()[0]
+
+
+def test_an_empty_corpus_runs_through_and_only_the_result_is_left(spark, empty, scratch):
     assert corpus_pipeline.run(spark, empty).collect() == []
+    assert scratch.held() == ["packing"]
