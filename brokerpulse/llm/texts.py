@@ -26,11 +26,13 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.
     pa.default_memory_pool().release_unused()
 
 
-def document_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
+def document_blocks(
+    batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
+) -> Iterator[tuple[pa.Array, pa.Array]]:
     """The ``text_blocks`` of (doc_id, text) rows, each after the ids of its documents."""
     for batch in batches:
         doc_ids, texts = batch.columns
-        for block in text_blocks(texts):
+        for block in text_blocks(texts, block_bytes):
             # A copy, as a view would keep the whole batch, texts and all, in memory.
             yield doc_ids.take(np.arange(len(block))), block
             doc_ids = doc_ids[len(block) :]

@@ -6,6 +6,7 @@ Cutting texts at such places therefore changes no id, and only unseen segments n
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -19,6 +20,7 @@ from brokerpulse.llm.texts import document_blocks, ranges, starts_of, utf8_bytes
 
 MEMORY_BYTES = 64 << 20
 
+_BLOCK_BYTES = 2 << 20
 # Has every kind of place where a text is cut, and of places that only look like one.
 _PROBE = "It's  two words,then\n\n more... a.b \u00a0 x\u2003\ty\r\nΟΔΟΣ.e\u0301 12,5 end!? "
 # The Latin, Greek and Cyrillic letters. Unicode composes none of them with another.
@@ -48,7 +50,7 @@ class SharedTokenizer:
         """
         # A worker keeps a broadcast between tasks, and with it the segments that it has learned.
         state = self._shared.value
-        for doc_ids, block in document_blocks(batches):
+        for doc_ids, block in document_blocks(batches, _BLOCK_BYTES):
             if "encoder" not in state:
                 state["encoder"] = SegmentEncoder(state["definition"])
             ids, offsets = state["encoder"].encode(block)
@@ -89,43 +91,47 @@ class SegmentEncoder:
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
         segments = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
         slots = self._slots(segments.dictionary)[segments.indices.to_numpy()]
-        starts = self._starts[slots]
-        lengths = self._starts[slots + 1] - starts
-        return self._ids[ranges(starts, lengths)], starts_of(lengths)[cuts.searchsorted(offsets)]
+        ids, bounds = np.asarray(self._ids), np.asarray(self._id_bounds)
+        lengths = bounds[slots + 1] - bounds[slots]
+        return ids[ranges(bounds[slots], lengths)], starts_of(lengths)[cuts.searchsorted(offsets)]
 
     def _slots(self, distinct: pa.LargeStringArray) -> np.ndarray:
         """Where each segment is remembered, after learning the new ones."""
-        if self._known.nbytes + self._starts.nbytes + self._ids.nbytes > self._memory_bytes:
+        memory = (self._texts, self._text_bounds, self._ids, self._id_bounds)
+        if sum(len(part) * part.itemsize for part in memory) > self._memory_bytes:
             self._forget()
         # Hashing the block's few segments and probing with the many known ones needs little memory.
-        wanted = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
+        wanted = pc.index_in(self._known(), distinct).fill_null(-1).to_numpy()
         hits = np.flatnonzero(wanted >= 0)
         slots = np.full(len(distinct), -1)
         slots[wanted[hits]] = hits
         new = np.flatnonzero(slots < 0)
-        slots[new] = len(self._known) + np.arange(len(new))
+        slots[new] = len(wanted) + np.arange(len(new))
         self._learn(distinct.take(new))
         return slots
 
+    def _known(self) -> pa.LargeStringArray:
+        buffers = map(pa.py_buffer, (self._text_bounds, self._texts))
+        return pa.LargeStringArray.from_buffers(len(self._text_bounds) - 1, *buffers)
+
     def _learn(self, segments: pa.LargeStringArray) -> None:
-        ids, ends = [], []
         for text in segments.to_numpy(zero_copy_only=False):
             if self.cuts_texts and self._plain_word.fullmatch(text):
-                ids += [token.id for token in self._model.tokenize(text.translate(self._spelling))]
+                ids = [token.id for token in self._model.tokenize(text.translate(self._spelling))]
             else:
-                ids += self._encode_whole(text)
-            ends.append(len(ids))
-        self._known = pa.concat_arrays([self._known, segments])
-        self._starts = np.concatenate([self._starts, len(self._ids) + np.array(ends, np.int64)])
-        self._ids = np.concatenate([self._ids, np.array(ids, "<u4")])
+                ids = self._encode_whole(text)
+            self._ids.fromlist(ids)
+            self._id_bounds.append(len(self._ids))
+            self._texts.frombytes(text.encode())
+            self._text_bounds.append(len(self._texts))
 
     def _encode_whole(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _forget(self) -> None:
-        self._known = pa.array([], pa.large_string())
-        self._starts = np.zeros(1, np.int64)
-        self._ids = np.empty(0, "<u4")
+        """These arrays grow in place, where joining on each block's segments would copy them."""
+        self._texts, self._text_bounds = array("B"), array("q", [0])
+        self._ids, self._id_bounds = array("I"), array("q", [0])
 
 
 def id_strings(ids: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
