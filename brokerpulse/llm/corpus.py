@@ -1,8 +1,11 @@
 """The tables of a corpus folder, and repeatable ways to split, sample and extend them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brokerpulse.llm.texts import starts_of
 from brokerpulse.operators.joins import with_keys
 from brokerpulse.operators.ranking import top_k_per_group
 from brokerpulse.sources.scratch import materialize
@@ -45,6 +48,19 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.select("*", fields).drop(*replaced)
 
 
+def with_rank(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Store the rows, and add their ``rank`` from 1 in this order. Ties get any of their ranks.
+
+    Each task numbers one range of the order. Only the ranges' sizes are added up centrally.
+    """
+    in_ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = materialize(in_ranges.withColumn("rank", F.monotonically_increasing_id()), "ranges")
+    task, place = F.shiftright("rank", ROW_BITS).cast("int"), F.col("rank") % (1 << ROW_BITS)
+    sizes = dict(numbered.groupBy(task).count().collect())
+    before = starts_of([sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)])
+    return numbered.withColumn("rank", F.get(F.lit(before), task) + place + 1)
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """True where the CRC-32 of ``doc_id``, written as text, leaves ``fold``. Null is in no fold."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))

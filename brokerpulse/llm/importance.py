@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brokerpulse.llm.corpus import ROW_BITS, with_fields
-from brokerpulse.llm.texts import starts_of, struct_of, sum_runs, text_blocks
+from brokerpulse.llm.corpus import with_fields, with_rank
+from brokerpulse.llm.texts import struct_of, sum_runs, text_blocks
 from brokerpulse.llm.word_runs import WordRuns
 from brokerpulse.sources.scratch import materialize
 
@@ -90,7 +90,7 @@ def resample(weighted: DataFrame, percent: float, min_words: int = 20, seed: int
     size = Fraction(str(percent)) * entrants.count() // 100
     is_drawn = F.col("takes_part") & among_lowest(entrants, order, size)
     undrawn = scored.where(~is_drawn).withColumn("rank", F.lit(None).cast("long"))
-    ranked = _with_rank(scored.where(is_drawn), order)
+    ranked = with_rank(scored.where(is_drawn), order)
     return ranked.unionByName(undrawn).select("row.*", "score", "rank")
 
 
@@ -122,13 +122,3 @@ def _gumbel_noise(seed: int) -> Column:
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256)
     uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / float(1 << 32)
     return F.floor(-1000 * F.log(-F.log(uniform)))
-
-
-def _with_rank(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Each task numbers one range of the order. Only the ranges' sizes are added up centrally."""
-    in_ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = materialize(in_ranges.withColumn("rank", F.monotonically_increasing_id()), "ranges")
-    task, place = F.shiftright("rank", ROW_BITS).cast("int"), F.col("rank") % (1 << ROW_BITS)
-    sizes = dict(numbered.groupBy(task).count().collect())
-    before = starts_of([sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)])
-    return numbered.withColumn("rank", F.get(F.lit(before), task) + place + 1)

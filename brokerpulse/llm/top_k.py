@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brokerpulse.llm.corpus import shuffle_partitions
+from brokerpulse.llm.corpus import shuffle_partitions, with_rank
 from brokerpulse.llm.segment_bounds import SCORE_LIMIT, SEGMENT_LENGTHS, search_block
 from brokerpulse.llm.texts import matrix_of, starts_of
 from brokerpulse.operators.joins import stack
@@ -77,11 +77,11 @@ def exact_top_k(
         candidates = materialize(candidates.select("vec_id", "vector"), "candidates")
         (width,) = stack(queries, candidates).selectExpr("greatest(max(size(vector)), 1)").first()
         per_block = max(block_components // width, 1)
-        cores = candidates.sparkSession.sparkContext.defaultParallelism
-        blocks = max(math.ceil(candidates.count() / per_block), cores)
-        candidates = _in_blocks(candidates, width, blocks, "block")
-        queries = _in_blocks(queries, width, queries.count() // per_block + 1, "query_block")
-        boxes = _Boxes.around(candidates, math.ceil(blocks / MAX_BOXES))
+        queries = _in_blocks(queries, width, per_block, "query_block")
+        count, cores = candidates.count(), candidates.sparkSession.sparkContext.defaultParallelism
+        per_block = min(per_block, count // cores + 1)
+        candidates = _in_blocks(candidates, width, per_block, "block")
+        boxes = _Boxes.around(candidates, span=count // (per_block * MAX_BOXES) + 1)
 
         queries = queries.withColumn("first_block", boxes.likeliest_block("outline"))
         seeds = materialize(queries.withColumn("block", F.col("first_block")), "seeds")
@@ -143,7 +143,7 @@ class _Boxes:
         return routes.withColumn("box", F.explode("boxes")).withColumn("block", F.explode(blocks))
 
 
-def _in_blocks(rows: DataFrame, width: int, blocks: int, name: str) -> DataFrame:
+def _in_blocks(rows: DataFrame, width: int, per_block: int, name: str) -> DataFrame:
     """Store the rows with their ``outline`` and a block, by length and then by direction."""
     length = math.ceil(width / _OUTLINE_SEGMENTS)
     statistics = []
@@ -154,13 +154,12 @@ def _in_blocks(rows: DataFrame, width: int, blocks: int, name: str) -> DataFrame
         statistics += [mean, f"sqrt(greatest({squares} - pow({mean}, 2), 0))"]
     outlined = rows.selectExpr("*", f"array({', '.join(statistics)}) AS outline")
     norm = "1 + sqrt(aggregate(outline, 0D, (total, x) -> total + x * x)) AS norm"
-    outlined = materialize(outlined.selectExpr("*", norm), "outlines")
     directions = [f"transform(outline, x -> rint({steps} * x / norm))" for steps in (2, 8)]
-    # The last key lets the copies of one vector fill several blocks.
-    order = ["rint(log2(norm))", *directions, "xxhash64(vec_id, _metadata.row_index)"]
-    keyed = outlined.selectExpr("*", f"struct({', '.join(order)}) AS position")
-    dealt = keyed.repartitionByRange(blocks, "position").drop("position", "norm")
-    return materialize(dealt.withColumn(name, F.spark_partition_id()), "blocks")
+    position = f"struct(rint(log2(norm)), {', '.join(directions)}) AS position"
+    placed = outlined.selectExpr("*", norm).selectExpr(*outlined.columns, position)
+    # With the id in the order, the copies of one vector can be spread over several tasks.
+    ranked = with_rank(materialize(placed, "outlines"), ["position", "vec_id"])
+    return ranked.selectExpr(*outlined.columns, f"int((rank - 1) div {per_block}) AS {name}")
 
 
 def _search_tiles(
