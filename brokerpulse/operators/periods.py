@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,11 @@ from brokerpulse.sources.buckets import SLOT
 
 CURRENT = "cur"
 
+# Adds a class's sums to a period's, place by place. As in SQL's sum, null only stays beside null.
+_ADD_CLASS = """(total, number) -> coalesce(
+    zip_with(total, _by_class[number], (a, b) -> coalesce(a + b, a, b)), total, _by_class[number]
+)"""
+
 
 @dataclass(frozen=True)
 class Span:
@@ -122,67 +128,77 @@ def period_sums(
 
     The other columns are each period's ``has_rows`` and ``sums_in``; select ``values`` from them.
     Measures are money or counts. The rows are ``in_slots`` by key, in that many ``buckets``.
+
+    A fact's months that count in exactly the same periods form a class, and are summed together.
+    A key's few class sums are gathered in one row, and every period is put together from those, so
+    no row is repeated for the periods or report months that it counts in.
     """
+    narrow, members, numbers = [], defaultdict(list), count()
+    for layout, fact in facts:
+        classes = {}
+        for own_spans, months in _month_classes(layout, spans).items():
+            number = next(numbers)
+            classes |= dict.fromkeys(months, number)
+            for span in own_spans:
+                members[span.report_month, layout.name, span.period].append(number)
+        narrow.append(_narrow_sums(layout, fact, keys, classes))
+
     parts = [(layout, period) for layout, _ in facts for period in layout.by_period]
-    # Months that count in exactly the same periods are summed together from the start.
-    uses = [_uses_by_month(layout, parts, spans) for layout, _ in facts]
-    classes = list(dict.fromkeys(use for by_month in uses for use in by_month.values()))
-    narrow = [
-        _narrow_sums(layout, fact, keys, {month: classes.index(use) for month, use in own.items()})
-        for (layout, fact), own in zip(facts, uses, strict=True)
-    ]
-    amounts = [f"_{place}" for place in range(max(len(layout.measures) for layout, _ in facts))]
-    widened = []
+    reports, widened = [], []
+    for month in sorted({span.report_month for span in spans}):
+        by_part = [members[month, layout.name, period] for layout, period in parts]
+        reports.append(_report_row(month, by_part))
     for number, (layout, period) in enumerate(parts):
-        seen = F.expr(f"bit_get(bit_or(parts_seen), {number}) = 1")
-        widened.append(seen.alias(layout.has_rows(period)))
+        widened.append(F.arrays_overlap("_seen", f"_part{number}").alias(layout.has_rows(period)))
         if layout.by_period[period]:
-            own, names = ", ".join(amounts[: len(layout.measures)]), list(layout.measures)
-            sums = F.expr(f"any_value(if(part = {number}, array({own}), NULL), true)")
-            widened.append(sums.alias(layout.sums_in(period), metadata={"measures": names}))
+            sums = F.expr(f"reduce(_part{number}, cast(NULL AS array<bigint>), {_ADD_CLASS})")
+            names = {"measures": list(layout.measures)}
+            widened.append(sums.alias(layout.sums_in(period), metadata=names))
     return (
-        # Shuffling here moves narrow rows, and each only once however many periods it counts in.
         in_slots(stack(*narrow), keys, buckets)
-        .selectExpr("*", f"inline(array({', '.join(classes)})[month_class])")
-        .groupBy(SLOT, "ref_month", *keys, "part")
-        .agg(F.bit_or("parts").alias("parts_seen"), *[F.sum(name).alias(name) for name in amounts])
-        .groupBy(SLOT, "ref_month", *keys)
-        .agg(*widened)
+        .groupBy(SLOT, *keys)
+        .agg(F.expr("map_from_entries(collect_list(struct(month_class, sums))) AS _by_class"))
+        .withColumn("_seen", F.map_keys("_by_class"))
+        .selectExpr("*", f"inline(array({', '.join(reports)}))")
+        .where("arrays_overlap(_seen, _any_part)")
+        .select(SLOT, "ref_month", *keys, *widened)
     )
 
 
+def _month_classes(
+    layout: PeriodMeasures, spans: Sequence[Span]
+) -> dict[tuple[Span, ...], list[date]]:
+    """A fact's months, grouped by the spans that they lie in."""
+    spans_of, classes = defaultdict(list), defaultdict(list)
+    for span in spans:
+        if span.period in layout.by_period:
+            for month in month_range(span.first, span.last):
+                spans_of[month].append(span)
+    for month in sorted(spans_of):
+        classes[tuple(spans_of[month])].append(month)
+    return classes
+
+
 def _narrow_sums(
     layout: PeriodMeasures, fact: DataFrame, keys: Sequence[str], classes: Mapping[date, int]
 ) -> DataFrame:
-    """Measures are named by their place, so that all facts share the same few columns."""
+    """The measures of a class and key as one array, so that all facts share the same columns."""
     listed = ", ".join(f"DATE '{month}'" for month in classes)
     numbers = ", ".join(f"DATE '{month}', {number}" for month, number in classes.items())
-    units = [to_units(name, kind) for name, kind in layout.measures.items()]
-    sums = [F.expr(f"sum({value}) AS _{place}") for place, value in enumerate(units)]
-    grain = [F.expr(f"map({numbers})[ref_month] AS month_class"), *keys]
-    rows = fact.where(f"ref_month IN ({listed})")
-    return rows.groupBy(*grain).agg(*sums) if sums else rows.select(*grain).distinct()
-
-
-def _uses_by_month(
-    layout: PeriodMeasures, parts: Sequence[tuple[PeriodMeasures, str]], spans: Sequence[Span]
-) -> dict[date, str]:
-    """For each month of a fact, a SQL array of the report months and ``parts`` that sum it.
-
-    Each entry also has a bit for all parts that the month lies in, those without measures too.
-    """
-    counted = defaultdict(lambda: defaultdict(list))
-    for span in spans:
-        if span.period in layout.by_period:
-            for month in month_range(span.first, span.last):
-                counted[month][span.report_month].append(parts.index((layout, span.period)))
+    sums = ", ".join(f"sum({to_units(name, kind)})" for name, kind in layout.measures.items())
+    return (
+        fact.where(f"ref_month IN ({listed})")
+        .groupBy(F.expr(f"map({numbers})[ref_month] AS month_class"), *keys)
+        .agg(F.expr(f"cast(array({sums}) AS array<bigint>) AS sums"))
+    )
 
-    def use(report_month: date, numbers: list[int]) -> str:
-        common = f"DATE '{report_month}' AS ref_month, {sum(1 << n for n in numbers)}L AS parts"
-        summed = [number for number in numbers if layout.by_period[parts[number][1]]]
-        return ", ".join(f"struct({common}, {number} AS part)" for number in summed or [-1])
 
-    return {
-        month: f"array({', '.join(use(*report) for report in counted[month].items())})"
-        for month in sorted(counted)
-    }
+def _report_row(month: date, by_part: Sequence[Sequence[int]]) -> str:
+    """A SQL struct of a report month, the classes that each of its parts sums, and all of them."""
+    listed = {f"_part{number}": classes for number, classes in enumerate(by_part)}
+    listed["_any_part"] = sorted(set().union(*by_part))
+    fields = [
+        f"cast(array({', '.join(map(str, classes))}) AS array<int>) AS {name}"
+        for name, classes in listed.items()
+    ]
+    return f"struct(DATE '{month}' AS ref_month, {', '.join(fields)})"
