@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brokerpulse.operators.joins import look_up, without_keys
+from brokerpulse.operators.joins import all_present, look_up, without_keys
 
 # What a merge did with each of the rows it returns.
 UNTOUCHED, PROTECTED, UPDATED, INSERTED = "untouched", "protected", "updated", "inserted"
@@ -77,6 +77,32 @@ def merge_upsert(
     return kept.select(*target.columns, "action", "matches").unionByName(inserted)
 
 
+def merge_counts(
+    rows: DataFrame, is_target: Column, keys: Sequence[str], guard: Column, by: Sequence[str]
+) -> DataFrame:
+    """How many rows ``merge_upsert`` would give each action, grouped ``by`` some of its keys.
+
+    ``rows`` hold both sides. ``conflicts`` counts the updated rows that meet several source rows.
+    The sides are counted per key instead of joined, so one pass does, and a hot key is summed up
+    before it is shuffled.
+    """
+    per_key = rows.groupBy(*keys).agg(
+        F.count_if(is_target).alias("_targets"),
+        F.count_if(is_target & guard).alias("_passing"),
+        F.count_if(~is_target).alias("_sources"),
+    )
+    met = f"{all_present(keys)} AND _targets > 0 AND _sources > 0"
+    counts = {
+        UNTOUCHED: f"if({met}, 0, _targets)",
+        PROTECTED: f"if({met}, _targets - _passing, 0)",
+        UPDATED: f"if({met}, _passing, 0)",
+        INSERTED: f"if({met}, 0, _sources)",
+        "conflicts": f"if({met} AND _sources > 1, _passing, 0)",
+    }
+    summed = [F.expr(f"sum({value}) AS {name}") for name, value in counts.items()]
+    return per_key.groupBy(*by).agg(*summed)
+
+
 def replace_by_key(stored: DataFrame, delivered: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop every stored row whose key is delivered, and add all the delivered rows."""
     return without_keys(stored, delivered, keys).unionByName(delivered)

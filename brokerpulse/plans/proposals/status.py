@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerpulse.functions.months import snapshot_key
 from brokerpulse.functions.text import fold
 from brokerpulse.operators.joins import all_present
-from brokerpulse.operators.updates import INSERTED, PROTECTED, UNTOUCHED, UPDATED, merge_upsert
+from brokerpulse.operators.updates import merge_counts, merge_upsert
 from brokerpulse.plans.proposals.vocabulary import (
     OPEN_STATES,
     PENDING,
@@ -92,8 +92,7 @@ def merge_rejections(tagged: DataFrame) -> DataFrame:
     The tagged documents are read several times, so they should be stored.
     """
     proposals, rejections = proposals_in(tagged), rejections_in(tagged)
-    decided = ~F.col("status").isin(*OPEN_STATES)
-    return merge_upsert(proposals, rejections, MATCH_KEY, ["status"], guard=decided)
+    return merge_upsert(proposals, rejections, MATCH_KEY, ["status"], guard=_is_decided())
 
 
 def normalize_status(rows: DataFrame) -> DataFrame:
@@ -107,14 +106,12 @@ def merge_audit(documents: DataFrame, codes: DataFrame) -> DataFrame:
     ``conflicts`` counts the updated proposals with several rejections, which a strict SQL MERGE
     would refuse.
     """
-    sliced = documents.where(all_present(SLICE))
-    merged = merge_rejections(materialize(tag_documents(sliced, codes), "documents"))
-    action = F.col("action")
-    actions = (UNTOUCHED, PROTECTED, UPDATED, INSERTED)
-    return merged.groupBy(*SLICE).agg(
-        *[F.count_if(action == name).alias(name) for name in actions],
-        F.count_if((action == UPDATED) & (F.col("matches") > 1)).alias("conflicts"),
-    )
+    tagged = tag_documents(documents.where(all_present(SLICE)), codes)
+    return merge_counts(tagged, F.col("is_proposal"), MATCH_KEY, _is_decided(), by=SLICE)
+
+
+def _is_decided() -> Column:
+    return ~F.col("status").isin(*OPEN_STATES)
 
 
 def _described(documents: DataFrame, codes: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -65,6 +66,26 @@ def test_merge_updates_protects_and_inserts(target, source):
     ]
 
 
+def test_counting_a_merge_needs_no_join_and_agrees_with_running_it(spark):
+    chance = random.Random(0)
+    drawn = [
+        (chance.choice([1, 2, None]), chance.choice([0] * 20 + [None, *range(40)]), *side)
+        for side in [(True, "own"), (True, "kept"), (True, None), (False, "new")] * 60
+    ]
+    rows = frame(spark, "part int, key int, is_target boolean, value string", drawn)
+    keys, guard = ["part", "key"], F.col("value") == "own"
+    sides = rows.where("is_target"), rows.where("NOT is_target")
+    expected = Counter()
+    for row in updates.merge_upsert(*sides, keys, ["value"], guard).collect():
+        expected[row.part, row.action] += 1
+        expected[row.part, "conflicts"] += row.action == updates.UPDATED and row.matches > 1
+    counted = updates.merge_counts(rows, F.col("is_target"), keys, guard, by=["part"])
+    names = counted.columns[1:]
+    found = Counter({(row.part, name): row[name] for row in counted.collect() for name in names})
+    assert found == expected and all(found[1, name] for name in names)
+    assert "Join" not in plan_of(counted)
+
+
 def test_merge_refuses_to_choose_between_different_updates(spark, target):
     conflicting = frame(spark, KEYED, [(1, "this"), (1, "that")])
     with pytest.raises(SparkRuntimeException, match="different values"):
