@@ -75,6 +75,7 @@ def _update_attainment(spark: SparkSession, arguments: Arguments) -> None:
         arguments.loaded_before,
         arguments.restated,
         arguments.aligned_january,
+        arguments.compare_contents,
     )
 
 
@@ -208,6 +209,7 @@ def _parser() -> argparse.ArgumentParser:
         as_of=as_of,
         loaded_before={"type": datetime.fromisoformat, "help": "leave out quotes that came later"},
         restated={**day, "nargs": "+", "default": [], "help": "a day in each corrected month"},
+        compare_contents={"action": "store_true", "help": "find corrected months by checksums"},
         aligned_january=aligned,
     )
     command("release-attainment", _release_attainment, tables, as_of=as_of, aligned_january=aligned)

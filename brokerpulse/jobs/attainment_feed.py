@@ -40,17 +40,20 @@ def update_attainment(
     loaded_before: datetime | None = None,
     restated: Collection[date] = (),
     aligned_january: bool = False,
+    compare_contents: bool = False,
 ) -> StoredTable:
     """Replace the month of ``as_of``, by default yesterday, and return the feed of changes.
 
-    See ``refresh_monthly_sums`` for ``loaded_before`` and ``restated``. The feed commits, with its
-    rows, the version of the mart that they lead to, and always goes on from there. So a repeated
-    run publishes nothing twice, and one after a stop publishes what the stopped one had not. Loads
-    that other jobs have made in between are published as well.
+    See ``refresh_monthly_sums`` for ``loaded_before``, ``restated`` and ``compare_contents``. The
+    feed commits, with its rows, the version of the mart that they lead to, and always goes on from
+    there. So a repeated run publishes nothing twice, and one after a stop publishes what the
+    stopped one had not. Loads that other jobs have made in between are published as well.
     """
     run = AttainmentRun((as_of or yesterday(),), aligned_january)
     mart, feed = (StoredTable(spark, output, spec) for spec in (ATTAINMENT, ATTAINMENT_CHANGES))
-    history = refresh_monthly_sums(spark, tables, output, run, loaded_before, restated)
+    history = refresh_monthly_sums(
+        spark, tables, output, run, loaded_before, restated, compare_contents
+    )
     start = mart.marks.get(_FEED_START, max(mart.version, 1))
     mart.replace(attainment_mart(tables, run, history), run.months, {_FEED_START: start})
 

@@ -3,12 +3,16 @@
 With each month's sums, its number of source rows is committed. A closed month is summed again only
 when that number has changed. Counting reads no key and no measure; where a fact is partitioned by
 month, only the files' footers, and the arrival times if there is a cut-off.
+
+Corrections in place keep that number. A refresh that compares contents finds them by a checksum of
+each month, which reads the summed columns but shuffles only one row per month and task.
 """
 
 import logging
-from collections import ChainMap, Counter
+from collections import ChainMap
 from collections.abc import Collection
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +21,7 @@ from brokerpulse.functions.dates import local_time
 from brokerpulse.functions.months import month_start
 from brokerpulse.operators.bounded import collect_bounded
 from brokerpulse.operators.joins import stack
+from brokerpulse.operators.periods import PeriodMeasures
 from brokerpulse.plans.attainment.measures import (
     ALL_MEASURES,
     QUOTES,
@@ -39,6 +44,13 @@ _OPEN = "open"
 _log = logging.getLogger(__name__)
 
 
+class _Source(NamedTuple):
+    """What is known of a month's source rows. The checksum is empty unless it was taken of some."""
+
+    rows: int | str = 0
+    checksum: str = ""
+
+
 def refresh_monthly_sums(
     spark: SparkSession,
     tables: Tables,
@@ -46,13 +58,15 @@ def refresh_monthly_sums(
     run: AttainmentRun,
     loaded_before: datetime | None = None,
     restated: Collection[date] = (),
+    compare_contents: bool = False,
 ) -> Tables:
     """Update the sums that ``run`` needs, and return the tables with them in place of the facts.
 
     Summed anew are the report month, the month that was open last time, and months that gained or
-    lost rows. If rows of a closed month were corrected in place, name it among the ``restated``.
-    Quotes that arrived from ``loaded_before`` on do not count yet. Each fact is committed on its
-    own, so a stopped refresh is finished by the next.
+    lost rows. If rows of a closed month were corrected in place, name it among the ``restated``, or
+    ``compare_contents``; that also sums once more the months last summed without it. Quotes that
+    arrived from ``loaded_before`` on do not count yet. Each fact is committed on its own, so a
+    stopped refresh is finished by the next.
     """
     facts = {
         layout.name: tables[layout.name].where(F.col("ref_month").isin(months_needed(layout, run)))
@@ -61,22 +75,51 @@ def refresh_monthly_sums(
     if loaded_before is not None:
         in_time = F.col("loaded_at") < local_time(loaded_before)
         facts[QUOTES.name] = facts[QUOTES.name].where(in_time)
-    counts, corrected, stand_ins = _row_counts(facts), set(map(month_start, restated)), {}
+    sources = _describe(facts, compare_contents)
+    always_due, stand_ins = {*map(month_start, restated), *run.months}, {}
     for layout in ALL_MEASURES:
         stored = StoredTable(spark, output, MONTHLY_SUMS[layout.name])
-        now = {month: counts[layout.name, month] for month in months_needed(layout, run)}
-        changed = {month for month in now if stored.marks.get(str(month)) != now[month]}
-        due = sorted(changed | corrected | set(run.months))
+        now = dict.fromkeys(months_needed(layout, run), _Source()) | sources[layout.name]
+        now |= dict.fromkeys(run.months, _Source(_OPEN))
+        due = sorted(always_due | {month for month in now if _differs(stored, month, now[month])})
         _log.info("%s: summing %s", layout.name, ", ".join(f"{month:%Y-%m}" for month in due))
-        # A restated month that this run does not need is emptied, and summed when one does.
-        marks = {str(month): _OPEN if month in run.months else now.get(month, 0) for month in due}
+        marks = {}
+        for month in due:
+            # A restated month that this run does not need is emptied, and summed when one does.
+            marks.update(zip(_mark_names(month), now.get(month, _Source()), strict=True))
         rows = facts[layout.name].where(F.col("ref_month").isin(due))
         stored.replace(monthly_sums(rows, layout), due, marks)
         stand_ins[layout.name] = stored.read(now)
     return ChainMap(stand_ins, tables)
 
 
-def _row_counts(facts: dict[str, DataFrame]) -> Counter:
-    named = [fact.selectExpr(f"'{name}' AS fact", "ref_month") for name, fact in facts.items()]
-    counted = collect_bounded(stack(*named).groupBy("fact", "ref_month").count())
-    return Counter({(name, month): count for name, month, count in counted})
+def _describe(facts: dict[str, DataFrame], with_checksums: bool) -> dict[str, dict[date, _Source]]:
+    """By fact, the months that have rows, all from one job."""
+    hashed = [
+        facts[layout.name].selectExpr(
+            f"'{layout.name}' AS fact",
+            "ref_month",
+            f"cast({_row_hash(layout) if with_checksums else 'NULL'} AS decimal(20,0)) AS hash",
+        )
+        for layout in ALL_MEASURES
+    ]
+    described = F.count("*"), F.expr("ifnull(string(sum(hash)), '')")
+    by_month = stack(*hashed).groupBy("fact", "ref_month").agg(*described)
+    sources = {name: {} for name in facts}
+    for name, month, rows, checksum in collect_bounded(by_month):
+        sources[name][month] = _Source(rows, checksum)
+    return sources
+
+
+def _row_hash(layout: PeriodMeasures) -> str:
+    """The hash skips nulls, so it is also told where they are."""
+    return f"xxhash64({', '.join(f'{name}, isnull({name})' for name in monthly_columns(layout))})"
+
+
+def _mark_names(month: date) -> tuple[str, str]:
+    return str(month), f"{month} checksum"
+
+
+def _differs(stored: StoredTable, month: date, now: _Source) -> bool:
+    rows, checksum = map(stored.marks.get, _mark_names(month))
+    return now.rows != rows or now.checksum not in ("", checksum)

@@ -82,6 +82,32 @@ def test_closed_months_follow_late_lost_and_restated_rows_even_after_a_stop(spar
     assert refresh(JULY, (APRIL, 9), (JUNE, 3), restated=restated) == [(APRIL, 9), (JUNE, 3)]
 
 
+def test_comparing_contents_finds_corrections_in_place_and_sums_no_other_month(
+    spark, nothing, output, caplog
+):
+    def refresh(rows, compare_contents=True):
+        """The closed months that were summed, and all sums."""
+        tables = nothing | {RENEWALS.name: table(spark, RENEWALS.name, rows)}
+        run = AttainmentRun.on(JULY)
+        caplog.clear()
+        with caplog.at_level("INFO", refresh_monthly_sums.__module__):
+            history = refresh_monthly_sums(spark, tables, output, run, None, (), compare_contents)
+        (logged,) = [line for line in caplog.messages if f"{RENEWALS.name}: summing" in line]
+        summed = [month for month in (APRIL, MAY, JUNE) if f"{month:%Y-%m}" in logged]
+        return summed, rows_of(history[RENEWALS.name], "ref_month", "broker_id", "renewed")
+
+    april, may, june = ({"ref_month": m, "broker_id": 1, "renewed": 1} for m in (APRIL, MAY, JUNE))
+    refresh([april, april, may, june])
+    # Two copies pass to another broker, and a value moves into a column that was null.
+    moved, shifted = april | {"broker_id": 2}, may | {"renewed": None, "offered": 1}
+    corrected = [(APRIL, 2, 2), (MAY, 1, None), (JUNE, 1, 1)]
+    assert refresh([june, shifted, moved, moved]) == ([APRIL, MAY], corrected)
+    # Without the comparison April is summed twice, and its old checksum must not vouch for that.
+    assert refresh([june, shifted, april], compare_contents=False)[0] == [APRIL]
+    assert refresh([june, shifted, april, april], compare_contents=False)[0] == [APRIL]
+    assert refresh([june, shifted, moved, moved]) == ([APRIL], corrected)
+
+
 def test_a_broker_who_joins_the_hierarchy_gets_the_budget_of_months_summed_before(
     spark, nothing, output
 ):
