@@ -3,13 +3,15 @@
 After Fernandez de la Vega and Lueker (1981): large lengths are sorted into groups of equal count
 and rounded up to their group's longest. For those few sizes a linear program chooses how often to
 use each configuration, with columns generated as by Gilmore and Gomory (1961). Actual lengths then
-take the rounded ones' places, and the small ones go wherever they fit best.
+take the rounded ones' places, and the small ones go wherever they fit best. Last, the emptiest
+sequences are packed again, to win back what rounding up has cost.
 
 Equal sequences are planned together, so time and memory depend on the capacity, not on the corpus.
 """
 
 from bisect import bisect_left, insort
 from collections import Counter
+from collections.abc import Iterable
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -43,11 +45,36 @@ def plan_sequences(
     lengths = np.flatnonzero(histogram)[::-1]
     large = lengths[(lengths > small_share * capacity) & (lengths < capacity)]
     patterns = _pack_large(large, histogram[large], capacity, groups) if len(large) else []
+    filled = _best_fit(patterns, _unplaced(histogram, patterns))
+    return _repack_emptiest(filled, histogram, small_share * capacity)
+
+
+def _unplaced(histogram: np.ndarray, patterns: Iterable[Pattern]) -> np.ndarray:
     left = histogram.copy()
     for pattern in patterns:
         for length, repeats in pattern.runs:
             left[length] -= repeats * pattern.count
-    return _best_fit(patterns, left)
+    return left
+
+
+def _sequences(patterns: Iterable[Pattern]) -> int:
+    return sum(pattern.count for pattern in patterns)
+
+
+def _repack_emptiest(patterns: list[Pattern], histogram: np.ndarray, small: float) -> list[Pattern]:
+    """Deal out the pieces of ever fuller sequences anew, and keep each deal that saves some.
+
+    Sequences of only ``small`` pieces join every deal, as those are what fills the gaps. It ends as
+    soon as all free room together is less than a sequence, for then none can be saved.
+    """
+    capacity = len(histogram) - 1
+    room = capacity // 2
+    while room and sum(pattern.free * pattern.count for pattern in patterns) >= capacity:
+        with_large = (pattern for pattern in patterns if max(pattern.runs)[0] > small)
+        fuller = [pattern for pattern in with_large if pattern.free < room]
+        patterns = min(patterns, _best_fit(fuller, _unplaced(histogram, fuller)), key=_sequences)
+        room //= 2
+    return patterns
 
 
 def _pack_large(

@@ -66,6 +66,34 @@ def test_optimised_configurations_beat_best_fit_alone():
     assert sum(pattern.count for pattern in plan_sequences(histogram, small_share=1)) == 700
 
 
+def fewest_by_trying_all(lengths, capacity):
+    """For each subset of the pieces: its fewest sequences, and the least fill of the last one."""
+    best = [(1, 0)]
+    for subset in range(1, 1 << len(lengths)):
+        ways = []
+        for place, length in enumerate(lengths):
+            if subset >> place & 1:
+                used, fill = best[subset ^ 1 << place]
+                fits = fill + length <= capacity
+                ways.append((used, fill + length) if fits else (used + 1, length))
+        best.append(min(ways))
+    return best[-1][0]
+
+
+def test_plans_nearly_always_equal_an_exhaustive_search():
+    excess = []
+    for lengths in np.random.default_rng(0).integers(5, 70, (100, 10)).tolist():
+        planned = plan_sequences(np.bincount(lengths, minlength=101))
+        excess.append(sum(count for *_, count in planned) - fewest_by_trying_all(lengths, 100))
+    assert set(excess) <= {0, 1} and sum(excess) <= 5
+
+
+def test_room_that_rounding_up_wasted_is_won_back():
+    # In a single group every length counts as 60, and so gets a sequence of its own at first.
+    histogram = np.bincount([60, 40] * 500, minlength=101)
+    assert sum(pattern.count for pattern in plan_sequences(histogram, groups=1)) == 500
+
+
 def test_every_token_is_placed_once_and_little_room_is_left(spark, mixed, mixed_rows):
     found = packed_sequences(spark, mixed).collect()
     expected = [piece for row in mixed_rows for piece in pieces_by_hand(*row)]
