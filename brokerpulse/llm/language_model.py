@@ -24,6 +24,7 @@ from brokerpulse.llm.corpus import lottery
 from brokerpulse.llm.gru import Gru, Trainer, frequency_classes
 from brokerpulse.llm.lexicon import SMOOTHING, Encoded, Lexicon, build_lexicon, count_words
 from brokerpulse.llm.texts import document_blocks, in_lots, text_blocks
+from brokerpulse.operators.joins import look_up_salted
 from brokerpulse.sources.scratch import materialize
 
 # Each phase's share of the texts, and its learning rate. Copies are averaged soonest at the start,
@@ -111,9 +112,10 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
     # Stored before they are used, the row numbers stay the same whichever tasks are repeated.
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "scores")
+    # A word that was rare in training can still be in most of the texts that are scored.
+    unlisted = partial.select("row", F.explode("unlisted").alias("word"))
     joined = (
-        partial.select("row", F.explode("unlisted").alias("word"))
-        .join(model.word_counts, "word", "left")
+        look_up_salted(unlisted, model.word_counts, "word")
         .groupBy("row")
         .agg(
             F.count("count").alias("more_known"),

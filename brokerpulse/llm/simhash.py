@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 from brokerpulse.llm.corpus import shuffle_partitions
 from brokerpulse.llm.texts import lower_case_words, ranges, starts_of, text_blocks, utf8_bytes
 from brokerpulse.operators.components import LINK_SCHEMA, connected_components, spanning_stars
-from brokerpulse.operators.joins import look_up, without_keys
+from brokerpulse.operators.joins import look_up, look_up_salted, without_keys
 from brokerpulse.operators.key_filters import bloom_filter
 from brokerpulse.operators.ranking import top_k_per_group
 from brokerpulse.sources.scratch import materialize, staging
@@ -71,7 +71,7 @@ def near_duplicate_groups(
     # Stored first: two Python steps in one stage would leave each core with two workers for good.
     links = materialize(near_links(printed, max_distance, max_bucket), "links")
     groups = connected_components(links)
-    grouped = printed.join(groups.toDF("fingerprint", "group"), "fingerprint", "left")
+    grouped = look_up_salted(printed, groups.toDF("fingerprint", "group"), "fingerprint")
     grouped = materialize(grouped.withColumn("group", F.coalesce("group", "fingerprint")), "groups")
     lowest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return look_up(grouped, lowest, ["group"]).select(*printed.columns, "group", "component_id")

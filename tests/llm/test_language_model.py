@@ -11,7 +11,7 @@ from brokerpulse.llm.language_model import fit_language_model, score_documents
 from brokerpulse.llm.lexicon import build_lexicon
 from brokerpulse.llm.queries import language_model_scores
 from tests.llm.support import documents, lower_words, prose, with_clashes
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of, settings
 
 END = 2
 NETWORK = Gru(np.array([0, 1, 4, 9]), END, embedding_size=3, hidden_size=4)
@@ -117,6 +117,17 @@ def test_word_order_matters_and_the_size_of_the_lexicon_does_not(spark):
     assert_same_rows(rows_of(score_documents(rows, replace(model, lexicon=short_list))), scores)
 
 
+def test_a_word_that_is_common_only_in_the_scored_texts_is_salted(spark):
+    training = documents(spark, [(1, prose(1, 200)), (2, "seldom")])
+    model = fit_language_model(training, own_symbols=5, listed_words=5, phases=[(1, 0.02)])
+    rows = documents(spark, [(number, f"{'seldom ' * 50}{prose(number)}") for number in range(30)])
+    expected = rows_of(score_documents(rows, model))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        salted = score_documents(rows, model)
+        assert "_salt" in plan_of(salted)
+        assert_same_rows(rows_of(salted), expected)
+
+
 def test_without_training_texts_nothing_is_known(spark):
     nothing = documents(spark, [])
     model = fit_language_model(nothing)

@@ -8,7 +8,7 @@ from xxhash import xxh64_intdigest
 from brokerpulse.llm.queries import simhash_components
 from brokerpulse.llm.simhash import covering_masks, drop_near_duplicates, near_links
 from tests.llm.support import documents, lower_words, prose, with_clashes, write_corpus
-from tests.support import frame, in_order, rows_of
+from tests.support import frame, in_order, plan_of, rows_of, settings, written_frames
 
 
 def fingerprint_by_hand(text):
@@ -96,3 +96,13 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 def test_no_documents_form_no_groups(spark, empty):
     assert simhash_components(spark, empty).collect() == []
+
+
+def test_a_common_fingerprint_is_salted_when_the_groups_cannot_be_broadcast(spark, tmp_path):
+    text = prose("common", 2_000)
+    rows = [(0, f"{text} more"), *[(number, text) for number in range(1, 30)], (30, prose(30))]
+    folder = write_corpus(tmp_path, rows)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), written_frames() as written:
+        found = rows_of(simhash_components(spark, folder), "doc_id", "component_id")
+        assert "_salt" in plan_of(written[-1])
+    assert found == [*[(number, 0) for number in range(30)], (30, 30)]
