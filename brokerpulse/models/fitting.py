@@ -12,6 +12,7 @@ LABEL = "label"
 WEIGHT = "weight"
 
 _ANCHOR_WEIGHT = 1e-3
+_CHANCE_PLACES = 7
 
 
 def fit(examples: DataFrame, encoder: Transformer, estimator: Estimator) -> PipelineModel:
@@ -41,7 +42,19 @@ def chance() -> Column:
 
     The last digits depend on the order in which tasks finish, so they are dropped.
     """
-    return F.round(vector_to_array("probability")[1], 7)
+    return F.round(vector_to_array("probability")[1], _CHANCE_PLACES)
+
+
+def chance_by_formula(model: PipelineModel) -> Column:
+    """The ``chance`` as a formula of the input columns, for an encoder that only assembles them.
+
+    Applying a freshly fitted model sends it to the tasks with its training summary, which holds
+    the session. That cannot be serialized once the session has observed a metric, as audits do.
+    """
+    assembler, classifier = model.stages
+    weights = zip(assembler.getInputCols(), classifier.coefficients.toArray().tolist(), strict=True)
+    margin = sum(F.col(name) * weight for name, weight in weights) + classifier.intercept
+    return F.round(1 / (1 + F.exp(-margin)), _CHANCE_PLACES)
 
 
 def store(model: PipelineModel, folder: str, name: str) -> str:

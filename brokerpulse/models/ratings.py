@@ -34,8 +34,8 @@ def estimate_ratings(
         held_out = F.pmod(F.xxhash64("broker_id"), folds) == fold
         rated = brokers.where(~held_out & F.isnotnull("well_rated"))
         model = fitting.fit_classifier(rated, "well_rated", encoder)
-        scored = model.transform(brokers.where(held_out))
-        return scored.select("broker_id", "well_rated", fitting.chance().alias("score"))
+        score = fitting.chance_by_formula(model).alias("score")
+        return brokers.where(held_out).select("broker_id", "well_rated", score)
 
     return stack(*map(score_fold, range(folds)))
 

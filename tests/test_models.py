@@ -13,6 +13,7 @@ from brokerpulse.models import inactivity, queries, segments
 from brokerpulse.models.unusual_days import unusual_days
 from brokerpulse.sources.inputs import read_table
 from brokerpulse.sources.schemas import INPUTS
+from brokerpulse.sources.tables import StoredTable, TableSpec
 from tests.support import duckdb_over, frame, rows_of, sql_rows, table, write_inputs
 
 # Each predicting query with its key and its prediction.
@@ -207,6 +208,21 @@ def test_a_brokers_own_rating_has_no_part_in_its_score(spark, rough, tmp_path):
     assert not np.allclose(after, before)
 
 
+def test_ratings_are_estimated_in_a_session_that_has_audited_a_load(spark, tmp_path, output):
+    audited = TableSpec("numbers", {"id": "bigint"}, "id % 2", audited=True)
+    StoredTable(spark, output, audited).append(spark.range(2))
+    brokers = [{"broker_id": number, "rating": "DA"[number % 2]} for number in range(30)]
+    sold = [
+        {"broker_id": number, "ref_month": date(2025, 5, 1), "premium_total": 1000 ** (number % 2)}
+        for number in range(30)
+    ]
+    folder = write_inputs(tmp_path / "inputs", broker_hierarchy=brokers, premium_monthly=sold)
+    found = rows_of(queries.broker_rating_estimate(spark, folder))
+    assert [(broker, rated, round(score)) for broker, rated, score in found] == [
+        (number, number % 2, number % 2) for number in range(30)
+    ]
+
+
 @pytest.mark.parametrize("inputs", ["small", "medium", "rough"])
 def test_six_tight_segments(spark, request, inputs):
     rows = queries.broker_segments(spark, request.getfixturevalue(inputs)).toPandas()
