@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from brokerpulse.functions.months import month_end, month_range, yesterday
-from brokerpulse.plans.attainment.mart import MART_COLUMNS, attainment_mart
+from brokerpulse.plans.attainment.mart import MART_COLUMNS, MartBasis, attainment_mart, mart_from
 from brokerpulse.plans.attainment.run import AttainmentRun
 from brokerpulse.sources.inputs import Tables
 from brokerpulse.sources.scratch import staging
@@ -21,11 +21,15 @@ def load_attainment(
     output: str,
     as_of: date | None = None,
     aligned_january: bool = False,
+    basis: MartBasis | None = None,
 ) -> StoredTable:
-    """Replace the month of ``as_of``, by default yesterday, in the stored mart."""
+    """Replace the month of ``as_of``, by default yesterday, in the stored mart.
+
+    Loads of several days from one state of the inputs can share a ``mart_basis`` of their months.
+    """
     run = AttainmentRun((as_of or yesterday(),), aligned_january)
     mart = StoredTable(spark, output, ATTAINMENT)
-    mart.replace(attainment_mart(tables, run), run.months)
+    mart.replace(mart_from(basis, run) if basis else attainment_mart(tables, run), run.months)
     return mart
 
 

@@ -17,15 +17,16 @@ from brokerpulse.jobs.send_queue import queue_messages
 from brokerpulse.plans.alerts import schedule
 from brokerpulse.plans.alerts.delivery import MESSAGE_COLUMNS
 from brokerpulse.plans.alerts.messages import INACTIVITY_ALERT
-from brokerpulse.plans.attainment.mart import control_totals
+from brokerpulse.plans.attainment.mart import control_totals, mart_basis
 from brokerpulse.plans.attainment.reconciliation import REPORT_COLUMNS
+from brokerpulse.plans.attainment.run import AttainmentRun
 from brokerpulse.plans.estimates.volumes import rolling_proposals
 from brokerpulse.plans.hierarchy.history import branch_moves
 from brokerpulse.plans.proposals.status import month_end_snapshot
 from brokerpulse.plans.reports.dashboard import advisor_dashboard
 from brokerpulse.sources.codes import holiday_dates
 from brokerpulse.sources.inputs import InputFolder, open_inputs, read_table
-from brokerpulse.sources.scratch import scratch_folder
+from brokerpulse.sources.scratch import scratch_folder, staging
 from brokerpulse.sources.tables import StoredTable
 from brokerpulse.sources.views import scratch_database
 
@@ -53,9 +54,12 @@ def catalog_outputs(
     database = database or scratch_database(spark, "trial")
     one_day = timedelta(days=1)
     as_of = run_time.date() - one_day
-    for day in (month_start(as_of) - one_day, as_of - one_day, as_of):
-        load_attainment(spark, tables, output, day).publish(database)
-        load_scorecard(spark, tables, output, day).publish(database)
+    last_closed = month_start(as_of) - one_day
+    with staging():
+        basis = mart_basis(tables, AttainmentRun((last_closed, as_of)))
+        for day in (last_closed, as_of - one_day, as_of):
+            load_attainment(spark, tables, output, day, basis=basis).publish(database)
+            load_scorecard(spark, tables, output, day).publish(database)
     for _ in range(2):
         publisher = AlertPublisher(spark, tables, output)
         publisher.publish(run_time)

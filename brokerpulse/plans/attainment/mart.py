@@ -1,6 +1,8 @@
 """The attainment mart: the grid with all period measures and targets, 209 columns in all."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +14,9 @@ from brokerpulse.operators.periods import PeriodMeasures
 from brokerpulse.plans.attainment.grid import AMOUNTS, ATTRIBUTES, LEADS, MONTH_KEY, attainment_base
 from brokerpulse.plans.attainment.measures import ALL_MEASURES, key_sums, with_measures
 from brokerpulse.plans.attainment.run import AttainmentRun
-from brokerpulse.plans.attainment.targets import TARGET_KEY, TARGETS, funnel_targets
+from brokerpulse.plans.attainment.targets import TARGET_KEY, TARGETS, funnel_needs, with_paces
 from brokerpulse.sources.buckets import SLOT, buckets_of, materialize_buckets
+from brokerpulse.sources.codes import holiday_dates
 from brokerpulse.sources.inputs import Tables
 from brokerpulse.sources.schemas import casts, pick, typed
 from brokerpulse.sources.scratch import materialize
@@ -40,14 +43,36 @@ _CONTROL_MEASURES = pick(
 )
 
 
+@dataclass(frozen=True)
+class MartBasis:
+    """The stored parts of the mart in the months of ``run``. They hold for any day of those."""
+
+    run: AttainmentRun
+    summed: DataFrame
+    grid: DataFrame
+    needs: DataFrame
+    holidays: Sequence[date]
+
+
 def attainment_mart(tables: Tables, run: AttainmentRun, history: Tables | None = None) -> DataFrame:
     """The mart of every month in the run.
 
     ``history`` may hold the facts' ``monthly_sums`` under the facts' names. Of the facts
     themselves, only the report month's premium is then read.
     """
-    summed = key_sums(history or tables, run, ALL_MEASURES)
-    wide = targeted_grid(summed, tables, run, ALL_MEASURES)
+    return mart_from(mart_basis(tables, run, history), run)
+
+
+def mart_basis(tables: Tables, run: AttainmentRun, history: Tables | None = None) -> MartBasis:
+    """All that ``attainment_mart`` takes from the inputs, as they stand now."""
+    return _basis(key_sums(history or tables, run, ALL_MEASURES), tables, run)
+
+
+def mart_from(basis: MartBasis, run: AttainmentRun) -> DataFrame:
+    """The mart of a run in some or all months of the ``basis``."""
+    if set(run.spans) - set(basis.run.spans):
+        raise ValueError("the basis was made for other months or other January periods")
+    wide = _assembled(basis, run, ALL_MEASURES)
     return wide.withColumn("as_of", run.as_of()).selectExpr(*MART_COLUMNS)
 
 
@@ -56,13 +81,30 @@ def targeted_grid(
 ) -> DataFrame:
     """The grid with the period columns of ``layouts``, and each broker's sector targets.
 
-    Targets repeat on the broker's lines; other sectors get 0. The rows that lead their key, nearly
-    all, stay in their buckets beside the sums, and the targets are brought to them. The others get
-    no sums, and may be many to a key, so they take an ordinary join that can be split.
+    Targets repeat on the broker's lines; other sectors get 0.
     """
+    return _assembled(_basis(summed, tables, run), run, layouts)
+
+
+def _basis(summed: DataFrame, tables: Tables, run: AttainmentRun) -> MartBasis:
     grid = materialize_buckets(attainment_base(summed, tables, run), "grid", buckets_of(summed))
+    codes = tables["code_lists"]
+    return MartBasis(run, summed, grid, funnel_needs(grid, summed, codes), holiday_dates(codes))
+
+
+def _assembled(
+    basis: MartBasis, run: AttainmentRun, layouts: Sequence[PeriodMeasures]
+) -> DataFrame:
+    """Join the parts, with the targets paced to the run's days.
+
+    The rows that lead their key, nearly all, stay in their buckets beside the sums, and the targets
+    are brought to them. The others get no sums, and may be many to a key, so they take an ordinary
+    join that can be split.
+    """
+    in_run = F.col("ref_month").isin(run.months)
+    summed, grid, needs = (part.where(in_run) for part in (basis.summed, basis.grid, basis.needs))
     keys = ["ref_month", *TARGET_KEY]
-    brokers = funnel_targets(grid, summed, tables["code_lists"], run)
+    brokers = with_paces(needs, run, basis.holidays)
     targets = materialize(brokers.select(*keys, F.struct(*TARGETS).alias("target")), "targets")
     own = grid.drop(SLOT, LEADS).columns
     own += [f"if(target IS NULL, 0, target.{name}) AS {name}" for name in TARGETS]

@@ -119,12 +119,17 @@ def with_paces(needs: DataFrame, run: AttainmentRun, holidays: Collection[date])
     return needs.withColumn("as_of", run.as_of()).withColumns(days).withColumns(paces)
 
 
+def funnel_needs(grid: DataFrame, summed: DataFrame, codes: DataFrame) -> DataFrame:
+    """The ``funnel_targets`` without their paces, and so the same on every day of a month."""
+    levels = materialize(level_figures(grid, summed, codes), "levels")
+    return with_needs(broker_rates(levels))
+
+
 def funnel_targets(
     grid: DataFrame, summed: DataFrame, codes: DataFrame, run: AttainmentRun
 ) -> DataFrame:
     """Each broker's figures per target sector, with all nine target columns."""
-    levels = materialize(level_figures(grid, summed, codes), "levels")
-    return with_paces(with_needs(broker_rates(levels)), run, holiday_dates(codes))
+    return with_paces(funnel_needs(grid, summed, codes), run, holiday_dates(codes))
 
 
 def pace_by_advisor(targets: DataFrame) -> DataFrame:
