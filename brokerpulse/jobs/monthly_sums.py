@@ -34,7 +34,9 @@ from brokerpulse.sources.inputs import Tables
 from brokerpulse.sources.tables import StoredTable, TableSpec
 
 MONTHLY_SUMS = {
-    layout.name: TableSpec(f"{layout.name}_sums", monthly_columns(layout), "ref_month")
+    layout.name: TableSpec(
+        f"{layout.name}_sums", monthly_columns(layout), "ref_month", rebalanced=False
+    )
     for layout in ALL_MEASURES
 }
 

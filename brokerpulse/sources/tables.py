@@ -16,7 +16,7 @@ import logging
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from copy import copy
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -32,6 +32,7 @@ from brokerpulse.sources.audit import PartitionCounter
 from brokerpulse.sources.inputs import SchemaMismatch
 from brokerpulse.sources.paths import OwnFolder, SharedPath
 from brokerpulse.sources.schemas import Columns, casts, ddl
+from brokerpulse.sources.writers import unsorted_writes
 
 Marks = Mapping[str, int | str]
 LoadsByPartition = dict[str, list[str]]
@@ -318,7 +319,9 @@ class StoredTable:
             rows = counter.rows
         if sorted_by:
             rows, options = rows.sortWithinPartitions(column, sorted_by), _skippable_by(sorted_by)
-        rows.write.options(**options).partitionBy(column).parquet(str(folder))
+        as_they_come = not (self.spec.rebalanced or sorted_by)
+        with unsorted_writes(rows.sparkSession) if as_they_come else nullcontext():
+            rows.write.options(**options).partitionBy(column).parquet(str(folder))
         load, names = folder.name.removeprefix("load="), self._written(folder)
         row_counts = counter.counts(names) if counter else {}
         return _Written(folder, {name: [load] for name in names}, row_counts)

@@ -151,6 +151,19 @@ def started_jobs(spark: SparkSession) -> Iterator[list[int]]:
     jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
+@contextmanager
+def write_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, holds the operator tree that ran for each write of files inside it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+    with started_jobs(spark) as jobs:
+        yield plans
+    latest = store.executionsList().takeRight(100)
+    for execution in map(latest.apply, range(latest.size())):
+        plan = execution.physicalPlanDescription()
+        if "WriteFiles" in plan and any(map(execution.jobs().contains, jobs)):
+            plans.append(plan.partition("\n\n")[0].partition("== Initial Plan ==")[0])
+
+
 def sql_rows(folder: str, sql: str) -> list[tuple]:
     with duckdb_over(folder) as database:
         return database.sql(sql).fetchall()

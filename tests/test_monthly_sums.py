@@ -19,6 +19,7 @@ from tests.support import (
     stopping_at,
     table,
     write_inputs,
+    write_plans,
     written_frames,
 )
 
@@ -118,3 +119,13 @@ def test_a_broker_who_joins_the_hierarchy_gets_the_budget_of_months_summed_befor
     tables["broker_hierarchy"] = table(spark, "broker_hierarchy", [{"broker_id": 1}])
     history = refresh_monthly_sums(spark, tables, output, run)
     assert rows_of(by_period(history, run, BUDGET), "budget", "budget_ytd") == [(0, 5)]
+
+
+def test_sums_are_shuffled_once_and_written_as_they_come(spark, nothing, output):
+    tables = nothing | renewals(spark, (APRIL, 1), (MAY, 2), (MAY, 3), (JUNE, 4))
+    with write_plans(spark) as plans:
+        history = refresh_monthly_sums(spark, tables, output, AttainmentRun.on(JUNE))
+    plan = plans[-1]
+    assert plan.count("Exchange") == 1 and "Sort" not in plan
+    stored = rows_of(history[RENEWALS.name], "ref_month", "renewed")
+    assert stored == [(APRIL, 1), (MAY, 5), (JUNE, 4)]
