@@ -24,9 +24,10 @@ from brokerpulse.sources.buckets import SLOT
 CURRENT = "cur"
 
 # Adds a class's sums to a period's, place by place. As in SQL's sum, null only stays beside null.
-_ADD_CLASS = """(total, number) -> coalesce(
-    zip_with(total, _by_class[number], (a, b) -> coalesce(a + b, a, b)), total, _by_class[number]
+_ADD_CLASS = """(total, more) -> coalesce(
+    zip_with(total, more, (a, b) -> coalesce(a + b, a, b)), total, more
 )"""
+_NO_SUMS = "cast(NULL AS array<bigint>)"
 
 
 @dataclass(frozen=True)
@@ -146,22 +147,23 @@ def period_sums(
     parts = [(layout, period) for layout, _ in facts for period in layout.by_period]
     reports, widened = [], []
     for month in sorted({span.report_month for span in spans}):
-        by_part = [members[month, layout.name, period] for layout, period in parts]
-        reports.append(_report_row(month, by_part))
-    for number, (layout, period) in enumerate(parts):
-        widened.append(F.arrays_overlap("_seen", f"_part{number}").alias(layout.has_rows(period)))
+        fields = [
+            _period_field(layout, period, members[month, layout.name, period])
+            for layout, period in parts
+        ]
+        reports.append(f"struct(DATE '{month}' AS ref_month, {', '.join(fields)})")
+    for layout, period in parts:
+        name = layout.sums_in(period)
+        widened.append(F.isnotnull(name).alias(layout.has_rows(period)))
         if layout.by_period[period]:
-            sums = F.expr(f"reduce(_part{number}, cast(NULL AS array<bigint>), {_ADD_CLASS})")
-            names = {"measures": list(layout.measures)}
-            widened.append(sums.alias(layout.sums_in(period), metadata=names))
+            widened.append(F.col(name).alias(name, metadata={"measures": list(layout.measures)}))
     return (
         in_slots(stack(*narrow), keys, buckets)
         .groupBy(SLOT, *keys)
         .agg(F.expr("map_from_entries(collect_list(struct(month_class, sums))) AS _by_class"))
-        .withColumn("_seen", F.map_keys("_by_class"))
-        .selectExpr("*", f"inline(array({', '.join(reports)}))")
-        .where("arrays_overlap(_seen, _any_part)")
+        .selectExpr(SLOT, *keys, f"inline(array({', '.join(reports)}))")
         .select(SLOT, "ref_month", *keys, *widened)
+        .where(" OR ".join(layout.has_rows(period) for layout, period in parts))
     )
 
 
@@ -193,12 +195,9 @@ def _narrow_sums(
     )
 
 
-def _report_row(month: date, by_part: Sequence[Sequence[int]]) -> str:
-    """A SQL struct of a report month, the classes that each of its parts sums, and all of them."""
-    listed = {f"_part{number}": classes for number, classes in enumerate(by_part)}
-    listed["_any_part"] = sorted(set().union(*by_part))
-    fields = [
-        f"cast(array({', '.join(map(str, classes))}) AS array<int>) AS {name}"
-        for name, classes in listed.items()
-    ]
-    return f"struct(DATE '{month}' AS ref_month, {', '.join(fields)})"
+def _period_field(layout: PeriodMeasures, period: str, classes: Sequence[int]) -> str:
+    """SQL for a period's ``sums_in``. Without measures, it only matters whether that is null."""
+    found = ", ".join(f"_by_class[{number}]" for number in classes) or _NO_SUMS
+    if len(classes) > 1 and layout.by_period[period]:
+        return f"reduce(array({found}), {_NO_SUMS}, {_ADD_CLASS}) AS {layout.sums_in(period)}"
+    return f"coalesce({found}) AS {layout.sums_in(period)}"

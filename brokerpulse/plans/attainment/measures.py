@@ -14,7 +14,7 @@ from brokerpulse.operators.periods import CURRENT, PERIODS, PeriodMeasures, Span
 from brokerpulse.plans.attainment.grid import LEADS, MONTH_KEY
 from brokerpulse.plans.attainment.run import AttainmentRun
 from brokerpulse.plans.network import SALES_KEY, current_brokers, folded, motor_budget
-from brokerpulse.sources.buckets import bucket_count, materialize_buckets
+from brokerpulse.sources.buckets import bucket_count, in_whole_waves, materialize_buckets
 from brokerpulse.sources.inputs import Tables
 from brokerpulse.sources.schemas import INPUTS, PREMIUM, QUOTE, RENEWAL, RENEWAL_COUNTS, pick
 
@@ -50,7 +50,8 @@ def key_sums(tables: Tables, run: AttainmentRun, layouts: Sequence[PeriodMeasure
         layout = PeriodMeasures(name, {period: {} for period in periods} | measured.get(name, {}))
         facts.append((layout, _fact(tables, name)))
         seen += map(layout.has_rows, periods)
-    buckets = bucket_count(tables[name] for name in _SIGHTINGS)
+    inputs = [tables[name] for name in _SIGHTINGS]
+    buckets = in_whole_waves(inputs[0].sparkSession, bucket_count(inputs))
     summed = period_sums(facts, SALES_KEY, _spans(run), buckets)
     flags = f"{PAST_PREMIUM.has_rows(CURRENT)} AS is_sold", f"{' OR '.join(seen)} AS is_expected"
     return materialize_buckets(summed.selectExpr("*", *flags), "sums", buckets)

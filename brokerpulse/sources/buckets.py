@@ -16,6 +16,7 @@ from brokerpulse.operators.sizes import estimated_bytes
 from brokerpulse.sources.paths import SharedPath
 from brokerpulse.sources.scratch import materialize
 from brokerpulse.sources.views import quoted
+from brokerpulse.sources.writers import unsorted_writes
 
 SLOT = "_slot"
 # The database that takes those passing entries, for users who may not create tables in the default.
@@ -34,9 +35,15 @@ def bucket_count(inputs: Iterable[DataFrame]) -> int:
     return min(max(by_size, spark.sparkContext.defaultParallelism), most)
 
 
+def in_whole_waves(spark: SparkSession, buckets: int) -> int:
+    """Round down to a multiple of the cores, so that the last wave of tasks leaves none idle."""
+    return buckets - buckets % min(spark.sparkContext.defaultParallelism, buckets)
+
+
 def materialize_buckets(rows: DataFrame, purpose: str, buckets: int) -> DataFrame:
     """As ``materialize``, with a ``bucketed_copy``."""
-    return materialize(rows, purpose, partial(bucketed_copy, buckets=buckets))
+    with unsorted_writes(rows.sparkSession):
+        return materialize(rows, purpose, partial(bucketed_copy, buckets=buckets))
 
 
 def bucketed_copy(rows: DataFrame, location: str, buckets: int) -> DataFrame:

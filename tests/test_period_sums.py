@@ -68,3 +68,9 @@ def test_rows_are_repeated_for_report_months_only_after_the_last_aggregate(spark
     assert names.count("Generate") == 1
     above = " ".join(names[: names.index("Generate")])
     assert "Aggregate" not in above and "Exchange" not in above
+
+
+def test_a_keys_whole_history_is_not_copied_for_each_report_month(spark):
+    nodes = plan_nodes(summed_for(spark, TWO_YEARS))
+    (repeated,) = [node for node in nodes if node.nodeName() == "Generate"]
+    assert "map<" not in repeated.schema().catalogString()
