Shuffle only hashes and likely copies in stream_quote_dedup

Symptom: stream_quote_dedup shuffled 451 MB for 33 MB of quotes, although very few rows were copies.
Evidence: On 1.9 million rows, every row was shuffled whole twice: 232 MB to find the copies, then 219 MB to group the rest by month for writing.
Fix: Count row hashes first. Rows whose hash occurs once are written where they were read; only those that pass a Bloom filter (8 MB at most) of the repeated hashes are shuffled and compared in all columns. A first batch skips the scan for its time span, and compaction still merges the small files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 610 -> 578 s, shuffle 4.60 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.10 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 638 -> 168 MB; at 6 GB of input CPU 2742 -> 2133 s, shuffle 26.99 -> 1.71 GB, spill 7.96 -> 5.76 GB, read 4.40 -> 6.46 GB, longest task 51 -> 43 s, peak JVM execution memory of a task 1409 -> 570 MB; with hot keys, at 1 GB of input CPU 585 -> 553 s, shuffle 4.55 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.08 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 638 -> 168 MB.

@@ -226,7 +226,11 @@ class StoredTable:
             return
         partitions = dict(self._state["partitions"])
         for generation, merged in due.items():
-            written = self._write(self._latest(merged), generation + 1).partitions
+            rows = self._latest(merged)
+            if not self.spec.rebalanced:
+                # Otherwise each task that reads a small file would write another.
+                rows = rows.hint("rebalance", self.spec.partition_column)
+            written = self._write(rows, generation + 1).partitions
             for name, loads in merged.items():
                 partitions[name] = partitions[name][: -len(loads)] + written[name]
         self._commit(partitions=partitions)

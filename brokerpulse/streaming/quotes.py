@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from brokerpulse.functions.dates import local_time, month_of
 from brokerpulse.functions.months import month_start
 from brokerpulse.functions.numbers import COUNT, sums, totals
-from brokerpulse.operators.joins import join_null_safe, look_up
+from brokerpulse.operators.joins import join_null_safe, look_up, stack
+from brokerpulse.operators.key_filters import bloom_filter
 from brokerpulse.operators.timelines import number_runs
 from brokerpulse.plans.alerts.activity import eligible_brokers
 from brokerpulse.plans.network import LATE_AFTER_DAYS, folded
 from brokerpulse.sources.inputs import InputFolder
 from brokerpulse.sources.schemas import INPUTS, QUOTE, pick, typed
+from brokerpulse.sources.scratch import materialize
 from brokerpulse.sources.tables import Marks, StoredTable, TableSpec
 from brokerpulse.streaming.feed import Feed, merging, stored_for
 
@@ -21,6 +23,7 @@ SPELL_GAP_DAYS = 14
 _SOURCE = "quote_daily"
 _FEED_COLUMNS = INPUTS[_SOURCE]
 _LOAD_MONTH = "trunc(loaded_at, 'month')"
+_ROW_HASH = "row_hash"
 _TOTAL_KEY = pick(_FEED_COLUMNS, "ref_month", "broker_id", "line", "sector")
 _TOTAL_MEASURES = {"row_count": COUNT, **QUOTE}
 _ROOT_KEY = {"issue_month": "date", **typed("string", "root_id", "advisor_id")}
@@ -38,7 +41,7 @@ WATCH_LIST = TableSpec(
 ROOT_EFFORT = TableSpec(
     "root_effort", {**WATCH_LIST.columns, "effort_total": COUNT}, "issue_month", key=WATCH_LIST.key
 )
-DISTINCT_QUOTES = TableSpec("distinct_quotes", _FEED_COLUMNS, _LOAD_MONTH)
+DISTINCT_QUOTES = TableSpec("distinct_quotes", _FEED_COLUMNS, _LOAD_MONTH, rebalanced=False)
 LATE_QUOTES = TableSpec("late_quotes", _FEED_COLUMNS, "year(loaded_at)")
 WEEKLY_QUOTES = TableSpec(
     "weekly_quotes",
@@ -104,18 +107,33 @@ def distinct_quotes(inputs: InputFolder) -> Feed:
     """Each distinct row of the feed once.
 
     Copies share their load time, so a batch is compared only with stored rows of its own span.
+    They also share their hash, so a row whose hash occurs once is stored without being shuffled.
+    The others are compared in all columns: an equal hash alone never drops a row.
     """
 
+    def hashed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_ROW_HASH, F.xxhash64(*_FEED_COLUMNS))
+
+    def stored_in_span(table: StoredTable, batch: DataFrame) -> DataFrame:
+        if table.version:
+            first, last = batch.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+            if first is not None:
+                same_span = F.col("loaded_at").between(local_time(first), local_time(last))
+                return table.read(table.partitions_from(month_start(first))).where(same_span)
+        return table.read([])
+
     def append_unseen(table: StoredTable, batch: DataFrame, marks: Marks) -> None:
-        rows = batch.distinct()
-        first, last = batch.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-        if first is not None:
-            same_span = F.col("loaded_at").between(local_time(first), local_time(last))
-            stored = table.read(table.partitions_from(month_start(first))).where(same_span)
-            rows = join_null_safe(rows, stored, rows.columns, "left_anti")
-        table.append(rows, marks)
-
-    return Feed(inputs.stream(_SOURCE), [(DISTINCT_QUOTES, append_unseen)])
+        stored = hashed(stored_in_span(table, batch))
+        counted = stack(batch, stored).groupBy(_ROW_HASH).count()
+        repeated = materialize(counted.where("count > 1").select(_ROW_HASH), "hashes")
+        may_repeat = bloom_filter(repeated, _ROW_HASH)
+        # Joined directly, a filter on all columns takes Spark exponential time to plan.
+        seen = materialize(stored.where(may_repeat), "seen")
+        suspects = batch.where(may_repeat).distinct()
+        unseen = join_null_safe(suspects, seen, batch.columns, "left_anti")
+        table.append(stack(batch.where(~may_repeat), unseen), marks)
+
+    return Feed(hashed(inputs.stream(_SOURCE)), [(DISTINCT_QUOTES, append_unseen)])
 
 
 def weekly_totals(inputs: InputFolder) -> Feed:

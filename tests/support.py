@@ -1,6 +1,8 @@
 """Building small inputs and comparing results."""
 
 import math
+import re
+import time
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from decimal import Decimal
@@ -164,6 +166,29 @@ def write_plans(spark: SparkSession) -> Iterator[list[str]]:
             plans.append(plan.partition("\n\n")[0].partition("== Initial Plan ==")[0])
 
 
+@contextmanager
+def rows_shuffled(spark: SparkSession, column: str) -> Iterator[list[int]]:
+    """After the block, holds how many rows each shuffle inside it moved that carried ``column``."""
+    store, counts = spark._jsparkSession.sharedState().statusStore(), []
+    began = time.time()
+    yield counts
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    for execution in _items(store.executionsList().takeRight(100)):
+        if execution.submissionTime() < began * 1000:
+            continue
+        plan, number = execution.physicalPlanDescription(), execution.executionId()
+        values = store.executionMetrics(number).toList()
+        moved = {pair._1(): pair._2() for pair in _items(values)}
+        for node in _items(store.planGraph(number).allNodes()):
+            arguments = re.escape(node.desc().removeprefix("Exchange "))
+            if re.search(rf"Exchange\nInput .*\b{column}#.*\nArguments: {arguments}", plan):
+                counts += [
+                    int(moved.get(metric.accumulatorId(), "0").replace(",", ""))
+                    for metric in _items(node.metrics())
+                    if metric.name() == "shuffle records written"
+                ]
+
+
 def sql_rows(folder: str, sql: str) -> list[tuple]:
     with duckdb_over(folder) as database:
         return database.sql(sql).fetchall()
@@ -212,6 +237,10 @@ def stopping_at(table_name: str, version: int) -> Iterator[None]:
             yield
 
 
+def _items(sequence) -> list:
+    return [sequence.apply(place) for place in range(sequence.size())]
+
+
 def _same_value(found: object, expected: object) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
         return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-6)
