Store the extracts of quote_file_load in one pass, without a cache

Symptom: quote_file_load cached every parsed record and went through that cache twice, once for the accepted rows and once for the quarantine.
Evidence: On 1.9 million rows, parsing into the 173 MB cache and its two scans took 34 of the query's 56 CPU seconds; the second scan found only 28,055 rows.
Fix: One write stores the accepted rows and sets the rejected ones aside, and the quarantine reads only those (StoredTable.append_unless). After a stop between the two commits it takes them from the files again. Feed loses its cache option, which nothing else used.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 734 -> 636 s, shuffle 1.82 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 4.20 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 302 -> 75 MB; at 6 GB of input CPU 3824 -> 2524 s, shuffle 10.89 -> 11.32 GB, spill 0.00 -> 0.00 GB, read 44.86 -> 25.32 GB, longest task 64 -> 33 s, peak JVM execution memory of a task 336 -> 218 MB; with hot keys, at 1 GB of input CPU 858 -> 628 s, shuffle 1.81 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 7.48 -> 4.17 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 336 -> 75 MB.

@@ -27,18 +27,19 @@ def load_quote_files(
     """Load the files in ``extracts`` that are not loaded yet, and summarise all that is stored.
 
     The files are read as a stream that stops when they are used up, because the file source
-    remembers which ones it has taken.
+    remembers which ones it has taken. The pass that stores the good rows sets the others aside.
     """
+    rejected = F.col("outcome") != ACCEPTED
 
-    def accept(table: StoredTable, rows: DataFrame, marks: Marks) -> None:
-        table.append(rows.where(F.col("outcome") == ACCEPTED), marks)
+    def accept(table: StoredTable, rows: DataFrame, marks: Marks) -> DataFrame:
+        return table.append_unless(rows, rejected, marks)
 
     def quarantine(table: StoredTable, rows: DataFrame, marks: Marks) -> None:
-        table.append(rows.where(F.col("outcome") != ACCEPTED), marks)
+        table.append(rows.where(rejected), marks)
 
     records = stream_delimited(spark, extracts, ACCEPTED_QUOTES.columns, line_end)
     loads = [(ACCEPTED_QUOTES, accept), (QUARANTINED_QUOTES, quarantine)]
-    Feed(records.withColumn("outcome", _outcome()), loads, cache=True).run(output)
+    Feed(records.withColumn("outcome", _outcome()), loads).run(output)
     return _summary(spark, output)
 
 

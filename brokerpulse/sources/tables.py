@@ -21,7 +21,7 @@ from copy import copy
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerpulse.operators.bounded import distinct_values
@@ -44,6 +44,7 @@ ROWS_PER_PAGE = 2000
 
 _COMMITS = "commits"
 _MERGED = "-merged"
+_ASIDE = "_aside"
 _LOAD_NO = "int(regexp_extract(load, '^v([0-9]+)'))"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _AUDIT_SCHEMA = (
@@ -172,6 +173,37 @@ class StoredTable:
         self._take(written, set(), marks)
         return self._rows_of(written)
 
+    def append_unless(
+        self, rows: DataFrame, unwanted: Column, marks: Marks | None = None
+    ) -> DataFrame:
+        """Add the ``rows`` that are not ``unwanted``, and return the others with all their columns.
+
+        One pass writes both. The others get a partition folder of their own, which no commit names
+        and which lasts no longer than the application.
+        """
+        spec, column = self.spec, self.spec.partition_column
+        if spec.key or spec.audited or spec.sorted_by:
+            raise ValueError(f"{spec.name} has a key, an audit or sorted files")
+        in_files = {name: kind for name, kind in spec.columns.items() if name != column}
+        other_columns = F.struct(*(name for name in rows.columns if name not in in_files))
+        marked = rows.select(
+            *map(F.expr, casts(in_files)),
+            F.when(unwanted, other_columns).alias(_ASIDE),
+            F.when(unwanted, None).otherwise(F.expr(spec.partition_by)).alias(column),
+        )
+        partition = F.when(F.isnull(_ASIDE), F.col(column).cast("string")).otherwise(_ASIDE)
+        placed = marked.hint("rebalance", column).withColumn(column, partition)
+        folder = self._data.new_folder(f"load=v{self.version + 1}")
+        with unsorted_writes(rows.sparkSession):
+            placed.write.partitionBy(column).parquet(str(folder))
+        load = folder.name.removeprefix("load=")
+        aside = OwnFolder(self._spark, self._folder(load, _ASIDE))
+        aside.make_temporary()
+        wanted = {name: [load] for name in self._written(folder) if name != _ASIDE}
+        self._take(_Written(folder, wanted, {}), set(), marks)
+        others = self._spark.read.schema(marked.drop(column).schema).parquet(str(aside))
+        return others.select(*in_files, f"{_ASIDE}.*").select(*rows.columns)
+
     def replace(
         self, rows: DataFrame, partitions: Iterable = (), marks: Marks | None = None
     ) -> None:

@@ -16,7 +16,7 @@ from brokerpulse.sources.paths import SharedPath
 from brokerpulse.sources.scratch import staging
 from brokerpulse.sources.tables import Marks, StoredTable, TableSpec
 
-Load = Callable[[StoredTable, DataFrame, Marks], None]
+Load = Callable[[StoredTable, DataFrame, Marks], DataFrame | None]
 
 _STREAM = "stream"
 _LAST_BATCH = "last batch taken"
@@ -28,12 +28,14 @@ class Feed:
 
     Each load must commit once, with the marks it is given: they hold the batch id, so a batch that
     is replayed after a stop skips the tables that already have it. The checkpoint lives in the
-    folder of the first table. Set ``cache`` if a batch costs more to read again than to keep.
+    folder of the first table.
+
+    A load may return the rows that it has left over. The later loads then get those instead of
+    reading the batch again; but in a replay that skips that load, they get the whole batch.
     """
 
     stream: DataFrame
     loads: Sequence[tuple[TableSpec, Load]]
-    cache: bool = False
 
     def start(self, output: str, interval: str | None = None) -> StreamingQuery:
         """Poll the source every ``interval``; without one, take what is there and then stop."""
@@ -59,16 +61,14 @@ class Feed:
     ) -> None:
         # Batch ids start again with a new checkpoint, so they only count together with its id.
         stream_id = json.loads((checkpoint / "metadata").read_text())["id"]
-        rows = batch.persist() if self.cache else batch
-        try:
-            for table, (_, load) in zip(tables, self.loads, strict=True):
-                if table.marks.get(_STREAM, stream_id) != stream_id:
-                    raise RuntimeError(f"{table.location} was filled from another checkpoint")
-                if table.marks.get(_LAST_BATCH, -1) < batch_id:
-                    load(table, rows, {_STREAM: stream_id, _LAST_BATCH: batch_id})
-                    table.compact()
-        finally:
-            rows.unpersist()
+        rows = batch
+        for table, (_, load) in zip(tables, self.loads, strict=True):
+            if table.marks.get(_STREAM, stream_id) != stream_id:
+                raise RuntimeError(f"{table.location} was filled from another checkpoint")
+            if table.marks.get(_LAST_BATCH, -1) < batch_id:
+                left_over = load(table, rows, {_STREAM: stream_id, _LAST_BATCH: batch_id})
+                rows = rows if left_over is None else left_over
+                table.compact()
 
 
 def merging(summarise: Callable[[DataFrame], DataFrame]) -> Load:

@@ -9,7 +9,7 @@ from brokerpulse.jobs.quote_files import ACCEPTED_QUOTES, QUARANTINED_QUOTES, lo
 from brokerpulse.sources.delimited import UNPARSED, write_delimited
 from brokerpulse.sources.tables import StoredTable
 from tests.roughen import AWKWARD_NAMES
-from tests.support import rows_of, stopping_at, table
+from tests.support import plan_of, rows_of, stopping_at, table, written_frames
 
 GOOD_ROW = {
     "broker_id": 1,
@@ -77,3 +77,24 @@ def test_a_file_with_columns_in_another_order_is_refused(spark, extracts, output
     (extracts / "day.csv").write_text(swapped + "\n" + "," * 25)
     with pytest.raises(StreamingQueryException, match="header"):
         load_quote_files(spark, str(extracts), output)
+
+
+def test_only_one_of_the_two_writes_goes_through_all_records(spark, extracts, output):
+    write_delimited(table(spark, "quote_daily", [GOOD_ROW, {}]), str(extracts))
+    with written_frames() as written:
+        load_quote_files(spark, str(extracts), output)
+    plans = [plan_of(rows) for rows in written]
+    assert ["Scan ExistingRDD" in plan for plan in plans] == [True, False]
+    assert "InMemoryTableScan" not in "".join(plans)
+
+
+@pytest.mark.parametrize(("good", "bad"), [(0, 0), (2, 0), (0, 2), (2, 2)])
+def test_repeated_and_null_rows_reach_their_own_table_whole(spark, extracts, output, good, bad):
+    accepted = table(spark, "quote_daily", [GOOD_ROW, GOOD_ROW | {"ref_month": None}] * good)
+    keyless = [GOOD_ROW | {"line": None, "broker_name": text} for text in TEXTS]
+    rejected = table(spark, "quote_daily", [*keyless, {}] * bad)
+    write_delimited(accepted.union(rejected), str(extracts))
+    load_quote_files(spark, str(extracts), output)
+    assert rows_of(StoredTable(spark, output, ACCEPTED_QUOTES).read()) == rows_of(accepted)
+    quarantined = StoredTable(spark, output, QUARANTINED_QUOTES).read()
+    assert rows_of(quarantined) == [(*row, "no_key", None) for row in rows_of(rejected)]
